@@ -7,6 +7,7 @@ from funnelmart.staging.sql import (
     CAMPAIGN_OWNERS,
     EVENTS_WITH_CHANNEL,
     IS_CONVERSION,
+    TARGET_ACCOUNTS,
     WITH_STAGING,
 )
 
@@ -167,3 +168,46 @@ FROM (SELECT *, ln(spend::DOUBLE) AS x, ln(1 + conversions) AS y FROM points WHE
 GROUP BY client_id, channel
 HAVING count(*) >= 3 AND count(DISTINCT spend) > 1 AND count(DISTINCT conversions) > 1
 """
+
+CAMPAIGN_LIFT = f"""{WITH_STAGING},
+period AS (
+    SELECT client_id, campaign_id, min(start_date) AS first_day, max(end_date) AS last_day,
+           date_diff('month', first_day, last_day) + 1 AS months
+    FROM stage_campaigns
+    GROUP BY client_id, campaign_id
+),
+every_pair AS (
+    SELECT client_id, period.campaign_id, industry, size_band,
+           0 < count(*) FILTER (
+               e.campaign_id = period.campaign_id AND event_date BETWEEN first_day AND last_day
+           ) AS reached,
+           list(date_diff('month', first_day, event_date) / months)
+               FILTER (event_type = 'meeting_booked') AS booked_at,
+           coalesce(len([t FOR t IN booked_at IF floor(t) = 0]), 0) AS during,
+           coalesce(len([t FOR t IN booked_at IF floor(t) = -1]), 0) AS earlier
+    FROM period
+    JOIN ({TARGET_ACCOUNTS}) USING (client_id)
+    LEFT JOIN stage_events e USING (client_id, account_id)
+    GROUP BY client_id, period.campaign_id, account_id, industry, size_band
+),
+segment AS (
+    SELECT client_id, campaign_id,
+           count(*) FILTER (reached) AS n, count(*) FILTER (NOT reached) AS controls,
+           sum(during) FILTER (reached) AS booked,
+           sum(earlier) FILTER (reached) + n * avg(during - earlier) FILTER (NOT reached)
+               AS expected,
+           sum(during + earlier) FILTER (reached)
+               + n * n * avg(during + earlier) FILTER (NOT reached) / controls AS spread
+    FROM every_pair
+    GROUP BY client_id, campaign_id, industry, size_band
+    HAVING n > 0
+)
+SELECT client_id, campaign_id, sum(n)::BIGINT AS reached_accounts,
+       sum(if(controls > 0, n, 0))::BIGINT AS matched_accounts,
+       sum(controls)::BIGINT AS control_accounts,
+       (sum(booked) FILTER (controls > 0))::BIGINT AS meetings,
+       sum(expected) AS expected_meetings, meetings - expected_meetings AS extra_meetings,
+       sqrt(sum(spread)) AS standard_error
+FROM segment
+GROUP BY client_id, campaign_id
+"""

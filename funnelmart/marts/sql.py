@@ -8,6 +8,7 @@ from funnelmart.staging.sql import (
     CAMPAIGN_PLANS,
     IS_CONVERSION,
     KNOWN_TYPES,
+    TARGET_ACCOUNTS,
     WITH_STAGING,
 )
 
@@ -285,16 +286,7 @@ GROUP BY client_id
 """
 
 SEGMENT_COVERAGE_ROLLUP = f"""{WITH_STAGING},
-target AS (
-    SELECT client_id, account_id, min(industry) AS industry,
-           CASE WHEN max(employee_count) BETWEEN 1 AND 99 THEN 'small'
-                WHEN max(employee_count) BETWEEN 100 AND 999 THEN 'medium'
-                WHEN max(employee_count) > 999 THEN 'large'
-                ELSE 'unknown' END AS size_band,
-           row_number() OVER () AS target_no
-    FROM stage_accounts
-    GROUP BY client_id, account_id
-)
+target AS MATERIALIZED (SELECT *, row_number() OVER () AS target_no FROM ({TARGET_ACCOUNTS}))
 SELECT CASE grouping(client_id, industry, size_band)
            WHEN 0 THEN 'size_band' WHEN 1 THEN 'industry' WHEN 3 THEN 'client' ELSE 'all'
        END AS rollup_level,

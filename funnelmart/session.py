@@ -12,7 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches and date sets are small, so many fit in memory before sorting pays off.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Recording the Python call site of each column expression triples the time to build a plan.
+    # Jobs run many small plans, and streams the same ones again, so keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -56,6 +56,7 @@ class Layout:
 @dataclass(frozen=True)
 class _State:
     schema: dict
+    partition_by: list[str]
     last_batch: int | None = None
     change: str | None = None
     change_is_whole_table: bool = False
@@ -123,23 +124,23 @@ class Table:
         if state is None:
             self.replace(rows)
         else:
-            self._require_same_columns(rows, state)
+            self._require_same_shape(rows, state)
             self._write(rows, whole_table=False)
 
     def _change(self, rows: DataFrame, batch_id: int | None, whole_table: bool) -> None:
         state = self._recover()
-        schema = rows.schema.jsonValue()
+        shape = rows.schema.jsonValue(), list(self.layout.partition_by)
         if state is None:
             self._write(rows, whole_table=True)
-            self._save_state(_State(schema, batch_id))
+            self._save_state(_State(*shape, batch_id))
             return
         if not whole_table:
-            self._require_same_columns(rows, state)
+            self._require_same_shape(rows, state)
 
         change = uuid.uuid4().hex
         rows.write.parquet(self._change_path(change))
         last_batch = state.last_batch if batch_id is None else batch_id
-        state = _State(schema, last_batch, change, whole_table)
+        state = _State(*shape, last_batch, change, whole_table)
         self._save_state(state)
         self._complete(state)
         file_system, own_copy = files.hadoop_path(self.spark, self._change_path(change))
@@ -173,9 +174,11 @@ class Table:
         schema = StructType.fromJson(state.schema)
         return self.spark.read.schema(schema).parquet(self.data_path).select(*schema.names)
 
-    def _require_same_columns(self, rows: DataFrame, state: _State) -> None:
+    def _require_same_shape(self, rows: DataFrame, state: _State) -> None:
         if not same_columns(rows.schema, StructType.fromJson(state.schema)):
-            raise ValueError(f"Changing the columns of {self.name} takes a write of all its rows.")
+            raise ValueError(f"Replace {self.name} in full to change its columns.")
+        if list(self.layout.partition_by) != state.partition_by:
+            raise ValueError(f"Replace {self.name} in full to change its partitioning.")
 
     def _change_path(self, change: str) -> str:
         return f"{self.folder}/changes/{change}"

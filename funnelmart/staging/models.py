@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from funnelmart import schemas
-from funnelmart.functions.casts import conform
+from funnelmart.functions.casts import conform, require_columns
 from funnelmart.operators.filters import require_keys
 from funnelmart.sources.catalog import Sources
 
 
 def stage(raw: DataFrame, schema: StructType) -> DataFrame:
     """The rows that have all their ids, in the schema's columns and types."""
-    return require_keys(conform(raw, schema), schemas.id_columns(schema))
+    require_columns(raw, schema.names)
+    return conform(require_keys(raw, schemas.id_columns(schema)), schema)
 
 
 def stage_events(raw: DataFrame) -> DataFrame:

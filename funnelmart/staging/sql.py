@@ -64,3 +64,13 @@ SELECT campaign_id, max(budget) AS budget, min(start_date) AS start_date, max(en
 FROM stage_campaigns
 GROUP BY campaign_id
 """
+
+TARGET_ACCOUNTS = """
+SELECT client_id, account_id, min(industry) AS industry,
+       CASE WHEN max(employee_count) BETWEEN 1 AND 99 THEN 'small'
+            WHEN max(employee_count) BETWEEN 100 AND 999 THEN 'medium'
+            WHEN max(employee_count) > 999 THEN 'large'
+            ELSE 'unknown' END AS size_band
+FROM stage_accounts
+GROUP BY client_id, account_id
+"""

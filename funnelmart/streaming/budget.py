@@ -24,12 +24,13 @@ class BudgetOverruns(StreamJob):
 
     name = "budget_overruns"
     schema = SPEND_EXPORTS
+    static_inputs = ("stage_campaigns",)
 
     def __init__(self, warehouse: Warehouse, campaigns: DataFrame):
         super().__init__(warehouse)
         self.budgets = campaign_plans(campaigns).select("campaign_id", "budget")
-        self.totals = warehouse.table(STATE, "campaign_spend")
         self.alerts = warehouse.table(REPORT, "budget_overruns", BY_BATCH)
+        self.totals = warehouse.table(STATE, "campaign_spend")
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return stage_exports(raw).drop("spend_date")

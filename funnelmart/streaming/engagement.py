@@ -99,6 +99,7 @@ class TopChannels(StreamJob):
     """
 
     name = "top_channels"
+    static_inputs = ("stage_campaigns",)
 
     def __init__(self, warehouse: Warehouse, campaigns: DataFrame, run_date: date | None = None):
         super().__init__(warehouse)

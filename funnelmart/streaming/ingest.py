@@ -79,6 +79,7 @@ class QualityMonitor(StreamJob):
     """
 
     name = "quality_monitor"
+    static_inputs = ("stage_campaigns", "stage_accounts")
 
     def __init__(self, warehouse: Warehouse, campaigns: DataFrame, accounts: DataFrame):
         super().__init__(warehouse)

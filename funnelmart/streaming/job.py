@@ -27,10 +27,16 @@ class StreamJob(ABC):
 
     After a stop, Spark hands the last batch over again with the same id and rows. ``process`` must
     then leave the tables as one uninterrupted call would have.
+
+    Attributes:
+        name: What the job and its checkpoint are called.
+        schema: The declared schema of the arriving files.
+        static_inputs: The staged models that the constructor takes after the warehouse.
     """
 
     name: ClassVar[str]
     schema: ClassVar[StructType] = ARRIVING_EVENTS
+    static_inputs: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
