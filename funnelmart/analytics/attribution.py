@@ -7,7 +7,8 @@ from funnelmart.domain import ACCOUNT_KEY, CAMPAIGN_KEY, MEETING, TRAILING_DAYS
 from funnelmart.functions.events import conversion_revenue, date_if_type
 from funnelmart.functions.numbers import ratio, sum_money
 from funnelmart.operators import filters
-from funnelmart.operators.peers import day_range
+from funnelmart.operators.peers import day_range, group_window
+from funnelmart.operators.reuse import shuffled_once
 from funnelmart.staging.dimensions import EVENT_CHANNELS, with_channel
 
 START, WON, LOST = "start", "won", "lost"
@@ -22,12 +23,13 @@ def multi_touch_credit(events: DataFrame, days: int = TRAILING_DAYS) -> DataFram
     day's revenue by the touches behind it, and a second adds up the parts that reach each day.
     """
     revenue = F.when(F.col("revenue_influenced") > 0, conversion_revenue())
-    day = [*ACCOUNT_KEY, "event_date"]
+    day = ["account_id", "client_id", "event_date"]
     touches = (
         filters.dated(events)
         .groupBy(*day, "campaign_id")
         .agg(F.count("*").alias("touches"), F.sum(revenue).alias("revenue"))
     )
+    touches = shuffled_once(touches, day)
     behind = day_range(ACCOUNT_KEY, "event_date", -days, 0)
     ahead = day_range(ACCOUNT_KEY, "event_date", 0, days)
     credits = (
@@ -53,14 +55,14 @@ def channel_transitions(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     An account's path runs from start through the channels it met each day, up to its first
     meeting, and ends as won or lost. It has at most six steps for each day of the calendar.
     """
-    account = Window.partitionBy(*ACCOUNT_KEY)
-    in_order = account.orderBy("event_date", "channel")
+    in_order = group_window(ACCOUNT_KEY).orderBy("event_date", "channel")
+    whole_path = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     won_on = F.col("won_on")
     path = (
         with_channel(filters.dated(events), campaigns)
         .groupBy(*ACCOUNT_KEY, "event_date", "channel")
         .agg(F.min(date_if_type(MEETING)).alias("won_on"))
-        .withColumn("won_on", F.min(won_on).over(account))
+        .withColumn("won_on", F.min(won_on).over(whole_path))
         .where(won_on.isNull() | (F.col("event_date") <= won_on))
         .select(
             "client_id",
@@ -70,9 +72,9 @@ def channel_transitions(events: DataFrame, campaigns: DataFrame) -> DataFrame:
             F.when(won_on.isNull(), LOST).otherwise(WON).alias("ending"),
         )
     )
-    steps = F.array(_step("before", "channel"), F.when(F.col("is_last"), _step("channel", "ending")))
+    last_step = F.when(F.col("is_last"), _step("channel", "ending"))
     return (
-        path.select("client_id", F.inline(steps))
+        path.select("client_id", F.inline(F.array(_step("before", "channel"), last_step)))
         .where(F.col("source").isNotNull())
         .groupBy("client_id", "source", "target")
         .agg(F.count("*").alias("steps"))
@@ -92,15 +94,13 @@ def channel_removal_effect(events: DataFrame, campaigns: DataFrame) -> DataFrame
             F.map_from_entries(F.collect_list(F.struct(cell, "steps"))).alias("steps"),
             F.collect_set(F.when(F.col("source") != START, F.col("source"))).alias("channels"),
         )
-        .select("client_id", "steps", F.explode("channels").alias("channel"))
     )
-    return chains.select(
-        "client_id",
-        "channel",
-        _win_probability(F.col("steps"), F.lit(-1)).alias("win_probability"),
-        _win_probability(F.col("steps"), _state_no(F.col("channel"))).alias(
-            "win_probability_without"
-        ),
+    steps, channel = F.col("steps"), _state_no(F.col("channel"))
+    return (
+        chains.withColumn("win_probability", _win_probability(steps, removed=F.lit(-1)))
+        .select("client_id", F.explode("channels").alias("channel"), "win_probability", steps)
+        .withColumn("win_probability_without", _win_probability(steps, removed=channel))
+        .drop("steps")
     )
 
 
@@ -128,20 +128,30 @@ def _win_probability(steps: Column, removed: Column) -> Column:
     )
 
     def eliminate(matrix: Column, k: Column) -> Column:
-        exits = F.transform(matrix[k], lambda weight, j: F.when(j == k, 0.0).otherwise(weight))
+        def except_k(row: Column) -> Column:
+            return F.transform(row, lambda weight, j: F.when(j == k, 0.0).otherwise(weight))
 
         def reroute(row: Column) -> Column:
-            passed_on = F.coalesce(F.try_divide(row[k], _total(exits)), F.lit(0.0))
-            return F.transform(
-                row, lambda weight, j: F.when(j == k, 0.0).otherwise(weight + passed_on * matrix[k][j])
+            exits = except_k(matrix[k])
+            passed_on = F.aggregate(
+                exits,
+                F.lit(0.0),
+                _plus,
+                lambda total: F.transform(exits, lambda weight: row[k] * weight / total),
             )
+            return F.when(row[k] > 0, F.zip_with(except_k(row), passed_on, _plus)).otherwise(row)
 
         return F.transform(matrix, reroute)
 
     passable = F.array_remove(F.lit(list(range(len(EVENT_CHANNELS)))), removed)
     start, won = STATES.index(START), STATES.index(WON)
-    return F.aggregate(passable, weights, eliminate, lambda m: m[start][won] / _total(m[start]))
+    return F.aggregate(
+        passable,
+        weights,
+        eliminate,
+        lambda matrix: matrix[start][won] / F.aggregate(matrix[start], F.lit(0.0), _plus),
+    )
 
 
-def _total(weights: Column) -> Column:
-    return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
+def _plus(one: Column, other: Column) -> Column:
+    return one + other

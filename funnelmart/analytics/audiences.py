@@ -8,6 +8,7 @@ from funnelmart.functions.accounts import comparable_name
 from funnelmart.operators.components import connected_components
 from funnelmart.operators.joins import lookup
 from funnelmart.operators.peers import with_group_totals
+from funnelmart.operators.reuse import evaluated_once
 from funnelmart.operators.similarity import most_similar
 
 
@@ -37,7 +38,8 @@ def company_groups(accounts: DataFrame) -> DataFrame:
     a great many ids have costs one link for each.
     """
     names = (
-        accounts.select("account_id", comparable_name(F.col("account_name")).alias("name"))
+        evaluated_once(accounts, name=comparable_name(F.col("account_name")))
+        .select("account_id", "name")
         .where(F.col("name").isNotNull())
         .distinct()
     )

@@ -4,7 +4,7 @@ Events are reduced to days or months before an account's history is put in order
 account is bounded by the calendar and not by its number of events.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.domain import ACCOUNT_KEY, CLICK, FORM_FILL, FUNNEL, IMPRESSION, MEETING
@@ -12,7 +12,8 @@ from funnelmart.functions.dates import month_of, months_apart
 from funnelmart.functions.events import conversion_revenue, date_if_type, is_conversion
 from funnelmart.functions.numbers import count_where, ratio, sum_money
 from funnelmart.operators import filters
-from funnelmart.operators.peers import timeline
+from funnelmart.operators.peers import group_window, timeline
+from funnelmart.operators.reuse import shuffled_once
 from funnelmart.staging.dimensions import EVENT_CHANNELS, with_channel
 
 
@@ -49,40 +50,50 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     cohort = ("client_id", "cohort_month")
     return (
         months.distinct()
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy(*ACCOUNT_KEY)))
+        .withColumn("cohort_month", F.min("month").over(group_window(ACCOUNT_KEY)))
         .groupBy(*cohort, months_apart("cohort_month", "month").alias("months_since"))
         .agg(F.count("*").alias("active_accounts"))
         # The whole cohort is active in its first month, so no later month has more accounts.
-        .withColumn("cohort_accounts", F.max("active_accounts").over(Window.partitionBy(*cohort)))
+        .withColumn("cohort_accounts", F.max("active_accounts").over(group_window(cohort)))
         .withColumn("retention", ratio("active_accounts", "cohort_accounts"))
     )
 
 
 def buying_journeys(events: DataFrame, max_gap_days: int = 30) -> DataFrame:
-    """Each account's runs of activity, split wherever it is silent for longer than the gap."""
+    """Each account's runs of activity, split wherever it is silent for longer than the gap.
+
+    The calendar is cut into blocks too short to hold such a silence, so journeys are made of whole
+    blocks and only those have to be put in order.
+    """
+    block = F.floor(F.unix_date("event_date") / (max_gap_days + 1)).alias("block")
     touches = (
         filters.dated(events)
-        .groupBy(*ACCOUNT_KEY, "event_date", "campaign_id")
+        .groupBy(*ACCOUNT_KEY, block, "campaign_id")
         .agg(
+            F.min("event_date").alias("first_date"),
+            F.max("event_date").alias("last_date"),
             F.count("*").alias("events"),
             count_where(is_conversion()).alias("conversions"),
             F.sum(conversion_revenue()).alias("revenue"),
         )
     )
-    in_order = timeline(ACCOUNT_KEY, "event_date")
-    resumes = F.datediff("event_date", F.lag("event_date").over(in_order)) > max_gap_days
-    numbered_days = (
-        touches.select(*ACCOUNT_KEY, "event_date")
-        .distinct()
+    account_block = ["account_id", "client_id", "block"]
+    touches = shuffled_once(touches, account_block)
+    span = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    in_order = timeline(ACCOUNT_KEY, "block")
+    resumes = F.datediff("first_date", F.lag("last_date").over(in_order)) > max_gap_days
+    journey_no = (count_where(F.col("resumes")).over(in_order) + 1).cast("int")
+    numbered_blocks = (
+        touches.groupBy(*ACCOUNT_KEY, "block")
+        .agg(*span)
         .withColumn("resumes", resumes)
-        .withColumn("journey_no", (count_where(F.col("resumes")).over(in_order) + 1).cast("int"))
+        .select(*ACCOUNT_KEY, "block", journey_no.alias("journey_no"))
     )
     return (
-        touches.join(numbered_days, [*ACCOUNT_KEY, "event_date"])
+        touches.join(numbered_blocks, account_block, "left")
         .groupBy(*ACCOUNT_KEY, "journey_no")
         .agg(
-            F.min("event_date").alias("first_date"),
-            F.max("event_date").alias("last_date"),
+            *span,
             F.sum("events").alias("event_count"),
             F.count_distinct("campaign_id").alias("campaign_count"),
             F.sum("conversions").alias("conversions"),
@@ -92,7 +103,7 @@ def buying_journeys(events: DataFrame, max_gap_days: int = 30) -> DataFrame:
 
 
 def paths_to_meeting(events: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The order in which accounts met each channel before their first meeting, and how long it took.
+    """The order in which accounts met the channels up to their first meeting, and how fast.
 
     Durations are whole days, so the exact median keeps only one counter per distinct duration.
     """
@@ -114,7 +125,8 @@ def paths_to_meeting(events: DataFrame, campaigns: DataFrame) -> DataFrame:
         .where(F.col("meeting_date").isNotNull())
     )
     steps = F.sort_array(F.filter("first_seen", lambda seen: seen.day <= F.col("meeting_date")))
-    return accounts.groupBy("client_id", F.array_join(steps.channel, ">").alias("channel_path")).agg(
+    path = F.array_join(steps.channel, ">").alias("channel_path")
+    return accounts.groupBy("client_id", path).agg(
         F.count("*").alias("account_count"),
         F.median(F.datediff("meeting_date", "first_date")).alias("median_days"),
     )

@@ -31,8 +31,9 @@ def campaign_lift(events: DataFrame, campaigns: DataFrame, accounts: DataFrame)
     """
     targets = written(_targets_with_meetings(events, accounts), "targets")
     periods = campaign_plans(campaigns, CAMPAIGN_KEY).drop("budget")
+    touches = events.select(*CAMPAIGN_KEY, "account_id", "event_date")
     exposures = (
-        lookup(events.select(*CAMPAIGN_KEY, "account_id", "event_date"), periods, CAMPAIGN_KEY, "inner")
+        lookup(touches, periods, CAMPAIGN_KEY, "inner")
         .where(F.col("event_date").between(F.col("start_date"), F.col("end_date")))
         .select(
             *CAMPAIGN_KEY,

@@ -1,4 +1,4 @@
-"""How results respond to spend, and where the next dollar would do the most."""
+"""How results respond to spend, and where more of it would do the most."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,50 +104,53 @@ def reallocate_budget(curves: DataFrame, max_change: float = 0.5, steps: int = 2
     clients = curves.groupBy("client_id").agg(
         F.sort_array(F.collect_list(F.struct(*fields))).alias("curves"),
         (F.sum("current_spend") / steps).alias("part"),
+        F.lit(max_change).alias("max_change"),
+    )
+    unmoved = _with_next_move(F.array_repeat(F.lit(0), F.size("curves")))
+    final = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), unmoved, lambda plan, _: _step(plan))
+    per_channel = F.inline(F.arrays_zip("curves", final.moved)).alias("curve", "parts")
+    curve, parts = F.col("curve"), F.col("parts")
+    return clients.select("client_id", "part", per_channel).select(
+        "client_id",
+        "curve.*",
+        _spend_after(curve, parts).alias("proposed_spend"),
+        _meetings_after(curve, parts).alias("expected_meetings"),
     )
 
-    def spend(curve: Column, parts: Column) -> Column:
-        return F.greatest(curve.current_spend + parts * F.col("part"), F.lit(0.0))
 
-    def meetings(curve: Column, parts: Column) -> Column:
-        growth = spend(curve, parts) / curve.current_spend
-        return curve.current_meetings * F.pow(growth, curve.elasticity)
+def _spend_after(curve: Column, parts: Column) -> Column:
+    return F.greatest(curve.current_spend + parts * F.col("part"), F.lit(0.0))
 
-    def best_move(moved: Column, direction: int) -> Column:
-        """The channel in which one part more or less does best, with its gain in meetings."""
 
-        def move(parts: Column, i: Column) -> Column:
-            curve, after = F.col("curves")[i], parts + direction
-            gain = meetings(curve, after) - meetings(curve, parts)
-            allowed = F.abs(after) * F.col("part") <= curve.current_spend * max_change
-            return F.when(allowed, F.struct(gain.alias("gain"), i.alias("index")))
+def _meetings_after(curve: Column, parts: Column) -> Column:
+    growth = _spend_after(curve, parts) / curve.current_spend
+    return curve.current_meetings * F.pow(growth, curve.elasticity)
 
-        return F.array_max(F.transform(moved, move))
 
-    def step(plan: Column, _: Column) -> Column:
-        """Make the planned move if it pays, and plan the next one."""
-        moved = F.transform(
-            plan.moved,
-            lambda parts, i: parts + (i == plan.to.index).cast("int") - (i == plan.off.index).cast("int"),
-        )
-        return F.when(plan.to.gain + plan.off.gain > 0, planned(moved)).otherwise(plan)
+def _with_next_move(moved: Column) -> Column:
+    """A plan: the parts ``moved`` to each channel so far, and the best next giver and taker."""
 
-    def planned(moved: Column) -> Column:
-        to, off = best_move(moved, 1), best_move(moved, -1)
-        return F.struct(moved.alias("moved"), to.alias("to"), off.alias("off"))
+    def best(direction: int) -> Column:
+        def option(parts: Column, position: Column) -> Column:
+            curve, after = F.col("curves")[position], parts + direction
+            gain = _meetings_after(curve, after) - _meetings_after(curve, parts)
+            allowed = F.abs(after) * F.col("part") <= curve.current_spend * F.col("max_change")
+            return F.when(allowed, F.struct(gain.alias("gain"), position.alias("position")))
 
-    unmoved = F.array_repeat(F.lit(0), F.size("curves"))
-    moved = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), planned(unmoved), step).moved
-    channels = clients.select(
-        "client_id", "part", F.inline(F.arrays_zip("curves", moved.alias("moved")))
-    )
-    curve, parts = F.col("curves"), F.col("moved")
-    return channels.select(
-        "client_id",
-        "curves.*",
-        spend(curve, parts).alias("proposed_spend"),
-        meetings(curve, parts).alias("expected_meetings"),
-    )
+        return F.array_max(F.transform(moved, option))
+
+    return F.struct(moved.alias("moved"), best(-1).alias("giver"), best(1).alias("taker"))
+
+
+def _step(plan: Column) -> Column:
+    """The plan after its next move, or unchanged if that move would not pay."""
+
+    def after_move(parts: Column, position: Column) -> Column:
+        gives, takes = position == plan.giver.position, position == plan.taker.position
+        return parts + takes.cast("int") - gives.cast("int")
+
+    pays = plan.giver.gain + plan.taker.gain > 0
+    return F.when(pays, _with_next_move(F.transform(plan.moved, after_move))).otherwise(plan)
 
 
 def _response() -> tuple[Column, Column]:

@@ -82,7 +82,8 @@ def stream(args: argparse.Namespace, warehouse: Warehouse) -> None:
     job_type = STREAMS[args.job]
     staged = Staging(_sources(args, warehouse))
     job = job_type(warehouse, *map(staged.model, job_type.static_inputs))
-    job.start(args.folder, every=args.every, files_per_batch=args.files_per_batch).awaitTermination()
+    query = job.start(args.folder, every=args.every, files_per_batch=args.files_per_batch)
+    query.awaitTermination()
 
 
 def _sources(args: argparse.Namespace, warehouse: Warehouse) -> Sources:

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelmart import files
 from funnelmart.domain import LOOKBACK_MONTHS
-from funnelmart.incremental.trend import lookback_batch, lookback_window
+from funnelmart.incremental.trend import lookback_batch, lookback_cutoff
 from funnelmart.marts.engagement import TREND_KEY
 from funnelmart.scratch import cached
 from funnelmart.sinks import keyed
 from funnelmart.sinks.table import Layout, Table
-from funnelmart.sinks.warehouse import REPORT, STATE, Warehouse
+from funnelmart.sinks.warehouse import REPORT, Warehouse
 
 BY_RUN = Layout(partition_by=("run_no",), rebalance=False)
 
@@ -26,7 +27,7 @@ class TrendRuns:
     def __init__(self, table: Table, warehouse: Warehouse, months: int = LOOKBACK_MONTHS):
         self.table = table
         self.months = months
-        self.cutoffs = warehouse.table(STATE, "trend_cutoffs", BY_RUN)
+        self.progress = warehouse.progress_folder("trend_runs")
         self.log = warehouse.table(REPORT, "trend_runs", BY_RUN)
 
     def run(self, run_no: int, events: DataFrame) -> None:
@@ -46,8 +47,9 @@ class TrendRuns:
         self.log.overwrite_partitions(entry)
 
     def _cutoff(self, run_no: int, stored: DataFrame) -> date:
-        this_run = F.col("run_no") == run_no
-        if not self.cutoffs.exists() or self.cutoffs.read().where(this_run).isEmpty():
-            window = lookback_window(stored, self.months)
-            self.cutoffs.overwrite_partitions(window.withColumn("run_no", F.lit(run_no)))
-        return self.cutoffs.read().where(this_run).first()["cutoff_month"]
+        note = f"{self.progress}/{run_no}"
+        cutoff = files.read_text(self.table.spark, note)
+        if cutoff is None:
+            cutoff = lookback_cutoff(stored, self.months).isoformat()
+            files.write_text(self.table.spark, note, cutoff)
+        return date.fromisoformat(cutoff)

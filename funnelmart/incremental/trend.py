@@ -8,7 +8,7 @@ table is its own progress marker, so a run that is repeated or restarted changes
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.domain import ACCOUNT_KEY, LOOKBACK_MONTHS
@@ -22,6 +22,7 @@ from funnelmart.marts.engagement import (
     with_previous_month,
 )
 from funnelmart.operators import filters
+from funnelmart.operators.peers import group_window
 from funnelmart.sinks import keyed
 from funnelmart.sinks.table import Table
 from funnelmart.sinks.warehouse import MART, Warehouse
@@ -140,7 +141,7 @@ def _laid_over(counts: DataFrame, stored: DataFrame) -> DataFrame:
     both = counts.withColumn("recounted", F.lit(True)).unionByName(
         history, allowMissingColumns=True
     )
-    new_first = Window.partitionBy(*ACCOUNT_KEY).orderBy(
+    new_first = group_window(ACCOUNT_KEY).orderBy(
         F.asc_nulls_last("event_month"), F.desc("recounted")
     )
     follows_recount = F.lag("recounted", default=False).over(new_first)

@@ -21,7 +21,7 @@ STEADY_VOLUME = 1000
 def meeting_propensity(
     events: DataFrame, accounts: DataFrame, campaigns: DataFrame, cutoff: date, quarters: int = 4
 ) -> DataFrame:
-    """The ``score`` of each account active in the last year: its chance to book within a quarter."""
+    """For each account active in the last year, its chance to book within a quarter."""
     days = past_month_starts(cutoff, quarters, every=3)
     snapshots = written(account_snapshots(events, accounts, campaigns, days, 3), "snapshots")
     counts = (
@@ -55,7 +55,7 @@ def engagement_forecast(
     """The events expected in the cutoff's month from each account active in the last year.
 
     The forecast is a learned mix of the account's daily rates over four spans. Bursty small
-    accounts and steady large ones get a mix each, so a giant neither dictates nor suffers the other.
+    accounts and steady large ones get a mix each, so that neither distorts the other's.
     """
     days = past_month_starts(cutoff, months)
     snapshots = written(account_snapshots(events, accounts, campaigns, days, 1), "snapshots")

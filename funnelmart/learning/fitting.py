@@ -28,8 +28,9 @@ class Features:
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         """The rows with a ``features`` vector."""
-        values = {f"_{name}": F.coalesce(as_double(x), F.lit(0.0)) for name, x in self.numeric.items()}
-        rows, inputs = rows.withColumns(values), list(values)
+        values = {f"_{name}": as_double(value) for name, value in self.numeric.items()}
+        inputs = list(values)
+        rows = rows.withColumns(values).fillna(0.0, inputs)
         if self.categorical:
             hasher = FeatureHasher(
                 numFeatures=HASHED_SLOTS, inputCols=list(self.categorical), outputCol="_categories"

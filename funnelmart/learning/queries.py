@@ -19,7 +19,9 @@ LAST_MONTH = shift_month(REPORTING_DATE, 0)
 LAST_QUARTER = shift_month(REPORTING_DATE, -2)
 
 
-def meeting_propensity(spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER) -> DataFrame:
+def meeting_propensity(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER
+) -> DataFrame:
     """Each recently engaged account's chance of a meeting in the quarter, and whether it booked."""
     staged = Staging.in_folder(spark, data_dir)
     events = staged.events

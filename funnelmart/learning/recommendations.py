@@ -51,7 +51,9 @@ def _first_contacts(history: DataFrame) -> DataFrame:
     return with_group_totals(contacts, ACCOUNT_KEY, F.min("met_in").alias("known_since"))
 
 
-def _campaign_snapshots(contacts: DataFrame, campaigns: DataFrame, days: Sequence[date]) -> DataFrame:
+def _campaign_snapshots(
+    contacts: DataFrame, campaigns: DataFrame, days: Sequence[date]
+) -> DataFrame:
     """Each campaign running on each day, with the engaged accounts it had won and then won."""
     running = (
         at_each(campaigns, days)

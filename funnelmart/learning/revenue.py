@@ -11,10 +11,11 @@ from funnelmart.functions.numbers import as_double
 from funnelmart.learning.fitting import Features, fit_linear
 from funnelmart.operators import filters
 from funnelmart.operators.joins import join_on, lookup
-from funnelmart.scratch import checkpointed
-from funnelmart.staging.dimensions import target_accounts, with_channel
+from funnelmart.scratch import checkpointed, written
+from funnelmart.staging.dimensions import known_channels, target_accounts
 
-TRAITS = ("event_type", "channel", "industry", "employee_count")
+# Conversions that agree in these have the same traits, and so get the same estimate.
+KIND = (*ACCOUNT_KEY, "campaign_id", "event_type")
 
 # With this many earlier deals, an account's or client's own record counts for half.
 HALF_TRUST = 2
@@ -29,15 +30,9 @@ def estimate_revenue(
     a mean. A regression on traits is corrected by how far the client's and then the account's own
     deals lay from it. Those are grouped means, so the model does not grow with either's number.
     """
-    described = lookup(
-        with_channel(filters.conversions(events), campaigns), target_accounts(accounts), ACCOUNT_KEY
-    )
-    deals = checkpointed(
-        filters.before(described, cutoff)
-        .where(F.col("revenue_influenced") > 0)
-        .groupBy(*ACCOUNT_KEY, *TRAITS)
-        .agg(F.avg(F.log(as_double("revenue_influenced"))).alias("value"), F.count("*").alias("n"))
-    )
+    conversions = filters.conversions(filters.dated(events))
+    kinds = written(_kinds_of_deal(conversions, accounts, campaigns, cutoff), "deals")
+    earlier = kinds.where(F.col("n") > 0)
     features = Features(
         {
             "meeting": is_meeting(),
@@ -46,14 +41,31 @@ def estimate_revenue(
         },
         categorical=["channel", "industry"],
     )
-    predict = fit_linear(deals, features, F.col("value"), penalty=0.01, fallback=F.lit(0.0))
-    of_clients, of_accounts = _own_effects(predict(deals))
+    predict = fit_linear(earlier, features, F.col("value"), penalty=0.01, fallback=F.lit(0.0))
+    of_clients, of_accounts = _own_effects(predict(earlier))
+
+    new = join_on(predict(kinds.where("occurs_later")), of_clients, ["client_id"], "left")
+    new = join_on(new, of_accounts, ACCOUNT_KEY, "left").fillna(0)
+    value = F.exp(F.col("prediction") + F.col("client_effect") + F.col("account_effect"))
+    estimates = checkpointed(new.select(*KIND, value.alias("predicted_revenue")))
+    estimated = lookup(filters.since(conversions, cutoff), estimates, KIND)
+    return estimated.select(*events.columns, "predicted_revenue")
 
-    new = predict(filters.since(described, cutoff))
-    new = lookup(lookup(new, of_clients, ["client_id"]), of_accounts, ACCOUNT_KEY)
-    effects = ["client_effect", "account_effect"]
-    log_value = sum(map(F.col, effects), F.col("prediction"))
-    return new.fillna(0, effects).select(*events.columns, F.exp(log_value).alias("predicted_revenue"))
+
+def _kinds_of_deal(
+    conversions: DataFrame, accounts: DataFrame, campaigns: DataFrame, cutoff: date
+) -> DataFrame:
+    """Each kind of conversion, its traits, and the mean log ``value`` of its ``n`` past deals."""
+    is_earlier = F.col("event_date") < cutoff
+    revenue = as_double("revenue_influenced")
+    known_value = F.when(is_earlier & (revenue > 0), F.log(revenue))
+    kinds = conversions.groupBy(*KIND).agg(
+        F.avg(known_value).alias("value"),
+        F.count(known_value).alias("n"),
+        F.max(~is_earlier).alias("occurs_later"),
+    )
+    with_channel = join_on(kinds, known_channels(campaigns), ["campaign_id"], "left")
+    return join_on(with_channel, target_accounts(accounts), ACCOUNT_KEY, "left")
 
 
 def _own_effects(fitted: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,6 @@
 """Engagement segments, learned across all clients."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +30,14 @@ def account_segments(events: DataFrame, k: int = 5, starts: int = 4) -> DataFram
 
     with cached(features.add_to(points)) as vectors:
 
-        def fit(seed: int):
+        def fit(seed: int) -> KMeansModel:
             means = KMeans(k=k, seed=seed, weightCol="count", predictionCol="segment")
             return means.setMaxIter(100).setTol(5e-3).fit(vectors)
 
-        models = run_together(events.sparkSession, fit, range(starts)).values()
-        tightest = sorted(models, key=lambda model: model.summary.trainingCost)
-        best = next((m for m in tightest if sum(map(bool, m.summary.clusterSizes)) == k), tightest[0])
+        best = min(run_together(events.sparkSession, fit, range(starts)).values(), key=_shortfall)
     return best.transform(features.add_to(accounts)).drop("features")
+
+
+def _shortfall(model: KMeansModel) -> tuple[int, float]:
+    """Empty segments count against a model first, and its sum of squared distances second."""
+    return model.summary.clusterSizes.count(0), model.summary.trainingCost

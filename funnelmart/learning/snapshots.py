@@ -30,7 +30,8 @@ def at_each(rows: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def days_running(first_day: Column, end: Column) -> Column:
     """How many days of a campaign's period lie from ``first_day`` to before ``end``."""
-    overlap = F.datediff(F.least(F.date_add("end_date", 1), end), F.greatest("start_date", first_day))
+    stop = F.least(F.date_add("end_date", 1), end)
+    overlap = F.datediff(stop, F.greatest("start_date", first_day))
     return F.when(F.col("start_date") <= F.col("end_date"), F.greatest(overlap, F.lit(0)))
 
 
@@ -61,7 +62,9 @@ def account_snapshots(
         .withColumn("age", months_apart("event_month", "as_of"))
         .groupBy(*ACCOUNT_KEY, "as_of")
         .agg(
-            *(sum_where(age.between(1, n), "total_events").alias(f"events_{n}m") for n in (1, 3, 12)),
+            sum_where(age == 1, "total_events").alias("events_1m"),
+            sum_where(age.between(1, 3), "total_events").alias("events_3m"),
+            sum_where(age.between(1, 12), "total_events").alias("events_12m"),
             sum_where(age == 1, "closing_week_events").alias("events_7d"),
             sum_where(past, "total_events").alias("events_ever"),
             sum_where(past, "click_events").alias("clicks_ever"),

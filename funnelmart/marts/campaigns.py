@@ -9,7 +9,7 @@ from funnelmart.domain import CAMPAIGN_KEY, CHANNEL_KEY, FUNNEL
 from funnelmart.functions.events import FUNNEL_COUNTS, conversion_revenue, funnel_counts
 from funnelmart.functions.numbers import count_where, ratio
 from funnelmart.operators import filters
-from funnelmart.operators.joins import join_on
+from funnelmart.operators.joins import join_on, unmatched
 from funnelmart.operators.peers import with_group_totals
 from funnelmart.operators.running import exact_median
 from funnelmart.scratch import checkpointed
@@ -33,10 +33,12 @@ def with_campaign(counts: DataFrame, campaigns: DataFrame) -> DataFrame:
     Both ids come from the campaign row. The count of an unknown campaign therefore stays with
     null ids, where the quality checks find it.
     """
-    booked = counts.select(F.col("campaign_id").alias("booked_for"), "meetings_booked")
-    return booked.join(campaigns, F.col("booked_for") == F.col("campaign_id"), "left").select(
-        *CAMPAIGN_KEY, "campaign_name", "channel", "budget", "meetings_booked"
-    )
+    booked = counts.drop("client_id")
+    described = campaigns.select(*CAMPAIGN_KEY, "campaign_name", "channel", "budget")
+    # Unlike an outer join, an inner one can be split where many campaign rows share an id.
+    known = join_on(described, booked, ["campaign_id"])
+    unknown = unmatched(booked, campaigns, ["campaign_id"]).select("meetings_booked")
+    return known.unionByName(unknown, allowMissingColumns=True)
 
 
 def meeting_costs(events: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -52,7 +54,10 @@ def efficient_campaigns(
 
     Peers are the same client's campaigns in the channel; pass ``("channel",)`` for all clients'.
     """
-    return with_group_totals(meeting_costs(events, campaigns), peers, F.avg(COST).alias(PEER_COST))
+    costs = meeting_costs(events, campaigns)
+    priced = costs.where(F.col("budget").isNotNull())
+    means = priced.groupBy(*peers).agg(F.avg(COST).alias(PEER_COST))
+    return join_on(costs, means, peers, "left")
 
 
 def outperforming_campaigns(

@@ -18,8 +18,9 @@ ACCOUNT_ATTRIBUTES = ("account_name", "industry", "employee_count")
 
 def enrich_events(events: DataFrame, campaigns: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every event exactly once, with the attributes of its own client's campaign and account."""
-    enriched = _attach(events, campaigns, CAMPAIGN_KEY, CAMPAIGN_ATTRIBUTES, "campaign_found")
-    enriched = _attach(enriched, accounts, ACCOUNT_KEY, ACCOUNT_ATTRIBUTES, "account_found")
+    # Accounts are the first to outgrow a broadcast, so they are joined while the rows are narrow.
+    enriched = _attach(events, accounts, ACCOUNT_KEY, ACCOUNT_ATTRIBUTES, "account_found")
+    enriched = _attach(enriched, campaigns, CAMPAIGN_KEY, CAMPAIGN_ATTRIBUTES, "campaign_found")
     attributes = (*CAMPAIGN_ATTRIBUTES, *ACCOUNT_ATTRIBUTES)
     return enriched.select(*events.columns, *attributes, "campaign_found", "account_found")
 

@@ -120,10 +120,11 @@ def previous_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The engagement trend of all of a client's accounts together."""
     month = month_of("event_date").alias("event_month")
-    counts = _events(spark, data_dir).groupBy("client_id", month).count()
-    counts = counts.withColumnRenamed("count", "total_events")
-    linked = with_previous(counts, ["client_id"], "event_month", "total_events", "prev_month_events")
-    return engagement.with_change(linked)
+    months = _events(spark, data_dir).groupBy("client_id", month)
+    counts = months.agg(F.count("*").alias("total_events"))
+    return engagement.with_change(
+        with_previous(counts, ["client_id"], "event_month", "total_events", "prev_month_events")
+    )
 
 
 def campaign_budgets(spark: SparkSession, data_dir: str) -> DataFrame:

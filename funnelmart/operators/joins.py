@@ -27,6 +27,16 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def unmatched(totals: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The aggregated rows whose keys no parent row has.
+
+    Spark would move an anti-join below the aggregation and so shuffle every row of a hot key. It
+    leaves an outer join where it is.
+    """
+    known = parents.select(*keys).distinct().withColumn("_known", F.lit(True))
+    return totals.join(known, list(keys), "left").where(F.col("_known").isNull()).drop("_known")
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

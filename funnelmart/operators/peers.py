@@ -9,17 +9,25 @@ from pyspark.sql.window import WindowSpec
 from funnelmart.operators.joins import join_on
 
 
+def group_window(by: Sequence[str]) -> WindowSpec:
+    """The rows of each group, for keys given from coarse to fine.
+
+    Spark sorts fastest when the first key tells most rows apart, so the finest one goes first.
+    """
+    return Window.partitionBy(*reversed(by))
+
+
 def timeline(by: Sequence[str], period: str) -> WindowSpec:
     """Each group's rows in time order, undated ones last.
 
     Aggregate to days or months first: the calendar then bounds a group, however many events it has.
     """
-    return Window.partitionBy(*by).orderBy(F.asc_nulls_last(period))
+    return group_window(by).orderBy(F.asc_nulls_last(period))
 
 
 def day_range(by: Sequence[str], day: str, first: int, last: int) -> WindowSpec:
     """Each group's rows dated from ``first`` through ``last`` days after the current row."""
-    return Window.partitionBy(*by).orderBy(F.unix_date(day)).rangeBetween(first, last)
+    return group_window(by).orderBy(F.unix_date(day)).rangeBetween(first, last)
 
 
 def with_previous(

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelmart.operators.peers import group_window
+
 
 def highest_first(measure: str, *tiebreak: str) -> list[Column]:
     """An ordering by a measure descending, then by other columns ascending, with nulls last."""
@@ -20,7 +22,7 @@ def ranked(
     One task sorts each group, so use :func:`top_k` or ``running.running_totals`` for large ones.
     """
     rank = F.rank() if ties else F.row_number()
-    return rows.withColumn(name, rank.over(Window.partitionBy(*by).orderBy(*order)).cast("long"))
+    return rows.withColumn(name, rank.over(group_window(by).orderBy(*order)).cast("long"))
 
 
 def top_k(

@@ -26,6 +26,8 @@ from funnelmart.scratch import written
 
 RARE_LIMIT = 64
 
+_OTHER_SIDE = {"id": "other_id", "size": "other_size", "common": "other_common"}
+
 
 def most_similar(
     memberships: DataFrame, by: Sequence[str], k: int, rare_limit: int = RARE_LIMIT
@@ -37,16 +39,14 @@ def most_similar(
     id. An element is rare if it is in at most ``rare_limit`` sets.
     """
     is_common = (F.count("*") > rare_limit).alias("is_common")
-    members = written(with_group_totals(memberships.distinct(), [*by, "element"], is_common), "sets")
-    rare, common = (
-        members.where(F.col("is_common") == kind).drop("is_common") for kind in (False, True)
-    )
-    sets = _describe_sets(members, by)
-    pairs = _paired(rare, rare, by).groupBy(*by, "id", "other_id").agg(F.count("*").alias("shared"))
+    flagged = with_group_totals(memberships.distinct(), [*by, "element"], is_common)
+    members = written(flagged, "members")
+    sets = written(_describe_sets(members, by), "sets")
+    common = members.where("is_common").drop("is_common")
+    pairs = _both_ways(_with_sizes(_rare_pairs(members, by), sets, by), by)
     if not common.isEmpty():
         pairs = _add_common_elements(written(pairs, "pairs"), common, sets, by, k)
-    best = _best(_with_sizes(pairs, sets, by), by, k)
-    return best.select(*by, "id", "rank", "other_id", "shared", "similarity")
+    return _best(pairs, by, k).select(*by, "id", "rank", "other_id", "shared", "similarity")
 
 
 def _describe_sets(members: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -61,49 +61,69 @@ def _describe_sets(members: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _rare_pairs(members: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each pair of sets that shares rare elements, lesser id first, with the number it shares."""
+    holders = (
+        members.where(~F.col("is_common"))
+        # Ranges keep a group's elements together, so most pairs are summed before the shuffle.
+        .repartitionByRange(*by, "element")
+        .groupBy("element", *by)
+        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    )
+    later_ids = F.slice("ids", F.col("position") + 2, F.size("ids"))
+    return (
+        holders.select(*by, "ids", F.posexplode("ids").alias("position", "id"))
+        .select(*by, "id", F.explode(later_ids).alias("other_id"))
+        .groupBy(*by, "id", "other_id")
+        .agg(F.count("*").alias("shared"))
+    )
+
+
 def _add_common_elements(
     rare_pairs: DataFrame, common: DataFrame, sets: DataFrame, by: Sequence[str], k: int
 ) -> DataFrame:
     """All pairs that can be among a set's best ``k``, with every shared element counted."""
-    own, pair = [*by, "id"], [*by, "id", "other_id"]
-    sized = _with_sizes(rare_pairs, sets, by)
-    kth_best = _best(sized, by, k).where(F.col("rank") == k)
-    floors = kth_best.select(*own, F.col("similarity").alias("floor"))
-    floor = F.coalesce("floor", F.lit(0.0))
+    own, pair = ["id", *by], [*by, "id", "other_id"]
+    kth_best = _best(rare_pairs, by, k).where(F.col("rank") == k)
+    floors = written(kth_best.select(*own, F.col("similarity").alias("floor")), "floors")
 
-    looking = join_on(sets, floors, own, "left").where(F.col("common") / F.col("size") >= floor)
+    def can_reach_floor(rows: DataFrame, at_most: Column) -> DataFrame:
+        return join_on(rows, floors, own, "left").where(at_most >= F.coalesce("floor", F.lit(0.0)))
+
+    looking = can_reach_floor(sets, F.col("common") / F.col("size"))
     # One more than k, because one of the smallest may be the set that is looking.
-    smallest = top_k(
-        sets, [*by, "fingerprint"], [F.asc("size"), F.asc("id")], k + 1, "place", ties=False
+    by_size = [F.asc("size"), F.asc("id")]
+    smallest = top_k(sets, [*by, "fingerprint"], by_size, k + 1, "place", ties=False)
+    looked_at = join_on(common, smallest.select(*own), own).withColumnRenamed("id", "other_id")
+    through_common = (
+        join_on(common, looking.select(*own), own)
+        .join(looked_at, ["element", *by])
+        .where(F.col("id") != F.col("other_id"))
+        .select(*pair, F.lit(0).alias("shared"))
     )
-    through_common = _paired(
-        join_on(common, looking.select(*own), own),
-        join_on(common, smallest.select(*own), own),
-        by,
-    ).select(*pair, F.lit(0).alias("shared"))
-    found = rare_pairs.unionByName(through_common).groupBy(*pair).agg(F.max("shared").alias("shared"))
-
     at_most = _jaccard(F.col("shared") + F.least("common", "other_common"))
-    viable = join_on(_with_sizes(found, sets, by), floors, own, "left").where(at_most >= floor)
-    viable = written(viable.select(*pair, "shared"), "pairs")
+    found = can_reach_floor(rare_pairs, at_most).select(*pair, "shared").unionByName(through_common)
+    viable = written(found.groupBy(*pair).agg(F.max("shared").alias("shared")), "pairs")
+
     in_both = (
         viable.join(common, own)
-        .join(common.withColumnRenamed("id", "other_id"), [*by, "other_id", "element"], "left_semi")
+        .join(common.withColumnRenamed("id", "other_id"), ["other_id", "element", *by], "left_semi")
         .select(*pair, F.lit(1).alias("shared"))
     )
-    return viable.unionByName(in_both).groupBy(*pair).agg(F.sum("shared").alias("shared"))
+    counted = viable.unionByName(in_both).groupBy(*pair).agg(F.sum("shared").alias("shared"))
+    return _with_sizes(counted, sets, by)
 
 
-def _paired(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    both = left.join(right.withColumnRenamed("id", "other_id"), [*by, "element"])
-    return both.where(F.col("id") != F.col("other_id"))
+def _with_sizes(pairs: DataFrame, sets: DataFrame, by: Sequence[str]) -> DataFrame:
+    own = sets.select(*by, *_OTHER_SIDE)
+    other = own.withColumnsRenamed(_OTHER_SIDE)
+    return join_on(join_on(pairs, own, ["id", *by]), other, ["other_id", *by])
 
 
-def _with_sizes(pairs: DataFrame, sets: DataFrame, by: Sequence[str]) -> DataFrame:
-    columns = ("id", "size", "common")
-    own = sets.select(*by, *columns)
-    other = own.withColumnsRenamed({name: f"other_{name}" for name in columns})
-    return join_on(join_on(pairs, own, [*by, "id"]), other, [*by, "other_id"])
+def _both_ways(sized: DataFrame, by: Sequence[str]) -> DataFrame:
+    own, other = list(_OTHER_SIDE), list(_OTHER_SIDE.values())
+    swapped = F.struct(*(F.col(old).alias(new) for old, new in zip(other + own, own + other)))
+    return sized.select(*by, "shared", F.inline(F.array(F.struct(*own, *other), swapped)))
 
 
 def _jaccard(shared: Column) -> Column:

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelmart.operators.joins import unmatched
+
 # Takes one Column for each checked column and is true for offending rows; null does not offend.
 Offends = Callable[..., Column]
 
@@ -46,11 +48,8 @@ def orphaned_values(
 
     Rows are counted before the join, so a value that fills much of the table is one row in it.
     """
-    known = parents.select(F.col(parent_column).alias(column)).distinct()
     used = _tallied(rows.where(F.col(column).isNotNull()), [column], *measures)
-    # Spark would move an anti-join below the count, and so shuffle the uncounted rows.
-    matched = used.join(known.withColumn("_known", F.lit(True)), column, "left")
-    return matched.where(F.col("_known").isNull()).drop("_known")
+    return unmatched(used, parents.select(F.col(parent_column).alias(column)), [column])
 
 
 def _tallied(rows: DataFrame, columns: Sequence[str], *measures: Column) -> DataFrame:

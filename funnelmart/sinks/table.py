@@ -94,9 +94,13 @@ class Table:
         return self._scan(self._recover())
 
     def publish(self) -> DataFrame:
-        """Make the stored rows readable by the table's name in this session, and return them."""
-        self.snapshot().createOrReplaceTempView(self.name)
-        return self.spark.table(self.name)
+        """Make the stored rows readable by the table's name in this session, and return them.
+
+        The view lists the files that are there now, so publish again after a later write.
+        """
+        rows = self.snapshot()
+        rows.createOrReplaceTempView(self.name)
+        return rows
 
     def partitions_of(self, rows: DataFrame) -> Column:
         """A constant filter for the partitions that the rows fall in, to prune a read with."""

@@ -39,9 +39,9 @@ class Warehouse:
         table.replace(rows)
         return table.publish()
 
-    def stream_checkpoint(self, job: str) -> str:
-        """Where a streaming job records its progress. It must live as long as the job's tables."""
-        return f"{self.root}/checkpoints/{job}"
+    def progress_folder(self, job: str) -> str:
+        """Where a job records how far it has got. It must be kept as long as the job's tables."""
+        return f"{self.root}/progress/{job}"
 
     def attach(self) -> list[str]:
         """Make every stored table readable by name in this session, and return the names."""

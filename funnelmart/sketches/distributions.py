@@ -48,9 +48,10 @@ def heavy_accounts(events: DataFrame, share: float = 0.02) -> DataFrame:
         F.lit(reportable),
         F.lit(reportable * COUNTERS_PER_ACCOUNT),
     )
+    estimates = F.inline("frequent").alias("account_id", "approx_events")
     return (
         events.groupBy("client_id")
         .agg(frequent.alias("frequent"), F.count("*").alias("client_events"))
-        .select("client_id", F.inline("frequent").alias("account_id", "approx_events"), "client_events")
+        .select("client_id", estimates, "client_events")
         .where(F.col("approx_events") >= F.col("client_events") * threshold)
     )

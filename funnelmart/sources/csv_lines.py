@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,7 @@ from funnelmart.functions.casts import parse_text
 from funnelmart.functions.numbers import count_where
 from funnelmart.functions.records import field_text, split_record, without_carriage_return
 from funnelmart.operators.joins import join_on
+from funnelmart.operators.reuse import evaluated_once
 from funnelmart.operators.unions import labelled, union_all
 from funnelmart.schemas import CSV_FEEDS, TEXT
 from funnelmart.scratch import written
@@ -67,14 +68,14 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add ``is_record``, and ``text``: the fields as a struct of strings, null for a bad shape."""
     line = without_carriage_return(F.col("line_text"))
-    split = _evaluated_once(
+    split = evaluated_once(
         lines.select(*LINE),
         is_record=(F.col("line_no") != 1) & (line != ""),
         fields=split_record(line),
     )
     fields = F.col("fields")
     text = F.struct(*(field_text(fields[i]).alias(name) for i, name in enumerate(schema.names)))
-    return _evaluated_once(split, text=F.when(F.size(fields) == len(schema), text)).drop("fields")
+    return evaluated_once(split, text=F.when(F.size(fields) == len(schema), text)).drop("fields")
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -84,7 +85,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     a field that is neither empty nor valid for its type is a bad value. Other lines are loaded.
     """
     text = F.col("text")
-    typed = _evaluated_once(
+    typed = evaluated_once(
         split_lines(lines, schema), **{f.name: parse_text(text[f.name], f.dataType) for f in schema}
     )
     lost = [text[f.name].isNotNull() & F.col(f.name).isNull() for f in schema if f.dataType != TEXT]
@@ -139,18 +140,8 @@ def validate_files(lines_by_feed: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def inspect_field(lines: DataFrame, schema: StructType, name: str) -> DataFrame:
-    """One field of every well-shaped record, ``written`` and typed, to see why lines are refused."""
+    """One field of each well-shaped record, ``written`` and typed, to see which are refused."""
     written_as = F.col("text")[name]
     typed = parse_text(written_as, schema[name].dataType)
     records = split_lines(lines, schema).where(F.col("is_record") & F.col("text").isNotNull())
     return records.select("file_name", "line_no", written_as.alias("written"), typed.alias(name))
-
-
-def _evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a one-row generator.
-
-    A filter on plainly added columns is pushed below them with a copy of the whole expression for
-    each use, which would split every line a dozen times.
-    """
-    record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))

@@ -5,28 +5,34 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.functions.numbers import count_where
+from funnelmart.functions.numbers import sum_where
 from funnelmart.operators.unions import labelled, union_all
 from funnelmart.schemas import TEXT
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Rows, nulls, exact distinct values and, for text, characters of each column, in one scan."""
-    profiles = (
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            count_where(F.col(field.name).isNull()).alias("null_count"),
-            F.count_distinct(field.name).alias("distinct_count"),
-            (
-                F.coalesce(F.sum(F.length(field.name)), F.lit(0))
-                if field.dataType == TEXT
-                else F.lit(None).cast("long")
-            ).alias("total_chars"),
+    cells = F.array(*(F.col(name).cast("string") for name in rows.columns))
+    values = rows.select(F.posexplode(cells).alias("position", "value"))
+    # A count of zero for each column, so that an empty table is described too.
+    positions = rows.sparkSession.range(len(rows.columns)).toDF("position")
+    zeros = positions.withColumns({"value": F.lit(None), "count": F.lit(0)})
+    counts = values.groupBy("position", "value").count().unionByName(zeros)
+
+    position = F.col("position").cast("int")
+    is_text = F.lit([field.dataType == TEXT for field in rows.schema])[position]
+    chars = F.coalesce(F.sum(F.length("value") * F.col("count")), F.lit(0))
+    return (
+        counts.groupBy("position")
+        .agg(
+            F.lit(rows.columns)[position].alias("column_name"),
+            F.sum("count").alias("row_count"),
+            sum_where(F.col("value").isNull(), "count").alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.when(is_text, chars).alias("total_chars"),
         )
-        for field in rows.schema
+        .drop("position")
     )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

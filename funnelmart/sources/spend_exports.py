@@ -11,6 +11,9 @@ from funnelmart.schemas import SPEND_EXPORTS
 from funnelmart.sinks.table import Layout
 from funnelmart.sinks.warehouse import RAW, Warehouse
 
+BY_EXPORT = Layout(partition_by=("export_date",), rebalance=False)
+ROWS_PER_FILE = 10_000_000
+
 
 def read_exports(
     spark: SparkSession, path: str, since: date | None = None, before: date | None = None
@@ -32,7 +35,12 @@ def ingest_exports(exports: DataFrame, warehouse: Warehouse) -> None:
     Each export is one partition. One that is delivered again, or was half written by a stopped run,
     is replaced without reading or rewriting any other.
     """
-    warehouse.table(RAW, "ad_spend", Layout(("export_date",))).overwrite_partitions(exports)
+    rows, days = exports.agg(F.count("*"), F.count_distinct("export_date")).first()
+    # A backfill of many small exports is bound by opening files, which sizes in bytes do not show.
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    tasks = max(rows // ROWS_PER_FILE + 1, min(days, cores))
+    spread = exports.repartitionByRange(tasks, "export_date", F.spark_partition_id())
+    warehouse.table(RAW, "ad_spend", BY_EXPORT).overwrite_partitions(spread)
 
 
 def summarise_exports(spend: DataFrame) -> DataFrame:

@@ -34,14 +34,16 @@ def campaign_plans(campaigns: DataFrame, keys: Sequence[str] = ("campaign_id",))
     )
 
 
+def known_channels(campaigns: DataFrame) -> DataFrame:
+    """The alphabetically first known channel of each campaign id that has one."""
+    known = campaigns.where(F.col("channel").isin(*CHANNELS))
+    return known.groupBy("campaign_id").agg(F.min("channel").alias("channel"))
+
+
 def with_channel(events: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Add one channel to each event: its campaign's alphabetically first known one, or 'other'."""
-    channels = (
-        campaigns.where(F.col("channel").isin(*CHANNELS))
-        .groupBy("campaign_id")
-        .agg(F.min("channel").alias("channel"))
-    )
-    return lookup(events, channels, ["campaign_id"]).fillna({"channel": OTHER_CHANNEL})
+    """Add exactly one channel to each event: its campaign's known one, or 'other'."""
+    attached = lookup(events, known_channels(campaigns), ["campaign_id"])
+    return attached.fillna({"channel": OTHER_CHANNEL})
 
 
 def target_accounts(accounts: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.domain import ACCOUNT_KEY, CHANNEL_KEY, LOOKBACK_MONTHS
+from funnelmart.functions.dates import month_of
 from funnelmart.functions.events import conversion_revenue, is_conversion, months_late
 from funnelmart.functions.numbers import count_where, sum_money
 from funnelmart.incremental.trend import restated_rows, trend_table
@@ -15,6 +16,7 @@ from funnelmart.operators import filters
 from funnelmart.operators.joins import join_on
 from funnelmart.scratch import cached
 from funnelmart.sinks import keyed
+from funnelmart.sinks.table import Layout
 from funnelmart.sinks.warehouse import MART, QUARANTINE, STATE, Warehouse
 from funnelmart.staging import stage_arrivals, stage_events
 from funnelmart.streaming.job import BY_BATCH, StreamJob, append_batch
@@ -65,12 +67,12 @@ class DailyEngagement(StreamJob):
     """
 
     name = "daily_engagement"
-    KEY = ("client_id", "event_date")
+    KEY = ("client_id", "event_date", "event_month")
 
     def __init__(self, warehouse: Warehouse, lookback_months: int = LOOKBACK_MONTHS):
         super().__init__(warehouse)
         self.lookback_months = lookback_months
-        self.table = warehouse.table(MART, "daily_engagement")
+        self.table = warehouse.table(MART, "daily_engagement", Layout(("event_month",)))
         self.late_events = warehouse.table(QUARANTINE, "late_events", BY_BATCH)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
@@ -78,7 +80,8 @@ class DailyEngagement(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         late = months_late() > self.lookback_months
-        totals = batch.groupBy(*self.KEY).agg(
+        days = batch.withColumn("event_month", month_of("event_date")).groupBy(*self.KEY)
+        totals = days.agg(
             count_where(~late).alias("event_count"),
             count_where(~late & is_conversion()).alias("conversions"),
             sum_money(F.when(~late, conversion_revenue())).alias("conversion_revenue"),
@@ -88,7 +91,7 @@ class DailyEngagement(StreamJob):
         keyed.accumulate(self.table, totals, keyed.add_up(self.KEY), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.publish()
+        return self.table.publish().drop("event_month")
 
 
 class TopChannels(StreamJob):

@@ -22,8 +22,9 @@ TOUCHPOINT = (*ACCOUNT_KEY, "campaign_id")
 class AccountStage(StreamJob):
     """Keeps each account's highest funnel stage, when and where it got there, and its activity.
 
-    An event is an account summary of its own, and summaries combine in any order. They are stored
-    in hash ``buckets``, whose number must stay the same for the life of the table.
+    An event is an account summary of its own, and summaries combine in any order. Clients are
+    hashed into ``buckets``, and a batch rewrites only those of the clients in it. The number of
+    buckets must stay the same for the life of the table.
     """
 
     name = "account_stage"
@@ -66,7 +67,7 @@ class AccountStage(StreamJob):
                 *(f"reached.{name}" for name in reached),
                 "last_event_date",
                 "event_count",
-                F.pmod(F.xxhash64(*ACCOUNT_KEY), F.lit(self.buckets)).alias(self.bucket),
+                F.pmod(F.xxhash64("client_id"), F.lit(self.buckets)).alias(self.bucket),
             )
         )
 
@@ -97,19 +98,25 @@ class ClickToConversion(StreamJob):
         )
         with cached(added):
             append_batch(self.tallies, added, batch_id)
-            # New events affect the conversions up to a window later, which need older clicks too.
-            affected = _widened(added.select("month").distinct(), 0, self.window_days)
-            needed = _widened(affected, -self.window_days, 0)
-            tallies = self.tallies.read().where(self.tallies.partitions_of(needed))
-            tallies = tallies.join(added.select(*TOUCHPOINT), list(TOUCHPOINT), "left_semi")
-            matches = self._match(tallies).where(self.table.partitions_of(affected))
+            matches = self._matches(added, batch_id)
             keyed.upsert(self.table, matches, [*TOUCHPOINT, "conversion_date"])
 
     def result(self) -> DataFrame:
         return self.table.publish().drop("month")
 
-    def _match(self, tallies: DataFrame) -> DataFrame:
-        days = keyed.add_up([*TOUCHPOINT, "event_date", "month"])(tallies.drop(BATCH_ID))
+    def _matches(self, added: DataFrame, batch_id: int) -> DataFrame:
+        """The current matches of every conversion that a batch's tallies can affect."""
+        if batch_id == 0:
+            return self._match(added)
+        # New events affect the conversions up to a window later, which need older clicks too.
+        affected = _widened(added.select("month").distinct(), 0, self.window_days)
+        needed = self.tallies.partitions_of(_widened(affected, -self.window_days, 0))
+        earlier = self.tallies.read().where(needed & (F.col(BATCH_ID) < batch_id)).drop(BATCH_ID)
+        tallies = added.unionByName(earlier.join(added, list(TOUCHPOINT), "left_semi"))
+        days = keyed.add_up([*TOUCHPOINT, "event_date", "month"])(tallies)
+        return self._match(days).where(self.table.partitions_of(affected))
+
+    def _match(self, days: DataFrame) -> DataFrame:
         recent = day_range(TOUCHPOINT, "event_date", -self.window_days, 0)
         click_date = F.when(F.col("clicks") > 0, F.col("event_date"))
         return (

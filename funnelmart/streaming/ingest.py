@@ -8,7 +8,7 @@ from funnelmart.functions.casts import conform
 from funnelmart.functions.dates import month_of
 from funnelmart.functions.events import first_missing_id, load_date
 from funnelmart.functions.numbers import count_where
-from funnelmart.operators.joins import join_on
+from funnelmart.operators.joins import join_on, unmatched
 from funnelmart.schemas import EVENTS
 from funnelmart.scratch import cached
 from funnelmart.sinks import keyed
@@ -65,8 +65,9 @@ class DistinctEvents(StreamJob):
             return
         with cached(versions):
             earlier = self.table.partitions_of(versions) & (F.col(BATCH_ID) < batch_id)
-            unseen = join_on(versions, self.table.read().where(earlier), EVENTS.names, "left_anti")
-            append_batch(self.table, unseen, batch_id)
+            # Looking the batch up first means that a small one never shuffles the stored months.
+            seen = join_on(self.table.read().where(earlier), versions, EVENTS.names, "left_semi")
+            append_batch(self.table, join_on(versions, seen, EVENTS.names, "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.publish().select(*EVENTS.names)
@@ -97,12 +98,13 @@ class QualityMonitor(StreamJob):
             "bad_types": ~F.col("event_type").isin(*FUNNEL),
             "negative_revenue": F.col("revenue_influenced") < 0,
         }
+        counted = [(kept & fault).alias(name) for name, fault in faults.items()]
         return raw.select(
             load_date().alias("load_date"),
             "campaign_id",
             "account_id",
             kept.alias("kept"),
-            F.struct(*((kept & fault).alias(name) for name, fault in faults.items())).alias("faults"),
+            F.struct(*counted).alias("faults"),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -123,7 +125,5 @@ class QualityMonitor(StreamJob):
 
 def _unknown(events: DataFrame, ids: DataFrame, name: str) -> DataFrame:
     """Per day of arrival, the events whose id is not listed. They are counted before the join."""
-    known = ids.distinct().withColumn("known", F.lit(True))
     used = events.groupBy("load_date", *ids.columns).count()
-    unmatched = used.join(known, ids.columns, "left").where(F.col("known").isNull())
-    return unmatched.groupBy("load_date").agg(F.sum("count").alias(name))
+    return unmatched(used, ids, ids.columns).groupBy("load_date").agg(F.sum("count").alias(name))

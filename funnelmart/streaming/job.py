@@ -70,7 +70,7 @@ class StreamJob(ABC):
         return (
             self.prepare(reader.parquet(self._watched(path)))
             .writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", self.warehouse.stream_checkpoint(self.name))
+            .option("checkpointLocation", self.warehouse.progress_folder(self.name))
             .trigger(**trigger)
             .start()
         )

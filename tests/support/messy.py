@@ -20,7 +20,8 @@ TYPES = ["impression", "click", "form_fill", "meeting_booked"] * 5 + ["CLICK", "
 AMOUNTS = [None, None, *map(Decimal, ["0", "-50", "100", "100", "100", "250.25", "9000.01"])]
 NAMES = [
     *(f"Firm {n}" for n in range(30)),
-    *["firm  1", " FIRM\t2\n", "Ärzte AG", "ärzte ag", 'The "Q", Inc.', "back\\", "#1", " ", "", None],
+    *["firm  1", " FIRM\t2\n", "Ärzte AG", "ärzte ag"],
+    *['The "Q", Inc.', "back\\", "#1", " ", "", None],
 ]
 BOUNDARIES = [
     *(date(2024, 1, 1), date(2025, 1, 1), date(2025, 10, 1), date(2025, 12, 31), date(2026, 1, 1)),
@@ -120,7 +121,8 @@ def _campaigns(rng: random.Random) -> pa.Table:
 
 def _accounts(rng: random.Random) -> pa.Table:
     industries, sizes = ["Media", "media", "Energy", None], [None, -1, 0, 1, 99, 100, 999, 1000]
-    rows = [tuple(map(rng.choice, (ACCOUNTS, NAMES, industries, sizes, CLIENTS))) for _ in range(80)]
+    choices = (ACCOUNTS, NAMES, industries, sizes, CLIENTS)
+    rows = [tuple(map(rng.choice, choices)) for _ in range(80)]
     return _table(
         rng,
         rows,
@@ -153,7 +155,7 @@ def _csv_field(rng: random.Random, value) -> str:
 
 def _csv_lines(rng: random.Random, table: pa.Table) -> pa.Table:
     header = ",".join(table.column_names)
-    files = {"plain.csv": [header], "windows.csv": [f"﻿{header}"], "only_header.csv": [header]}
+    files = {"plain.csv": [header], "windows.csv": [f"\ufeff{header}"], "only_header.csv": [header]}
     for row in table.to_pylist():
         line = ",".join(_csv_field(rng, value) for value in row.values())
         damaged = ["", " ", line[: len(line) // 2], f"{line},", f'"{line}', f'x"{line}']

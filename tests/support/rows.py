@@ -31,7 +31,10 @@ def frame(spark: SparkSession, schema: StructType | str, rows: list[tuple]) -> D
     """Rows under a schema. Dates and times may be ISO text, and decimals plain numbers."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    typed = [{f.name: _typed(v, f.dataType) for f, v in zip(schema, row, strict=True)} for row in rows]
+    typed = [
+        {f.name: _typed(value, f.dataType) for f, value in zip(schema, row, strict=True)}
+        for row in rows
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(typed, to_arrow_schema(schema)), schema)
 
 

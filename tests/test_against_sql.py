@@ -1,5 +1,7 @@
 """Each query returns exactly what its SQL statement does, on realistic and on very messy tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from funnelmart.analytics import queries as analytics
@@ -136,6 +138,25 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, running side by side because each alone leaves most cores idle."""
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark.newSession(), data_dir), STATEMENTS[query], data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["query"], case["tables"]): pool.submit(
+            compare, case["query"], request.getfixturevalue(case["tables"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
+def test_query_matches_its_statement(comparisons, query, tables):
+    comparisons[query, tables].result()

@@ -15,7 +15,9 @@ from tests.support.compare import assert_rows
 from tests.support.rows import accounts, ad_spend, campaigns, day, events, frame
 from tests.support.scoring import staged_frame
 
-CURVES = "client_id string, channel string, current_spend double, current_meetings bigint, elasticity double"
+CURVES = """
+client_id string, channel string, current_spend double, current_meetings bigint, elasticity double
+"""
 
 
 def meeting(on, **values):
@@ -62,11 +64,13 @@ def test_credit_reaches_back_exactly_ninety_days(spark):
         meeting("2026-03-31", revenue_influenced=90),
         dict(campaign_id="too_late", event_date="2026-04-01"),
     )
-    assert_rows(attribution.multi_touch_credit(rows), [("c1", "assist", 0, 60.0), ("c1", "k1", 90, 30.0)])
+    credit = attribution.multi_touch_credit(rows)
+    assert_rows(credit, [("c1", "assist", 0, 60.0), ("c1", "k1", 90, 30.0)])
 
 
 def test_a_journey_survives_a_gap_of_thirty_days_but_no_more(spark):
-    rows = events(spark, *(dict(event_date=on) for on in ("2026-01-01", "2026-01-31", "2026-03-03")))
+    dates = ("2026-01-01", "2026-01-31", "2026-03-03")
+    rows = events(spark, *(dict(event_date=on) for on in dates))
     assert_rows(
         journeys.buying_journeys(rows).select("journey_no", "last_date", "event_count"),
         [(1, day("2026-01-31"), 2), (2, day("2026-03-03"), 1)],
@@ -78,7 +82,7 @@ def test_companies_are_tied_through_chains_of_names_but_not_blank_ones(spark):
         *[("a3", "Firm  One\n"), ("a2", "firm one"), ("a2", "Firm Two"), ("a1", " FIRM\tTWO")],
         *[("b1", " "), ("b2", ""), ("b3", None), ("d1", "Ärzte"), ("d2", "ärzte")],
     ]
-    rows = accounts(spark, *(dict(account_id=i, account_name=name, client_id=i) for i, name in names))
+    rows = accounts(spark, *(dict(account_id=i, account_name=n, client_id=i) for i, n in names))
     chained = [(name, "a1", 3, 3) for name in ("a1", "a2", "a3")]
     alone = [(name, name, 1, 1) for name in ("b1", "b2", "b3", "d1", "d2")]
     assert_rows(company_groups(rows), chained + alone)
@@ -99,7 +103,8 @@ def test_reallocation_finds_the_best_split_that_brute_force_does(spark):
     for client, plan in plans.groupby("client_id"):
         curves = clients.pop(client)
         part = sum(amount for amount, _, _ in curves) / steps
-        choices = [[n for n in range(-steps, steps) if abs(n) * part <= s / 2] for s, _, _ in curves]
+        limits = [int(amount / 2 / part) for amount, _, _ in curves]
+        choices = [range(-limit, limit + 1) for limit in limits]
         best = max(
             sum(m * (1 + n * part / s) ** e for (s, m, e), n in zip(curves, moves))
             for moves in itertools.product(*choices)
@@ -120,10 +125,11 @@ def test_reallocation_keeps_each_total_and_never_loses_meetings(spark, data_dir)
 
 def test_channel_curves_recover_a_planted_elasticity(spark):
     sizes = {f"k{n}": n % 20 + 1 for n in range(60)}
+    amounts = [dict(campaign_id=k, actual_spend=(1 + n) ** 4) for k, n in sizes.items()]
     curves = spend.channel_curves(
         events(spark, *(meeting(None, campaign_id=k) for k, n in sizes.items() for _ in range(n))),
         campaigns(spark, *(dict(campaign_id=k) for k in sizes)),
-        ad_spend(spark, *(dict(campaign_id=k, actual_spend=(1 + n) ** 4) for k, n in sizes.items())),
+        ad_spend(spark, *amounts),
     )
     assert curves.first().elasticity == pytest.approx(0.25, abs=0.005)
 
@@ -133,7 +139,8 @@ def test_lift_is_not_fooled_by_keen_accounts_or_a_rising_market(spark):
     rows = events(
         spark,
         # The reached accounts book twice a month anyway, and in March everyone books once more.
-        *(meeting(on, account_id=a, campaign_id="x") for a in reached * 2 for on in ("2026-02-09", "2026-03-09")),
+        *(meeting("2026-02-09", account_id=a, campaign_id="x") for a in reached * 2),
+        *(meeting("2026-03-09", account_id=a, campaign_id="x") for a in reached * 2),
         *(meeting("2026-03-20", account_id=a, campaign_id="x") for a in reached + others),
         *(dict(account_id=a) for a in [*reached, *reached, "peerless", "unlisted"]),
         # These are the campaign's doing.

@@ -119,7 +119,8 @@ def test_the_latest_version_wins_in_any_order_of_loads(spark):
         table = latest_events.latest_events_table(Warehouse.scratch(spark))
         for load in (*loads, loads[0]):
             latest_events.upsert_latest_events(load, table)
-        assert_rows(table.read().select("event_id", "revenue_influenced"), [("e1", None), ("tied", -1)])
+        current = table.read().select("event_id", "revenue_influenced")
+        assert_rows(current, [("e1", None), ("tied", -1)])
 
 
 def test_a_late_credit_restates_only_its_own_day(spark, warehouse):

@@ -198,7 +198,9 @@ def test_enrichment_neither_multiplies_events_nor_crosses_tenants(spark):
         accounts(spark, dict(client_id="c2", employee_count=9), dict(client_id="c2")),
     )
     shown = ("client_id", "campaign_name", "campaign_found", "employee_count", "account_found")
-    assert_rows(enriched.select(*shown), [("c1", "B", True, None, False), ("c2", None, False, 9, True)])
+    assert_rows(
+        enriched.select(*shown), [("c1", "B", True, None, False), ("c2", None, False, 9, True)]
+    )
 
 
 def test_enriched_events_are_stored_by_month_undated_ones_included(spark, warehouse):

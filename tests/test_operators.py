@@ -35,7 +35,8 @@ def skewed(spark):
 
 @pytest.fixture(scope="module")
 def labels(spark):
-    return frame(spark, "key bigint, label string", [(0, "hot"), (0, "also hot"), (5, "x"), (None, "y")])
+    rows = [(0, "hot"), (0, "also hot"), (5, "x"), (None, "y")]
+    return frame(spark, "key bigint, label string", rows)
 
 
 def largest_share(rows):
@@ -89,8 +90,9 @@ def test_exact_median_handles_copies_and_even_counts(spark):
         "single": [3.5],
     }
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
+    table = frame(spark, "group string, value double", rows)
     assert_rows(
-        exact_median(frame(spark, "group string, value double", rows), ["group"], "value", "median"),
+        exact_median(table, ["group"], "value", "median"),
         [(group, statistics.median(values)) for group, values in groups.items()],
     )
 
@@ -149,5 +151,6 @@ def test_an_element_in_every_set_does_not_pair_them_all(spark):
     found = most_similar(memberships, ["group"], 3).where("id IN (1, 501)")
     assert_rows(
         found.select("id", "rank", "other_id", "shared"),
-        [(1, 1, 0, 2), (1, 2, 2, 1), (1, 3, 3, 1), (501, 1, 500, 2), (501, 2, 0, 1), (501, 3, 1, 1)],
+        [(1, 1, 0, 2), (1, 2, 2, 1), (1, 3, 3, 1)]
+        + [(501, 1, 500, 2), (501, 2, 0, 1), (501, 3, 1, 1)],
     )

@@ -27,7 +27,7 @@ def models(spark):
         (checks.accepted_values("child", "key", ["a"]), [("A", 1), ("", 2)], 2),
         (checks.accepted_values("child", "n", [-2, -1, 0, 1]), [], 0),
         (checks.relationship("child", "key", "parent", "id"), [("A", 1), ("", 2)], 3),
-        (RowRule("child", ("key", "n"), "own", lambda key, n: (key != "") & (n < 1)), [("A", 0)], 1),
+        (RowRule("child", ("key", "n"), "own", lambda k, n: (k != "") & (n < 1)), [("A", 0)], 1),
     ],
     ids=lambda value: getattr(value, "name", ""),
 )

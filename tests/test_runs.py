@@ -6,6 +6,7 @@ import pytest
 
 from funnelmart import cli
 from funnelmart.incremental.trend import TREND, trend_table
+from funnelmart.marts.campaigns import COST, PEER_COST
 from funnelmart.plans import Parameters, check_warehouse, refresh_marts
 from funnelmart.plans.refresh import FULL_TREND, control_totals
 from funnelmart.sinks.warehouse import MART
@@ -39,7 +40,8 @@ def test_a_stopped_run_is_completed_by_starting_it_again(spark, warehouse):
 
 def test_only_a_full_refresh_takes_in_an_old_event(spark, warehouse):
     trends = [TREND, FULL_TREND]
-    later = example_sources(spark, [*EVENTS, ("old", "k1", "c1", "2025-06-01", "click", "a1", None)])
+    old_event = ("old", "k1", "c1", "2025-06-01", "click", "a1", None)
+    later = example_sources(spark, [*EVENTS, old_event])
     refresh_marts(example_sources(spark), warehouse, PARAMETERS, trends)
     refresh_marts(later, warehouse, PARAMETERS, trends)
     assert_rows(control_totals(warehouse, trends), [(TREND, 9, 11), (FULL_TREND, 10, 12)])
@@ -68,12 +70,12 @@ def test_the_suite_finds_the_unknown_campaign_and_the_crossed_tenant(spark, ware
     sources = example_sources(spark)
     refresh_marts(sources, warehouse, PARAMETERS)
     report = check_warehouse(sources, warehouse)
-    unknown = "client_id campaign_id channel budget cost_per_meeting avg_cost_per_meeting_for_channel"
+    unknown = ("client_id", "campaign_id", "channel", "budget", COST, PEER_COST)
     assert report.rows.count() == 44 and not report.passed
     assert_rows(
         report.failed.drop("passed", "model_rows"),
         [
-            *(("efficient_campaigns", column, "not_null", 1) for column in unknown.split()),
+            *(("efficient_campaigns", column, "not_null", 1) for column in unknown),
             ("efficient_campaigns", "campaign_id", "unique", 1),
             ("efficient_campaigns", "client_id,campaign_id", "unique_combination", 1),
             ("top_channels_per_client", "channel", "not_null", 1),

@@ -36,8 +36,9 @@ def test_awkward_text_survives_a_round_trip(spark, tmp_path):
     names = [
         *["a,b", 'say "hi"', '"', '""', "back\\", '\\"', "two\nlines", "\n", "a\n\nb", "tab\t"],
         *[" padded ", " ", "#1", "Ärzte 😀", "NULL", "\\N", "x" * 70_000, "cr\rlf\r\n", "a\0b"],
+        None,
     ]
-    rows = accounts(spark, *(dict(account_id=n, account_name=n, client_id=n) for n in [*names, None]))
+    rows = accounts(spark, *(dict(account_id=n, account_name=n, client_id=n) for n in names))
     csv_folders.write_csv(rows, str(tmp_path / "csv"))
     assert_same_table(csv_folders.read_csv(spark, str(tmp_path / "csv"), schemas.ACCOUNTS), rows)
 
@@ -47,12 +48,16 @@ def test_files_may_differ_in_line_ends_and_quoting(spark, tmp_path, multiline):
     folder = deliver(
         tmp_path / "in",
         unix=f"{HEADER}\na1,One,Media,2.5,c1\n\n",
-        windows=f'﻿{HEADER}\r\n"a2","",,"7",\r\na3,Three,,,c3',
+        windows=f'\ufeff{HEADER}\r\n"a2","",,"7",\r\na3,Three,,,c3',
         only_header=f"{HEADER}\n",
     )
     assert_rows(
         csv_folders.read_csv(spark, folder, schemas.ACCOUNTS, multiline),
-        [("a1", "One", "Media", 3, "c1"), ("a2", None, None, 7, None), ("a3", "Three", None, None, "c3")],
+        [
+            ("a1", "One", "Media", 3, "c1"),
+            ("a2", None, None, 7, None),
+            ("a3", "Three", None, None, "c3"),
+        ],
     )
 
 
@@ -70,8 +75,9 @@ def test_files_may_differ_in_line_ends_and_quoting(spark, tmp_path, multiline):
 def test_a_malformed_file_fails_the_load_and_keeps_the_table(spark, tmp_path, warehouse, text):
     good = deliver(tmp_path / "good", first=f"{HEADER}\na1,One,Media,5,c1")
     csv_folders.load_csv_folders({"accounts": good}, warehouse)
+    bad = deliver(tmp_path / "bad", second=text)
     with pytest.raises((PySparkException, Py4JJavaError)):
-        csv_folders.load_csv_folders({"accounts": deliver(tmp_path / "bad", second=text)}, warehouse)
+        csv_folders.load_csv_folders({"accounts": bad}, warehouse)
     assert_rows(spark.table("raw_accounts"), [("a1", "One", "Media", 5, "c1")])
 
 
@@ -99,7 +105,8 @@ def test_lines_are_split_strictly(spark):
 def test_only_real_days_and_plain_numbers_are_values(spark):
     days = ["2025-02-29", "2026-1-01", "01/02/2026", "2026-01-01 ", "0000-01-01", "２０２６-01-01"]
     numbers = ["1e3", "+1", ".5", "1.", " 1", "NaN", "--1", "1" + "0" * 22, "9" * 22 + ".9999995"]
-    refused = parse(spark, schemas.AD_SPEND, [f"k,{d}," for d in days] + [f"k,,{n}" for n in numbers])
+    lines = [f"k,{text}," for text in days] + [f"k,,{text}" for text in numbers]
+    refused = parse(spark, schemas.AD_SPEND, lines)
     assert {row.outcome for row in refused} == {"bad_value"}
 
     (row,) = parse(spark, schemas.AD_SPEND, ["k,2024-02-29,-0.0000005" + "0" * 60])
@@ -148,4 +155,7 @@ def test_an_export_without_a_declared_column_is_refused(spark, tmp_path):
 
 def test_profile_counts_code_points_and_exact_values(spark):
     rows = frame(spark, "name string, note string, n int", [("é😀", None, 1), ("É", None, 1)])
-    assert_rows(profile_columns(rows), [("name", 2, 0, 2, 3), ("note", 2, 2, 0, 0), ("n", 2, 0, 1, None)])
+    assert_rows(
+        profile_columns(rows), [("name", 2, 0, 2, 3), ("note", 2, 2, 0, 0), ("n", 2, 0, 1, None)]
+    )
+    assert_rows(profile_columns(rows.select("name").limit(0)), [("name", 0, 0, 0, 0)])

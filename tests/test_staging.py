@@ -22,7 +22,8 @@ def test_only_rows_without_an_id_are_dropped(spark):
 
 
 def test_text_takes_its_declared_type(spark):
-    raw = frame(spark, SPEND_AS_TEXT, [("k1", "2026-3-1 10:00:00", "1.0000005"), ("k2", None, None)])
+    rows = [("k1", "2026-3-1 10:00:00", "1.0000005"), ("k2", None, None)]
+    raw = frame(spark, SPEND_AS_TEXT, rows)
     assert_rows(
         stage_ad_spend(raw), [("k1", day("2026-03-01"), Decimal("1.000001")), ("k2", None, None)]
     )

@@ -46,7 +46,8 @@ def job(request, spark, warehouse, messy_dir):
 def deliveries(job, messy_dir):
     """The job's input in three parts: events in no order at all, exports in the order of dates."""
     if isinstance(job, BudgetOverruns):
-        spend, exported = pq.read_table(f"{messy_dir}/raw_ad_spend.parquet"), pc.field("export_date")
+        spend = pq.read_table(f"{messy_dir}/raw_ad_spend.parquet")
+        exported = pc.field("export_date")
         bounds = [date.min, date(2025, 10, 1), date(2026, 1, 1), date.max]
         return [spend.filter((exported >= a) & (exported < b)) for a, b in zip(bounds, bounds[1:])]
     events = pq.read_table(f"{messy_dir}/raw_events.parquet")
@@ -59,14 +60,14 @@ def feed(job, *batches):
     return job.result()
 
 
-def test_batches_restarts_and_a_replay_do_not_change_the_result(job, deliveries, tmp_path, messy_dir):
+def test_batches_restarts_and_replays_give_the_same_result(job, deliveries, tmp_path, messy_dir):
     landing = tmp_path / "landing"
     landing.mkdir()
     pq.write_table(deliveries[0], landing / "0.parquet")
     job.catch_up(str(landing))
 
     # Without its commit marker, Spark takes the batch for unfinished and hands it over again.
-    for marker in Path(job.warehouse.stream_checkpoint(job.name), "commits").iterdir():
+    for marker in Path(job.warehouse.progress_folder(job.name), "commits").iterdir():
         marker.unlink()
     for n, delivery in enumerate([deliveries[0][:0], *deliveries[1:]], start=1):
         pq.write_table(delivery, landing / f"{n}.parquet")
@@ -76,7 +77,7 @@ def test_batches_restarts_and_a_replay_do_not_change_the_result(job, deliveries,
     assert_matches_sql(result, OUTCOMES[type(job)], messy_dir)
 
 
-def test_a_stop_while_writing_any_table_loses_and_doubles_nothing(spark, job, deliveries, messy_dir):
+def test_a_stop_in_any_write_loses_and_doubles_nothing(spark, job, deliveries, messy_dir):
     first, second, third = (job.prepare(spark.createDataFrame(d, job.schema)) for d in deliveries)
     job.process(first, 0)
     for table in (value for value in vars(job).values() if isinstance(value, Table)):
@@ -129,7 +130,8 @@ def test_a_channel_that_falls_out_of_the_top_three_is_removed(spark, warehouse):
         arrivals(spark, won("email", 3), won("google", 2), won("content", 1)),
         arrivals(spark, won("display", 9)),
     )
-    assert_rows(ranking.select("channel_rank", "channel"), [(1, "display"), (2, "email"), (3, "google")])
+    ranks = ranking.select("channel_rank", "channel")
+    assert_rows(ranks, [(1, "display"), (2, "email"), (3, "google")])
 
 
 def test_an_alert_is_raised_once_and_never_withdrawn(spark, warehouse):
@@ -143,6 +145,7 @@ def test_an_alert_is_raised_once_and_never_withdrawn(spark, warehouse):
 
 def test_events_beyond_the_lookback_go_to_the_side_table(spark, warehouse):
     job = DailyEngagement(warehouse)
-    rows = [dict(event_id=on, event_date="2026-01-01", loaded_at=on) for on in ("2026-03-31", "2026-04-01")]
+    loads = ("2026-03-31", "2026-04-01")
+    rows = [dict(event_id=on, event_date="2026-01-01", loaded_at=on) for on in loads]
     assert_rows(feed(job, arrivals(spark, *rows)), [("c1", day("2026-01-01"), 1, 0, 0, 1)])
     assert_rows(job.late_events.read().select("event_id"), [("2026-04-01",)])
