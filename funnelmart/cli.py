@@ -12,7 +12,8 @@ from funnelmart.plans import Parameters, check_warehouse, refresh_marts
 from funnelmart.plans.refresh import CORE_MARTS, MARTS, control_totals
 from funnelmart.schemas import CSV_FEEDS
 from funnelmart.session import build_session
-from funnelmart.sinks.warehouse import REPORT, Warehouse
+from funnelmart.sinks.catalog import save_as_table
+from funnelmart.sinks.warehouse import MART, REPORT, Warehouse
 from funnelmart.sources import Sources, csv_folders, csv_lines, spend_exports
 from funnelmart.staging import Staging
 from funnelmart.streaming.budget import BudgetOverruns
@@ -60,6 +61,10 @@ def refresh(args: argparse.Namespace, warehouse: Warehouse) -> None:
     """Build and publish the marts."""
     parameters = Parameters(args.run_date, args.start_date, args.lookback_months, args.full_refresh)
     built = refresh_marts(_sources(args, warehouse), warehouse, parameters, args.only)
+    if args.copy_to:
+        for name in built:
+            stored = warehouse.table(MART, name).snapshot()
+            save_as_table(stored, f"{args.copy_to}.{name}", MARTS[name].layout)
     _print(control_totals(warehouse, built))
 
 
@@ -128,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--start-date", **day, default=REPORTING_START)
     options.add_argument("--lookback-months", type=int, default=LOOKBACK_MONTHS)
     options.add_argument("--full-refresh", action="store_true", help="rebuild the trend in full")
+    options.add_argument("--copy-to", metavar="DATABASE", help="also save the marts in the catalog")
 
     options = command(check)
     options.add_argument("--only", nargs="+", metavar="MODEL")

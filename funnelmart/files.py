@@ -1,4 +1,4 @@
-"""Small bookkeeping files on any file system that Spark can reach."""
+"""One-line bookkeeping files on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -9,25 +9,18 @@ def hadoop_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
-def read_text(spark: SparkSession, location: str) -> str | None:
-    """The content of a small UTF-8 file, or None if it is missing."""
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder is there."""
     file_system, path = hadoop_path(spark, location)
-    if not file_system.exists(path):
-        return None
-    stream = file_system.open(path)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    return file_system.exists(path)
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create or update a small UTF-8 file, such that no reader sees it half written."""
-    file_system, path = hadoop_path(spark, location)
-    draft = path.suffix(".draft")
+def write_line(spark: SparkSession, location: str, line: str) -> None:
+    """Create or update a file, such that a reader gets either the old line or the new one."""
+    file_system, draft = hadoop_path(spark, _draft_of(location))
     stream = file_system.create(draft, True)
     try:
-        stream.write(text.encode())
+        stream.write(f"{line}\n".encode())
     finally:
         stream.close()
 
@@ -35,4 +28,31 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(draft, path, options)
+    context.rename(draft, hadoop.Path(location), options)
+
+
+def read_line(spark: SparkSession, location: str) -> str | None:
+    """What :func:`write_line` last wrote, or None.
+
+    Object stores rename in several steps, so a stop can leave the finished draft as the only copy.
+    """
+    for candidate in (location, _draft_of(location)):
+        text = _read(spark, candidate)
+        if text.endswith(b"\n"):
+            return text[:-1].decode()
+    return None
+
+
+def _draft_of(location: str) -> str:
+    return f"{location}.draft"
+
+
+def _read(spark: SparkSession, location: str) -> bytes:
+    file_system, path = hadoop_path(spark, location)
+    if not file_system.exists(path):
+        return b""
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()

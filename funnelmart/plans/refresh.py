@@ -1,7 +1,6 @@
 """The main job: stage the sources and publish the marts."""
 
 from collections.abc import Callable, Collection, Iterable
-from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,7 +16,6 @@ from funnelmart.marts.campaigns import efficient_campaigns
 from funnelmart.marts.channels import top_channels
 from funnelmart.marts.engagement import TREND_LAYOUT, engagement_trend
 from funnelmart.operators.unions import labelled, union_all
-from funnelmart.scratch import cached
 from funnelmart.sinks.table import Layout, Table
 from funnelmart.sinks.warehouse import MART, Warehouse
 from funnelmart.sources.catalog import Sources
@@ -119,16 +117,21 @@ def refresh_marts(
     for model in sorted({model for name in tables for model in MARTS[name].inputs}):
         staged.publish(model)
 
-    def publish(name: str) -> None:
-        MARTS[name].write(tables[name], staged, parameters)
-        tables[name].publish()
-
-    # When both trends are built in full, Spark serves the two equal plans from one cached result.
-    same_trend_twice = {TREND, FULL_TREND} <= tables.keys() and (
+    # When both trends are built in full they hold the same rows, so one is copied from the other.
+    copy_trend = {TREND, FULL_TREND} <= tables.keys() and (
         parameters.full_refresh or not tables[TREND].exists()
     )
-    with cached(engagement_trend(staged.events)) if same_trend_twice else nullcontext():
-        return list(run_together(warehouse.spark, publish, tables))
+
+    def publish(name: str) -> None:
+        MARTS[name].write(tables[name], staged, parameters)
+        stored = tables[name].publish()
+        if copy_trend and name == FULL_TREND:
+            tables[TREND].replace(stored)
+            tables[TREND].publish()
+
+    computed = [name for name in tables if not (copy_trend and name == TREND)]
+    run_together(warehouse.spark, publish, computed)
+    return list(tables)
 
 
 def control_totals(warehouse: Warehouse, marts: Iterable[str] = CORE_MARTS) -> DataFrame:

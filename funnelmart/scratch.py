@@ -11,6 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelmart import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -44,19 +46,34 @@ def written(rows: DataFrame, label: str) -> DataFrame:
     The fixed cost is higher. In return the copy is compressed, columns are pruned, and the planner
     sees its true size rather than an estimate that compounds from one iteration to the next.
     """
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`written`, but removed after the block, so that streams leave nothing behind."""
+    file_system, own_folder = files.hadoop_path(
+        rows.sparkSession, new_folder(rows.sparkSession, "batch")
+    )
+    try:
+        yield _write_and_read(rows, own_folder.toString())
+    finally:
+        file_system.delete(own_folder, True)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for the actions inside the block. Lost blocks are recomputed from lineage."""
-    if rows.is_cached:
-        yield rows
-        return
-    rows.persist()
+    """Keep the rows in the executors for the block. Lost parts are recomputed from lineage.
+
+    Prefer a copy for rows that come out of a shuffle: caching keeps all of its partitions, however
+    little they hold.
+    """
     try:
-        yield rows
+        yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

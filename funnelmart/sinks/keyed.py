@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from funnelmart.functions.casts import conform
 from funnelmart.operators.joins import join_on
-from funnelmart.scratch import cached, checkpointed
+from funnelmart.scratch import checkpointed, temporary_copy
 from funnelmart.sinks.table import Table, same_columns
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -38,13 +38,8 @@ def upsert(
     if not table.exists():
         table.replace(batch, batch_id)
         return
-    stored = table.read()
-    with cached(batch):
-        if same_columns(stored.schema, batch.schema):
-            touched = stored.where(table.partitions_of(batch))
-            table.rewrite_partitions(_overlay(touched, batch, keys), batch_id)
-        else:
-            table.replace(_overlay(sync_columns(stored, batch.schema), batch, keys), batch_id)
+    with temporary_copy(batch) as rows:
+        _replace_keys(table, rows, keys, batch_id)
 
 
 def merge(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,20 +49,21 @@ def merge(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     which nothing differs are not rewritten.
     """
     values = [name for name in batch.columns if name not in keys]
-    stored = table.read() if table.exists() else batch.limit(0)
-    with cached(batch):
-        repeated = batch.groupBy(*keys).count().where(F.col("count") > 1).first()
+    with temporary_copy(batch) as rows:
+        repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).first()
         if repeated:
             raise RepeatedKey(f"The batch for {table.name} repeats a key: {repeated.asDict()}")
-        touched = sync_columns(stored.where(table.partitions_of(batch)), batch.schema)
+        if not table.exists():
+            table.replace(rows.where(F.lit(False)))
+        touched = sync_columns(table.read().where(table.partitions_of(rows)), rows.schema)
         previous = touched.select(*keys, F.struct(*values).alias("old"))
         action = (
             F.when(F.col("old").isNull(), INSERTED)
             .when(F.col("old") == F.struct(*values), UNCHANGED)
             .otherwise(UPDATED)
         )
-        changes = checkpointed(join_on(batch, previous, keys, "left").withColumn("action", action))
-    upsert(table, changes.where(F.col("action") != UNCHANGED).select(*batch.columns), keys)
+        changes = checkpointed(join_on(rows, previous, keys, "left").withColumn("action", action))
+    _replace_keys(table, changes.where(F.col("action") != UNCHANGED).select(*batch.columns), keys)
     return changes
 
 
@@ -86,11 +82,12 @@ def accumulate(
         return
     if not table.exists():
         table.replace(batch, batch_id)
-        return
-    stored = table.read()
-    with cached(batch):
-        touched = stored.where(table.partitions_of(batch))
-        table.rewrite_partitions(combine(batch.unionByName(touched)), batch_id)
+    elif not table.layout.partition_by:
+        table.replace(combine(batch.unionByName(table.read())), batch_id)
+    else:
+        with temporary_copy(batch) as rows:
+            touched = table.read().where(table.partitions_of(rows))
+            table.rewrite_partitions(combine(rows.unionByName(touched)), batch_id)
 
 
 def add_up(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -103,5 +100,16 @@ def add_up(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return combine
 
 
-def _overlay(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return batch.unionByName(join_on(stored, batch.select(*keys), keys, "left_anti"))
+def _replace_keys(
+    table: Table, batch: DataFrame, keys: Sequence[str], batch_id: int | None = None
+) -> None:
+    """Upsert a batch that is cheap to read, which happens three times, into an existing table."""
+
+    def laid_over(stored: DataFrame) -> DataFrame:
+        return batch.unionByName(join_on(stored, batch.select(*keys), keys, "left_anti"))
+
+    stored = table.read()
+    if same_columns(stored.schema, batch.schema):
+        table.rewrite_partitions(laid_over(stored.where(table.partitions_of(batch))), batch_id)
+    else:
+        table.replace(laid_over(sync_columns(stored, batch.schema)), batch_id)

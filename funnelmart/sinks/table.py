@@ -36,7 +36,7 @@ class Layout:
         partition_by: The columns that name the folders.
         cluster_by: The order of rows within a partition.
         rebalance: Whether to shuffle rows by partition, so that not every task writes a file to
-            every folder. Turn it off where each write fills one partition anyway.
+            every folder. Turn it off where the rows come grouped by partition anyway.
     """
 
     partition_by: tuple[str, ...] = ()
@@ -188,11 +188,11 @@ class Table:
         return f"{self.folder}/changes/{change}"
 
     def _load_state(self) -> _State | None:
-        text = files.read_text(self.spark, f"{self.folder}/state.json")
+        text = files.read_line(self.spark, f"{self.folder}/state.json")
         return None if text is None else _State(**json.loads(text))
 
     def _save_state(self, state: _State) -> None:
-        files.write_text(self.spark, f"{self.folder}/state.json", json.dumps(asdict(state)))
+        files.write_line(self.spark, f"{self.folder}/state.json", json.dumps(asdict(state)))
 
 
 def same_columns(one: StructType, other: StructType) -> bool:

@@ -7,7 +7,7 @@ from funnelmart.functions.numbers import sum_money
 from funnelmart.operators.peers import timeline
 from funnelmart.operators.ranking import top_k
 from funnelmart.schemas import SPEND_EXPORTS
-from funnelmart.scratch import cached
+from funnelmart.scratch import temporary_copy
 from funnelmart.sinks import keyed
 from funnelmart.sinks.warehouse import REPORT, STATE, Warehouse
 from funnelmart.staging.dimensions import campaign_plans
@@ -38,10 +38,10 @@ class BudgetOverruns(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.totals.has_batch(batch_id):
             return
-        exports = batch.groupBy("campaign_id", "export_date").agg(
+        per_export = batch.groupBy("campaign_id", "export_date").agg(
             sum_money("actual_spend").alias("spend")
         )
-        with cached(exports):
+        with temporary_copy(per_export) as exports:
             # Alerts come first, because they are worked out from the totals before this batch.
             append_batch(self.alerts, self._new_alerts(exports, batch_id), batch_id)
             keyed.accumulate(self.totals, _totals(exports), _totals, batch_id)

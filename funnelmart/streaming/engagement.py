@@ -14,7 +14,7 @@ from funnelmart.marts import channels
 from funnelmart.marts.engagement import TREND_KEY, engagement_trend, monthly_events
 from funnelmart.operators import filters
 from funnelmart.operators.joins import join_on
-from funnelmart.scratch import cached
+from funnelmart.scratch import temporary_copy
 from funnelmart.sinks import keyed
 from funnelmart.sinks.table import Layout
 from funnelmart.sinks.warehouse import MART, QUARANTINE, STATE, Warehouse
@@ -45,7 +45,7 @@ class EngagementTrend(StreamJob):
             self.table.replace(engagement_trend(batch), batch_id)
             return
         stored = self.table.read()
-        with cached(monthly_events(batch)) as added:
+        with temporary_copy(monthly_events(batch)) as added:
             before = stored.where(self.table.partitions_of(added)).select(
                 *TREND_KEY, F.col("total_events").alias("before")
             )

@@ -9,7 +9,6 @@ from funnelmart.functions.events import is_conversion, is_type
 from funnelmart.functions.numbers import count_where
 from funnelmart.operators import filters
 from funnelmart.operators.peers import day_range
-from funnelmart.scratch import cached
 from funnelmart.sinks import keyed
 from funnelmart.sinks.table import Layout
 from funnelmart.sinks.warehouse import MART, STATE, Warehouse
@@ -92,28 +91,27 @@ class ClickToConversion(StreamJob):
         return events.where(F.col("event_type").isin(CLICK, *CONVERSIONS))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        added = batch.groupBy(*TOUCHPOINT, "event_date", month_of("event_date").alias("month")).agg(
+        days = batch.groupBy(*TOUCHPOINT, "event_date", month_of("event_date").alias("month")).agg(
             count_where(is_type(CLICK)).alias("clicks"),
             count_where(is_conversion()).alias("conversions"),
         )
-        with cached(added):
-            append_batch(self.tallies, added, batch_id)
-            matches = self._matches(added, batch_id)
-            keyed.upsert(self.table, matches, [*TOUCHPOINT, "conversion_date"])
+        append_batch(self.tallies, days, batch_id)
+        keyed.upsert(self.table, self._matches(batch_id), [*TOUCHPOINT, "conversion_date"])
 
     def result(self) -> DataFrame:
         return self.table.publish().drop("month")
 
-    def _matches(self, added: DataFrame, batch_id: int) -> DataFrame:
+    def _matches(self, batch_id: int) -> DataFrame:
         """The current matches of every conversion that a batch's tallies can affect."""
+        tallies = self.tallies.read()
         if batch_id == 0:
-            return self._match(added)
+            return self._match(tallies)
+        added = tallies.where(F.col(BATCH_ID) == batch_id)
         # New events affect the conversions up to a window later, which need older clicks too.
         affected = _widened(added.select("month").distinct(), 0, self.window_days)
         needed = self.tallies.partitions_of(_widened(affected, -self.window_days, 0))
-        earlier = self.tallies.read().where(needed & (F.col(BATCH_ID) < batch_id)).drop(BATCH_ID)
-        tallies = added.unionByName(earlier.join(added, list(TOUCHPOINT), "left_semi"))
-        days = keyed.add_up([*TOUCHPOINT, "event_date", "month"])(tallies)
+        nearby = tallies.where(needed).join(added, list(TOUCHPOINT), "left_semi").drop(BATCH_ID)
+        days = keyed.add_up([*TOUCHPOINT, "event_date", "month"])(nearby)
         return self._match(days).where(self.table.partitions_of(affected))
 
     def _match(self, days: DataFrame) -> DataFrame:

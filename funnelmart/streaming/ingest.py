@@ -10,7 +10,7 @@ from funnelmart.functions.events import first_missing_id, load_date
 from funnelmart.functions.numbers import count_where
 from funnelmart.operators.joins import join_on, unmatched
 from funnelmart.schemas import EVENTS
-from funnelmart.scratch import cached
+from funnelmart.scratch import cached, temporary_copy
 from funnelmart.sinks import keyed
 from funnelmart.sinks.table import Layout
 from funnelmart.sinks.warehouse import CLEAN, QUARANTINE, REPORT, Warehouse
@@ -63,11 +63,11 @@ class DistinctEvents(StreamJob):
         if not self.table.exists():
             append_batch(self.table, versions, batch_id)
             return
-        with cached(versions):
-            earlier = self.table.partitions_of(versions) & (F.col(BATCH_ID) < batch_id)
+        with temporary_copy(versions) as new:
+            earlier = self.table.partitions_of(new) & (F.col(BATCH_ID) < batch_id)
             # Looking the batch up first means that a small one never shuffles the stored months.
-            seen = join_on(self.table.read().where(earlier), versions, EVENTS.names, "left_semi")
-            append_batch(self.table, join_on(versions, seen, EVENTS.names, "left_anti"), batch_id)
+            seen = join_on(self.table.read().where(earlier), new, EVENTS.names, "left_semi")
+            append_batch(self.table, join_on(new, seen, EVENTS.names, "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.publish().select(*EVENTS.names)

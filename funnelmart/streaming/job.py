@@ -17,6 +17,10 @@ BATCH_ID = "batch_id"
 BY_BATCH = Layout(partition_by=(BATCH_ID,), rebalance=False)
 
 
+class ProgressMismatch(RuntimeError):
+    """A job has lost its progress or one of its tables, so going on would give wrong totals."""
+
+
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append rows as the batch's own partition, which a replay overwrites rather than doubles."""
     table.overwrite_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")))
@@ -31,7 +35,8 @@ class StreamJob(ABC):
     Attributes:
         name: What the job and its checkpoint are called.
         schema: The declared schema of the arriving files.
-        static_inputs: The staged models that the constructor takes after the warehouse.
+        static_inputs: The staged models that the constructor takes after the warehouse. Restart
+            the job when their sources have been loaded anew.
     """
 
     name: ClassVar[str]
@@ -41,6 +46,11 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
+    @property
+    def tables(self) -> list[Table]:
+        """The tables that the job writes."""
+        return [value for value in vars(self).values() if isinstance(value, Table)]
+
     @abstractmethod
     def prepare(self, raw: DataFrame) -> DataFrame:
         """The rows and columns that the job needs. Only what is done here reaches the file scan."""
@@ -61,7 +71,10 @@ class StreamJob(ABC):
         With ``every``, such as ``"5 minutes"``, the query keeps polling. Without, it ends once it
         has taken in the files that are there now.
         """
-        reader = self.warehouse.spark.readStream.schema(self.schema)
+        spark, progress = self.warehouse.spark, self.warehouse.progress_folder(self.name)
+        if not files.exists(spark, progress) and any(table.exists() for table in self.tables):
+            raise ProgressMismatch(f"The tables of {self.name} exist, but {progress} is gone.")
+        reader = spark.readStream.schema(self.schema)
         # By default Spark ignores files a week older than the newest, such as a restored delivery.
         reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:
@@ -69,8 +82,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(reader.parquet(self._watched(path)))
-            .writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", self.warehouse.progress_folder(self.name))
+            .writeStream.foreachBatch(self._take_batch)
+            .option("checkpointLocation", progress)
             .trigger(**trigger)
             .start()
         )
@@ -80,6 +93,11 @@ class StreamJob(ABC):
         self.start(path, files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and not all(table.exists() for table in self.tables):
+            raise ProgressMismatch(f"A table that holds earlier batches of {self.name} is gone.")
+        self.process(batch, batch_id)
+
     def _watched(self, path: str) -> str:
         """A file stream takes a folder or a pattern, so a single file is given as a pattern."""
         file_system, location = files.hadoop_path(self.warehouse.spark, path)

@@ -112,7 +112,8 @@ def test_commands_build_the_budget_mart_and_run_streams(spark, tmp_path, warehou
     arrivals(spark, {}).write.parquet(landing)
 
     run("load", "--campaigns", csv, "--ad-spend", spend)
-    run("refresh", "--only", "budget_vs_actual")
+    run("refresh", "--only", "budget_vs_actual", "--copy-to", "default")
+    assert spark.table("default.budget_vs_actual").count() == 6
     run("stream", "budget_overruns", spend)
     run("stream", "account_stage", landing)
     warehouse.attach()

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from funnelmart.sinks import Layout, keyed
+from funnelmart.sinks.catalog import save_as_table
 from funnelmart.sinks.table import TableUnavailable
 from funnelmart.sinks.warehouse import MART
 from tests.support.compare import assert_rows
@@ -156,6 +157,22 @@ def test_a_stopped_first_write_leaves_no_table(warehouse, rows):
     assert_rows(table.read(), [(9, "z", 1)])
 
 
+def test_a_stop_while_the_state_is_renamed_does_not_lose_the_table(table):
+    state = Path(table.folder, "state.json")
+    draft = state.rename(f"{state}.draft")
+    assert_rows(table.read(), STORED)
+    draft.write_text(draft.read_text()[:20])
+    assert not table.exists()
+
+
+def test_a_bucketed_catalog_table_is_grouped_without_a_shuffle(spark, rows):
+    for values in ([(9, "z", 1)], STORED):
+        save_as_table(rows(*values), "bucketed_counts", Layout(("part",), ("id",)), buckets=4)
+    totals = spark.table("bucketed_counts").groupBy("id").sum("n")
+    assert_rows(totals, [("a", 80), ("b", 20)])
+    assert "Exchange" not in totals._jdf.queryExecution().executedPlan().toString()
+
+
 def test_clustered_files_hold_sorted_ranges_that_do_not_overlap(spark, warehouse):
     table = warehouse.table(MART, "clustered", Layout(("part",), cluster_by=("id",)))
     shuffled = spark.range(3000).select((F.col("id") % 2).alias("part"), F.hash("id").alias("id"))

@@ -1,22 +1,24 @@
 """Streams end with the same tables whatever the batching, and through stops and replays."""
 
 import os
+import shutil
 from datetime import date
 from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from funnelmart.domain import REPORTING_DATE
 from funnelmart.marts import sql as marts_sql
-from funnelmart.sinks import Table
 from funnelmart.staging import Staging
 from funnelmart.streaming import sql
 from funnelmart.streaming.budget import BudgetOverruns
 from funnelmart.streaming.engagement import DailyEngagement, EngagementTrend, TopChannels
 from funnelmart.streaming.funnel import AccountStage, ClickToConversion
 from funnelmart.streaming.ingest import DistinctEvents, QualityMonitor, StageEvents
+from funnelmart.streaming.job import ProgressMismatch
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.faults import data_files, stopped_while_overwriting
 from tests.support.rows import arrivals, campaigns, day, exports
@@ -80,7 +82,7 @@ def test_batches_restarts_and_replays_give_the_same_result(job, deliveries, tmp_
 def test_a_stop_in_any_write_loses_and_doubles_nothing(spark, job, deliveries, messy_dir):
     first, second, third = (job.prepare(spark.createDataFrame(d, job.schema)) for d in deliveries)
     job.process(first, 0)
-    for table in (value for value in vars(job).values() if isinstance(value, Table)):
+    for table in job.tables:
         with stopped_while_overwriting(table):
             job.process(second, 1)
     job.process(second, 1)
@@ -101,6 +103,20 @@ def test_a_polling_stream_picks_up_new_files(spark, warehouse, tmp_path):
     assert_rows(job.result().select("stage", "event_count"), [("form_fill", 2)])
 
 
+def test_a_job_that_lost_its_progress_or_its_table_refuses_to_go_on(spark, warehouse, tmp_path):
+    job, landing = StageEvents(warehouse), str(tmp_path / "landing")
+    arrivals(spark, {}).write.parquet(landing)
+    job.catch_up(landing)
+    arrivals(spark, {}).write.mode("append").parquet(landing)
+
+    shutil.rmtree(job.staged.folder)
+    with pytest.raises(StreamingQueryException, match="earlier batches"):
+        job.catch_up(landing)
+    shutil.rmtree(warehouse.progress_folder(job.name))
+    with pytest.raises(ProgressMismatch):
+        job.catch_up(landing)
+
+
 def test_a_late_event_corrects_the_next_row_and_rewrites_nothing_else(spark, warehouse):
     job = EngagementTrend(warehouse)
     feed(job, arrivals(spark, *(dict(event_date=f"2025-0{n}-01") for n in (1, 5, 9))))
