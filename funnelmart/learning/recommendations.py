@@ -1,8 +1,9 @@
 """Which running campaign each engaged account should meet next.
 
-Accounts are never paired with all their candidates. Each client's running campaigns are ranked
-once, by the learned chance that an account new to the campaign engages within a month, and an
-account gets the best rank that it has not met yet.
+A campaign's score for an account is the learned rate at which it wins new accounts, times the
+account's liking for its channel. Accounts are never paired with all their candidates: a client's
+campaigns are ranked once within each channel, and only the best that an account has not met in each
+can be its best overall.
 """
 
 from collections.abc import Sequence
@@ -11,17 +12,25 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.domain import ACCOUNT_KEY, CAMPAIGN_KEY
+from funnelmart.domain import ACCOUNT_KEY, CAMPAIGN_KEY, CHANNEL_KEY
 from funnelmart.functions.dates import month_of, months_apart
-from funnelmart.functions.numbers import as_double, sum_where
+from funnelmart.functions.numbers import ratio, sum_where
 from funnelmart.learning.fitting import Features, fit_linear
 from funnelmart.learning.snapshots import at_each, days_running, past_month_starts
 from funnelmart.operators import filters
 from funnelmart.operators.joins import join_on, lookup
-from funnelmart.operators.peers import with_group_totals
+from funnelmart.operators.peers import group_window, with_group_totals
 from funnelmart.operators.ranking import highest_first
 from funnelmart.operators.running import running_totals
 from funnelmart.scratch import checkpointed, written
+from funnelmart.staging.dimensions import EVENT_CHANNELS, campaign_plans, with_channel
+
+TRAITS = ("days_ahead", "days_seen", "last_rate", "daily_budget", "saturation")
+
+# Added to both an actual and an expected count, so that small counts say little: the accounts that
+# a campaign won last month, and the campaigns that an account has met in a channel.
+WINS_PRIOR = 3
+LIKING_PRIOR = 10
 
 
 def next_best_campaign(
@@ -33,20 +42,25 @@ def next_best_campaign(
     Accounts without any get no row. The model learns from the ``months`` before the cutoff.
     """
     days = past_month_starts(cutoff, months)
-    contacts = written(_first_contacts(filters.before(events, cutoff)), "contacts")
+    contacts = written(_first_contacts(filters.before(events, cutoff), campaigns), "contacts")
     ranking = checkpointed(_rank_campaigns(_campaign_snapshots(contacts, campaigns, days), cutoff))
 
-    ranks = ranking.select(*CAMPAIGN_KEY, "place")
-    met = lookup(contacts.select(*CAMPAIGN_KEY, "account_id"), ranks, CAMPAIGN_KEY)
-    chosen = lookup(_first_free_place(met), ranking, ["client_id", "place"], "inner")
-    candidates = (F.col("place_total") - F.col("met")).alias("candidate_count")
-    return chosen.select(*ACCOUNT_KEY, candidates, "campaign_id")
+    met = lookup(contacts, ranking.select(*CAMPAIGN_KEY, "place"), CAMPAIGN_KEY)
+    tastes = _with_liking(_first_free_places(met), contacts)
+    finalists = join_on(tastes, ranking, [*CHANNEL_KEY, "place"])
+    score = F.struct(F.col("prediction") + F.col("liking"), "campaign_id")
+    return finalists.groupBy(*ACCOUNT_KEY).agg(
+        F.sum(F.col("place_total") - F.col("met")).alias("candidate_count"),
+        F.max(score).campaign_id.alias("campaign_id"),
+    )
 
 
-def _first_contacts(history: DataFrame) -> DataFrame:
+def _first_contacts(history: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The month in which each account first met each campaign, and first met any."""
-    contacts = history.groupBy(*ACCOUNT_KEY, "campaign_id").agg(
-        month_of(F.min("event_date")).alias("met_in")
+    contacts = (
+        with_channel(history, campaigns)
+        .groupBy(*ACCOUNT_KEY, "campaign_id", "channel")
+        .agg(month_of(F.min("event_date")).alias("met_in"))
     )
     return with_group_totals(contacts, ACCOUNT_KEY, F.min("met_in").alias("known_since"))
 
@@ -55,15 +69,9 @@ def _campaign_snapshots(
     contacts: DataFrame, campaigns: DataFrame, days: Sequence[date]
 ) -> DataFrame:
     """Each campaign running on each day, with the engaged accounts it had won and then won."""
-    running = (
-        at_each(campaigns, days)
-        .where(F.col("as_of").between(F.col("start_date"), F.col("end_date")))
-        .groupBy(*CAMPAIGN_KEY, "as_of")
-        .agg(
-            *(F.min(name).alias(name) for name in ("channel", "start_date")),
-            *(F.max(name).alias(name) for name in ("budget", "end_date")),
-        )
-    )
+    is_running = F.col("as_of").between(F.col("start_date"), F.col("end_date"))
+    plans = campaign_plans(at_each(campaigns, days).where(is_running), [*CAMPAIGN_KEY, "as_of"])
+    running = with_channel(plans, campaigns)
     was_known = (F.col("known_since") < F.col("met_in")).alias("was_known")
     age = months_apart("met_in", "as_of")
     reach = (
@@ -92,61 +100,79 @@ def _campaign_snapshots(
 
 
 def _rank_campaigns(snapshots: DataFrame, cutoff: date) -> DataFrame:
-    """Each client's campaigns running on the cutoff, with their ``place`` among ``place_total``."""
-    month_end, month_before = F.add_months("as_of", 1), F.add_months("as_of", -1)
-    days_seen = days_running(month_before, F.col("as_of"))
-    open_accounts = F.col("open_accounts")
-    last_rate = _log_rate("won_last_month", open_accounts + F.col("won_last_month"))
-    daily_budget = as_double("budget") / (F.datediff("end_date", "start_date") + 1)
-    features = Features(
-        {
-            "days_ahead": F.log(days_running(F.col("as_of"), month_end)),
-            "days_seen": days_seen,
-            # Last month's daily rate says more the longer the campaign ran in it.
-            "last_rate": days_seen * (last_rate - F.log(days_seen)),
-            "daily_budget": F.log(daily_budget),
-            "has_budget": daily_budget > 0,
-            "saturation": F.try_divide("reached", "engaged"),
-            "open_accounts": F.log1p(open_accounts),
-        },
-        categorical=["channel"],
-    )
+    """The campaigns running on the cutoff, with their ``place`` in their client and channel."""
+    traits = checkpointed(_against_rivals(snapshots.where(F.col("open_accounts") > 0)))
     predict = fit_linear(
-        snapshots.where((F.col("as_of") < cutoff) & (open_accounts > 0)),
-        features,
-        _log_rate("won_next_month", open_accounts),
+        traits.where(F.col("as_of") < cutoff),
+        Features({name: F.col(name) for name in TRAITS}, categorical=["channel"]),
+        F.col("next_rate"),
         penalty=0.01,
-        fallback=last_rate,
-        weight=F.log1p(open_accounts),
+        fallback=F.col("last_rate"),
+        weight=F.log1p("open_accounts"),
     )
-    scored = predict(snapshots.where(F.col("as_of") == cutoff)).select(*CAMPAIGN_KEY, "prediction")
+    scored = predict(traits.where(F.col("as_of") == cutoff))
+    scores = scored.select(*CHANNEL_KEY, "campaign_id", "prediction")
     order = highest_first("prediction", "campaign_id")
-    return running_totals(scored, ["client_id"], order, {"place": F.lit(1)}).drop("prediction")
+    return running_totals(scores, CHANNEL_KEY, order, {"place": F.lit(1)})
+
 
+def _against_rivals(snapshots: DataFrame) -> DataFrame:
+    """Add ``TRAITS`` and ``next_rate``, each less its mean over the client's running campaigns.
 
-def _first_free_place(met: DataFrame) -> DataFrame:
-    """For each account, the best place that it has not met, and how many it has ``met``.
+    Only their order matters, so the model is spared whatever a client's campaigns have in common.
+    """
+    rivals, as_of, won = ("client_id", "as_of"), F.col("as_of"), F.col("won_last_month")
+    days_seen = days_running(F.add_months(as_of, -1), as_of)
+    chances = days_seen * (F.col("open_accounts") + won)
+    rated = with_group_totals(snapshots, rivals, ratio(F.sum(won), F.sum(chances)).alias("usual"))
+    values = {
+        "days_ahead": F.log(days_running(as_of, F.add_months(as_of, 1))),
+        "days_seen": days_seen,
+        "last_rate": F.log((won + WINS_PRIOR) / (chances * F.col("usual") + WINS_PRIOR)),
+        "daily_budget": F.log(ratio("budget", F.datediff("end_date", "start_date") + 1)),
+        "saturation": ratio("reached", "engaged"),
+        "next_rate": F.log((F.col("won_next_month") + 0.5) / (F.col("open_accounts") + 1)),
+    }
+    means = (F.avg(name).alias(f"mean_{name}") for name in values)
+    centred = {name: F.col(name) - F.col(f"mean_{name}") for name in values}
+    described = with_group_totals(rated.withColumns(values), rivals, *means)
+    return described.withColumns(centred).fillna(0, list(values))
+
+
+def _first_free_places(met: DataFrame) -> DataFrame:
+    """Per account and channel: its ``contacts``, the places it has ``met``, and the best other.
 
     That place is either the first or follows one that was met, so only those are tried.
     """
-    place = F.coalesce("place", F.lit(0))
-    tries = F.array(
-        F.struct(place.alias("tried"), F.lit(True).alias("taken")),
-        F.struct((place + 1).alias("tried"), F.lit(False).alias("taken")),
-        F.struct(F.lit(1).cast("long").alias("tried"), F.lit(False).alias("taken")),
-    )
+
+    def tried(channel: Column, place: Column, contacts: int) -> Column:
+        entry = F.struct(channel, place, F.lit(contacts))
+        return entry.cast("struct<channel: string, place: bigint, contacts: int>")
+
+    channel, place = F.col("channel"), F.col("place")
+    after_contacts = F.array(tried(channel, place, 1), tried(channel, place + 1, 0))
+    first_places = F.array(*(tried(F.lit(name), F.lit(1), 0) for name in EVENT_CHANNELS))
+    accounts = met.select(*ACCOUNT_KEY).distinct()
+    taken = F.col("contacts") > 0
     return (
-        met.select(*ACCOUNT_KEY, F.inline(tries))
-        .where(F.col("tried") > 0)
-        .groupBy(*ACCOUNT_KEY, "tried")
-        .agg(F.max("taken").alias("taken"))
-        .groupBy(*ACCOUNT_KEY)
+        met.select(*ACCOUNT_KEY, F.inline(after_contacts))
+        .unionByName(accounts.select(*ACCOUNT_KEY, F.inline(first_places)))
+        .groupBy(*ACCOUNT_KEY, "channel", "place")
+        .agg(F.sum("contacts").alias("contacts"))
+        .groupBy(*ACCOUNT_KEY, "channel")
         .agg(
-            F.min(F.when(~F.col("taken"), F.col("tried"))).alias("place"),
-            F.count_if("taken").alias("met"),
+            F.min(F.when(~taken, place)).alias("place"),
+            F.count(F.when(taken, place)).alias("met"),
+            F.sum("contacts").alias("contacts"),
         )
     )
 
 
-def _log_rate(won: str, accounts: Column) -> Column:
-    return F.log((F.col(won) + 0.5) / (accounts + 1))
+def _with_liking(channels: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Add the log of how much more an account met each channel than its client's others did."""
+    share = F.col("count") / F.sum("count").over(group_window(["client_id"]))
+    usual = contacts.groupBy(*CHANNEL_KEY).count().select(*CHANNEL_KEY, share.alias("share"))
+    totalled = channels.withColumn("all", F.sum("contacts").over(group_window(ACCOUNT_KEY)))
+    expected = F.col("all") * F.coalesce("share", F.lit(0.0))
+    liking = F.log((F.col("contacts") + LIKING_PRIOR) / (expected + LIKING_PRIOR))
+    return join_on(totalled, usual, CHANNEL_KEY, "left").withColumn("liking", liking)

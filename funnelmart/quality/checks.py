@@ -1,11 +1,12 @@
 """Declaring checks on named models, and running many of them together."""
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmart.functions.numbers import count_where
@@ -166,12 +167,13 @@ def run_checks(
     selected = _select(checks, only)
     models = cache(models)
     counts = union_all(part for own in selected.values() for part in _counts(models, own))
-    report = counts.groupBy("model").agg(
-        F.flatten(F.collect_list("results")).alias("results"),
-        F.max("model_rows").alias("model_rows"),
-    )
-    rows = report.select("model", F.inline("results"), "model_rows").select(
-        *CHECK_KEY, "failures", (F.col("failures") == 0).alias("passed"), "model_rows"
+    keys = F.from_json("keys", "array<struct<column_name: string, check_name: string>>")
+    per_check = F.inline(F.arrays_zip(keys, "failures")).alias("key", "failures")
+    rows = (
+        counts.withColumn("model_rows", F.max("model_rows").over(Window.partitionBy("model")))
+        .select("model", per_check, "model_rows")
+        .withColumn("passed", F.col("failures") == 0)
+        .select("model", "key.*", "failures", "passed", "model_rows")
     )
     return CheckReport(checkpointed(rows))
 
@@ -197,24 +199,23 @@ def _select(checks: Sequence[Check], only: Collection[str] | None) -> dict[str,
 
 def _counts(models: Models, checks: Sequence[Check]) -> list[DataFrame]:
     """One-row results for the checks of one model: the shared scan's, then one for each other."""
-    model = F.lit(checks[0].model).alias("model")
-    tallies = [(check, check.tally()) for check in checks]
-    shared = models(checks[0].model).agg(
-        model,
-        _results([(check, tally) for check, tally in tallies if tally is not None]),
-        F.count("*").alias("model_rows"),
-    )
+    model = checks[0].model
+    tallies = {check: check.tally() for check in checks}
+    together = {check: tally for check, tally in tallies.items() if tally is not None}
+    shared = models(model).agg(*_result(model, together, model_rows=F.count("*")))
     separate = [
-        check.count_failures(models).select(
-            model, _results([(check, F.col("failures"))]), F.lit(None).alias("model_rows")
-        )
-        for check, tally in tallies
-        if tally is None
+        check.count_failures(models).select(*_result(model, {check: "failures"}, F.lit(None)))
+        for check in checks
+        if check not in together
     ]
     return [shared, *separate]
 
 
-def _results(failures: Sequence[tuple[Check, Column]]) -> Column:
-    entries = (F.struct(*map(F.lit, check.key[1:]), count) for check, count in failures)
-    entry_type = "struct<column_name: string, check_name: string, failures: bigint>"
-    return F.array(*(entry.cast(entry_type) for entry in entries)).alias("results")
+def _result(model: str, failures: Mapping[Check, Column | str], model_rows: Column) -> list[Column]:
+    keys = json.dumps([dict(zip(CHECK_KEY, check.key)) for check in failures])
+    return [
+        F.lit(model).alias("model"),
+        F.lit(keys).alias("keys"),
+        F.array(*failures.values()).alias("failures"),
+        model_rows.alias("model_rows"),
+    ]

@@ -54,16 +54,19 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def load_csv_folders(
-    folders: Mapping[str, str], warehouse: Warehouse, multiline: bool = True
+    folders: Mapping[str, str],
+    warehouse: Warehouse,
+    declared: Mapping[str, StructType] = schemas.CSV_FEEDS,
+    multiline: bool = True,
 ) -> dict[str, DataFrame]:
     """Replace the raw table of each feed with its folder's rows, and return the tables by name.
 
-    ``folders`` maps ``events``, ``campaigns`` or ``accounts`` to a folder. A feed that fails to
-    load keeps its earlier table.
+    ``folders`` maps ``events``, ``campaigns`` or ``accounts`` to a folder, and ``declared`` to its
+    schema. A feed that fails to load keeps its earlier table.
     """
 
     def load(feed: str) -> DataFrame:
-        rows = read_csv(warehouse.spark, folders[feed], schemas.CSV_FEEDS[feed], multiline)
+        rows = read_csv(warehouse.spark, folders[feed], declared[feed], multiline)
         return warehouse.store(RAW, feed, rows)
 
     loaded = run_together(warehouse.spark, load, folders)
