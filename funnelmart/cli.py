@@ -87,6 +87,8 @@ def stream(args: argparse.Namespace, warehouse: Warehouse) -> None:
     job_type = STREAMS[args.job]
     staged = Staging(_sources(args, warehouse))
     job = job_type(warehouse, *map(staged.model, job_type.static_inputs))
+    if args.compact:
+        job.compact()
     query = job.start(args.folder, every=args.every, files_per_batch=args.files_per_batch)
     query.awaitTermination()
 
@@ -147,4 +149,5 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("folder")
     options.add_argument("--every", help='keep polling, as in "5 minutes"; default: catch up once')
     options.add_argument("--files-per-batch", type=int)
+    options.add_argument("--compact", action="store_true", help="first merge old batches' files")
     return parser

@@ -11,6 +11,7 @@ split in two kinds:
   only the smallest few are looked at, because they beat the others whoever is looking.
 
 Surviving pairs are then counted in full, so the split affects the cost but never the result.
+The bounds help least where most of a set's elements are common ones.
 """
 
 from collections.abc import Sequence
@@ -22,6 +23,7 @@ from funnelmart.functions.numbers import count_where
 from funnelmart.operators.joins import join_on
 from funnelmart.operators.peers import with_group_totals
 from funnelmart.operators.ranking import top_k
+from funnelmart.operators.unions import union_all
 from funnelmart.scratch import written
 
 RARE_LIMIT = 64
@@ -86,23 +88,23 @@ def _add_common_elements(
     own, pair = ["id", *by], [*by, "id", "other_id"]
     kth_best = _best(rare_pairs, by, k).where(F.col("rank") == k)
     floors = written(kth_best.select(*own, F.col("similarity").alias("floor")), "floors")
+    floor = F.coalesce("floor", F.lit(0.0))
+    can_reach_floor = _jaccard(F.col("shared") + F.least("common", "other_common")) >= floor
 
-    def can_reach_floor(rows: DataFrame, at_most: Column) -> DataFrame:
-        return join_on(rows, floors, own, "left").where(at_most >= F.coalesce("floor", F.lit(0.0)))
-
-    looking = can_reach_floor(sets, F.col("common") / F.col("size"))
+    looking = join_on(sets, floors, own, "left").where(F.col("common") / F.col("size") >= floor)
     # One more than k, because one of the smallest may be the set that is looking.
     by_size = [F.asc("size"), F.asc("id")]
     smallest = top_k(sets, [*by, "fingerprint"], by_size, k + 1, "place", ties=False)
-    looked_at = join_on(common, smallest.select(*own), own).withColumnRenamed("id", "other_id")
     through_common = (
-        join_on(common, looking.select(*own), own)
-        .join(looked_at, ["element", *by])
+        join_on(common, looking, own)
+        .join(join_on(common, smallest, own).withColumnsRenamed(_OTHER_SIDE), ["element", *by])
         .where(F.col("id") != F.col("other_id"))
-        .select(*pair, F.lit(0).alias("shared"))
+        .withColumn("shared", F.lit(0))
+    )
+    found = union_all(
+        pairs.where(can_reach_floor).select(*pair, "shared")
+        for pairs in (join_on(rare_pairs, floors, own, "left"), through_common)
     )
-    at_most = _jaccard(F.col("shared") + F.least("common", "other_common"))
-    found = can_reach_floor(rare_pairs, at_most).select(*pair, "shared").unionByName(through_common)
     viable = written(found.groupBy(*pair).agg(F.max("shared").alias("shared")), "pairs")
 
     in_both = (

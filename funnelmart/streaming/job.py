@@ -93,6 +93,19 @@ class StreamJob(ABC):
         self.start(path, files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
+    def compact(self) -> None:
+        """Merge the partitions that batches have appended. The job must not be running.
+
+        This rewrites those tables, so do it only once their many folders slow reading down. The
+        newest batch keeps its own partition, since Spark may still hand it over again.
+        """
+        for table in self.tables:
+            if BATCH_ID in table.layout.partition_by and table.exists():
+                rows = table.read()
+                is_newest = F.col(BATCH_ID) == F.lit(rows.agg(F.max(BATCH_ID)).first()[0])
+                merged = F.when(is_newest, F.col(BATCH_ID)).otherwise(0)
+                table.replace(rows.withColumn(BATCH_ID, merged))
+
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > 0 and not all(table.exists() for table in self.tables):
             raise ProgressMismatch(f"A table that holds earlier batches of {self.name} is gone.")

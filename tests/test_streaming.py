@@ -90,6 +90,17 @@ def test_a_stop_in_any_write_loses_and_doubles_nothing(spark, job, deliveries, m
     assert_matches_sql(job.result(), OUTCOMES[type(job)], messy_dir)
 
 
+def test_copies_are_still_recognised_after_compaction_and_a_replay(spark, warehouse):
+    job = DistinctEvents(warehouse)
+    batches = [arrivals(spark, dict(event_id=name), {}) for name in ("e2", "e3", "e4", "e3")]
+    feed(job, *batches[:3])
+    job.compact()
+    assert {path.parent.name for path in data_files(job.table)} == {"batch_id=0", "batch_id=2"}
+    for batch_id in (2, 3):
+        job.process(job.prepare(batches[batch_id]), batch_id)
+    assert_rows(job.result().select("event_id"), [("e1",), ("e2",), ("e3",), ("e4",)])
+
+
 def test_a_polling_stream_picks_up_new_files(spark, warehouse, tmp_path):
     job, landing = AccountStage(warehouse), str(tmp_path / "landing")
     arrivals(spark, {}).write.parquet(landing)
