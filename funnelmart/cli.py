@@ -59,7 +59,13 @@ def load(args: argparse.Namespace, warehouse: Warehouse) -> None:
 
 def refresh(args: argparse.Namespace, warehouse: Warehouse) -> None:
     """Build and publish the marts."""
-    parameters = Parameters(args.run_date, args.start_date, args.lookback_months, args.full_refresh)
+    parameters = Parameters(
+        run_date=args.run_date,
+        start_date=args.start_date,
+        lookback_months=args.lookback_months,
+        full_refresh=args.full_refresh,
+        guard_lookback=args.guard_lookback,
+    )
     built = refresh_marts(_sources(args, warehouse), warehouse, parameters, args.only)
     if args.copy_to:
         for name in built:
@@ -135,6 +141,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--start-date", **day, default=REPORTING_START)
     options.add_argument("--lookback-months", type=int, default=LOOKBACK_MONTHS)
     options.add_argument("--full-refresh", action="store_true", help="rebuild the trend in full")
+    options.add_argument(
+        "--guard-lookback", action="store_true", help="let no post-dated event move the cutoff"
+    )
     options.add_argument("--copy-to", metavar="DATABASE", help="also save the marts in the catalog")
 
     options = command(check)

@@ -76,7 +76,7 @@ def trend_with_revenue(
 def trend_rebuilt_months(
     spark: SparkSession, data_dir: str, first_run: date = FIRST_RUN
 ) -> DataFrame:
-    """The trend after a refresh that replaces the months from the first run's on whole."""
+    """The trend after a refresh that replaces the first run's month, and later ones, whole."""
     events, table = _after_first_run(spark, data_dir, first_run)
     trend.rebuild_months(events, table, first_run.replace(day=1))
     return table.publish()

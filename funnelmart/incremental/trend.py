@@ -79,18 +79,23 @@ def refresh_trend(
     months: int = LOOKBACK_MONTHS,
     carry_previous: bool = True,
     measures: Sequence[Column] = (),
+    run_date: date | None = None,
     full_refresh: bool = False,
 ) -> None:
     """Bring the stored trend up to date, building it in full if it is absent or on request.
 
-    The options are those of :func:`lookback_batch`. If ``measures`` differ from the last run's,
-    the table's columns follow.
+    ``carry_previous`` and ``measures`` are as in :func:`lookback_batch`. If the measures differ
+    from the last run's, the table's columns follow.
+
+    A single event dated far ahead becomes the newest stored month, and so moves the cutoff past all
+    real arrivals. Given a ``run_date``, months after it have no say in the cutoff.
     """
     if full_refresh or not table.exists():
         table.replace(engagement_trend(events, *measures))
         return
     stored = table.read()
-    cutoff = lookback_cutoff(stored, months)
+    begun = stored if run_date is None else stored.where(F.col("event_month") <= run_date)
+    cutoff = lookback_cutoff(begun, months)
     batch = lookback_batch(events, stored, cutoff, carry_previous=carry_previous, measures=measures)
     keyed.upsert(table, batch, TREND_KEY)
 

@@ -34,12 +34,14 @@ class Parameters:
         start_date: The first day that counts towards the account ranking.
         lookback_months: How far the incremental trend goes back for late events.
         full_refresh: Whether to rebuild the incremental trend from all events.
+        guard_lookback: Whether to keep events dated after the run date from moving its cutoff.
     """
 
     run_date: date | None = None
     start_date: date = REPORTING_START
     lookback_months: int = LOOKBACK_MONTHS
     full_refresh: bool = False
+    guard_lookback: bool = False
 
 
 @dataclass(frozen=True)
@@ -57,8 +59,13 @@ def _write_top_channels(table: Table, staged: Staging, parameters: Parameters) -
 
 
 def _write_trend(table: Table, staged: Staging, parameters: Parameters) -> None:
-    months, full_refresh = parameters.lookback_months, parameters.full_refresh
-    refresh_trend(staged.events, table, months=months, full_refresh=full_refresh)
+    refresh_trend(
+        staged.events,
+        table,
+        months=parameters.lookback_months,
+        run_date=(parameters.run_date or date.today()) if parameters.guard_lookback else None,
+        full_refresh=parameters.full_refresh,
+    )
 
 
 def _write_full_trend(table: Table, staged: Staging, _: Parameters) -> None:

@@ -9,7 +9,7 @@ from funnelmart.sinks.warehouse import RAW, Warehouse
 
 def source_path(data_dir: str, name: str) -> str:
     """Where a folder of Parquet sources keeps one of them, as a file or as a folder of files."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir}/{name}.parquet"
 
 
 class Sources:

@@ -49,6 +49,17 @@ def test_only_a_full_refresh_takes_in_an_old_event(spark, warehouse):
     assert_rows(control_totals(warehouse, trends), [(TREND, 10, 12), (FULL_TREND, 10, 12)])
 
 
+def test_a_post_dated_event_hides_new_ones_unless_the_lookback_is_guarded(spark, warehouse):
+    stored = [*EVENTS, ("typo", "k1", "c1", "2062-03-01", "click", "a1", None)]
+    new_event = ("new", "k1", "c1", "2026-03-30", "click", "a1", None)
+    later = example_sources(spark, [*stored, new_event])
+    refresh_marts(example_sources(spark, stored), warehouse, PARAMETERS, [TREND])
+    refresh_marts(later, warehouse, PARAMETERS, [TREND])
+    assert_rows(control_totals(warehouse, [TREND]), [(TREND, 10, 12)])
+    refresh_marts(later, warehouse, replace(PARAMETERS, guard_lookback=True), [TREND])
+    assert_rows(control_totals(warehouse, [TREND]), [(TREND, 10, 13)])
+
+
 def test_a_selected_refresh_needs_and_touches_nothing_else(spark, warehouse):
     sources = example_sources(spark)
     refresh_marts(sources, warehouse, PARAMETERS, ["top_accounts", "efficient_campaigns"])
