@@ -23,7 +23,7 @@ DIALECT = {
 def read_csv(
     spark: SparkSession, folder: str, schema: StructType, multiline: bool = True
 ) -> DataFrame:
-    """Typed rows of UTF-8 CSV files with LF or CRLF line ends. Empty fields become null.
+    """Typed rows of UTF-8 CSV files, each with either LF or CRLF line ends. Empty fields are null.
 
     A header other than the schema's, another field count or an invalid value fails the job. Values
     are typed here rather than by the reader, which would take "1,400" for a number. A file whose

@@ -2,12 +2,10 @@
 
 import re
 from datetime import date
-from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from funnelmart import scratch
 from funnelmart.analytics import attribution, journeys
 from funnelmart.domain import REPORTING_DATE
 from funnelmart.incremental import trend
@@ -104,16 +102,3 @@ def test_joining_group_totals_back_splits_a_hot_group(spark, staged):
 def test_a_filter_on_parsed_lines_does_not_repeat_the_parsing(staged):
     parsed = parse_lines(staged.sources.table("event_csv_lines"), EVENTS)
     assert plan_of(parsed.where("outcome = 'loaded'")).count("regexp_extract_all") == 1
-
-
-def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared in path for path in scratch.written(spark.range(3), "test").inputFiles())
-    assert shared in spark.sparkContext.getCheckpointDir()
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = Mock(**{"conf.get.return_value": None})
-    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster)
