@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.operators.joins import join_on
-from funnelmart.scratch import written
+from funnelmart.scratch import workspace, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,10 +19,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = written(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
-    while not _are_stars(edges):
-        edges = written(_small_star(_large_star(edges)), "edges")
-    return edges.toDF("node", "component")
+    with workspace(links.sparkSession, "edges") as passes:
+        edges = passes.written(edges.where(F.col("high") != F.col("low")).distinct())
+        while not _are_stars(edges):
+            edges = passes.written(_small_star(_large_star(edges)))
+        return written(edges.toDF("node", "component"), "components")
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:

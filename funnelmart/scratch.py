@@ -1,13 +1,15 @@
 """Intermediate results that survive the loss of an executor.
 
-They live in the shared folder named by ``spark.checkpoint.dir``. Lazy results keep pointing at
-it, so expiring its content is left to that folder's retention policy.
+They live in the shared folder named by ``spark.checkpoint.dir``. Copies that only a job itself
+reads go to a :func:`workspace` and are removed with it. Those behind a result that is handed to
+the caller must stay, so expiring them is left to that folder's retention policy.
 """
 
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,18 +51,34 @@ def written(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, label))
 
 
+@dataclass(frozen=True)
+class Workspace:
+    """A job's own part of the shared folder."""
+
+    folder: str
+
+    def written(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`written`, but readable only while the workspace is open."""
+        return _write_and_read(rows, f"{self.folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
-def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`written`, but removed after the block, so that streams leave nothing behind."""
-    file_system, own_folder = files.hadoop_path(
-        rows.sparkSession, new_folder(rows.sparkSession, "batch")
-    )
+def workspace(spark: SparkSession, label: str) -> Iterator[Workspace]:
+    """A new folder for intermediate copies, removed after the block however that ends."""
+    file_system, own_folder = files.hadoop_path(spark, new_folder(spark, label))
     try:
-        yield _write_and_read(rows, own_folder.toString())
+        yield Workspace(own_folder.toString())
     finally:
         file_system.delete(own_folder, True)
 
 
+@contextmanager
+def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`written`, but removed after the block, so that streams leave nothing behind."""
+    with workspace(rows.sparkSession, "batch") as scratch:
+        yield scratch.written(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in the executors for the block. Lost parts are recomputed from lineage.
