@@ -1,12 +1,26 @@
 """The operators with their production settings, run over a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.llm.decontamination import contamination_report
 from funnelmart.llm.exact_dedup import content_hash, exact_duplicates
+from funnelmart.llm.jaccard_join import near_duplicate_groups
+from funnelmart.llm.language_id import train_language_identifier
+from funnelmart.llm.packing import pack_documents
 from funnelmart.llm.sharding import Topology, placement, shard_manifest
+from funnelmart.llm.shingles import Similarity
+from funnelmart.llm.substring_dedup import remove_repeats
+from funnelmart.llm.token_files import read_token_files, write_token_files
+from funnelmart.llm.tokenization import Vocabulary
+from funnelmart.llm.warc import index_archives, resolve_revisits, write_archives
+from funnelmart.scratch import new_folder
 
+END_ID = 2
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+STORAGE_TOKENIZER = "word_bpe_49k.json"
 TOPOLOGY = Topology.uniform(regions=2, racks_per_region=3, shards_per_rack=4)
 
 
@@ -40,3 +54,54 @@ def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     return contamination_report(
         read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
     )
+
+
+def packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens."""
+    vocabulary = Vocabulary.load(PACKING_TOKENIZER, END_ID)
+    return pack_documents(read_table(spark, sf_dir, "documents"), vocabulary).drop("ids")
+
+
+def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store all documents as compressed token ids, and describe each as it is read back."""
+    folder = new_folder(spark, "tokens")
+    vocabulary = Vocabulary.load(STORAGE_TOKENIZER, END_ID)
+    write_token_files(read_table(spark, sf_dir, "documents"), vocabulary, folder)
+    stored = read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without every copy of any repeated 200-byte string."""
+    return remove_repeats(read_table(spark, sf_dir, "documents"), keep_first=False).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, by 3-word shingles and a similarity of 0.9."""
+    similarity = Similarity(words=3, threshold=Fraction(9, 10))
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"), similarity)
+
+
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, learned from the three quarters that are not held out."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(2, of=4)
+    prediction = train_language_identifier(docs.where(~held_out)).predict(F.col("text"))
+    return docs.select("doc_id", held_out.alias("held_out"), F.inline(F.array(prediction)))
+
+
+def warc(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages, and describe each from the merged index of what is read back."""
+    folder = new_folder(spark, "warc")
+    write_archives(read_table(spark, sf_dir, "pages"), folder)
+    return resolve_revisits(index_archives(spark, folder))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of ``doc_id`` as text leaves this remainder; false for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
