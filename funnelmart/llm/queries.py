@@ -15,12 +15,14 @@ from funnelmart.llm.shingles import Similarity
 from funnelmart.llm.substring_dedup import remove_repeats
 from funnelmart.llm.token_files import read_token_files, write_token_files
 from funnelmart.llm.tokenization import Vocabulary
+from funnelmart.llm.toxicity import labelled_examples, train_toxicity_model
 from funnelmart.llm.warc import index_archives, resolve_revisits, write_archives
 from funnelmart.scratch import new_folder
 
 END_ID = 2
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 STORAGE_TOKENIZER = "word_bpe_49k.json"
+TOXIC_FROM = 0.7
 TOPOLOGY = Topology.uniform(regions=2, racks_per_region=3, shards_per_rack=4)
 
 
@@ -95,6 +97,15 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), F.inline(F.array(prediction)))
 
 
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of the two thirds that are not held out."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(1, of=3)
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    score = train_toxicity_model(labelled_examples(docs, labels)).score(F.col("text"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def warc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, and describe each from the merged index of what is read back."""
     folder = new_folder(spark, "warc")
