@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.llm.documents import BROADCAST_BYTES, document_key, whole_text, without
-from funnelmart.llm.sieve import sieve_of, sifted
 from funnelmart.operators.joins import lookup
 from funnelmart.operators.reuse import evaluated_once
+from funnelmart.operators.sieve import sieve_of, sifted
 from funnelmart.scratch import workspace, written
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmart.llm.documents import BROADCAST_BYTES, document_id, whole_text
-from funnelmart.llm.sieve import WORDS, sieve_of, sifted
 from funnelmart.operators.joins import lookup
 from funnelmart.operators.reuse import evaluated_once
+from funnelmart.operators.sieve import WORDS, sieve_of, sifted
 from funnelmart.scratch import temporary_copy, written
 
 PREFIX_CHARS = 128

@@ -29,9 +29,9 @@ from funnelmart.llm.documents import (
 )
 from funnelmart.llm.rtree import similar_sets
 from funnelmart.llm.shingles import Similarity
-from funnelmart.llm.sieve import sieve_of, sifted
 from funnelmart.operators.components import connected_components
 from funnelmart.operators.joins import join_on, lookup
+from funnelmart.operators.sieve import sieve_of, sifted
 from funnelmart.scratch import Workspace, workspace, written
 
 TILE_SHINGLES = 1_000_000
