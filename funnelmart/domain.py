@@ -19,6 +19,9 @@ CHANNEL_KEY = ("client_id", "channel")
 # The first day that account rankings and gap-free series cover unless told otherwise.
 REPORTING_START = date(2024, 1, 1)
 
+# The first day from which events were recorded. Earlier dates are placeholders.
+HISTORY_START = date(2023, 7, 1)
+
 # The day that the ready-made queries report on unless told otherwise. It is fixed so that their
 # results can be reproduced; scheduled jobs default to the day on which they run.
 REPORTING_DATE = date(2026, 3, 31)

@@ -54,9 +54,18 @@ AD_SPEND = _schema(campaign_id=TEXT, spend_date=DAY, actual_spend=MONEY)
 # The feeds that clients deliver as CSV, with their fields in order.
 CSV_FEEDS = {"events": EVENTS, "campaigns": CAMPAIGNS, "accounts": ACCOUNTS}
 
+# The column of each raw table whose sum is reconciled with the sender.
+CONTROL_COLUMNS = {
+    "events": "revenue_influenced",
+    "campaigns": "budget",
+    "accounts": "employee_count",
+    "ad_spend": "actual_spend",
+}
+
 # Delivered Parquet files also say when each row arrived.
 ARRIVING_EVENTS = StructType([*EVENTS, StructField("loaded_at", TimestampNTZType())])
 SPEND_EXPORTS = StructType([*AD_SPEND, StructField("export_date", DAY)])
+SPEND_COPIES = StructType([*SPEND_EXPORTS, StructField("delivered_at", TimestampNTZType())])
 
 
 def id_columns(schema: StructType) -> list[str]:

@@ -6,7 +6,7 @@ Null key values match each other.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +15,7 @@ from funnelmart.operators.joins import join_on
 from funnelmart.scratch import checkpointed, temporary_copy
 from funnelmart.sinks.table import Table, same_columns
 
-INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
+INSERTED, UPDATED, UNCHANGED, DELETED = "inserted", "updated", "unchanged", "deleted"
 
 
 class RepeatedKey(ValueError):
@@ -29,21 +29,23 @@ def sync_columns(stored: DataFrame, schema: StructType) -> DataFrame:
 
 
 def upsert(
-    table: Table, batch: DataFrame, keys: Sequence[str], batch_id: int | None = None
+    table: Table, batch: DataFrame, keys: Sequence[str], deleted: Column | None = None
 ) -> None:
-    """Delete the stored rows whose key is in the batch, then insert the batch.
+    """Delete the stored rows whose key is in the batch, then insert all but its ``deleted`` rows.
 
     If the batch has other columns or types than the table, the whole table takes them.
     """
     if not table.exists():
-        table.replace(batch, batch_id)
+        table.replace(_living(batch, deleted))
         return
     with temporary_copy(batch) as rows:
-        _replace_keys(table, rows, keys, batch_id)
+        _replace_keys(table, rows, keys, deleted)
 
 
-def merge(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Update matched keys, insert the rest, and return what happened to each row of the batch.
+def merge(
+    table: Table, batch: DataFrame, keys: Sequence[str], deleted: Column | None = None
+) -> DataFrame:
+    """Update or delete matched keys, insert the rest, and return what happened to each row.
 
     The result adds ``old``, a struct of the values stored before, and ``action``. Partitions in
     which nothing differs are not rewritten.
@@ -58,12 +60,14 @@ def merge(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
         touched = sync_columns(table.read().where(table.partitions_of(rows)), rows.schema)
         previous = touched.select(*keys, F.struct(*values).alias("old"))
         action = (
-            F.when(F.col("old").isNull(), INSERTED)
+            F.when(F.lit(False) if deleted is None else deleted, DELETED)
+            .when(F.col("old").isNull(), INSERTED)
             .when(F.col("old") == F.struct(*values), UNCHANGED)
             .otherwise(UPDATED)
         )
         changes = checkpointed(join_on(rows, previous, keys, "left").withColumn("action", action))
-    _replace_keys(table, changes.where(F.col("action") != UNCHANGED).select(*batch.columns), keys)
+    differing = changes.where(F.col("action") != UNCHANGED).select(*batch.columns)
+    _replace_keys(table, differing, keys, deleted)
     return changes
 
 
@@ -83,7 +87,7 @@ def accumulate(
     if not table.exists():
         table.replace(batch, batch_id)
     elif not table.layout.partition_by:
-        table.replace(combine(batch.unionByName(table.read())), batch_id)
+        table.rewrite(combine(batch.unionByName(table.read())), batch_id)
     else:
         with temporary_copy(batch) as rows:
             touched = table.read().where(table.partitions_of(rows))
@@ -100,16 +104,27 @@ def add_up(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return combine
 
 
+def _living(batch: DataFrame, deleted: Column | None) -> DataFrame:
+    return batch if deleted is None else batch.where(~deleted)
+
+
 def _replace_keys(
-    table: Table, batch: DataFrame, keys: Sequence[str], batch_id: int | None = None
+    table: Table, batch: DataFrame, keys: Sequence[str], deleted: Column | None
 ) -> None:
     """Upsert a batch that is cheap to read, which happens three times, into an existing table."""
 
     def laid_over(stored: DataFrame) -> DataFrame:
-        return batch.unionByName(join_on(stored, batch.select(*keys), keys, "left_anti"))
+        others = join_on(stored, batch.select(*keys), keys, "left_anti")
+        return _living(batch, deleted).unionByName(others)
 
-    stored = table.read()
-    if same_columns(stored.schema, batch.schema):
-        table.rewrite_partitions(laid_over(stored.where(table.partitions_of(batch))), batch_id)
+    stored, partition = table.read(), table.layout.partition_by
+    if not same_columns(stored.schema, batch.schema):
+        table.rewrite(laid_over(sync_columns(stored, batch.schema)))
+        return
+    touched = laid_over(stored.where(table.partitions_of(batch)))
+    # Spark cannot overwrite a single partition with nothing.
+    may_empty = deleted is not None and partition
+    if may_empty and not batch.select(*partition).subtract(touched.select(*partition)).isEmpty():
+        table.rewrite(laid_over(stored))
     else:
-        table.replace(laid_over(sync_columns(stored, batch.schema)), batch_id)
+        table.rewrite_partitions(touched)

@@ -2,18 +2,19 @@
 
 A table is a folder::
 
-    data/        plain Parquet that any engine can read
-    state.json   the schema, the last stream batch taken in, and any change under way
-    changes/     the rows of that change
-
-Overwriting files in place could lose rows that exist nowhere else. So a change is first written
-to ``changes/`` and noted in ``state.json``, and only then copied over ``data/``. A run that stops
-before the note leaves the table as it was; one that stops after it is completed by the next.
+    stored_rows=all/   plain Parquet that any engine can read
+    state.json         the schema, the last stream batch taken in, and any change under way
+    changes/           the rows of that change
+
+Rows that can be computed again are written once: Spark stages them and swaps whole folders, which
+is why the data folder is named like a partition. Rows derived from the table itself exist nowhere
+else, and a stop during that swap would lose them. They are first written to ``changes/`` and noted
+in ``state.json``, so that the next run can complete the change. Only Spark removes stored rows.
 Each table must have one writer at a time.
 """
 
 import json
-import uuid
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,11 @@ from pyspark.sql.types import StructType
 
 from funnelmart import files
 from funnelmart.operators.filters import among_values
+from funnelmart.operators.joins import join_on
+from funnelmart.operators.ranking import top_k
+
+BATCH_ID = "batch_id"
+_DATA_COLUMN, _DATA_VALUE = "stored_rows", "all"
 
 
 class TableUnavailable(RuntimeError):
@@ -37,11 +43,14 @@ class Layout:
         cluster_by: The order of rows within a partition.
         rebalance: Whether to shuffle rows by partition, so that not every task writes a file to
             every folder. Turn it off where the rows come grouped by partition anyway.
+        version_key: For a table partitioned by batch, the columns that identify a row. A batch
+            then stores only the rows that it changes, and readers get the newest version of each.
     """
 
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     rebalance: bool = True
+    version_key: tuple[str, ...] = ()
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Give each task a few partitions to write, and a large partition to several tasks."""
@@ -57,8 +66,9 @@ class Layout:
 class _State:
     schema: dict
     partition_by: list[str]
+    version_key: list[str]
     last_batch: int | None = None
-    change: str | None = None
+    change: bool = False
     change_is_whole_table: bool = False
 
 
@@ -74,23 +84,33 @@ class Table:
     @property
     def data_path(self) -> str:
         """The folder that holds the Parquet files."""
-        return f"{self.folder}/data"
+        return f"{self.folder}/{_DATA_COLUMN}={_DATA_VALUE}"
 
     def exists(self) -> bool:
         """Whether a first write has completed. An existing table may be empty."""
         return self._load_state() is not None
 
+    def as_stored(self) -> "Table":
+        """This table with the partitioning that it was written with."""
+        state = self._load_state()
+        if state is None:
+            return self
+        layout = Layout(tuple(state.partition_by), version_key=tuple(state.version_key))
+        return replace(self, layout=layout)
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch, or a later one, has been taken in."""
         state = self._recover()
         return state is not None and state.last_batch is not None and state.last_batch >= batch_id
 
     def snapshot(self) -> DataFrame:
-        """The stored rows, without touching the table."""
-        return self._scan(self._load_state())
+        """The current rows, without touching the table."""
+        state = self._load_state()
+        rows = self._scan(state)
+        return newest_versions(rows, state.version_key) if state.version_key else rows
 
     def read(self) -> DataFrame:
-        """The stored rows, after completing any change that a stopped run left."""
+        """All stored rows and versions, after completing any change that a stopped run left."""
         return self._scan(self._recover())
 
     def publish(self) -> DataFrame:
@@ -109,9 +129,26 @@ class Table:
         return among_values(rows, self.layout.partition_by[0])
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Replace all rows and the schema. If computing the rows fails, the old ones stay."""
+        """Replace all rows and the schema. If computing the rows fails, the old ones stay.
+
+        After a stop, the table is repaired by writing the same rows again.
+        """
+        state = self._recover()
+        if batch_id is None and not self.layout.partition_by and state == self._state_of(rows):
+            self._write(rows, whole_table=False)
+        else:
+            self.rewrite(rows, batch_id)
+
+    def rewrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Like :meth:`replace`, for rows that may be derived from this table."""
         self._change(rows, batch_id, whole_table=True)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to an existing table. A stop can leave any part of them added."""
+        self._require_same_shape(rows, self._recover())
+        writer = self.layout.arrange(rows).write.partitionBy(*self.layout.partition_by)
+        writer.mode("append").parquet(self.data_path)
+
     def rewrite_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the partitions that occur in the rows, which may be derived from this table."""
         self._change(rows, batch_id, whole_table=not self.layout.partition_by)
@@ -133,35 +170,40 @@ class Table:
 
     def _change(self, rows: DataFrame, batch_id: int | None, whole_table: bool) -> None:
         state = self._recover()
-        shape = rows.schema.jsonValue(), list(self.layout.partition_by)
         if state is None:
             self._write(rows, whole_table=True)
-            self._save_state(_State(*shape, batch_id))
+            self._save_state(self._state_of(rows, batch_id))
             return
         if not whole_table:
             self._require_same_shape(rows, state)
 
-        change = uuid.uuid4().hex
-        rows.write.parquet(self._change_path(change))
-        last_batch = state.last_batch if batch_id is None else batch_id
-        state = _State(*shape, last_batch, change, whole_table)
+        rows.write.mode("overwrite").parquet(self._change_path)
+        changed = self._state_of(rows, state.last_batch if batch_id is None else batch_id)
+        state = replace(changed, change=True, change_is_whole_table=whole_table)
         self._save_state(state)
         self._complete(state)
-        file_system, own_copy = files.hadoop_path(self.spark, self._change_path(change))
+        file_system, own_copy = files.hadoop_path(self.spark, self._change_path)
         file_system.delete(own_copy, True)
 
+    def _state_of(self, rows: DataFrame, last_batch: int | None = None) -> _State:
+        schema, layout = rows.schema.toNullable().jsonValue(), self.layout
+        return _State(schema, list(layout.partition_by), list(layout.version_key), last_batch)
+
     def _recover(self) -> _State | None:
         state = self._load_state()
         return self._complete(state) if state and state.change else state
 
     def _complete(self, state: _State) -> _State:
         reader = self.spark.read.schema(StructType.fromJson(state.schema))
-        self._write(reader.parquet(self._change_path(state.change)), state.change_is_whole_table)
-        state = replace(state, change=None, change_is_whole_table=False)
+        self._write(reader.parquet(self._change_path), state.change_is_whole_table)
+        state = replace(state, change=False, change_is_whole_table=False)
         self._save_state(state)
         return state
 
     def _write(self, rows: DataFrame, whole_table: bool) -> None:
+        if not whole_table and not self.layout.partition_by:
+            self._swap_data_folder(rows)
+            return
         (
             self.layout.arrange(rows)
             .write.mode("overwrite")
@@ -170,6 +212,21 @@ class Table:
             .parquet(self.data_path)
         )
 
+    def _swap_data_folder(self, rows: DataFrame) -> None:
+        """Overwrite the data as the one partition of the table's folder."""
+        old_file = files.any_file_in(self.spark, self.data_path)
+        (
+            self.layout.arrange(rows)
+            .withColumn(_DATA_COLUMN, F.lit(_DATA_VALUE))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(_DATA_COLUMN)
+            .parquet(self.folder)
+        )
+        # Spark leaves a partition alone if there are no rows for it.
+        if files.any_file_in(self.spark, self.data_path) == old_file:
+            self._write(rows.limit(0), whole_table=True)
+
     def _scan(self, state: _State | None) -> DataFrame:
         if state is None:
             raise TableUnavailable(f"Table {self.name} has not been written to {self.folder}.")
@@ -184,8 +241,9 @@ class Table:
         if list(self.layout.partition_by) != state.partition_by:
             raise ValueError(f"Replace {self.name} in full to change its partitioning.")
 
-    def _change_path(self, change: str) -> str:
-        return f"{self.folder}/changes/{change}"
+    @property
+    def _change_path(self) -> str:
+        return f"{self.folder}/changes/pending"
 
     def _load_state(self) -> _State | None:
         text = files.read_line(self.spark, f"{self.folder}/state.json")
@@ -195,6 +253,16 @@ class Table:
         files.write_line(self.spark, f"{self.folder}/state.json", json.dumps(asdict(state)))
 
 
+def newest_versions(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row from the last batch that has one.
+
+    Batch 0 holds most rows, all the more after compaction, and is only probed, not sorted.
+    """
+    base, changes = versions.where(F.col(BATCH_ID) == 0), versions.where(F.col(BATCH_ID) > 0)
+    newest = top_k(changes, key, [F.desc(BATCH_ID)], 1, "_age", ties=False).drop("_age")
+    return join_on(base, changes.select(*key), key, "left_anti").unionByName(newest).drop(BATCH_ID)
+
+
 def same_columns(one: StructType, other: StructType) -> bool:
     """Whether two schemas agree in names and types, in any order."""
     return _column_types(one) == _column_types(other)

@@ -39,7 +39,7 @@ TEXT, DAY = pa.string(), pa.date32()
 
 
 def write_messy_tables(folder: Path, seed: int = 7) -> str:
-    """Write all seven source tables to a folder and return its path."""
+    """Write all source tables to a folder and return its path."""
     rng = random.Random(seed)
     tables = {
         "raw_events": _events(rng),
@@ -50,6 +50,8 @@ def write_messy_tables(folder: Path, seed: int = 7) -> str:
     tables["event_csv_lines"] = _csv_lines(rng, tables["raw_events"].drop_columns("loaded_at"))
     tables["campaign_csv_lines"] = _csv_lines(rng, tables["raw_campaigns"])
     tables["account_csv_lines"] = _csv_lines(rng, tables["raw_accounts"])
+    tables["ad_spend_redeliveries"] = _redeliveries(rng, tables["raw_ad_spend"])
+    tables["csv_line_corrections"] = _corrections(rng, tables)
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
@@ -166,3 +168,30 @@ def _csv_lines(rng: random.Random, table: pa.Table) -> pa.Table:
         for line_no, line in enumerate(lines, start=1)
     ]
     return pa.table(list(zip(*rows)), names=["file_name", "line_no", "line_text"])
+
+
+def _redeliveries(rng: random.Random, spend: pa.Table) -> pa.Table:
+    """Up to two copies of half the exports, with rows dropped, changed and moved to other days."""
+    rows = []
+    for row in spend.to_pylist():
+        for copy in (1, 2) if row["export_date"].day % 2 else ():
+            changes = rng.choice([{}, {"actual_spend": rng.choice(AMOUNTS)}, {"spend_date": _day(rng)}])
+            if rng.random() < 0.7:
+                rows.append(row | changes | {"delivered_at": datetime(2026, 4, copy)})
+    return pa.Table.from_pylist(rows, spend.schema.append(pa.field("delivered_at", pa.timestamp("us"))))
+
+
+def _corrections(rng: random.Random, tables: dict[str, pa.Table]) -> pa.Table:
+    """Any line of a feed, sound or not, handed in for any other, and some under a wrong feed."""
+    rows = []
+    for feed in ("events", "campaigns", "accounts"):
+        lines = tables[f"{feed[:-1]}_csv_lines"].to_pylist()
+        for line in rng.choices(lines, k=2 * len(lines)):
+            correction = {
+                "correction_id": len(rows),
+                "feed": rng.choice([feed] * 9 + [feed.upper()]),
+                "line_text": rng.choice(lines)["line_text"],
+                "submitted_at": datetime(2026, 4, rng.choice([4, 5, 6])),
+            }
+            rows.append(line | correction)
+    return pa.Table.from_pylist(rows)

@@ -42,6 +42,27 @@ def test_replacing_removes_old_partitions_whatever_the_session_default(spark, ta
     assert not list(Path(table.folder, "changes").iterdir())
 
 
+def test_replacing_a_flat_table_writes_once_and_a_failure_keeps_the_old_rows(warehouse, rows):
+    table = warehouse.table(MART, "flat")
+    for values in (STORED, [], STORED[:1], STORED[1:]):
+        table.replace(rows(*values))
+        assert_rows(table.snapshot(), values)
+    with pytest.raises(PySparkException, match="broken"):
+        table.replace(rows(*STORED).repartition(2).withColumn("n", F.raise_error("broken").cast("long")))
+    assert_rows(table.snapshot(), STORED[1:])
+    assert not Path(table.folder, "changes").exists()
+
+    with stopped_while_overwriting(table):
+        table.replace(rows(*STORED))
+    table.replace(rows(*STORED))
+    assert_rows(table.snapshot(), STORED)
+
+
+def test_deleting_the_last_key_of_a_partition_removes_the_partition(table, rows):
+    keyed.upsert(table, rows((2, "a", 0), (1, "b", 0), (1, "c", 5)), KEY, deleted=F.col("n") == 0)
+    assert_rows(table.read(), [STORED[0], (1, "c", 5), STORED[3]])
+
+
 def test_an_empty_table_exists_and_keeps_its_schema(warehouse, rows):
     table = warehouse.table(MART, "empty", Layout(("part",)))
     assert not table.exists()
