@@ -46,26 +46,23 @@ def parse_text(text: Column, target: DataType) -> Column:
     return F.when(text.rlike(pattern), convert(text, target))
 
 
-def or_fail(converted: Column, name: str, target: DataType) -> Column:
-    """Fail the job wherever converting the named column lost a value, in any ANSI mode."""
-    message = F.concat(
-        F.lit(f"Column {name} cannot take type {target.simpleString()}: "),
-        F.col(name).cast("string"),
-    )
-    return F.when(F.col(name).isNotNull(), F.coalesce(converted, F.raise_error(message)))
+def strict_cast(name: str, source: DataType, target: DataType) -> str:
+    """SQL for the named column in the target type; a value that cannot take it fails the job.
 
-
-def strict_cast(name: str, source: DataType, target: DataType) -> Column:
-    """The named column in the target type; a value that cannot take it fails the job.
-
-    Casts that cannot fail stay plain, which lets filters on the result reach the file scan.
+    As SQL, it can also define a view in a catalog. It converts as :func:`convert` does, in any ANSI
+    mode. Casts that cannot fail stay plain, which lets filters on the result reach the file scan.
     """
-    value = F.col(name)
+    column, kind = f"`{name}`", target.simpleString()
     if _always_fits(source, target):
-        return value.cast(target)
+        return f"CAST({column} AS {kind}) AS {column}"
+    value = column
     if isinstance(source, StringType) and isinstance(target, DateType):
-        value = F.when(value.rlike(_NAMES_A_DAY), value)
-    return or_fail(convert(value, target), name, target)
+        value = f"CASE WHEN {column} RLIKE r'{_NAMES_A_DAY}' THEN {column} END"
+    if isinstance(target, IntegralType):
+        value = f"TRY_CAST({value} AS DECIMAL(38, 0))"
+    failure = f"raise_error('Column {name} cannot take type {kind}: ' || CAST({column} AS STRING))"
+    converted = f"coalesce(TRY_CAST({value} AS {kind}), {failure})"
+    return f"CASE WHEN {column} IS NOT NULL THEN {converted} END AS {column}"
 
 
 def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
@@ -75,13 +72,16 @@ def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
         raise MissingColumns(f"The input lacks the columns {', '.join(missing)}.")
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the schema's columns, in its order and strictly cast to its types."""
+def strict_casts(rows: DataFrame, schema: StructType) -> list[str]:
+    """SQL for exactly the schema's columns, in its order and strictly cast to its types."""
     require_columns(rows, schema.names)
     present = {field.name: field.dataType for field in rows.schema}
-    return rows.select(
-        *(strict_cast(f.name, present[f.name], f.dataType).alias(f.name) for f in schema)
-    )
+    return [strict_cast(f.name, present[f.name], f.dataType) for f in schema]
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows under :func:`strict_casts`."""
+    return rows.selectExpr(*strict_casts(rows, schema))
 
 
 def _always_fits(source: DataType, target: DataType) -> bool:

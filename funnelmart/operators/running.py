@@ -1,6 +1,6 @@
 """Exact running totals and medians over groups too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,18 +11,21 @@ from funnelmart.scratch import checkpointed
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Mapping[str, Column]
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    amounts: Mapping[str, Column],
+    stored: Callable[[DataFrame], DataFrame] = checkpointed,
 ) -> DataFrame:
     """Add running sums of non-null amounts along an order that has no ties within a group.
 
     Each name in ``amounts`` becomes the sum through the current row, and ``<name>_total`` the sum
     over the whole group. Rows are cut into ranges of equal size, whichever group they are in. Each
-    range sums its own rows and starts from the subtotals of the ranges before it.
+    range sums its own rows and starts from the subtotals of the ranges before it. ``stored`` makes
+    the one copy that this needs.
     """
     # The range bounds come from a random sample, so the cut is fixed before it is read twice.
-    sliced = checkpointed(
-        rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = stored(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     subtotals = sliced.groupBy(*by, "_slice").agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items())
     )

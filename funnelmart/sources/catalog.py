@@ -3,8 +3,14 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from funnelmart import files
+from funnelmart.schemas import CSV_FEEDS, SPEND_EXPORTS
 from funnelmart.sinks.warehouse import RAW, Warehouse
+from funnelmart.sources.parquet_files import require_in_every_file
+
+DECLARED_COLUMNS = {name for schema in (*CSV_FEEDS.values(), SPEND_EXPORTS) for name in schema.names}
 
 
 def source_path(data_dir: str, name: str) -> str:
@@ -25,8 +31,20 @@ class Sources:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "Sources":
-        """Parquet tables at ``<data_dir>/<name>.parquet``."""
-        return cls(lambda name: spark.read.parquet(source_path(data_dir, name)))
+        """Parquet tables at ``<data_dir>/<name>.parquet``.
+
+        Spark takes a folder's columns from one file. If another lacks a declared one, opening fails.
+        """
+
+        def open_table(name: str) -> DataFrame:
+            path = source_path(data_dir, name)
+            rows = spark.read.parquet(path)
+            declared = [field for field in rows.schema if field.name in DECLARED_COLUMNS]
+            if declared and not files.is_file(spark, path):
+                require_in_every_file(spark, path, StructType(declared))
+            return rows
+
+        return cls(open_table)
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, database: str | None = None) -> "Sources":

@@ -1,14 +1,22 @@
-"""All-or-nothing loads of folders of headered CSV files."""
+"""All-or-nothing loads of folders of headered CSV files.
+
+Spark's own reader repairs broken quoting, and can swallow the following records as it does. So
+files are read as lines, in as many tasks as their size calls for, and held to RFC 4180 here.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from funnelmart import schemas
-from funnelmart.functions.casts import or_fail, parse_text
+from funnelmart.functions.records import without_carriage_return
+from funnelmart.operators.joins import lookup
+from funnelmart.operators.running import running_totals
+from funnelmart.scratch import Workspace, new_folder, workspace
 from funnelmart.sinks.warehouse import RAW, Warehouse
+from funnelmart.sources.csv_lines import LINE, LOADED, SKIPPED, numbered_lines, parse_lines
 from funnelmart.threads import run_together
 
 # RFC 4180: a quote is escaped by doubling it, and white space around a value is part of it.
@@ -19,33 +27,31 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A quoted value that runs on for longer fails the load, as two stray quotes far apart would.
+MAX_RECORD_LINES = 100_000
+
 
 def read_csv(
-    spark: SparkSession, folder: str, schema: StructType, multiline: bool = True
+    spark: SparkSession, folder: str, schema: StructType, scratch: Workspace | None = None
 ) -> DataFrame:
-    """Typed rows of UTF-8 CSV files, each with either LF or CRLF line ends. Empty fields are null.
+    """Typed rows of UTF-8 CSV files whose records end in LF or CRLF. Empty fields are null.
 
-    A header other than the schema's, another field count or an invalid value fails the job. Values
-    are typed here rather than by the reader, which would take "1,400" for a number. A file whose
-    values may span lines is read by one task; pass ``multiline=False`` to split large files.
+    A header other than the schema's, broken quoting, another field count or an invalid value fails
+    the job, which names the file and line. The result reads a copy of the lines in ``scratch``.
     """
-    as_text = StructType([StructField(name, schemas.TEXT) for name in schema.names])
-    fields = spark.read.csv(
-        folder,
-        as_text,
-        mode="FAILFAST",
-        enforceSchema=False,
-        multiLine=multiline,
-        unescapedQuoteHandling="RAISE_ERROR",
-        **DIALECT,
-    )
-    return fields.withColumns(
-        {
-            f.name: or_fail(parse_text(F.col(f.name), f.dataType), f.name, f.dataType)
-            for f in schema
-            if f.dataType != schemas.TEXT
-        }
+    scratch = scratch or Workspace(new_folder(spark, "lines"))
+    lines = numbered_lines(spark, folder, scratch).withColumn("file_name", F.col("file_path"))
+    parsed = parse_lines(_whole_records(lines.select(*LINE), scratch), schema)
+
+    header = F.lower(F.translate(without_carriage_return(F.col("line_text")), '\ufeff"', ""))
+    outcome = (
+        F.when(~F.is_valid_utf8("line_text"), "bad_encoding")
+        .when((F.col("line_no") == 1) & (header != ",".join(schema.names).lower()), "bad_header")
+        .otherwise(F.col("outcome"))
     )
+    complaint = F.format_string("%s in line %d of %s", outcome, "line_no", "file_name")
+    is_loaded = F.when(outcome.isin(LOADED, SKIPPED), outcome == LOADED)
+    return parsed.where(is_loaded.otherwise(F.raise_error(complaint))).select(*schema.names)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -57,7 +63,6 @@ def load_csv_folders(
     folders: Mapping[str, str],
     warehouse: Warehouse,
     declared: Mapping[str, StructType] = schemas.CSV_FEEDS,
-    multiline: bool = True,
 ) -> dict[str, DataFrame]:
     """Replace the raw table of each feed with its folder's rows, and return the tables by name.
 
@@ -66,8 +71,36 @@ def load_csv_folders(
     """
 
     def load(feed: str) -> DataFrame:
-        rows = read_csv(warehouse.spark, folders[feed], declared[feed], multiline)
-        return warehouse.store(RAW, feed, rows)
+        with workspace(warehouse.spark, "lines") as scratch:
+            rows = read_csv(warehouse.spark, folders[feed], declared[feed], scratch)
+            return warehouse.store(RAW, feed, rows)
 
     loaded = run_together(warehouse.spark, load, folders)
     return {warehouse.table(RAW, feed).name: rows for feed, rows in loaded.items()}
+
+
+def _whole_records(lines: DataFrame, scratch: Workspace) -> DataFrame:
+    """Join the lines of each record that has line feeds inside its values.
+
+    Such a record runs from one line with an odd number of quotes to the next. A line that finds no
+    partner stays as it is, and then fails to parse.
+    """
+    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+    odd = scratch.written(lines.where(quotes % 2 == 1).select("file_name", "line_no"))
+    if odd.isEmpty():
+        return lines
+    spans = (
+        running_totals(odd, ["file_name"], [F.asc("line_no")], {"nth": F.lit(1)}, scratch.written)
+        .groupBy("file_name", F.ceil(F.col("nth") / 2))
+        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+        .where(F.col("last") - F.col("first") < MAX_RECORD_LINES)
+        .select("file_name", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
+    )
+    marked = lookup(lines, scratch.written(spans), ["file_name", "line_no"])
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    joined = (
+        marked.where(F.col("first").isNotNull())
+        .groupBy("file_name", "first")
+        .agg(F.array_join(in_order["line_text"], "\n"))
+    )
+    return marked.where(F.col("first").isNull()).select(*LINE).union(joined)

@@ -4,7 +4,7 @@ The input has one row per line: ``file_name``, ``line_no`` counting from 1, and
 record spans lines, so each line is judged alone and a file of any size is spread over all tasks.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -19,13 +19,15 @@ from funnelmart.operators.joins import join_on
 from funnelmart.operators.reuse import evaluated_once
 from funnelmart.operators.unions import labelled, union_all
 from funnelmart.schemas import CSV_FEEDS, TEXT
-from funnelmart.scratch import written
+from funnelmart.scratch import Workspace, cached, new_folder
 from funnelmart.sinks.warehouse import QUARANTINE, RAW, Warehouse
 from funnelmart.sources.catalog import Sources
 from funnelmart.threads import run_together
 
 LOADED, SKIPPED, BAD_SHAPE, BAD_VALUE = "loaded", "skipped", "bad_shape", "bad_value"
 LINE = ("file_name", "line_no", "line_text")
+# In a raw table, the number of the quarantined line that a row replaces; null for any other row.
+CORRECTED_LINE = "corrected_line"
 
 # The source table that holds each feed's delivered lines.
 LINE_TABLES = {
@@ -40,8 +42,14 @@ def delivered_lines(sources: Sources) -> dict[str, DataFrame]:
     return {feed: sources.table(name) for feed, name in LINE_TABLES.items()}
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of a folder of text files.
+def read_lines(spark: SparkSession, folder: str, scratch: Workspace | None = None) -> DataFrame:
+    """The numbered lines of a folder of text files, read from a copy in ``scratch``."""
+    scratch = scratch or Workspace(new_folder(spark, "lines"))
+    return numbered_lines(spark, folder, scratch).select(*LINE)
+
+
+def numbered_lines(spark: SparkSession, folder: str, scratch: Workspace) -> DataFrame:
+    """Like :func:`read_lines`, with each line's whole ``file_path`` as well.
 
     Large files are split. Each split numbers its own lines and starts from the line counts of the
     splits before it.
@@ -54,7 +62,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     # Positions are only comparable within one scan, so they are fixed before they are read twice.
-    lines = written(lines, "lines")
+    lines = scratch.written(lines)
     so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
     shifts = (
         lines.groupBy("file_path", "split")
@@ -62,14 +70,14 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .select("file_path", "split", (so_far - F.col("last")).alias("shift"))
     )
     numbered = join_on(lines, shifts, ["file_path", "split"])
-    return numbered.withColumn("line_no", F.col("position") + F.col("shift")).select(*LINE)
+    return numbered.withColumn("line_no", F.col("position") + F.col("shift"))
 
 
-def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def split_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Add ``is_record``, and ``text``: the fields as a struct of strings, null for a bad shape."""
     line = without_carriage_return(F.col("line_text"))
     split = evaluated_once(
-        lines.select(*LINE),
+        lines.select(*LINE, *keep),
         is_record=(F.col("line_no") != 1) & (line != ""),
         fields=split_record(line),
     )
@@ -78,15 +86,16 @@ def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return evaluated_once(split, text=F.when(F.size(fields) == len(schema), text)).drop("fields")
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Every line with its typed values and its ``outcome``.
+def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Every line with its typed values, its ``outcome`` and any further columns to ``keep``.
 
     Headers and empty lines are skipped. Broken quoting or another field count is a bad shape, and
     a field that is neither empty nor valid for its type is a bad value. Other lines are loaded.
     """
     text = F.col("text")
     typed = evaluated_once(
-        split_lines(lines, schema), **{f.name: parse_text(text[f.name], f.dataType) for f in schema}
+        split_lines(lines, schema, keep),
+        **{f.name: parse_text(text[f.name], f.dataType) for f in schema},
     )
     lost = [text[f.name].isNotNull() & F.col(f.name).isNull() for f in schema if f.dataType != TEXT]
     outcome = (
@@ -95,7 +104,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         .when(reduce(or_, lost, F.lit(False)), BAD_VALUE)
         .otherwise(LOADED)
     )
-    return typed.select(*LINE, *schema.names, outcome.alias("outcome"))
+    return typed.select(*LINE, *keep, *schema.names, outcome.alias("outcome"))
 
 
 def load_lines(lines: DataFrame, feed: str, warehouse: Warehouse) -> DataFrame:
@@ -103,20 +112,19 @@ def load_lines(lines: DataFrame, feed: str, warehouse: Warehouse) -> DataFrame:
 
     ``quarantine_<feed>`` keeps each rejected line as it came, with its place and the reason.
     """
-    schema = CSV_FEEDS[feed]
-    parsed = parse_lines(lines, schema)
-    outcome = F.col("outcome")
-    rows = {
-        RAW: parsed.where(outcome == LOADED).select("file_name", *schema.names),
-        QUARANTINE: parsed.where(outcome.isin(BAD_SHAPE, BAD_VALUE)).select(
-            *LINE, outcome.alias("reason")
-        ),
-    }
-
-    def store(layer: str) -> DataFrame:
-        return warehouse.store(layer, feed, rows[layer])
-
-    return run_together(warehouse.spark, store, rows)[RAW]
+    schema, outcome = CSV_FEEDS[feed], F.col("outcome")
+    is_rejected = outcome.isin(BAD_SHAPE, BAD_VALUE)
+    judged = parse_lines(lines, schema).withColumn("line_text", F.when(is_rejected, F.col("line_text")))
+    uncorrected = F.lit(None).cast("long").alias(CORRECTED_LINE)
+    with cached(judged) as parsed:
+        rows = {
+            RAW: parsed.where(outcome == LOADED).select("file_name", *schema.names, uncorrected),
+            QUARANTINE: parsed.where(is_rejected).select(*LINE, outcome.alias("reason")),
+        }
+        stored = run_together(
+            warehouse.spark, lambda layer: warehouse.store(layer, feed, rows[layer]), rows
+        )
+    return stored[RAW].drop(CORRECTED_LINE)
 
 
 def validate_files(lines_by_feed: Mapping[str, DataFrame]) -> DataFrame:

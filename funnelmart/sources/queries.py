@@ -6,13 +6,15 @@ Without a ``warehouse`` they write to a new one in the shared checkpoint folder.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelmart.domain import REPORTING_DATE
 from funnelmart.functions.dates import shift_month
 from funnelmart.schemas import CSV_FEEDS
 from funnelmart.sinks.warehouse import RAW, Warehouse
-from funnelmart.sources import csv_lines, spend_exports
+from funnelmart.sources import corrections, csv_lines, spend_exports
 from funnelmart.sources.catalog import Sources, source_path
+from funnelmart.threads import run_together
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +48,25 @@ def load_account_csv(
     return _load_feed(spark, data_dir, "accounts", warehouse)
 
 
+def reload_quarantined_lines(
+    spark: SparkSession,
+    data_dir: str,
+    first_reload: date = date(2026, 4, 5),
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Load all feeds, apply the corrections handed in before a day and then all, and report."""
+    sources, warehouse = Sources.in_folder(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    lines, handed_in = csv_lines.delivered_lines(sources), sources.table("csv_line_corrections")
+
+    def load_and_correct(feed: str) -> None:
+        csv_lines.load_lines(lines[feed], feed, warehouse)
+        for known in (handed_in.where(F.col("submitted_at") < F.lit(first_reload)), handed_in):
+            corrections.reload_quarantined(known, feed, warehouse)
+
+    run_together(spark, load_and_correct, lines)
+    return corrections.load_report(lines, warehouse)
+
+
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a strict load would accept each delivered file, and where it first fails."""
     return csv_lines.validate_files(csv_lines.delivered_lines(Sources.in_folder(spark, data_dir)))

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelmart.functions.casts import require_columns
 from funnelmart.functions.numbers import count_where
 from funnelmart.schemas import SPEND_EXPORTS
 from funnelmart.sinks.table import Layout
 from funnelmart.sinks.warehouse import RAW, Warehouse
+from funnelmart.sources.parquet_files import require_in_every_file
 
 BY_EXPORT = Layout(partition_by=("export_date",), rebalance=False)
 ROWS_PER_FILE = 10_000_000
@@ -19,8 +19,7 @@ def read_exports(
     spark: SparkSession, path: str, since: date | None = None, before: date | None = None
 ) -> DataFrame:
     """The exports under a path, in the declared schema, optionally only those of some days."""
-    # A declared schema alone would fill a column that the files lack with nulls.
-    require_columns(spark.read.parquet(path), SPEND_EXPORTS.names)
+    require_in_every_file(spark, path, SPEND_EXPORTS)
     exports = spark.read.schema(SPEND_EXPORTS).parquet(path)
     if since:
         exports = exports.where(F.col("export_date") >= F.lit(since))

@@ -1,6 +1,6 @@
 """The loads in DuckDB SQL, which the tests compare the Spark jobs with."""
 
-from funnelmart.schemas import CSV_FEEDS, DAY, TEXT
+from funnelmart.schemas import CONTROL_COLUMNS, CSV_FEEDS, DAY, TEXT
 from funnelmart.sources.csv_lines import LINE_TABLES
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
@@ -20,18 +20,18 @@ def _typed(name: str, kind) -> str:
     return f"if({valid}, try_cast({_text(name)} AS {kind.simpleString()}), NULL)"
 
 
-def _records(feed: str) -> str:
+def _records(feed: str, lines: str | None = None) -> str:
     schema = CSV_FEEDS[feed]
     pattern = f"^{','.join([_FIELD] * len(schema))}$"
     values = ", ".join(f"{_typed(f.name, f.dataType)} AS {f.name}" for f in schema)
     kept = " AND ".join(f"({_text(name)} IS NULL OR {name} IS NOT NULL)" for name in schema.names)
     return f"""
-    SELECT file_name, line_no, fields, {values}, well_shaped, well_shaped AND {kept} AS accepted
+    SELECT *, {values}, well_shaped AND {kept} AS accepted
     FROM (
         SELECT *, regexp_replace(line_text, '\\r$', '') AS line,
                regexp_matches(line, '{pattern}') AS well_shaped,
                regexp_extract(line, '{pattern}', {schema.names}) AS fields
-        FROM {LINE_TABLES[feed]}
+        FROM {lines or LINE_TABLES[feed]}
         WHERE line_no <> 1 AND line <> ''
     )"""
 
@@ -53,6 +53,24 @@ def _validated(feed: str) -> str:
     GROUP BY file_name"""
 
 
+def _reloaded(feed: str) -> str:
+    corrections = _records(feed, f"(FROM csv_line_corrections WHERE feed = '{feed}')")
+    amount = CONTROL_COLUMNS[feed]
+    return f"""
+    SELECT '{feed}' AS feed, file_name, count(*) FILTER (accepted OR mended) AS loaded_rows,
+           count(*) FILTER (NOT accepted AND mended) AS recovered_rows,
+           count(*) FILTER (NOT accepted AND mended IS NULL) AS quarantined_lines,
+           coalesce(sum(if(accepted, {amount}, new_amount)), 0)::DECIMAL(38, 6) AS control_total
+    FROM (SELECT DISTINCT file_name FROM {LINE_TABLES[feed]})
+    LEFT JOIN ({_records(feed)}) USING (file_name)
+    LEFT JOIN (
+        SELECT DISTINCT ON (file_name, line_no)
+               file_name, line_no, true AS mended, {amount} AS new_amount
+        FROM ({corrections}) WHERE accepted ORDER BY submitted_at, correction_id
+    ) USING (file_name, line_no)
+    GROUP BY file_name"""
+
+
 def _inspected(feed: str, name: str) -> str:
     return f"""
     SELECT file_name, line_no, {_text(name)} AS written, {name}
@@ -82,3 +100,5 @@ SELECT export_date, count(*) AS row_count,
 FROM raw_ad_spend
 GROUP BY export_date
 """
+
+FILES_AFTER_CORRECTIONS = " UNION ALL ".join(map(_reloaded, CSV_FEEDS))

@@ -3,6 +3,7 @@
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,10 +11,10 @@ from pyspark.errors import PySparkException
 from funnelmart import schemas
 from funnelmart.functions.casts import MissingColumns
 from funnelmart.sinks.warehouse import RAW
-from funnelmart.sources import csv_folders, csv_lines, spend_exports
+from funnelmart.sources import Sources, corrections, csv_folders, csv_lines, spend_exports
 from funnelmart.sources.profile import profile_columns
 from tests.support.compare import assert_rows, assert_same_table
-from tests.support.faults import configured, stopped_while_overwriting
+from tests.support.faults import configured, data_files, stopped_before_noting, stopped_while_overwriting
 from tests.support.rows import accounts, day, exports, frame
 
 HEADER = "account_id,account_name,industry,employee_count,client_id"
@@ -43,8 +44,7 @@ def test_awkward_text_survives_a_round_trip(spark, tmp_path):
     assert_same_table(csv_folders.read_csv(spark, str(tmp_path / "csv"), schemas.ACCOUNTS), rows)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_files_may_differ_in_line_ends_and_quoting(spark, tmp_path, multiline):
+def test_files_may_differ_in_line_ends_and_quoting(spark, tmp_path):
     folder = deliver(
         tmp_path / "in",
         unix=f"{HEADER}\na1,One,Media,2.5,c1\n\n",
@@ -52,7 +52,7 @@ def test_files_may_differ_in_line_ends_and_quoting(spark, tmp_path, multiline):
         only_header=f"{HEADER}\n",
     )
     assert_rows(
-        csv_folders.read_csv(spark, folder, schemas.ACCOUNTS, multiline),
+        csv_folders.read_csv(spark, folder, schemas.ACCOUNTS),
         [
             ("a1", "One", "Media", 3, "c1"),
             ("a2", None, None, 7, None),
@@ -69,8 +69,12 @@ def test_files_may_differ_in_line_ends_and_quoting(spark, tmp_path, multiline):
         f'{HEADER}\na2,Two,Media,"1,400",c1',
         f'{HEADER}\na2,"Tw"o,Media,5,c1',
         "client_id,account_name,industry,employee_count,account_id\nc1,Two,Media,5,a2",
+        f'{HEADER}\na1,One,M,5,"c1\na2,Two,M,5,c1\na3,Three,M,5,c1\n',
+        f'{HEADER}\n"a1","One","M","5","cli',
+        f'{HEADER}\na1,O"ne,M,5,c1',
+        f'{HEADER}\na1,One,M,5,c"1\na2,Two,M,5,c"1',
     ],
-    ids=["short", "long", "bad_number", "bad_quoting", "other_header"],
+    ids="short long bad_number bad_quoting other_header unclosed cut stray two_strays".split(),
 )
 def test_a_malformed_file_fails_the_load_and_keeps_the_table(spark, tmp_path, warehouse, text):
     good = deliver(tmp_path / "good", first=f"{HEADER}\na1,One,Media,5,c1")
@@ -81,6 +85,24 @@ def test_a_malformed_file_fails_the_load_and_keeps_the_table(spark, tmp_path, wa
     assert_rows(spark.table("raw_accounts"), [("a1", "One", "Media", 5, "c1")])
 
 
+def test_records_may_differ_in_line_ends_and_span_the_splits_of_a_file(spark, tmp_path):
+    names = ["\n".join(["x", 'a "b"\r', ""] * (n % 9)) or None for n in range(200)]
+    quoted = ((name or "").replace('"', '""') for name in names)
+    records = (f'a{n},"{name}",,,c1' + "\r" * (n % 2) for n, name in enumerate(quoted))
+    folder = deliver(tmp_path / "in", mixed="\n".join([HEADER, *records]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        found = csv_folders.read_csv(spark, folder, schemas.ACCOUNTS)
+    assert_rows(found, [(f"a{n}", name, None, None, "c1") for n, name in enumerate(names)])
+
+
+def test_a_load_leaves_nothing_in_the_shared_folder(spark, tmp_path, warehouse):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*"))
+    folder = deliver(tmp_path / "in", first=f'{HEADER}\na1,"O\nne",Media,5,c1')
+    csv_folders.load_csv_folders({"accounts": folder}, warehouse)
+    assert set(shared.rglob("part-*")) <= before
+
+
 def test_lines_are_split_strictly(spark):
     outcomes = {
         'k1,2026-01-01,"1"\r': "loaded",
@@ -125,6 +147,27 @@ def test_rejected_lines_are_quarantined_and_loading_again_changes_nothing(spark,
     )
 
 
+@pytest.mark.parametrize("stop", [stopped_before_noting, stopped_while_overwriting])
+def test_a_line_takes_its_first_valid_correction_once_despite_a_stop(spark, warehouse, stop):
+    texts = [HEADER, "a1,One,,1,c1", "a2,Two", "a3,Three"]
+    lines = frame(spark, LINES, [("f", n, text) for n, text in enumerate(texts, start=1)])
+    csv_lines.load_lines(lines, "accounts", warehouse)
+    first_load = data_files(warehouse.table(RAW, "accounts"))
+    offers = [(2, "a1,Loaded,,9,c1"), (3, "still bad"), (3, "a2,Two,,2,c1"), (3, "a2,Late,,7,c1")]
+    handed_in = frame(
+        spark,
+        f"correction_id bigint, feed string, {LINES}, submitted_at timestamp_ntz",
+        [(n, "accounts", "f", *offer, "2026-04-01") for n, offer in enumerate(offers)],
+    )
+    with stop(warehouse.table("quarantine", "accounts")):
+        corrections.reload_quarantined(handed_in, "accounts", warehouse)
+    corrections.reload_quarantined(handed_in, "accounts", warehouse)
+
+    assert_rows(spark.table("raw_accounts").select("account_name"), [("One",), ("Two",)])
+    assert_rows(spark.table("quarantine_accounts").select("line_no"), [(4,)])
+    assert first_load < data_files(warehouse.table(RAW, "accounts"))
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {"big file+1": [f"line {n}\r" * (n % 7 > 0) for n in range(2000)], "small": ["x", "y"]}
     folder = deliver(tmp_path / "in", **{name: "\n".join(lines) for name, lines in files.items()})
@@ -153,6 +196,22 @@ def test_an_export_without_a_declared_column_is_refused(spark, tmp_path):
         spend_exports.read_exports(spark, str(tmp_path / "export"))
 
 
+@pytest.mark.parametrize("column", ["campaign_id", "spend_date", "actual_spend"])
+def test_a_later_file_without_a_column_is_refused_but_nulls_are_not(spark, tmp_path, column):
+    folder, sound = tmp_path / "raw_ad_spend.parquet", exports(spark, {column: None}).toArrow()
+    folder.mkdir()
+    readers = (
+        lambda: spend_exports.read_exports(spark, str(folder)),
+        lambda: Sources.in_folder(spark, str(tmp_path)).table("raw_ad_spend"),
+    )
+    pq.write_table(sound, folder / "1.parquet")
+    assert [read().count() for read in readers] == [1, 1]
+    pq.write_table(sound.drop_columns(column), folder / "2.parquet")
+    for read in readers:
+        with pytest.raises(MissingColumns, match=f"2.parquet lacks the columns {column}"):
+            read()
+
+
 def test_profile_counts_code_points_and_exact_values(spark):
     rows = frame(spark, "name string, note string, n int", [("é😀", None, 1), ("É", None, 1)])
     assert_rows(
