@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from funnelmart.functions.dates import month_of
 from funnelmart.functions.events import load_date
 from funnelmart.operators.ranking import top_k
+from funnelmart.operators.sieve import narrowed
 from funnelmart.sinks import keyed
 from funnelmart.sinks.table import Layout, Table
 from funnelmart.sinks.warehouse import CLEAN, Warehouse
@@ -42,6 +43,7 @@ def upsert_latest_events(arrivals: DataFrame, table: Table) -> None:
     load = latest_versions(arrivals)
     home = month_of(load_date())
     if table.exists():
-        load = load.join(table.read().select("event_id", HOME), "event_id", "left")
+        homes = narrowed(table.read().select("event_id", HOME), arrivals, ["event_id"])
+        load = load.join(homes, "event_id", "left")
         home = F.coalesce(HOME, home)
     keyed.accumulate(table, load.withColumn(HOME, home), latest_versions)

@@ -5,21 +5,28 @@ before a live table is trusted to it. A replay stores what a first run on an ear
 seen, in a new warehouse in the shared checkpoint folder, and then runs again on all events.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelmart.domain import REPORTING_DATE
+from funnelmart.functions.casts import conform
+from funnelmart.functions.dates import month_of, shift_month
 from funnelmart.functions.events import conversion_revenue, is_conversion
 from funnelmart.functions.numbers import as_double, count_where, sum_money
-from funnelmart.incremental import audit, latest_events, spend, trend
+from funnelmart.incremental import audit, latest_events, trend
+from funnelmart.incremental.spend import DailySpend
 from funnelmart.marts.engagement import TREND_KEY, monthly_events
 from funnelmart.operators import filters
+from funnelmart.schemas import SPEND_COPIES
 from funnelmart.sinks import Table, Warehouse, keyed
+from funnelmart.sources.catalog import Sources
 from funnelmart.sources.queries import ad_spend_exports, raw_events
-from funnelmart.staging import stage_arrivals, stage_events, stage_exports
+from funnelmart.staging import stage_arrivals, stage_events
 
 FIRST_RUN = date(2026, 2, 15)
+LATE_EXPORT_MONTH = date(2026, 1, 1)
 
 
 def trend_incremental(spark: SparkSession, data_dir: str, first_run: date = FIRST_RUN) -> DataFrame:
@@ -38,6 +45,21 @@ def trend_incremental_windowed(
     return table.publish()
 
 
+def trend_guarded_lookback(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: date = date(2026, 1, 24),
+    second_run: date = date(2026, 1, 31),
+    run_date: date = REPORTING_DATE,
+) -> DataFrame:
+    """The trend after two refreshes whose cutoffs no event dated after their run date can move."""
+    events, table = _after_first_run(spark, data_dir, first_run)
+    seen = filters.loaded_before(raw_events(spark, data_dir), second_run + timedelta(days=1))
+    trend.refresh_trend(stage_events(seen), table, run_date=second_run)
+    trend.refresh_trend(events, table, run_date=run_date)
+    return table.publish()
+
+
 def trend_merge(spark: SparkSession, data_dir: str, first_run: date = FIRST_RUN) -> DataFrame:
     """The rows that a merging refresh inserted, updated or found unchanged."""
     events, table = _after_first_run(spark, data_dir, first_run)
@@ -152,35 +174,43 @@ def upsert_latest_events(
 
 def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net spend per campaign and day, built in full and stored by month."""
-    table = spend.daily_spend_table(Warehouse.scratch(spark))
-    spend.refresh_daily_spend(stage_exports(ad_spend_exports(spark, data_dir)), table)
-    return table.publish()
+    return _spend_after(spark, ad_spend_exports(spark, data_dir)).result()
 
 
-def daily_spend_incremental(
-    spark: SparkSession, data_dir: str, first_run: date = FIRST_RUN
-) -> DataFrame:
-    """Net daily spend after a refresh that takes in the later exports and their corrections."""
-    exports, table = _spend_after_first_run(spark, data_dir, first_run)
-    spend.refresh_daily_spend(exports, table)
-    return table.publish()
+def daily_spend_with_late_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net daily spend after a refresh that has to find the late and new exports among all."""
+    exports = ad_spend_exports(spark, data_dir)
+    return _spend_after(spark, exports.where(_came_on_time()), exports).result()
 
 
-def spend_restatements(
-    spark: SparkSession, data_dir: str, first_run: date = FIRST_RUN
-) -> DataFrame:
-    """The days whose spend the later exports added or changed, with the amount stored before."""
-    return spend.merge_daily_spend(*_spend_after_first_run(spark, data_dir, first_run))
-
-
-def _spend_after_first_run(
-    spark: SparkSession, data_dir: str, day: date
-) -> tuple[DataFrame, Table]:
-    """All staged exports, and the spend table as a first run on that day would have left it."""
-    exports = stage_exports(ad_spend_exports(spark, data_dir))
-    table = spend.daily_spend_table(Warehouse.scratch(spark))
-    spend.refresh_daily_spend(exports.where(F.col("export_date") < day), table)
-    return exports, table
+def daily_spend_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net daily spend after three runs: punctual exports, the other ones, and all redeliveries."""
+    exports, on_time = ad_spend_exports(spark, data_dir), _came_on_time()
+    runs = exports.where(on_time), exports.where(~on_time), _redeliveries(spark, data_dir)
+    return _spend_after(spark, *runs).result()
+
+
+def spend_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that redelivered exports added, changed, removed or left, with the amount before."""
+    job = _spend_after(spark, ad_spend_exports(spark, data_dir))
+    return job.merge(_redeliveries(spark, data_dir))
+
+
+def _came_on_time() -> Column:
+    """The exports of the closed months, but for one month that the agency sent late."""
+    month = month_of("export_date")
+    return (month < shift_month(REPORTING_DATE, 0)) & (month != LATE_EXPORT_MONTH)
+
+
+def _redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conform(Sources.in_folder(spark, data_dir).table("ad_spend_redeliveries"), SPEND_COPIES)
+
+
+def _spend_after(spark: SparkSession, *runs: DataFrame) -> DailySpend:
+    job = DailySpend(Warehouse.scratch(spark))
+    for copies in runs:
+        job.refresh(copies)
+    return job
 
 
 def _after_first_run(spark: SparkSession, data_dir: str, day: date) -> tuple[DataFrame, Table]:

@@ -1,56 +1,125 @@
 """Net spend per campaign and day, kept current as the agency restates it.
 
-Credits and surcharges come months after the day that they correct. A lookback by spend date would
-miss them, so a run goes by export date instead and sums again only the days that new exports name.
+Credits and surcharges come months after the day that they correct, and whole exports come late,
+corrected or shortened. No date tells what is new, so the job records which copy of each export it
+has taken in. Each stored day keeps what every export contributed to it. A new copy thus restates
+only the days that it or its predecessor names, without reading any other export.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.functions.dates import month_of
 from funnelmart.functions.numbers import sum_money
 from funnelmart.operators.filters import among_values
+from funnelmart.operators.joins import join_on
+from funnelmart.schemas import AD_SPEND
+from funnelmart.scratch import workspace
 from funnelmart.sinks import keyed
-from funnelmart.sinks.table import Layout, Table
-from funnelmart.sinks.warehouse import MART, Warehouse
+from funnelmart.sinks.table import Layout
+from funnelmart.sinks.warehouse import MART, STATE, Warehouse
 
 SPEND_KEY = ("campaign_id", "spend_date")
+COPY_KEY = ("export_date", "delivered_at")
+TOTALS = ("net_spend", "spend_rows", "last_export_date")
 
 
-def daily_spend_table(warehouse: Warehouse) -> Table:
-    """The table of net daily spend, partitioned by month."""
-    return warehouse.table(MART, "daily_spend", Layout(("spend_month",)))
+class DailySpend:
+    """The table of net daily spend, partitioned by month, and the register of copies behind it.
 
+    Its methods take whole copies of exports: rows of raw spend, with a ``delivered_at`` that is
+    null or absent for a first copy. An export's latest copy replaces the others, and an older one
+    changes nothing. A copy that comes again under the same time is taken in if it differs.
+    """
 
-def daily_spend(exports: DataFrame) -> DataFrame:
-    """Each campaign's net spend by day, with the latest export that contributed to it."""
-    return exports.groupBy(*SPEND_KEY).agg(
-        month_of("spend_date").alias("spend_month"),
-        sum_money("actual_spend").alias("spend"),
-        F.max("export_date").alias("last_export_date"),
-    )
+    def __init__(self, warehouse: Warehouse):
+        self.table = warehouse.table(MART, "daily_spend", Layout(("spend_month",)))
+        self.register = warehouse.table(STATE, "spend_copies")
 
+    def refresh(self, copies: DataFrame) -> None:
+        """Delete the stored days that new copies affect, and insert their new totals."""
+        with self._restated_days(copies) as days:
+            keyed.upsert(self.table, days, SPEND_KEY, deleted=F.col("spend_rows") == 0)
 
-def restated_days(exports: DataFrame, stored: DataFrame) -> DataFrame:
-    """The full totals of the days named by the newest stored export or any later one.
+    def merge(self, copies: DataFrame) -> DataFrame:
+        """Like :meth:`refresh`, and return each affected day with its old amount and its fate."""
+        with self._restated_days(copies) as days:
+            changes = keyed.merge(self.table, days, SPEND_KEY, deleted=F.col("spend_rows") == 0)
+        old_spend = F.col("old.net_spend").alias("old_spend")
+        return changes.select(*SPEND_KEY, old_spend, "net_spend", "action")
 
-    That export is read again in case the last run saw only a part of it.
-    """
-    newest = stored.agg(F.max("last_export_date")).first()[0]
-    if newest is None:
-        return daily_spend(exports)
-    named = exports.where(F.col("export_date") >= newest).select("spend_date")
-    on_those_days = exports.where(among_values(named, "spend_date"))
-    return daily_spend(on_those_days).where(F.col("last_export_date") >= newest)
+    def result(self) -> DataFrame:
+        """The stored totals, which also become readable by name."""
+        return self.table.publish().select(*SPEND_KEY, *TOTALS)
+
+    @contextmanager
+    def _restated_days(self, copies: DataFrame) -> Iterator[DataFrame]:
+        """The affected days, of which those that are left without rows have ``spend_rows`` 0.
 
+        The copies are registered after the block. Before that, taking them in again is harmless.
+        """
+        with workspace(self.table.spark, "spend") as scratch:
+            shares = scratch.written(_shares(copies))
+            latest = scratch.written(self._latest_copies(shares))
+            new = latest.where("is_new")
+            # The calendar bounds the number of exports.
+            taken = join_on(shares, F.broadcast(new.select(*COPY_KEY)), COPY_KEY, "left_semi")
+            added = taken.where(F.col("campaign_id").isNotNull()).drop("delivered_at", "checksum")
+            if self.table.exists():
+                added = added.unionByName(self._stored_shares(added, new))
+            yield _days(added)
+            self.register.rewrite(latest.drop("is_new"))
 
-def refresh_daily_spend(exports: DataFrame, table: Table) -> None:
-    """Bring the table up to date from all staged exports, building it in full if it is absent."""
-    batch = restated_days(exports, table.read()) if table.exists() else daily_spend(exports)
-    keyed.upsert(table, batch, SPEND_KEY)
+    def _latest_copies(self, shares: DataFrame) -> DataFrame:
+        """Each export's current copy, and whether it ``is_new``."""
+        copies = shares.groupBy(*COPY_KEY).agg(F.sum("checksum").alias("checksum"))
+        registered = self.register.read() if self.register.exists() else copies.limit(0)
+        both = copies.withColumn("offered", F.lit(True)).unionByName(
+            registered.withColumn("offered", F.lit(False))
+        )
+        copy = F.struct("delivered_at", "checksum")
+        latest = both.groupBy("export_date").agg(
+            F.max_by(copy, F.struct("delivered_at", "offered")).alias("copy"),
+            F.max(F.when(~F.col("offered"), copy)).alias("registered"),
+        )
+        is_new = ~F.col("copy").eqNullSafe(F.col("registered"))
+        return latest.select("export_date", "copy.*", is_new.alias("is_new"))
 
+    def _stored_shares(self, added: DataFrame, new: DataFrame) -> DataFrame:
+        """The shares of every stored day that is affected, with those that are replaced as null."""
+        stored = self.table.read()
+        replaced = among_values(new, "export_date")
+        oldest = F.lit(new.agg(F.min("export_date")).first()[0])
+        candidates = stored.where(F.col("last_export_date") >= oldest)
+        withdrawn = candidates.select(*SPEND_KEY, F.inline("shares")).where(replaced)
+        named = withdrawn.unionByName(added).select(*SPEND_KEY)
+        months = self.table.partitions_of(named.withColumn("spend_month", month_of("spend_date")))
+        affected = join_on(stored.where(months), named, SPEND_KEY, "left_semi")
+        return affected.select(*SPEND_KEY, F.inline("shares")).withColumns(
+            {name: F.when(~replaced, F.col(name)) for name in ("export_date", "spend", "rows")}
+        )
 
-def merge_daily_spend(exports: DataFrame, table: Table) -> DataFrame:
-    """Refresh an existing table by merging, and return each restated day with its old amount."""
-    changes = keyed.merge(table, restated_days(exports, table.read()), SPEND_KEY)
-    return changes.select(*SPEND_KEY, F.col("old.spend").alias("old_spend"), "spend", "action")
+
+def _shares(copies: DataFrame) -> DataFrame:
+    """What each copy adds to each campaign's day, with a checksum of those rows."""
+    if "delivered_at" not in copies.columns:
+        copies = copies.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
+    return copies.groupBy(*COPY_KEY, *SPEND_KEY).agg(
+        sum_money("actual_spend").alias("spend"),
+        F.count("*").alias("rows"),
+        F.sum(F.xxhash64(*AD_SPEND.names).cast("decimal(28,0)")).alias("checksum"),
+    )
+
+
+def _days(shares: DataFrame) -> DataFrame:
+    share = F.when(F.col("rows") > 0, F.struct("export_date", "spend", "rows"))
+    return shares.groupBy(*SPEND_KEY).agg(
+        month_of("spend_date").alias("spend_month"),
+        sum_money("spend").alias("net_spend"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("spend_rows"),
+        F.max("export_date").alias("last_export_date"),
+        F.sort_array(F.collect_list(share)).alias("shares"),
+    )

@@ -56,9 +56,35 @@ TREND_WITH_REVENUE = f"""{_WITH_NEW_COLUMNS}
 SELECT {_KEY}, total_events, conversion_revenue, prev_month_events, mom_change FROM widened
 """
 
-TREND_REBUILT_MONTHS = f"""{_WITH_FIRST_RUN}
+TREND_REBUILT_MONTHS = f"""{_WITH_FIRST_RUN},
+recent AS (FROM stage_events WHERE event_date >= DATE '2026-02-01'),
+new_counts AS (
+    FROM first_counts WHERE event_month < DATE '2026-02-01'
+    UNION ALL {MONTHLY_EVENTS.format(events="recent")}
+)
 FROM first_run WHERE event_month IS NULL OR event_month < DATE '2026-02-01'
-UNION ALL FROM ({ACCOUNT_ENGAGEMENT_TREND}) WHERE event_month >= DATE '2026-02-01'
+UNION ALL FROM ({LINKED_MONTHS.format(counts="new_counts")}) WHERE event_month >= DATE '2026-02-01'
+"""
+
+
+def _guarded_run(stored: str, visible: str, run_date: str) -> str:
+    return f"""
+WITH lookback AS (
+    FROM stage_arrivals
+    WHERE {visible} AND event_date >= ifnull(
+        (SELECT max(event_month) FROM {stored} WHERE event_month <= DATE '{run_date}')
+        - INTERVAL 2 MONTH, DATE '1900-01-01')
+),
+recounts AS ({MONTHLY_EVENTS.format(events="lookback")}),
+untouched AS (FROM {stored} ANTI JOIN recounts USING ({_KEY})),
+new_counts AS (FROM recounts UNION ALL SELECT {_KEY}, total_events FROM untouched)
+FROM untouched
+UNION ALL FROM ({LINKED_MONTHS.format(counts="new_counts")}) SEMI JOIN recounts USING ({_KEY})"""
+
+
+TREND_GUARDED_LOOKBACK = f"""{_WITH_FIRST_RUN.replace("2026-02-15", "2026-01-24")},
+second_run AS ({_guarded_run("first_run", "loaded_at < TIMESTAMP '2026-02-01'", "2026-01-31")})
+FROM ({_guarded_run("second_run", "true", "2026-03-31")})
 """
 
 TREND_BACKFILL = f"""{_WITH_FIRST_RUN},
@@ -115,26 +141,43 @@ SELECT *,
 FROM counts this
 """
 
-DAILY_SPEND = """
-SELECT campaign_id, spend_date, date_trunc('month', spend_date)::DATE AS spend_month,
-       coalesce(sum(actual_spend), 0) AS spend, max(export_date) AS last_export_date
-FROM raw_ad_spend
+_DAYS = """
+SELECT campaign_id, spend_date, coalesce(sum(actual_spend), 0) AS net_spend,
+       count(*) AS spend_rows, max(export_date) AS last_export_date
+FROM {spend}
 WHERE campaign_id IS NOT NULL
 GROUP BY ALL
 """
 
-SPEND_RESTATEMENTS = """
-WITH exports AS (
-    SELECT *, export_date < DATE '2026-02-15' AS seen, coalesce(actual_spend, 0) AS amount
-    FROM raw_ad_spend
+DAILY_SPEND = _DAYS.format(spend="raw_ad_spend")
+
+_WITH_CURRENT_COPIES = """
+WITH current_copies AS (
+    FROM raw_ad_spend ANTI JOIN ad_spend_redeliveries USING (export_date)
+    UNION ALL BY NAME
+    FROM ad_spend_redeliveries
+    QUALIFY delivered_at = max(delivered_at) OVER (PARTITION BY export_date)
+)"""
+
+DAILY_SPEND_OF_CURRENT_COPIES = _WITH_CURRENT_COPIES + _DAYS.format(spend="current_copies")
+
+SPEND_RESTATEMENTS = f"""{_WITH_CURRENT_COPIES},
+shares AS (
+    SELECT campaign_id, spend_date, export_date,
+           sum(coalesce(actual_spend, 0)) FILTER (is_old) AS was, count(*) FILTER (is_old) AS had,
+           sum(coalesce(actual_spend, 0)) FILTER (NOT is_old) AS now,
+           count(*) FILTER (NOT is_old) AS has
+    FROM (SELECT *, true AS is_old FROM raw_ad_spend
+          UNION ALL BY NAME SELECT *, false AS is_old FROM current_copies)
     WHERE campaign_id IS NOT NULL
+    GROUP BY ALL
 )
-SELECT campaign_id, spend_date, sum(amount) FILTER (seen) AS old_spend, sum(amount) AS spend,
-       CASE WHEN bool_and(seen) THEN 'unchanged' WHEN bool_or(seen) THEN 'updated'
-            ELSE 'inserted' END AS action
-FROM exports
+SELECT campaign_id, spend_date, sum(was) AS old_spend, coalesce(sum(now), 0) AS net_spend,
+       CASE WHEN sum(has) = 0 THEN 'deleted' WHEN sum(had) = 0 THEN 'inserted'
+            WHEN bool_and(had = has AND was = now) THEN 'unchanged' ELSE 'updated' END AS action
+FROM shares
 GROUP BY ALL
-HAVING max(export_date) >= ALL (SELECT export_date FROM exports WHERE seen)
+HAVING bool_or(export_date IN (SELECT export_date FROM ad_spend_redeliveries))
 """
 
 LATEST_EVENTS = f"""{WITH_STAGING}

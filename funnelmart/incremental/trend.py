@@ -22,7 +22,9 @@ from funnelmart.marts.engagement import (
     with_previous_month,
 )
 from funnelmart.operators import filters
+from funnelmart.operators.joins import unmatched
 from funnelmart.operators.peers import group_window
+from funnelmart.operators.sieve import narrowed
 from funnelmart.sinks import keyed
 from funnelmart.sinks.table import Table
 from funnelmart.sinks.warehouse import MART, Warehouse
@@ -69,7 +71,9 @@ def lookback_batch(
     counts = monthly_events(filters.since(events, cutoff), *measures)
     if not carry_previous:
         return with_change(with_previous_month(counts))
-    return _laid_over(counts, stored).where("recounted").drop("recounted", "stored_previous")
+    recent = stored.where(F.col("event_month") >= cutoff)
+    history = recent.unionByName(_carried(counts, stored, cutoff), allowMissingColumns=True)
+    return _laid_over(counts, history).where("recounted").drop("recounted", "stored_previous")
 
 
 def refresh_trend(
@@ -115,17 +119,32 @@ def backfill_trend(events: DataFrame, table: Table, first_month: date, last_mont
     if first_day >= end:
         raise ValueError(f"The range from {first_month} to {last_month} holds no month.")
     counts = monthly_events(filters.before(filters.since(events, first_day), end))
-    keyed.upsert(table, restated_rows(counts, table.read()), TREND_KEY)
+    history = narrowed(table.read(), counts, ACCOUNT_KEY)
+    keyed.upsert(table, restated_rows(counts, history), TREND_KEY)
 
 
-def rebuild_months(events: DataFrame, table: Table, first_month: date) -> None:
-    """Replace whole months from one on with their rows of a full refresh.
+def rebuild_months(
+    events: DataFrame, table: Table, first_month: date, recount_earlier: bool = False
+) -> None:
+    """Replace whole months from one on with a recount of their events.
 
     Unlike a keyed refresh, this removes the rows of accounts whose events were withdrawn. Months
-    that have no events left are not touched.
+    that have no events left are not touched. Previous months are taken from the table, unless
+    ``recount_earlier`` asks for the rows of a full refresh, which reads the events of all time.
     """
-    rows = engagement_trend(filters.dated(events))
-    table.rewrite_partitions(rows.where(F.col("event_month") >= F.lit(first_month)))
+    first_day = shift_month(first_month, 0)
+    if recount_earlier:
+        rows = engagement_trend(filters.dated(events)).where(F.col("event_month") >= first_day)
+    else:
+        rows = recounted_months(events, table.read(), first_day)
+    table.rewrite_partitions(rows)
+
+
+def recounted_months(events: DataFrame, stored: DataFrame, first_day: date) -> DataFrame:
+    """The trend of the events from a month's first day on, linked to the stored months before."""
+    counts = monthly_events(filters.since(events, first_day))
+    linked = with_previous_month(counts.unionByName(_carried(counts, stored, first_day)))
+    return with_change(linked).where(F.col("event_month") >= first_day)
 
 
 def restated_rows(counts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -135,6 +154,26 @@ def restated_rows(counts: DataFrame, stored: DataFrame) -> DataFrame:
     return changed.drop("recounted", "stored_previous")
 
 
+def _carried(counts: DataFrame, stored: DataFrame, cutoff: date) -> DataFrame:
+    """For each recounted account, its last stored count before the cutoff, as the month before it.
+
+    An account's first stored row from the cutoff on already holds that count. Older rows get past
+    the scan only for the accounts that have none, as when they return after a pause.
+    """
+    month = F.col("event_month")
+    just_before = F.lit(shift_month(cutoff, -1)).alias("event_month")
+    known = (
+        stored.where(month >= cutoff)
+        .groupBy(*ACCOUNT_KEY)
+        .agg(just_before, F.min_by("prev_month_events", month).cast("long").alias("total_events"))
+        .where(F.col("total_events").isNotNull())
+    )
+    returning = unmatched(counts, known, ACCOUNT_KEY)
+    older = narrowed(stored.where(month < cutoff).select(known.columns), returning, ACCOUNT_KEY)
+    latest = F.max_by("total_events", month).alias("total_events")
+    return known.unionByName(older).groupBy(*ACCOUNT_KEY).agg(just_before, latest)
+
+
 def _laid_over(counts: DataFrame, stored: DataFrame) -> DataFrame:
     """The trend with new counts in place of the stored ones, linked again, in one shuffle."""
     history = stored.select(

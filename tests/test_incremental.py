@@ -123,19 +123,42 @@ def test_the_latest_version_wins_in_any_order_of_loads(spark):
         assert_rows(current, [("e1", None), ("tied", -1)])
 
 
+BILLED = [
+    dict(spend_date="2025-11-03", export_date="2025-11-04", actual_spend=100),
+    dict(spend_date="2025-12-03", export_date="2025-12-04", actual_spend=70),
+    dict(spend_date=None, export_date="2026-01-04", actual_spend=5),
+    dict(spend_date="2026-01-03", export_date="2026-01-04", actual_spend=8),
+]
+
+
 def test_a_late_credit_restates_only_its_own_day(spark, warehouse):
-    billed = [
-        dict(spend_date="2025-11-03", export_date="2025-11-04", actual_spend=100),
-        dict(spend_date="2025-12-03", export_date="2025-12-04", actual_spend=70),
-        dict(spend_date=None, export_date="2026-01-04", actual_spend=5),
-    ]
     credit = dict(spend_date="2025-11-03", export_date="2026-03-01", actual_spend=-30)
-    table = spend.daily_spend_table(warehouse)
-    spend.refresh_daily_spend(exports(spark, *billed), table)
-    december = data_files(table, "spend_month=2025-12-01")
+    job = spend.DailySpend(warehouse)
+    job.refresh(exports(spark, *BILLED))
+    december = data_files(job.table, "spend_month=2025-12-01")
+    changes = job.merge(exports(spark, *BILLED, credit))
+    assert_rows(changes, [("k1", day("2025-11-03"), 100, 70, "updated")])
+    assert data_files(job.table, "spend_month=2025-12-01") == december
+
+
+@pytest.mark.parametrize("stopped", ["table", "register"])
+def test_late_corrected_and_shortened_exports_give_a_full_rebuild(spark, warehouse, stopped):
+    late = dict(spend_date="2025-10-01", export_date="2025-10-02", actual_spend=9)
+    current = exports(spark, late, BILLED[0] | dict(actual_spend=40), *BILLED[1:3])
+    job = spend.DailySpend(warehouse)
+    job.refresh(exports(spark, *BILLED))
+    with stopped_before_noting(getattr(job, stopped)):
+        job.refresh(current)
+    job.refresh(current)
     assert_rows(
-        spend.merge_daily_spend(exports(spark, *billed, credit), table),
-        [("k1", day("2025-11-03"), 100, 70, "updated"), ("k1", None, 5, 5, "unchanged")],
+        job.result().select("spend_date", "net_spend"),
+        [(day("2025-10-01"), 9), (day("2025-11-03"), 40), (day("2025-12-03"), 70), (None, 5)],
     )
-    assert_same_table(table.read(), spend.daily_spend(exports(spark, *billed, credit)))
-    assert data_files(table, "spend_month=2025-12-01") == december
+
+
+def test_an_older_copy_never_replaces_a_newer_one(spark, warehouse):
+    job = spend.DailySpend(warehouse)
+    for amount, delivered_at in ((3, "2026-04-03"), (2, "2026-04-02"), (1, None)):
+        copy = [("k1", "2026-03-01", amount, "2026-03-02", delivered_at)]
+        job.refresh(frame(spark, schemas.SPEND_COPIES, copy))
+    assert_rows(job.result(), [("k1", day("2026-03-01"), 3, 1, day("2026-03-02"))])

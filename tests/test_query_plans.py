@@ -12,6 +12,7 @@ from funnelmart.incremental import trend
 from funnelmart.marts import accounts, campaigns, channels
 from funnelmart.operators.joins import lookup
 from funnelmart.operators.peers import with_group_totals
+from funnelmart.operators.sieve import narrowed
 from funnelmart.schemas import EVENTS
 from funnelmart.sources.csv_lines import parse_lines
 from funnelmart.staging import Staging
@@ -70,13 +71,31 @@ def test_a_refresh_reads_only_recent_events_and_a_reader_only_its_month(staged,
     table = trend.trend_table(warehouse)
     trend.refresh_trend(staged.events, table)
     batch = trend.lookback_batch(staged.events, table.read(), date(2026, 2, 1))
-    (events,) = scans_of(plan_of(batch), "raw_events")
-    assert "GreaterThanOrEqual(event_date,2026-02-01)" in events
+    scans = scans_of(plan_of(batch), "raw_events")
+    assert scans and all("GreaterThanOrEqual(event_date,2026-02-01)" in scan for scan in scans)
 
     month = table.read().where(F.col("event_month") == date(2025, 6, 1))
     assert re.search(r"PartitionFilters: \[[^]]*2025-06-01", plan_of(month))
 
 
+@pytest.mark.parametrize("recount", [trend.lookback_batch, trend.recounted_months])
+def test_old_rows_of_idle_accounts_enter_no_shuffle(staged, warehouse, recount):
+    table = trend.trend_table(warehouse)
+    trend.refresh_trend(staged.events, table)
+    plan = plan_of(recount(staged.events, table.read(), date(2026, 2, 1)))
+
+    for events in scans_of(plan, "raw_events"):
+        assert "GreaterThanOrEqual(event_date,2026-02-01)" in events
+    (old,) = [scan for scan in scans_of(plan, trend.TREND) if ">= 2026-02-01" not in scan]
+    before_the_shuffle = plan[: plan.index(old)].rsplit("Exchange hashpartitioning", 1)[1]
+    assert re.search(r"BroadcastHashJoin \[word", before_the_shuffle)
+
+
+def test_a_sieve_lets_the_wanted_rows_through_and_few_others(spark):
+    passed = narrowed(spark.range(200_000), spark.range(1000), ["id"])
+    assert passed.where("id < 1000").count() == 1000 and passed.count() < 1050
+
+
 def test_a_dimension_is_broadcast_only_if_it_measures_small_enough(spark, staged):
     def join_with_limit(limit):
         return plan_of(lookup(staged.ad_spend, staged.campaigns, ["campaign_id"], "left", limit))
