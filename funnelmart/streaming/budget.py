@@ -8,11 +8,18 @@ from funnelmart.operators.peers import timeline
 from funnelmart.operators.ranking import top_k
 from funnelmart.schemas import SPEND_EXPORTS
 from funnelmart.scratch import temporary_copy
-from funnelmart.sinks import keyed
 from funnelmart.sinks.warehouse import REPORT, STATE, Warehouse
 from funnelmart.staging.dimensions import campaign_plans
 from funnelmart.staging.models import stage_exports
-from funnelmart.streaming.job import BATCH_ID, BY_BATCH, StreamJob, append_batch
+from funnelmart.streaming.job import (
+    BATCH_ID,
+    BY_BATCH,
+    StreamJob,
+    append_batch,
+    fold_batch,
+    rows_before,
+    versioned,
+)
 
 
 class BudgetOverruns(StreamJob):
@@ -30,30 +37,28 @@ class BudgetOverruns(StreamJob):
         super().__init__(warehouse)
         self.budgets = campaign_plans(campaigns).select("campaign_id", "budget")
         self.alerts = warehouse.table(REPORT, "budget_overruns", BY_BATCH)
-        self.totals = warehouse.table(STATE, "campaign_spend")
+        self.totals = warehouse.table(STATE, "campaign_spend", versioned("campaign_id"))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return stage_exports(raw).drop("spend_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.totals.has_batch(batch_id):
-            return
         per_export = batch.groupBy("campaign_id", "export_date").agg(
             sum_money("actual_spend").alias("spend")
         )
         with temporary_copy(per_export) as exports:
-            # Alerts come first, because they are worked out from the totals before this batch.
             append_batch(self.alerts, self._new_alerts(exports, batch_id), batch_id)
-            keyed.accumulate(self.totals, _totals(exports), _totals, batch_id)
+            fold_batch(self.totals, exports, _totals, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.publish().drop(BATCH_ID)
 
     def _new_alerts(self, exports: DataFrame, batch_id: int) -> DataFrame:
         spent = F.sum("spend").over(timeline(["campaign_id"], "export_date"))
-        if self.totals.exists():
+        if batch_id > 0:
             alerted = self.alerts.read().where(F.col(BATCH_ID) < batch_id)
-            opening = self.totals.read().withColumnRenamed("spend", "opening")
+            totals = rows_before(self.totals, batch_id, exports, ["campaign_id"])
+            opening = totals.withColumnRenamed("spend", "opening")
             exports = exports.join(alerted, "campaign_id", "left_anti")
             exports = exports.join(opening, "campaign_id", "left")
             spent += F.coalesce("opening", F.lit(0))

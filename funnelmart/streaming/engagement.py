@@ -9,52 +9,48 @@ from funnelmart.domain import ACCOUNT_KEY, CHANNEL_KEY, LOOKBACK_MONTHS
 from funnelmart.functions.dates import month_of
 from funnelmart.functions.events import conversion_revenue, is_conversion, months_late
 from funnelmart.functions.numbers import count_where, sum_money
-from funnelmart.incremental.trend import restated_rows, trend_table
+from funnelmart.incremental.trend import restated_rows
 from funnelmart.marts import channels
 from funnelmart.marts.engagement import TREND_KEY, engagement_trend, monthly_events
 from funnelmart.operators import filters
 from funnelmart.operators.joins import join_on
-from funnelmart.scratch import temporary_copy
+from funnelmart.scratch import workspace
 from funnelmart.sinks import keyed
 from funnelmart.sinks.table import Layout
 from funnelmart.sinks.warehouse import MART, QUARANTINE, STATE, Warehouse
 from funnelmart.staging import stage_arrivals, stage_events
-from funnelmart.streaming.job import BY_BATCH, StreamJob, append_batch
+from funnelmart.streaming.job import BY_BATCH, StreamJob, append_batch, rows_before, versioned
 
 
 class EngagementTrend(StreamJob):
     """Keeps a monthly trend equal to a full refresh, however late events arrive.
 
-    A batch adds to the months that it has events in and corrects the row after each. It writes its
-    own table, because a scheduled refresh of the same one would count events a second time.
+    A batch writes new versions of just the rows that it has events in, and of the row after each.
+    The job has its own table, because a scheduled refresh would count events a second time.
     """
 
     name = "engagement_trend"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.table = trend_table(warehouse, "live_engagement_trend")
+        self.table = warehouse.table(MART, "live_engagement_trend", versioned(*TREND_KEY))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return stage_events(raw).select(*ACCOUNT_KEY, "event_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.has_batch(batch_id):
+        if batch_id == 0:
+            append_batch(self.table, engagement_trend(batch), batch_id)
             return
-        if not self.table.exists():
-            self.table.replace(engagement_trend(batch), batch_id)
-            return
-        stored = self.table.read()
-        with temporary_copy(monthly_events(batch)) as added:
-            before = stored.where(self.table.partitions_of(added)).select(
-                *TREND_KEY, F.col("total_events").alias("before")
-            )
+        with workspace(self.warehouse.spark, "batch") as scratch:
+            added = scratch.written(monthly_events(batch))
+            history = scratch.written(rows_before(self.table, batch_id, added, ACCOUNT_KEY))
+            before = history.select(*TREND_KEY, F.col("total_events").alias("before"))
             total = F.col("total_events") + F.coalesce("before", F.lit(0))
             counts = join_on(added, before, TREND_KEY, "left").select(
                 *TREND_KEY, total.alias("total_events")
             )
-            history = stored.join(added, list(ACCOUNT_KEY), "left_semi")
-            keyed.upsert(self.table, restated_rows(counts, history), TREND_KEY, batch_id)
+            append_batch(self.table, restated_rows(counts, history), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.publish()

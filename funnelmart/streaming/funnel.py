@@ -13,7 +13,7 @@ from funnelmart.sinks import keyed
 from funnelmart.sinks.table import Layout
 from funnelmart.sinks.warehouse import MART, STATE, Warehouse
 from funnelmart.staging import stage_events
-from funnelmart.streaming.job import BATCH_ID, StreamJob, append_batch
+from funnelmart.streaming.job import BATCH_ID, StreamJob, append_batch, fold_batch, versioned
 
 TOUCHPOINT = (*ACCOUNT_KEY, "campaign_id")
 
@@ -21,18 +21,15 @@ TOUCHPOINT = (*ACCOUNT_KEY, "campaign_id")
 class AccountStage(StreamJob):
     """Keeps each account's highest funnel stage, when and where it got there, and its activity.
 
-    An event is an account summary of its own, and summaries combine in any order. Clients are
-    hashed into ``buckets``, and a batch rewrites only those of the clients in it. The number of
-    buckets must stay the same for the life of the table.
+    An event is an account summary of its own, and summaries combine in any order. A batch writes
+    new versions of just the accounts that it has events of.
     """
 
     name = "account_stage"
 
-    def __init__(self, warehouse: Warehouse, buckets: int = 16):
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.buckets = buckets
-        self.bucket = f"bucket_of_{buckets}"
-        self.table = warehouse.table(MART, "account_stage", Layout((self.bucket,)))
+        self.table = warehouse.table(MART, "account_stage", versioned(*ACCOUNT_KEY))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         events = filters.dated(stage_events(raw)).where(F.col("event_type").isin(*FUNNEL))
@@ -46,10 +43,10 @@ class AccountStage(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        keyed.accumulate(self.table, self._combine(batch), self._combine, batch_id)
+        fold_batch(self.table, batch, self._combine, batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.publish().drop(self.bucket)
+        return self.table.publish()
 
     def _combine(self, summaries: DataFrame) -> DataFrame:
         reached = ("stage", "stage_date", "stage_campaign_id")
@@ -66,7 +63,6 @@ class AccountStage(StreamJob):
                 *(f"reached.{name}" for name in reached),
                 "last_event_date",
                 "event_count",
-                F.pmod(F.xxhash64("client_id"), F.lit(self.buckets)).alias(self.bucket),
             )
         )
 
@@ -84,7 +80,7 @@ class ClickToConversion(StreamJob):
         super().__init__(warehouse)
         self.window_days = window_days
         self.tallies = warehouse.table(STATE, "daily_touches", Layout(("month", BATCH_ID)))
-        self.table = warehouse.table(MART, "click_to_conversion", Layout(("month",)))
+        self.table = warehouse.table(MART, self.name, versioned(*TOUCHPOINT, "conversion_date"))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         events = filters.dated(stage_events(raw)).select(*TOUCHPOINT, "event_date", "event_type")
@@ -96,10 +92,10 @@ class ClickToConversion(StreamJob):
             count_where(is_conversion()).alias("conversions"),
         )
         append_batch(self.tallies, days, batch_id)
-        keyed.upsert(self.table, self._matches(batch_id), [*TOUCHPOINT, "conversion_date"])
+        append_batch(self.table, self._matches(batch_id).drop("month"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.publish().drop("month")
+        return self.table.publish()
 
     def _matches(self, batch_id: int) -> DataFrame:
         """The current matches of every conversion that a batch's tallies can affect."""
@@ -112,7 +108,7 @@ class ClickToConversion(StreamJob):
         needed = self.tallies.partitions_of(_widened(affected, -self.window_days, 0))
         nearby = tallies.where(needed).join(added, list(TOUCHPOINT), "left_semi").drop(BATCH_ID)
         days = keyed.add_up([*TOUCHPOINT, "event_date", "month"])(nearby)
-        return self._match(days).where(self.table.partitions_of(affected))
+        return self._match(days).where(self.tallies.partitions_of(affected))
 
     def _match(self, days: DataFrame) -> DataFrame:
         recent = day_range(TOUCHPOINT, "event_date", -self.window_days, 0)

@@ -1,6 +1,7 @@
 """What all streaming jobs share: the file source, the checkpoint and the batch protocol."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from funnelmart import files
+from funnelmart.operators.sieve import narrowed
 from funnelmart.schemas import ARRIVING_EVENTS
-from funnelmart.sinks.table import Layout, Table
+from funnelmart.scratch import temporary_copy
+from funnelmart.sinks.table import BATCH_ID, Layout, Table, newest_versions
 from funnelmart.sinks.warehouse import Warehouse
+from funnelmart.sources.parquet_files import failing_on_absence, marking_absence
 
-BATCH_ID = "batch_id"
 BY_BATCH = Layout(partition_by=(BATCH_ID,), rebalance=False)
 
 
@@ -26,6 +29,32 @@ def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     table.overwrite_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")))
 
 
+def versioned(*key: str) -> Layout:
+    """The layout of a keyed table to which each batch appends only the rows that it changes."""
+    return Layout(partition_by=(BATCH_ID,), rebalance=False, version_key=key)
+
+
+def rows_before(table: Table, batch_id: int, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows of a versioned table that match some wanted ones, as they were before a batch.
+
+    Other rows are scanned but not shuffled. A replay ignores what its batch wrote the first time.
+    """
+    earlier = narrowed(table.read().where(F.col(BATCH_ID) < batch_id), wanted, by)
+    return newest_versions(earlier, table.layout.version_key).join(wanted, list(by), "left_semi")
+
+
+def fold_batch(
+    table: Table, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
+) -> None:
+    """Append the new versions of a batch's keys. ``combine`` reduces rows to one per key."""
+    if batch_id == 0:
+        append_batch(table, combine(batch), batch_id)
+        return
+    with temporary_copy(combine(batch)) as added:
+        stored = rows_before(table, batch_id, added, table.layout.version_key)
+        append_batch(table, combine(added.unionByName(stored)), batch_id)
+
+
 class StreamJob(ABC):
     """A job that folds a stream of Parquet files into the tables of a warehouse.
 
@@ -69,19 +98,19 @@ class StreamJob(ABC):
         """Follow the files under a path, resuming where the job last stopped.
 
         With ``every``, such as ``"5 minutes"``, the query keeps polling. Without, it ends once it
-        has taken in the files that are there now.
+        has taken in the files that are there now. A file that lacks a column fails its batch.
         """
         spark, progress = self.warehouse.spark, self.warehouse.progress_folder(self.name)
         if not files.exists(spark, progress) and any(table.exists() for table in self.tables):
             raise ProgressMismatch(f"The tables of {self.name} exist, but {progress} is gone.")
-        reader = spark.readStream.schema(self.schema)
+        reader = spark.readStream.schema(marking_absence(self.schema))
         # By default Spark ignores files a week older than the newest, such as a restored delivery.
         reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(reader.parquet(self._watched(path)))
+            self.prepare(failing_on_absence(reader.parquet(self._watched(path))))
             .writeStream.foreachBatch(self._take_batch)
             .option("checkpointLocation", progress)
             .trigger(**trigger)
@@ -94,17 +123,19 @@ class StreamJob(ABC):
         return self.result()
 
     def compact(self) -> None:
-        """Merge the partitions that batches have appended. The job must not be running.
+        """Merge the partitions that batches have appended, and drop outdated versions of rows.
 
-        This rewrites those tables, so do it only once their many folders slow reading down. The
-        newest batch keeps its own partition, since Spark may still hand it over again.
+        The job must not be running. This rewrites those tables, so do it only once their many
+        folders slow reading down. The newest batch keeps its own partition, since Spark may still
+        hand it over again.
         """
         for table in self.tables:
             if BATCH_ID in table.layout.partition_by and table.exists():
                 rows = table.read()
                 is_newest = F.col(BATCH_ID) == F.lit(rows.agg(F.max(BATCH_ID)).first()[0])
-                merged = F.when(is_newest, F.col(BATCH_ID)).otherwise(0)
-                table.replace(rows.withColumn(BATCH_ID, merged))
+                older, key = rows.where(~is_newest), table.layout.version_key
+                merged = (newest_versions(older, key) if key else older).withColumn(BATCH_ID, F.lit(0))
+                table.rewrite(rows.where(is_newest).unionByName(merged))
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > 0 and not all(table.exists() for table in self.tables):

@@ -19,7 +19,7 @@ from funnelmart.streaming.engagement import DailyEngagement, EngagementTrend, To
 from funnelmart.streaming.funnel import AccountStage, ClickToConversion
 from funnelmart.streaming.ingest import DistinctEvents, QualityMonitor, StageEvents
 from funnelmart.streaming.job import ProgressMismatch
-from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows, assert_same_table
 from tests.support.faults import data_files, stopped_while_overwriting
 from tests.support.rows import arrivals, campaigns, day, exports
 
@@ -131,10 +131,37 @@ def test_a_job_that_lost_its_progress_or_its_table_refuses_to_go_on(spark, wareh
 def test_a_late_event_corrects_the_next_row_and_rewrites_nothing_else(spark, warehouse):
     job = EngagementTrend(warehouse)
     feed(job, arrivals(spark, *(dict(event_date=f"2025-0{n}-01") for n in (1, 5, 9))))
-    september = data_files(job.table, "event_month=2025-09-01")
+    first_batch = data_files(job.table)
     job.process(job.prepare(arrivals(spark, dict(event_date="2025-01-20"))), 1)
     assert_rows(job.result().select("total_events", "mom_change"), [(2, None), (1, -1), (1, 0)])
-    assert data_files(job.table, "event_month=2025-09-01") == september
+    written = job.table.read().where("batch_id = 1").select("event_month")
+    assert_rows(written, [(day("2025-01-01"),), (day("2025-05-01"),)])
+    assert first_batch < data_files(job.table)
+
+
+@pytest.mark.parametrize("job_type", [AccountStage, EngagementTrend, ClickToConversion])
+def test_a_batch_writes_only_the_keys_that_it_changes_until_compaction(spark, warehouse, job_type):
+    def visits(accounts):
+        kinds = ("click", "form_fill")
+        return arrivals(spark, *(dict(account_id=f"a{n}", event_type=t) for n in accounts for t in kinds))
+
+    job = job_type(warehouse)
+    current = feed(job, visits(range(500)), visits([1, 2, 600]), visits([2])).toArrow()
+    assert_rows(job.table.read().groupBy("batch_id").count(), [(0, 500), (1, 3), (2, 1)])
+    job.compact()
+    assert_rows(job.table.read().groupBy("batch_id").count(), [(0, 501), (2, 1)])
+    job.process(job.prepare(visits([2])), 2)
+    warehouse.attach()
+    assert_same_table(spark.table(job.table.name), current)
+
+
+@pytest.mark.parametrize("column", ["account_id", "loaded_at", "revenue_influenced"])
+def test_a_delivery_without_a_column_fails_its_batch(spark, warehouse, tmp_path, column):
+    job, landing = EngagementTrend(warehouse), str(tmp_path / "landing")
+    arrivals(spark, {}).drop(column).write.parquet(landing)
+    with pytest.raises(StreamingQueryException, match=f"lacks the columns {column}"):
+        job.catch_up(landing)
+    assert not job.table.exists()
 
 
 def test_a_click_matches_even_if_it_arrives_after_the_conversion(spark, warehouse):
