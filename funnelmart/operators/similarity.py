@@ -4,35 +4,43 @@ Pairing up all sets that share an element costs the square of that element's num
 element that is in nearly every set would compare everything with everything. Elements are therefore
 split in two kinds:
 
-* A *rare* element is in few sets, and pairing through it is linear in the input. These pairs give
-  each set a floor: a similarity that its k-th neighbour is sure to reach.
-* A *common* element pairs only where that can still change the answer. The set that looks must be
-  able to reach its floor on common elements alone. And of all sets with the same common elements
-  only the smallest few are looked at, because they beat the others whoever is looking.
-
-Surviving pairs are then counted in full, so the split affects the cost but never the result.
-The bounds help least where most of a set's elements are common ones.
+* A *rare* element is in few sets, and pairing through it is linear in the input.
+* A *common* element pairs only where that can still change the answer. A few seeded candidates give
+  each set a *floor*: a similarity that its k-th neighbour is sure to reach. The set then looks only
+  through its rarest common elements, as many as the floor leaves room to miss. It looks only at the
+  smallest few of all sets with the same common elements, as they beat the others whoever is looking.
+  Positions and a bitmap of fixed size bound each match inside the join, so that hopeless pairs are
+  never emitted. That join is cut into tiles, and no task gets all the sets of one element.
+
+Surviving pairs are counted in full, so all this affects the cost but never the result. Where all
+sets are equally unlike, most of them must still be compared inside the tiles.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelmart.functions.numbers import count_where
 from funnelmart.operators.joins import join_on
 from funnelmart.operators.peers import with_group_totals
 from funnelmart.operators.ranking import top_k
+from funnelmart.operators.running import running_totals
 from funnelmart.operators.unions import union_all
-from funnelmart.scratch import written
+from funnelmart.scratch import Workspace, workspace, written
 
 RARE_LIMIT = 64
+TILE_SETS = 2048
 
-_OTHER_SIDE = {"id": "other_id", "size": "other_size", "common": "other_common"}
+_BITMAP = [f"bitmap_{word}" for word in range(8)]
+_OTHER_SIDE = {name: f"other_{name}" for name in ("id", "size", "common", "rest", *_BITMAP)}
 
 
 def most_similar(
-    memberships: DataFrame, by: Sequence[str], k: int, rare_limit: int = RARE_LIMIT
+    memberships: DataFrame,
+    by: Sequence[str],
+    k: int,
+    rare_limit: int = RARE_LIMIT,
+    tile_sets: int = TILE_SETS,
 ) -> DataFrame:
     """For each set, the ``k`` most similar others in its group that share an element with it.
 
@@ -40,35 +48,152 @@ def most_similar(
     has ``by``, ``id``, ``rank``, ``other_id``, ``shared`` and ``similarity``; ties go to the least
     id. An element is rare if it is in at most ``rare_limit`` sets.
     """
-    is_common = (F.count("*") > rare_limit).alias("is_common")
-    flagged = with_group_totals(memberships.distinct(), [*by, "element"], is_common)
-    members = written(flagged, "members")
-    sets = written(_describe_sets(members, by), "sets")
-    common = members.where("is_common").drop("is_common")
-    pairs = _both_ways(_with_sizes(_rare_pairs(members, by), sets, by), by)
-    if not common.isEmpty():
-        pairs = _add_common_elements(written(pairs, "pairs"), common, sets, by, k)
-    return _best(pairs, by, k).select(*by, "id", "rank", "other_id", "shared", "similarity")
-
-
-def _describe_sets(members: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each set's size, its number of common elements, and a 128-bit fingerprint of those."""
-    halves = (
-        F.bit_xor(F.when(F.col("is_common"), F.xxhash64(F.lit(seed), "element"))) for seed in (1, 2)
-    )
-    return members.groupBy(*by, "id").agg(
-        F.count("*").alias("size"),
-        count_where(F.col("is_common")).alias("common"),
-        F.struct(*halves).alias("fingerprint"),
-    )
+    with workspace(memberships.sparkSession, "similarity") as scratch:
+        holders = F.count("*").alias("holders")
+        members = scratch.written(with_group_totals(memberships.distinct(), [*by, "element"], holders))
+        sets = scratch.written(members.groupBy(*by, "id").agg(F.count("*").alias("size")))
+        pairs = _both_ways(_rare_pairs(members.where(F.col("holders") <= rare_limit), by), by)
+        common = members.where(F.col("holders") > rare_limit)
+        if not common.isEmpty():
+            search = CommonElementSearch(common, sets, by, k, tile_sets, scratch)
+            pairs = search.contenders(scratch.written(pairs))
+        best = _best(_described(pairs, sets, by), by, k)
+        return written(best.select(*by, "id", "rank", "other_id", "shared", "similarity"), "similar")
+
+
+class CommonElementSearch:
+    """Finds the pairs that can be among a set's best ``k`` once common elements are counted.
+
+    Each group's common elements are numbered, rarest first. A set's ``words`` hold one bit for each
+    of its own. Folded to a fixed size, they are its bitmap, and two sets differ in at least as many
+    elements as their bitmaps differ in bits (Sandes and others, "Bitmap Filter", 2020).
+    """
+
+    def __init__(
+        self,
+        common: DataFrame,
+        sets: DataFrame,
+        by: Sequence[str],
+        k: int,
+        tile_sets: int,
+        scratch: Workspace,
+    ):
+        self.by, self.k, self.tile_sets, self.store = by, k, tile_sets, scratch.written
+        self.own, self.pair = ["id", *by], [*by, "id", "other_id"]
+        elements = common.select(*by, "element", "holders").distinct()
+        rarest_first = [F.asc("holders"), F.asc("element")]
+        numbers = running_totals(elements, by, rarest_first, {"number": F.lit(1)}, self.store)
+        numbered = join_on(common.drop("holders"), numbers, ["element", *by])
+        counted = running_totals(numbered, self.own, [F.desc("number")], {"rest": F.lit(1)}, self.store)
+        # The ``rest`` of a member is how many of its set's common elements start with it.
+        self.members = self.store(counted.select(*self.own, "number", "holders", "rest"))
+        self.words = self.store(
+            self.members.groupBy(*self.own, F.shiftright("number", 6).alias("word")).agg(
+                F.bit_or(F.expr("shiftleft(1L, int(number % 64))")).alias("bits")
+            )
+        )
+        self.sets = self.store(join_on(sets, self._outlines(), self.own, "left").fillna(0))
+
+    def contenders(self, rare_pairs: DataFrame) -> DataFrame:
+        """The pairs that may be among the best, with every ``shared`` element counted.
+
+        A first search only raises the floors, by counting the few matches with the highest bounds.
+        """
+        described = _described(rare_pairs, self.sets, self.by)
+        bounded = described.withColumn("bound", _jaccard(F.col("shared") + _common_bound()))
+        seeds = self._counted(self._most_promising(bounded), self._neighbours_by_hash())
+        raised = self._most_promising(self.matches(self._floors(seeds)))
+        floors = self._floors(seeds, self._counted(raised))
+        viable = join_on(bounded, floors, self.own, "left").where(_reaches_floor(F.col("bound")))
+        return self._counted(viable, self.matches(floors))
+
+    def matches(self, floors: DataFrame) -> DataFrame:
+        """Pairs whose ``bound`` on common elements alone reaches the floor of the set that looks."""
+        looking, looked_at = self.tiles(floors)
+        # For the rarest element that two sets share, nothing before it can be shared.
+        bound = _jaccard(F.least(_common_bound(), "rest", "other_rest"))
+        return (
+            looking.join(looked_at, [*self.by, "number", "row", "column"])
+            .where((F.col("id") != F.col("other_id")) & _reaches_floor(bound))
+            .select(*self.pair, F.lit(0).alias("shared"), _jaccard(_common_bound()).alias("bound"))
+        )
+
+    def tiles(self, floors: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both sides of the join, each member in one ``row`` or ``column`` of its element's tiles."""
+        looking = join_on(self.members, join_on(self.sets, floors, self.own, "left"), self.own)
+        looking = looking.where(_reaches_floor(F.col("rest") / F.col("size")))
+        # One more than k, because one of the smallest may be the set that is looking.
+        by_size = [F.asc("size"), F.asc("id")]
+        smallest = top_k(self.sets, [*self.by, "fingerprint"], by_size, self.k + 1, "nth", ties=False)
+        looked_at = join_on(self.members, smallest.drop("fingerprint", "nth"), self.own)
+
+        tiles = F.ceil(F.col("holders") / self.tile_sets)
+        tasks = int(floors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+        def tiled(side: DataFrame, one: str, every: str) -> DataFrame:
+            placed = side.withColumns(
+                {one: F.pmod(F.xxhash64("id"), tiles), every: F.explode(F.sequence(F.lit(0), tiles - 1))}
+            )
+            # A stated count keeps adaptive execution from merging tiles, which are small only in bytes.
+            return placed.drop("holders").repartition(tasks, *self.by, "number", "row", "column")
+
+        others = tiled(looked_at, "column", "row").withColumnsRenamed(_OTHER_SIDE)
+        return tiled(looking, "row", "column"), others
+
+    def _outlines(self) -> DataFrame:
+        """Each set's number of ``common`` elements, their bitmap and their 128-bit fingerprint."""
+        halves = (F.bit_xor(F.xxhash64(F.lit(seed), "word", "bits")) for seed in (1, 2))
+        folded = (
+            F.bit_xor(F.when(F.col("word") % len(_BITMAP) == word, F.col("bits"))).alias(name)
+            for word, name in enumerate(_BITMAP)
+        )
+        return self.words.groupBy(*self.own).agg(
+            F.sum(F.bit_count("bits")).alias("common"), F.struct(*halves).alias("fingerprint"), *folded
+        )
+
+    def _neighbours_by_hash(self) -> DataFrame:
+        """Each set with those next to it in the order of min-hashes, where similar sets gather."""
+        minima = F.struct(*(F.min(F.xxhash64(F.lit(seed), "number")) for seed in range(4)))
+        hashed = self.members.groupBy(*self.own).agg(minima.alias("minima"))
+        ranged = hashed.repartitionByRange(*self.by, "minima", "id")
+        nearby = Window.partitionBy(*self.by, "range").orderBy("minima", "id")
+        around = F.collect_list("id").over(nearby.rowsBetween(-self.k, self.k))
+        return (
+            self.store(ranged.withColumn("range", F.spark_partition_id()))
+            .withColumn("around", around)
+            .select(*self.own, F.explode("around").alias("other_id"), F.lit(0).alias("shared"))
+            .where(F.col("id") != F.col("other_id"))
+        )
+
+    def _most_promising(self, bounded: DataFrame) -> DataFrame:
+        """Each set's pairs with the highest bounds. Tasks drop the others before the shuffle."""
+        highest = Window.partitionBy(*self.own).orderBy(F.desc("bound"), "other_id")
+        return bounded.withColumn("nth", F.dense_rank().over(highest)).where(f"nth <= {2 * self.k}")
+
+    def _counted(self, *candidates: DataFrame) -> DataFrame:
+        """The distinct pairs, with their common elements added to the rare ones known as ``shared``."""
+        pairs = self.store(self._once(candidates))
+        theirs = self.words.withColumnsRenamed({"id": "other_id", "bits": "other_bits"})
+        in_both = F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))).alias("shared")
+        common = pairs.join(self.words, self.own).join(theirs, ["other_id", "word", *self.by])
+        both = pairs.unionByName(common.select(*self.pair, in_both))
+        return self.store(both.groupBy(*self.pair).agg(F.sum("shared").alias("shared")))
+
+    def _floors(self, *counted: DataFrame) -> DataFrame:
+        best = _best(_described(self._once(counted), self.sets, self.by), self.by, self.k)
+        kth = best.where(F.col("rank") == self.k)
+        return self.store(kth.select(*self.own, F.col("similarity").alias("floor")))
+
+    def _once(self, pairs: Sequence[DataFrame]) -> DataFrame:
+        repeated = union_all(some.select(*self.pair, "shared") for some in pairs)
+        return repeated.groupBy(*self.pair).agg(F.max("shared").alias("shared"))
 
 
 def _rare_pairs(members: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each pair of sets that shares rare elements, lesser id first, with the number it shares."""
     holders = (
-        members.where(~F.col("is_common"))
         # Ranges keep a group's elements together, so most pairs are summed before the shuffle.
-        .repartitionByRange(*by, "element")
+        members.repartitionByRange(*by, "element")
         .groupBy("element", *by)
         .agg(F.sort_array(F.collect_list("id")).alias("ids"))
     )
@@ -81,51 +206,26 @@ def _rare_pairs(members: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _add_common_elements(
-    rare_pairs: DataFrame, common: DataFrame, sets: DataFrame, by: Sequence[str], k: int
-) -> DataFrame:
-    """All pairs that can be among a set's best ``k``, with every shared element counted."""
-    own, pair = ["id", *by], [*by, "id", "other_id"]
-    kth_best = _best(rare_pairs, by, k).where(F.col("rank") == k)
-    floors = written(kth_best.select(*own, F.col("similarity").alias("floor")), "floors")
-    floor = F.coalesce("floor", F.lit(0.0))
-    can_reach_floor = _jaccard(F.col("shared") + F.least("common", "other_common")) >= floor
-
-    looking = join_on(sets, floors, own, "left").where(F.col("common") / F.col("size") >= floor)
-    # One more than k, because one of the smallest may be the set that is looking.
-    by_size = [F.asc("size"), F.asc("id")]
-    smallest = top_k(sets, [*by, "fingerprint"], by_size, k + 1, "place", ties=False)
-    through_common = (
-        join_on(common, looking, own)
-        .join(join_on(common, smallest, own).withColumnsRenamed(_OTHER_SIDE), ["element", *by])
-        .where(F.col("id") != F.col("other_id"))
-        .withColumn("shared", F.lit(0))
-    )
-    found = union_all(
-        pairs.where(can_reach_floor).select(*pair, "shared")
-        for pairs in (join_on(rare_pairs, floors, own, "left"), through_common)
-    )
-    viable = written(found.groupBy(*pair).agg(F.max("shared").alias("shared")), "pairs")
-
-    in_both = (
-        viable.join(common, own)
-        .join(common.withColumnRenamed("id", "other_id"), ["other_id", "element", *by], "left_semi")
-        .select(*pair, F.lit(1).alias("shared"))
-    )
-    counted = viable.unionByName(in_both).groupBy(*pair).agg(F.sum("shared").alias("shared"))
-    return _with_sizes(counted, sets, by)
+def _both_ways(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    swapped = F.struct(F.col("other_id").alias("id"), F.col("id").alias("other_id"))
+    return pairs.select(*by, "shared", F.inline(F.array(F.struct("id", "other_id"), swapped)))
 
 
-def _with_sizes(pairs: DataFrame, sets: DataFrame, by: Sequence[str]) -> DataFrame:
-    own = sets.select(*by, *_OTHER_SIDE)
+def _described(pairs: DataFrame, sets: DataFrame, by: Sequence[str]) -> DataFrame:
+    own = sets.drop("fingerprint")
     other = own.withColumnsRenamed(_OTHER_SIDE)
     return join_on(join_on(pairs, own, ["id", *by]), other, ["other_id", *by])
 
 
-def _both_ways(sized: DataFrame, by: Sequence[str]) -> DataFrame:
-    own, other = list(_OTHER_SIDE), list(_OTHER_SIDE.values())
-    swapped = F.struct(*(F.col(old).alias(new) for old, new in zip(other + own, own + other)))
-    return sized.select(*by, "shared", F.inline(F.array(F.struct(*own, *other), swapped)))
+def _common_bound() -> Column:
+    """The most common elements that two sets can share, by their numbers and their bitmaps."""
+    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(_OTHER_SIDE[name]))) for name in _BITMAP)
+    agreeing = F.col("common") + F.col("other_common") - differing
+    return F.least(F.shiftright(agreeing, 1), "common", "other_common")
+
+
+def _reaches_floor(similarity: Column) -> Column:
+    return similarity >= F.coalesce("floor", F.lit(0.0))
 
 
 def _jaccard(shared: Column) -> Column:

@@ -4,6 +4,7 @@ import itertools
 import random
 import statistics
 from collections import defaultdict
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from funnelmart.operators.components import connected_components
 from funnelmart.operators.joins import join_on, lookup, salted_join
 from funnelmart.operators.running import exact_median, running_totals
-from funnelmart.operators.similarity import most_similar
+from funnelmart.operators.similarity import CommonElementSearch, most_similar
 from tests.support.compare import assert_rows, assert_same_table
 from tests.support.faults import AS_IF_LARGE, configured
 from tests.support.rows import frame
@@ -144,6 +145,28 @@ def test_nearest_sets_are_exact_wherever_the_split_falls(spark, rare_limit):
     assert_rows(found, list(nearest_by_brute_force(rows, 3)))
 
 
+@pytest.mark.parametrize("family_size", [1, 5], ids=["all_unlike", "clear_neighbours"])
+def test_common_elements_emit_few_pairs_and_no_task_gets_all_sets_of_one(spark, family_size):
+    # 300 sets, each with about 30 of 100 elements, so that every element is common.
+    rng, rows = random.Random(1), []
+    for n in range(300):
+        inherited = random.Random(n // family_size).sample(range(100), 28)
+        rows += [("g", f"s{n:03}", element) for element in inherited + rng.sample(range(100), 2)]
+    emitted, tile_sides, search = [], [], CommonElementSearch.matches
+
+    def watched(self, floors):
+        emitted.append(search(self, floors).select("id", "other_id").distinct().count())
+        sizes = self.tiles(floors)[1].groupBy("number", "row", "column").count()
+        tile_sides.append(sizes.agg(F.max("count")).first()[0])
+        return search(self, floors)
+
+    memberships = frame(spark, "group string, id string, element int", rows)
+    with patch.object(CommonElementSearch, "matches", watched):
+        found = most_similar(memberships, ["group"], 3, rare_limit=20, tile_sets=20)
+    assert_rows(found, list(nearest_by_brute_force(rows, 3)))
+    assert emitted[-1] < 300 * 5 and max(tile_sides) < 40
+
+
 def test_an_element_in_every_set_does_not_pair_them_all(spark):
     # All pairs of these 60,000 sets would be 3.6 billion rows.
     elements = F.explode(F.array(F.lit(-1), F.floor(F.col("id") / 2))).alias("element")
