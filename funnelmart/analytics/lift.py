@@ -1,9 +1,11 @@
 """How many meetings a campaign caused, as far as observed data can tell."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.domain import ACCOUNT_KEY, CAMPAIGN_KEY
+from funnelmart.domain import ACCOUNT_KEY, CAMPAIGN_KEY, HISTORY_START
 from funnelmart.functions.dates import month_number
 from funnelmart.functions.numbers import ratio
 from funnelmart.operators import filters
@@ -15,13 +17,23 @@ from funnelmart.staging.dimensions import campaign_plans, target_accounts
 SEGMENT = ("client_id", "industry", "size_band")
 
 
-def campaign_lift(events: DataFrame, campaigns: DataFrame, accounts: DataFrame) -> DataFrame:
+def campaign_lift(
+    events: DataFrame,
+    campaigns: DataFrame,
+    accounts: DataFrame,
+    run_date: date,
+    history_start: date = HISTORY_START,
+) -> DataFrame:
     """Each campaign's extra meetings, by difference in differences within segments.
 
     The target accounts that a campaign reached while it ran are compared with the client's other
-    targets of the same industry and size. Meetings from any campaign count, in the months of the
-    campaign's period and in as many months before. Had the campaign done nothing, meetings per
-    reached account would have changed as they did for the others: that gives ``expected_meetings``.
+    targets of the same industry and size. Meetings from any campaign count, in the campaign's first
+    ``compared_months`` and in as many months before. Had the campaign done nothing, meetings per
+    reached account would have changed as they did for the others: that gives ``expected_meetings``,
+    which cannot fall below zero.
+
+    Both windows hold only months that lie whole between ``history_start`` and ``run_date``. A
+    campaign that is left with no such month, or without accounts to compare, is not ``estimable``.
 
     The others are found by subtracting from segment totals, so campaigns are never paired with
     accounts that they did not reach. Accounts whose whole segment was reached cannot be compared
@@ -30,22 +42,17 @@ def campaign_lift(events: DataFrame, campaigns: DataFrame, accounts: DataFrame)
     than it is.
     """
     targets = written(_targets_with_meetings(events, accounts), "targets")
-    periods = campaign_plans(campaigns, CAMPAIGN_KEY).drop("budget")
+    periods = _compared_periods(campaigns, run_date, history_start)
     touches = events.select(*CAMPAIGN_KEY, "account_id", "event_date")
     exposures = (
         lookup(touches, periods, CAMPAIGN_KEY, "inner")
         .where(F.col("event_date").between(F.col("start_date"), F.col("end_date")))
-        .select(
-            *CAMPAIGN_KEY,
-            "account_id",
-            month_number("start_date").alias("first_month"),
-            month_number("end_date").alias("last_month"),
-        )
+        .select(*CAMPAIGN_KEY, "account_id", "first_month", "compared_months")
         .distinct()
     )
     reached = (
         exposures.join(targets, list(ACCOUNT_KEY))
-        .groupBy(*SEGMENT, "campaign_id", "first_month", "last_month")
+        .groupBy(*SEGMENT, "campaign_id", "first_month", "compared_months")
         .agg(
             F.count("*").alias("reached"),
             F.sum(_meetings_in_period(0)).alias("during"),
@@ -61,23 +68,44 @@ def campaign_lift(events: DataFrame, campaigns: DataFrame, accounts: DataFrame)
     )
 
     def matched(value: Column) -> Column:
-        return F.sum(F.when(F.col("others") > 0, value))
+        return F.sum(F.when((F.col("others") > 0) & (F.col("compared_months") > 0), value))
 
     weight = ratio("reached", "others")
     during, before = F.col("during"), F.col("before")
     expected = before + weight * (F.col("others_during") - F.col("others_before"))
     variance = during + before + weight**2 * (F.col("others_during") + F.col("others_before"))
-    return compared.groupBy(*CAMPAIGN_KEY).agg(
+    estimable = matched(during).isNotNull()
+    expected_meetings = F.when(estimable, F.greatest(matched(expected), F.lit(0.0)))
+    return compared.groupBy(*CAMPAIGN_KEY, "compared_months").agg(
+        estimable.alias("estimable"),
         F.sum("reached").alias("reached_accounts"),
         F.coalesce(matched(F.col("reached")), F.lit(0)).alias("matched_accounts"),
         F.sum("others").alias("control_accounts"),
         matched(during).alias("meetings"),
-        matched(expected).alias("expected_meetings"),
-        matched(during - expected).alias("extra_meetings"),
+        expected_meetings.alias("expected_meetings"),
+        (matched(during) - expected_meetings).alias("extra_meetings"),
         F.sqrt(matched(variance)).alias("standard_error"),
     )
 
 
+def _compared_periods(campaigns: DataFrame, run_date: date, history_start: date) -> DataFrame:
+    """Each campaign's months that can be compared, with its period cut to end with them."""
+    first_observed = month_number(F.lit(history_start - timedelta(days=1))) + 1
+    past_observed = month_number(F.lit(run_date + timedelta(days=1)))
+    first = month_number("start_date")
+    ran = F.least(month_number("end_date") + 1, past_observed) - first
+    months = F.greatest(F.least(ran, first - first_observed), F.lit(0))
+    window_end = F.when(months > 0, F.last_day(F.add_months("start_date", months - 1)))
+    planned = campaign_plans(campaigns, CAMPAIGN_KEY).dropna(subset=["start_date", "end_date"])
+    return planned.select(
+        *CAMPAIGN_KEY,
+        "start_date",
+        F.least("end_date", F.lit(run_date), window_end).alias("end_date"),
+        first.alias("first_month"),
+        months.alias("compared_months"),
+    )
+
+
 def _targets_with_meetings(events: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each target account with its segment and its meetings by month."""
     monthly = (
@@ -106,9 +134,9 @@ def _by_month(monthly: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 
 def _meetings_in_period(shift: int) -> Column:
-    """The meetings in the campaign's months, moved by so many times their number."""
-    first, last = F.col("first_month"), F.col("last_month")
-    offset = (last - first + 1) * shift
-    inside = F.filter("by_month", lambda entry: entry.month.between(first + offset, last + offset))
+    """The meetings in the compared months, moved by so many times their number."""
+    months = F.col("compared_months")
+    first = F.col("first_month") + months * shift
+    inside = F.filter("by_month", lambda entry: entry.month.between(first, first + months - 1))
     total = F.aggregate(inside, F.lit(0).cast("long"), lambda sum_, entry: sum_ + entry.meetings)
     return F.coalesce(total, F.lit(0))

@@ -1,8 +1,11 @@
 """Each analysis over a folder of Parquet sources."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart.analytics import attribution, audiences, journeys, lift, spend
+from funnelmart.domain import REPORTING_DATE
 from funnelmart.staging.models import Staging
 
 
@@ -62,7 +65,7 @@ def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.reallocate_budget(curves)
 
 
-def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_lift(spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE) -> DataFrame:
     """The extra meetings of the accounts that each campaign reached, against similar accounts."""
     staged = Staging.in_folder(spark, data_dir)
-    return lift.campaign_lift(staged.events, staged.campaigns, staged.accounts)
+    return lift.campaign_lift(staged.events, staged.campaigns, staged.accounts, run_date)

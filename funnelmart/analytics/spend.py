@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.domain import CHANNEL_KEY, CHANNELS
+from funnelmart.domain import CHANNEL_KEY, CHANNELS, OTHER_CHANNEL
 from funnelmart.functions.events import is_meeting
 from funnelmart.functions.numbers import as_double, count_where
 from funnelmart.marts.budget import campaign_spend
@@ -64,12 +64,14 @@ def channel_curves(events: DataFrame, campaigns: DataFrame, ad_spend: DataFrame)
     """Each client's spend and meetings in the five known channels, with an elasticity for each.
 
     A client has few campaigns per channel, so its slope is drawn towards that of all clients in the
-    channel. The slope is fitted on conversions, which are less sparse than meetings.
+    channel. The slope is fitted on conversions, which are less sparse than meetings. Spend on null
+    and unknown channels is the channel ``other``, which has no elasticity and so is never moved.
     """
     y, x = _response()
+    is_known = F.col("channel").isin(*CHANNELS)
     own = (
         campaign_results(events, campaigns, ad_spend)
-        .where(F.col("channel").isin(*CHANNELS))
+        .withColumn("channel", F.when(is_known, F.col("channel")).otherwise(OTHER_CHANNEL))
         .groupBy(*CHANNEL_KEY)
         .agg(
             as_double(F.sum("spend")).alias("current_spend"),
@@ -85,7 +87,7 @@ def channel_curves(events: DataFrame, campaigns: DataFrame, ad_spend: DataFrame)
         *CHANNEL_KEY,
         "current_spend",
         "current_meetings",
-        F.least(F.greatest(slope, lowest), highest).alias("elasticity"),
+        F.when(is_known, F.least(F.greatest(slope, lowest), highest)).alias("elasticity"),
     )
 
 
@@ -124,7 +126,7 @@ def _spend_after(curve: Column, parts: Column) -> Column:
 
 def _meetings_after(curve: Column, parts: Column) -> Column:
     growth = _spend_after(curve, parts) / curve.current_spend
-    return curve.current_meetings * F.pow(growth, curve.elasticity)
+    return curve.current_meetings * F.pow(growth, F.coalesce(curve.elasticity, F.lit(0.0)))
 
 
 def _with_next_move(moved: Column) -> Column:
@@ -135,6 +137,7 @@ def _with_next_move(moved: Column) -> Column:
             curve, after = F.col("curves")[position], parts + direction
             gain = _meetings_after(curve, after) - _meetings_after(curve, parts)
             allowed = F.abs(after) * F.col("part") <= curve.current_spend * F.col("max_change")
+            allowed &= curve.elasticity.isNotNull()
             return F.when(allowed, F.struct(gain.alias("gain"), position.alias("position")))
 
         return F.array_max(F.transform(moved, option))

@@ -170,28 +170,36 @@ HAVING count(*) >= 3 AND count(DISTINCT spend) > 1 AND count(DISTINCT conversion
 """
 
 CAMPAIGN_LIFT = f"""{WITH_STAGING},
-period AS (
-    SELECT client_id, campaign_id, min(start_date) AS first_day, max(end_date) AS last_day,
-           date_diff('month', first_day, last_day) + 1 AS months
+planned AS (
+    SELECT client_id, campaign_id, min(start_date) AS first_day, max(end_date) AS planned_end
     FROM stage_campaigns
     GROUP BY client_id, campaign_id
+    HAVING first_day <= planned_end
+),
+period AS (
+    SELECT *, least(planned_end, DATE '2026-03-31') AS seen_end,
+           greatest(0, least(date_diff('month', first_day, seen_end) + 1,
+                             date_diff('month', DATE '2023-07-01', first_day)))::INT AS months,
+           if(months = 0, seen_end, least(seen_end, last_day(first_day + to_months(months - 1))))
+               AS last_day
+    FROM planned
 ),
 every_pair AS (
-    SELECT client_id, period.campaign_id, industry, size_band,
+    SELECT client_id, period.campaign_id, months, industry, size_band,
            0 < count(*) FILTER (
                e.campaign_id = period.campaign_id AND event_date BETWEEN first_day AND last_day
            ) AS reached,
-           list(date_diff('month', first_day, event_date) / months)
+           list(date_diff('month', first_day, event_date) / nullif(months, 0))
                FILTER (event_type = 'meeting_booked') AS booked_at,
            coalesce(len([t FOR t IN booked_at IF floor(t) = 0]), 0) AS during,
            coalesce(len([t FOR t IN booked_at IF floor(t) = -1]), 0) AS earlier
     FROM period
     JOIN ({TARGET_ACCOUNTS}) USING (client_id)
     LEFT JOIN stage_events e USING (client_id, account_id)
-    GROUP BY client_id, period.campaign_id, account_id, industry, size_band
+    GROUP BY client_id, period.campaign_id, months, account_id, industry, size_band
 ),
 segment AS (
-    SELECT client_id, campaign_id,
+    SELECT client_id, campaign_id, months,
            count(*) FILTER (reached) AS n, count(*) FILTER (NOT reached) AS controls,
            sum(during) FILTER (reached) AS booked,
            sum(earlier) FILTER (reached) + n * avg(during - earlier) FILTER (NOT reached)
@@ -199,15 +207,17 @@ segment AS (
            sum(during + earlier) FILTER (reached)
                + n * n * avg(during + earlier) FILTER (NOT reached) / controls AS spread
     FROM every_pair
-    GROUP BY client_id, campaign_id, industry, size_band
+    GROUP BY client_id, campaign_id, months, industry, size_band
     HAVING n > 0
 )
-SELECT client_id, campaign_id, sum(n)::BIGINT AS reached_accounts,
-       sum(if(controls > 0, n, 0))::BIGINT AS matched_accounts,
+SELECT client_id, campaign_id, months AS compared_months,
+       months > 0 AND sum(controls) > 0 AS estimable, sum(n)::BIGINT AS reached_accounts,
+       sum(if(controls > 0 AND months > 0, n, 0))::BIGINT AS matched_accounts,
        sum(controls)::BIGINT AS control_accounts,
-       (sum(booked) FILTER (controls > 0))::BIGINT AS meetings,
-       sum(expected) AS expected_meetings, meetings - expected_meetings AS extra_meetings,
-       sqrt(sum(spread)) AS standard_error
+       if(estimable, sum(booked) FILTER (controls > 0), NULL)::BIGINT AS meetings,
+       if(estimable, greatest(sum(expected), 0), NULL) AS expected_meetings,
+       meetings - expected_meetings AS extra_meetings,
+       if(estimable, sqrt(sum(spread)), NULL) AS standard_error
 FROM segment
-GROUP BY client_id, campaign_id
+GROUP BY client_id, campaign_id, months
 """

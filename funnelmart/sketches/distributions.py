@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.operators import filters
+from funnelmart.operators.joins import lookup
+from funnelmart.scratch import checkpointed
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -18,18 +20,25 @@ COUNTERS_PER_ACCOUNT = 40
 def revenue_quantiles(events: DataFrame) -> DataFrame:
     """The range and estimated quantiles of conversion values, per client and conversion type.
 
-    Each estimate is a value that occurs, to the 15 significant digits that the sketch keeps.
+    Each estimate is a value that occurs. The sketch keeps only doubles, so a second pass looks up
+    the exact decimal behind each.
     """
-    revenue = "revenue_influenced"
-    estimates = F.percentile_approx(revenue, list(QUANTILES.values()), RANK_ACCURACY)
+    revenue, group = F.col("revenue_influenced"), ["client_id", "event_type"]
+    values = filters.conversions(events).where(revenue.isNotNull()).select(*group, revenue)
+    rounded = revenue.cast("double")
+    sketch = F.percentile_approx(rounded, list(QUANTILES.values()), RANK_ACCURACY)
+    estimates = checkpointed(values.groupBy(*group).agg(sketch.alias("estimates")))
+    exact = (
+        F.min(F.when(rounded == F.col("estimates")[i], revenue)).alias(name)
+        for i, name in enumerate(QUANTILES)
+    )
     return (
-        filters.conversions(events)
-        .where(F.col(revenue).isNotNull())
-        .groupBy("client_id", "event_type")
+        lookup(values, estimates, group)
+        .groupBy(*group)
         .agg(
             F.count("*").alias("value_count"),
             F.min(revenue).alias("min_revenue"),
-            *(estimates[i].alias(name) for i, name in enumerate(QUANTILES)),
+            *exact,
             F.max(revenue).alias("max_revenue"),
         )
     )

@@ -154,5 +154,55 @@ def test_lift_is_not_fooled_by_keen_accounts_or_a_rising_market(spark):
         rows,
         campaigns(spark, *[dict(start_date="2026-03-01", end_date="2026-03-31")] * 2),
         accounts(spark, *targets, dict(account_id="peerless", industry="Mining")),
+        day("2026-03-31"),
     )
-    assert_rows(lift, [("c1", "k1", 5, 4, 8, 15, 12.0, 3.0, 5.0)])
+    assert_rows(lift, [("c1", "k1", 1, True, 5, 4, 8, 15, 12.0, 3.0, 5.0)])
+
+
+def test_lift_compares_only_observed_months_and_expects_no_negative_count(spark):
+    periods = {
+        "ended": ("2026-01-01", "2026-03-31"),
+        "running": ("2026-01-01", "2026-08-31"),
+        "early": ("2025-09-01", "2026-03-31"),
+        "first": ("2025-07-01", "2026-03-31"),
+        "slump": ("2026-03-01", "2026-03-31"),
+    }
+    months = [f"{2025 + n // 12}-{n % 12 + 1:02}-09" for n in range(6, 15)]
+    rows = events(
+        spark,
+        # One account books every month whatever is done. Another industry booked only in February.
+        *(meeting(on, campaign_id="x") for on in months),
+        meeting("2026-02-09", campaign_id="x", account_id="m2"),
+        *(
+            dict(campaign_id=name, event_date=start, account_id="m1" if name == "slump" else "a1")
+            for name, (start, _) in periods.items()
+        ),
+    )
+    lift = campaign_lift(
+        rows,
+        campaigns(spark, *(dict(campaign_id=k, start_date=a, end_date=b) for k, (a, b) in periods.items())),
+        accounts(spark, *(dict(account_id=a, industry=a[0]) for a in ("a1", "a2", "m1", "m2"))),
+        run_date=day("2026-04-10"),
+        history_start=day("2025-07-01"),
+    )
+    assert_rows(
+        lift.select("campaign_id", "compared_months", "estimable", "expected_meetings", "extra_meetings"),
+        [
+            ("ended", 3, True, 3.0, 0.0),
+            ("running", 3, True, 3.0, 0.0),
+            ("early", 2, True, 2.0, 0.0),
+            ("first", 0, False, None, None),
+            ("slump", 1, True, 0.0, 0.0),
+        ],
+    )
+
+
+def test_spend_on_unknown_channels_is_reported_and_stays(spark):
+    channels = {"k1": "email", "k2": "google", "k3": "tv", "k4": None}
+    curves = spend.channel_curves(
+        events(spark, meeting(None)),
+        campaigns(spark, *(dict(campaign_id=k, channel=name) for k, name in channels.items())),
+        ad_spend(spark, *(dict(campaign_id=k, actual_spend=100) for k in channels)),
+    )
+    plan = spend.reallocate_budget(curves).select("channel", "proposed_spend")
+    assert_rows(plan, [("email", 150.0), ("google", 50.0), ("other", 200.0)])

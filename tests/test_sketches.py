@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -153,3 +154,9 @@ def test_distributions_hold_once_sketches_are_full(crowd):
 
     assert heavy == pytest.approx({"giant": 100_000, "": 6_000}, abs=600)
     assert list(map(int, quantiles)) == pytest.approx([150_000, 270_000, 297_000], abs=300)
+
+
+def test_a_quantile_is_a_value_that_occurs_even_beyond_the_digits_of_a_double(spark):
+    value = Decimal("1234567890123456.78")
+    rows = events(spark, dict(event_type="form_fill", revenue_influenced=value))
+    assert_rows(distributions.revenue_quantiles(rows), [("c1", "form_fill", 1, *[value] * 5)])
