@@ -48,9 +48,13 @@ class Check(ABC):
 
 @dataclass(frozen=True)
 class RowRule(Check):
-    """Fails once for each row for which ``offends`` is true. Use it for rules of your own."""
+    """Fails once for each row for which ``offends`` is true. Use it for rules of your own.
+
+    ``row_id`` names the column by which offenders are listed, if it is not the model's usual one.
+    """
 
     offends: violations.Offends
+    row_id: str | None = None
 
     def violations(self, models: Models) -> DataFrame:
         return violations.offending_rows(models(self.model), self.columns, self.offends)

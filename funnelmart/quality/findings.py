@@ -1,4 +1,4 @@
-"""Lists of what is wrong in the staged models, for the people who have to fix it."""
+"""Lists of what is wrong in any model, for the people who have to fix it."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from funnelmart.domain import CONVERSIONS
 from funnelmart.operators.unions import labelled, union_all
 from funnelmart.quality import violations
-from funnelmart.quality.checks import Check, Models, RowRule, by_model
+from funnelmart.quality.checks import Check, Models, RowRule, by_model, non_negative
 
 # The column that identifies a row of each staged model.
 ROW_IDS = {
@@ -19,6 +19,21 @@ ROW_IDS = {
     "stage_accounts": "account_id",
 }
 
+# The column by which the offending rows of a model are listed.
+LISTED_BY = ROW_IDS | {
+    "stage_ad_spend": "campaign_id",
+    "raw_events": "event_id",
+    "raw_campaigns": "campaign_id",
+    "raw_accounts": "account_id",
+    "raw_ad_spend": "campaign_id",
+    "top_channels_per_client": "channel",
+    "account_engagement_trend": "account_id",
+    "account_engagement_trend_no_incremental": "account_id",
+    "efficient_campaigns": "campaign_id",
+    "top_accounts": "account_id",
+    "budget_vs_actual": "campaign_id",
+}
+
 # Each foreign key as model, column, parent model and the amount at stake when it dangles.
 FOREIGN_KEYS = (
     ("stage_events", "campaign_id", "stage_campaigns", "revenue_influenced"),
@@ -47,19 +62,39 @@ BUSINESS_RULES = (
     ),
 )
 
+MART_RULES = (
+    *non_negative(
+        "efficient_campaigns",
+        "budget",
+        "meetings_booked",
+        "cost_per_meeting",
+        "avg_cost_per_meeting_for_channel",
+    ),
+    *non_negative("top_channels_per_client", "total_revenue_influenced"),
+    *(
+        RowRule(
+            ranking,
+            ("total_revenue_influenced",),
+            "ranked_without_revenue",
+            lambda revenue: revenue.isNull() | (revenue == 0),
+        )
+        for ranking in ("top_channels_per_client", "top_accounts")
+    ),
+)
+
 
 def rule_offences(models: Models, rules: Sequence[RowRule]) -> DataFrame:
-    """One row for each staged row and rule that it breaks, from one scan of each model.
+    """One row for each row and rule that it breaks, from one scan of each model.
 
-    ``bad_value`` is the rule's first column as text.
+    ``bad_value`` is the rule's first column as text. ``row_id`` and ``client_id`` are null where
+    the model has no such column. ``RowRule.violations`` gives a rule's rows with all their columns.
     """
     parts = []
     for model, own in by_model(rules).items():
-        offences = F.array(*(F.when(rule.condition(), _offence(rule)) for rule in own))
         offenders = models(model).where(_any_of(own))
-        listed = offenders.select(
-            F.inline(F.array_compact(offences)), F.col(ROW_IDS[model]).alias("row_id"), "client_id"
-        )
+        offences = F.array(*(F.when(rule.condition(), _offence(rule, offenders)) for rule in own))
+        client = _text_if_present(offenders, "client_id").alias("client_id")
+        listed = offenders.select(F.inline(F.array_compact(offences)), client)
         parts.append(labelled(listed, model=model))
     return union_all(parts)
 
@@ -115,11 +150,17 @@ def repeated_pairs(rows: DataFrame, model: str, first: str, second: str) -> Data
     return labelled(pairs, model=model)
 
 
-def _offence(rule: RowRule) -> Column:
+def _text_if_present(rows: DataFrame, name: str | None) -> Column:
+    return (F.col(name) if name in rows.columns else F.lit(None)).cast("string")
+
+
+def _offence(rule: RowRule, rows: DataFrame) -> Column:
+    row_id = F.col(rule.row_id) if rule.row_id else _text_if_present(rows, LISTED_BY.get(rule.model))
     return F.struct(
         F.lit(",".join(rule.columns)).alias("column_name"),
         F.lit(rule.name).alias("rule_name"),
         F.col(rule.columns[0]).cast("string").alias("bad_value"),
+        row_id.cast("string").alias("row_id"),
     )
 
 

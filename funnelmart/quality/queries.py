@@ -1,24 +1,30 @@
 """Checks and audits over a folder of Parquet sources. An empty list means that all is well."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelmart.domain import REPORTING_DATE
 from funnelmart.marts.campaigns import efficient_campaigns
+from funnelmart.plans.refresh import MARTS, Parameters, refresh_marts
 from funnelmart.quality import audits, findings
-from funnelmart.quality.checks import Check, Models, RowRule, run_checks
+from funnelmart.quality.checks import Check, Models, RowRule, by_model, run_checks
 from funnelmart.quality.suite import DECLARED_CHECKS, models_of
 from funnelmart.schemas import MONEY
+from funnelmart.sinks.warehouse import Warehouse
 from funnelmart.sources.catalog import Sources
 from funnelmart.staging.models import Staging
 
 
 def check_selected_model(
-    spark: SparkSession, data_dir: str, model: str = "stage_events"
+    spark: SparkSession,
+    data_dir: str,
+    model: str = "stage_events",
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """The declared checks of one source or staged model, with the failures of each."""
-    report = run_checks(_models(spark, data_dir), DECLARED_CHECKS, only=[model])
+    """The declared checks of one source, staged model or mart, with the failures of each."""
+    report = run_checks(_models(spark, data_dir, [model], warehouse), DECLARED_CHECKS, only=[model])
     return report.rows.drop("model_rows")
 
 
@@ -36,13 +42,28 @@ def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_custom(
-    spark: SparkSession, data_dir: str, rules: Sequence[RowRule] = findings.BUSINESS_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: Sequence[RowRule] = findings.BUSINESS_RULES,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """The staged rows that break the caller's rules, by default those on revenue and periods."""
-    offences = findings.rule_offences(_models(spark, data_dir), rules)
+    """The rows that break the caller's rules, by default those on revenue and periods."""
+    offences = findings.rule_offences(_models(spark, data_dir, by_model(rules), warehouse), rules)
     return offences.select("model", "rule_name", "row_id", "client_id")
 
 
+def check_mart_rows(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Sequence[RowRule] = findings.MART_RULES,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """The stored mart rows with a negative amount, or with a rank but no revenue."""
+    offences = findings.rule_offences(_models(spark, data_dir, by_model(rules), warehouse), rules)
+    amount = F.col("bad_value").try_cast("double")
+    return offences.select("model", "rule_name", "column_name", "client_id", "row_id", amount)
+
+
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event, campaign and account ids that occur more than once after staging."""
     return findings.repeated_ids(_models(spark, data_dir))
@@ -87,8 +108,15 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_revenue(staged.sources.table("raw_events"), staged.campaigns)
 
 
-def _models(spark: SparkSession, data_dir: str) -> Models:
-    return models_of(Sources.in_folder(spark, data_dir))
+def _models(
+    spark: SparkSession, data_dir: str, names: Iterable[str] = (), warehouse: Warehouse | None = None
+) -> Models:
+    """Marts are checked as the warehouse stores them. Without one, those named are built first."""
+    sources, marts = Sources.in_folder(spark, data_dir), MARTS.keys() & set(names)
+    if marts and warehouse is None:
+        warehouse = Warehouse.scratch(spark)
+        refresh_marts(sources, warehouse, Parameters(run_date=REPORTING_DATE), marts)
+    return models_of(sources, warehouse)
 
 
 def _input_checks(name: str) -> list[Check]:

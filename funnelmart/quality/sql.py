@@ -1,6 +1,6 @@
 """The checks and audits in DuckDB SQL, which the tests compare the Spark jobs with."""
 
-from funnelmart.marts.sql import EFFICIENT_CAMPAIGNS, TOP_CHANNELS_PER_CLIENT
+from funnelmart.marts.sql import EFFICIENT_CAMPAIGNS, TOP_ACCOUNTS, TOP_CHANNELS_PER_CLIENT
 from funnelmart.staging.sql import (
     CAMPAIGN_PLANS,
     IS_CONVERSION,
@@ -211,3 +211,27 @@ SELECT client_id, count(*) AS raw_rows, count(*) FILTER (dropped) AS dropped_row
 FROM traced
 GROUP BY client_id
 """
+
+MART_RULE_OFFENCES = f"""
+WITH cells(model, client_id, row_id, column_name, bad_value) AS (
+    SELECT 'efficient_campaigns', client_id, campaign_id,
+           unnest(['budget', 'meetings_booked', 'cost_per_meeting',
+                   'avg_cost_per_meeting_for_channel']),
+           unnest([budget::DOUBLE, meetings_booked, cost_per_meeting,
+                   avg_cost_per_meeting_for_channel])
+    FROM ({EFFICIENT_CAMPAIGNS})
+    UNION ALL
+    SELECT 'top_channels_per_client', client_id, channel, 'total_revenue_influenced',
+           total_revenue_influenced
+    FROM ({TOP_CHANNELS_PER_CLIENT})
+    UNION ALL
+    SELECT 'top_accounts', client_id, account_id, 'total_revenue_influenced',
+           total_revenue_influenced
+    FROM ({TOP_ACCOUNTS})
+)
+SELECT model, if(bad_value < 0, 'non_negative', 'ranked_without_revenue') AS rule_name,
+       column_name, client_id, row_id, bad_value
+FROM cells
+WHERE bad_value < 0 AND model <> 'top_accounts'
+   OR coalesce(bad_value, 0) = 0 AND model <> 'efficient_campaigns'
+"""

@@ -1,8 +1,9 @@
 import pytest
 
-from funnelmart.quality import audits, checks, findings
+from funnelmart.quality import audits, checks, findings, queries
 from funnelmart.quality.checks import RowRule, run_checks
 from funnelmart.quality.suite import DECLARED_CHECKS, models_of
+from funnelmart.sinks.warehouse import MART
 from funnelmart.sources import Sources
 from tests.support.compare import assert_rows
 from tests.support.rows import accounts, ad_spend, campaigns, events, frame
@@ -89,3 +90,30 @@ def test_reconciliation_accounts_for_all_revenue(spark):
         audits.reconcile_revenue(raw, campaigns(spark, {}, {}, {})),
         [("c1", 3, 1, 111, 1, 10, 200, 310)],
     )
+
+
+def test_own_rules_list_offenders_in_raw_tables_spend_and_stored_marts(spark, tmp_path, warehouse):
+    spend = ad_spend(spark, dict(actual_spend=-1), dict(campaign_id=None, actual_spend=-2), {})
+    spend.write.parquet(str(tmp_path / "raw_ad_spend.parquet"))
+    warehouse.store(MART, "own", frame(spark, "client_id string, n int, sku int", [("c1", -3, 7)]))
+    rules = [
+        *checks.non_negative("stage_ad_spend", "actual_spend"),
+        *checks.non_negative("raw_ad_spend", "actual_spend"),
+        *checks.non_negative("own", "n"),
+        RowRule("own", ("n",), "odd", lambda n: n % 2 != 0, row_id="sku"),
+    ]
+    assert_rows(
+        queries.check_custom(spark, str(tmp_path), rules, warehouse),
+        [
+            ("stage_ad_spend", "non_negative", "k1", None),
+            ("raw_ad_spend", "non_negative", "k1", None),
+            ("raw_ad_spend", "non_negative", None, None),
+            ("own", "non_negative", None, "c1"),
+            ("own", "odd", "7", "c1"),
+        ],
+    )
+
+
+def test_selecting_a_mart_runs_its_declared_checks(spark, messy_dir):
+    report = queries.check_selected_model(spark, messy_dir, "efficient_campaigns")
+    assert_rows(report.groupBy("model").count(), [("efficient_campaigns", 15)])
