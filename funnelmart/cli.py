@@ -7,15 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from funnelmart.domain import LOOKBACK_MONTHS, REPORTING_START
+from funnelmart.incremental.spend import DailySpend
 from funnelmart.incremental.trend import backfill_trend, trend_table
-from funnelmart.plans import Parameters, check_warehouse, refresh_marts
+from funnelmart.plans import Parameters, check_warehouse, offboard_client, refresh_marts
 from funnelmart.plans.refresh import CORE_MARTS, MARTS, control_totals
 from funnelmart.schemas import CSV_FEEDS
+from funnelmart.scratch import workspace
 from funnelmart.session import build_session
 from funnelmart.sinks.catalog import save_as_table
-from funnelmart.sinks.warehouse import MART, REPORT, Warehouse
-from funnelmart.sources import Sources, csv_folders, csv_lines, spend_exports
+from funnelmart.sinks.warehouse import MART, QUARANTINE, REPORT, Warehouse
+from funnelmart.sources import Sources, corrections, csv_folders, csv_lines, spend_exports
 from funnelmart.staging import Staging
+from funnelmart.staging.models import MODELS, publish_lasting_views
 from funnelmart.streaming.budget import BudgetOverruns
 from funnelmart.streaming.engagement import DailyEngagement, EngagementTrend, TopChannels
 from funnelmart.streaming.funnel import AccountStage, ClickToConversion
@@ -49,7 +52,9 @@ def load(args: argparse.Namespace, warehouse: Warehouse) -> None:
     folders = {feed: getattr(args, feed) for feed in CSV_FEEDS if getattr(args, feed)}
     if args.quarantine:
         for feed, folder in folders.items():
-            csv_lines.load_lines(csv_lines.read_lines(warehouse.spark, folder), feed, warehouse)
+            with workspace(warehouse.spark, "lines") as scratch:
+                lines = csv_lines.read_lines(warehouse.spark, folder, scratch)
+                csv_lines.load_lines(lines, feed, warehouse)
     else:
         csv_folders.load_csv_folders(folders, warehouse)
     if args.ad_spend:
@@ -57,6 +62,19 @@ def load(args: argparse.Namespace, warehouse: Warehouse) -> None:
         spend_exports.ingest_exports(exports, warehouse)
 
 
+def correct(args: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Load corrected lines out of the quarantine."""
+    handed_in = warehouse.spark.read.parquet(args.corrections)
+    for feed in CSV_FEEDS:
+        if warehouse.table(QUARANTINE, feed).exists():
+            corrections.reload_quarantined(handed_in, feed, warehouse)
+
+
+def views(args: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Publish the staged models as lasting views over the raw tables of a catalog database."""
+    publish_lasting_views(warehouse.spark, args.database, args.schema, args.only)
+
+
 def refresh(args: argparse.Namespace, warehouse: Warehouse) -> None:
     """Build and publish the marts."""
     parameters = Parameters(
@@ -88,6 +106,16 @@ def backfill(args: argparse.Namespace, warehouse: Warehouse) -> None:
     backfill_trend(events, trend_table(warehouse), args.first_month, args.last_month)
 
 
+def spend(args: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Bring net daily spend up to date with the exports that are new or have changed."""
+    DailySpend(warehouse).refresh(_sources(args, warehouse).table("raw_ad_spend"))
+
+
+def offboard(args: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Remove a client from the loaded raw tables and from every mart."""
+    offboard_client(args.client, warehouse, Parameters(args.run_date, args.start_date))
+
+
 def stream(args: argparse.Namespace, warehouse: Warehouse) -> None:
     """Run a streaming job over a folder in which Parquet files arrive."""
     job_type = STREAMS[args.job]
@@ -135,6 +163,15 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--ad-spend", metavar="PATH", help="Parquet spend exports")
     options.add_argument("--quarantine", action="store_true", help="set bad lines aside and go on")
 
+    options = command(correct, reads_sources=False)
+    options.add_argument("corrections", help="Parquet rows of corrected lines")
+
+    options = commands.add_parser(views.__name__, help=views.__doc__, description=views.__doc__)
+    options.set_defaults(run=views, warehouse=None)
+    options.add_argument("--database", required=True, help="where the raw tables are")
+    options.add_argument("--schema", default="staging", help="where the views go")
+    options.add_argument("--only", nargs="+", choices=MODELS, default=MODELS, metavar="MODEL")
+
     options = command(refresh)
     options.add_argument("--only", nargs="+", choices=MARTS, default=CORE_MARTS, metavar="MART")
     options.add_argument("--run-date", **day, help="default: today")
@@ -153,6 +190,13 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--first-month", **day, required=True)
     options.add_argument("--last-month", **day, required=True)
 
+    command(spend)
+
+    options = command(offboard, reads_sources=False)
+    options.add_argument("client")
+    options.add_argument("--run-date", **day, help="default: today")
+    options.add_argument("--start-date", **day, default=REPORTING_START)
+
     options = command(stream)
     options.add_argument("job", choices=STREAMS)
     options.add_argument("folder")

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from funnelmart.domain import REPORTING_DATE
 from funnelmart.incremental.queries import FIRST_RUN
 from funnelmart.operators.filters import loaded_before
-from funnelmart.plans import refresh, workflow
+from funnelmart.plans import offboarding, refresh, workflow
 from funnelmart.plans.refresh import Parameters
 from funnelmart.quality.suite import DECLARED_CHECKS
-from funnelmart.sinks.warehouse import Warehouse
+from funnelmart.schemas import CONTROL_COLUMNS
+from funnelmart.scratch import checkpointed
+from funnelmart.sinks.warehouse import RAW, Warehouse
 from funnelmart.sources.catalog import Sources
 from funnelmart.sources.csv_lines import delivered_lines
 
@@ -63,3 +65,28 @@ def load_build_and_check(
     """Load the delivered CSV lines, build the marts from them, and run all declared checks."""
     lines = delivered_lines(Sources.in_folder(spark, data_dir))
     return workflow.load_build_and_check(lines, Warehouse.scratch(spark), parameters).rows
+
+
+def offboard_client(
+    spark: SparkSession,
+    data_dir: str,
+    client_id: str | None = None,
+    parameters: Parameters = AS_REPORTED,
+) -> DataFrame:
+    """Store the sources and marts, remove a client, and report what each table has lost.
+
+    Without a ``client_id`` it is the one with the most events, and the least such id.
+    """
+    sources, warehouse = Sources.in_folder(spark, data_dir), Warehouse.scratch(spark)
+    for name in CONTROL_COLUMNS:
+        warehouse.store(RAW, name, sources.table(f"{RAW}_{name}"))
+    refresh.refresh_marts(Sources.in_warehouse(warehouse), warehouse, parameters)
+    before = checkpointed(offboarding.stored_totals(warehouse))
+
+    sizes = sources.table("raw_events").groupBy("client_id").count().dropna()
+    largest = sizes.orderBy(F.desc("count"), "client_id").select("client_id")
+    for (departing,) in largest.take(1) if client_id is None else [(client_id,)]:
+        offboarding.offboard_client(departing, warehouse, parameters)
+    after = offboarding.stored_totals(warehouse).withColumnRenamed("row_count", "rows_after")
+    counts = before.select("table_name", F.col("row_count").alias("rows_before"))
+    return counts.join(after, "table_name")

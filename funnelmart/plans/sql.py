@@ -2,6 +2,7 @@
 
 from funnelmart.marts import sql as marts
 from funnelmart.quality.sql import CHECK_REPORT
+from funnelmart.schemas import CONTROL_COLUMNS, CSV_FEEDS
 from funnelmart.sources.sql import LOADED_ACCOUNTS, LOADED_CAMPAIGNS, LOADED_EVENTS
 
 _MARTS = {
@@ -39,3 +40,33 @@ raw_campaigns AS MATERIALIZED ({LOADED_CAMPAIGNS}),
 raw_accounts AS MATERIALIZED ({LOADED_ACCOUNTS})
 FROM ({CHECK_REPORT})
 """
+
+_STORED_TOTALS = CONTROL_TOTALS + "".join(
+    f"""
+    UNION ALL SELECT 'raw_{name}', count(*), coalesce(sum({column}), 0)::DECIMAL(38, 6)
+    FROM raw_{name}"""
+    for name, column in CONTROL_COLUMNS.items()
+)
+
+_REMAINING = ", ".join(
+    f"kept_{feed} AS (FROM raw_{feed} ANTI JOIN departing USING (client_id))" for feed in CSV_FEEDS
+)
+
+TOTALS_AROUND_OFFBOARDING = f"""
+WITH departing AS (
+    SELECT client_id FROM raw_events WHERE client_id IS NOT NULL
+    GROUP BY client_id ORDER BY count(*) DESC, client_id LIMIT 1
+),
+{_REMAINING},
+kept_ad_spend AS (
+    FROM raw_ad_spend
+    ANTI JOIN (FROM raw_campaigns ANTI JOIN kept_campaigns USING (campaign_id)) USING (campaign_id)
+)
+SELECT mart AS table_name, earlier.row_count AS rows_before, later.row_count AS rows_after,
+       later.control_total
+FROM ({_STORED_TOTALS}) earlier
+JOIN (
+    WITH {", ".join(f"raw_{name} AS (FROM kept_{name})" for name in CONTROL_COLUMNS)}
+    {_STORED_TOTALS}
+) later USING (mart)
+"""

@@ -4,11 +4,13 @@ Repeated rows, unknown values and implausible dates all stay, for the quality ch
 Staged models are lazy, so the filters and projections of a mart reach the raw files.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from funnelmart import schemas
-from funnelmart.functions.casts import conform, require_columns
+from funnelmart.functions.casts import conform, require_columns, strict_casts
 from funnelmart.operators.filters import require_keys
 from funnelmart.sources.catalog import Sources
 
@@ -49,15 +51,32 @@ def stage_exports(raw: DataFrame) -> DataFrame:
     return stage(raw, schemas.SPEND_EXPORTS)
 
 
-# Each staged model with its source table and the function that builds it.
+# Each staged model with its source table and its schema.
 MODELS = {
-    "stage_events": ("raw_events", stage_events),
-    "stage_campaigns": ("raw_campaigns", stage_campaigns),
-    "stage_accounts": ("raw_accounts", stage_accounts),
-    "stage_ad_spend": ("raw_ad_spend", stage_ad_spend),
+    "stage_events": ("raw_events", schemas.EVENTS),
+    "stage_campaigns": ("raw_campaigns", schemas.CAMPAIGNS),
+    "stage_accounts": ("raw_accounts", schemas.ACCOUNTS),
+    "stage_ad_spend": ("raw_ad_spend", schemas.AD_SPEND),
 }
 
 
+def publish_lasting_views(
+    spark: SparkSession, sources: str, staging: str = "staging", models: Iterable[str] = MODELS
+) -> None:
+    """Define staged models as views in one schema of the catalog, over the raw tables in another.
+
+    They hold no rows, so any session on that catalog sees the sources as they are at the time.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {staging}")
+    for name in models:
+        table, schema = f"{sources}.{MODELS[name][0]}", MODELS[name][1]
+        columns = ", ".join(strict_casts(spark.table(table), schema))
+        has_ids = " AND ".join(f"{key} IS NOT NULL" for key in schemas.id_columns(schema))
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {staging}.{name} AS SELECT {columns} FROM {table} WHERE {has_ids}"
+        )
+
+
 class Staging:
     """The staged models over one set of sources."""
 
@@ -71,8 +90,8 @@ class Staging:
 
     def model(self, name: str) -> DataFrame:
         """The staged model of that name."""
-        source, build = MODELS[name]
-        return build(self.sources.table(source))
+        source, schema = MODELS[name]
+        return stage(self.sources.table(source), schema)
 
     def publish(self, name: str) -> DataFrame:
         """Make a staged model readable as a view of the same name, and return it."""

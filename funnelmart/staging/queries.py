@@ -1,10 +1,19 @@
 """Publishing the staging views over a folder of Parquet sources."""
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.operators.unions import labelled, union_all
-from funnelmart.staging.models import MODELS, Staging
+from funnelmart.scratch import new_folder
+from funnelmart.sources.catalog import Sources
+from funnelmart.sources.profile import profile_tables
+from funnelmart.staging.models import MODELS, Staging, publish_lasting_views
+
+# The column that tells when each row of a growing source arrived.
+ARRIVAL_COLUMNS = {"raw_events": "loaded_at", "raw_ad_spend": "export_date"}
 
 
 def staged_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +25,32 @@ def staged_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(labelled(spark.table(name).agg(row_count), model=name) for name in MODELS)
 
 
+def lasting_staging_views(
+    spark: SparkSession, data_dir: str, published_on: date = date(2026, 2, 15)
+) -> DataFrame:
+    """What a new session sees in staging views that were published before the latest rows came.
+
+    The replay keeps its sources and its views in two new schemas of the session's catalog.
+    """
+    given, suffix = Sources.in_folder(spark, data_dir), uuid.uuid4().hex
+    sources, staging = f"raw_{suffix}", f"staging_{suffix}"
+    came_later = {name: F.col(at) >= F.lit(published_on) for name, at in ARRIVAL_COLUMNS.items()}
+    spark.sql(f"CREATE SCHEMA {sources} LOCATION '{new_folder(spark, 'sources')}'")
+    spark.sql(f"CREATE SCHEMA {staging} LOCATION '{new_folder(spark, 'staging')}'")
+    for name, _ in MODELS.values():
+        earlier = given.table(name).where(~came_later.get(name, F.lit(False)))
+        earlier.write.saveAsTable(f"{sources}.{name}", "parquet")
+    publish_lasting_views(spark, sources, staging)
+    for name, is_later in came_later.items():
+        given.table(name).where(is_later).write.insertInto(f"{sources}.{name}")
+
+    reader = spark.newSession()
+    profile = profile_tables({name: reader.table(f"{staging}.{name}") for name in MODELS})
+    report = new_folder(spark, "view-profile")
+    profile.withColumnRenamed("table_name", "view_name").drop("total_chars").write.parquet(report)
+    return spark.read.parquet(report)
+
+
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed events that have all four ids, also readable as the view ``stage_events``."""
     return Staging.in_folder(spark, data_dir).publish("stage_events")

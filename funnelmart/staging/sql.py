@@ -1,5 +1,7 @@
 """The staged models in DuckDB SQL, which the tests compare the Spark jobs with."""
 
+from funnelmart.staging.models import MODELS
+
 STAGE_EVENTS = """
 SELECT * EXCLUDE (loaded_at) REPLACE (revenue_influenced::DECIMAL(28, 6) AS revenue_influenced)
 FROM raw_events
@@ -74,3 +76,12 @@ SELECT client_id, account_id, min(industry) AS industry,
 FROM stage_accounts
 GROUP BY client_id, account_id
 """
+
+STAGED_COLUMN_PROFILE = WITH_STAGING + " UNION ALL ".join(
+    f"""
+    SELECT '{view}' AS view_name, '{column}' AS column_name, count(*) AS row_count,
+           count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count
+    FROM {view}"""
+    for view, (_, schema) in MODELS.items()
+    for column in schema.names
+)

@@ -28,6 +28,7 @@ STATEMENTS = {
     sources.load_campaign_csv: sources_sql.LOADED_CAMPAIGNS,
     sources.load_account_csv: sources_sql.LOADED_ACCOUNTS,
     sources.validate_csv_files: sources_sql.VALIDATED_FILES,
+    sources.reload_quarantined_lines: sources_sql.FILES_AFTER_CORRECTIONS,
     sources.ingest_ad_spend_exports: sources_sql.EXPORT_SUMMARY,
     sources.raw_events: sources_sql.RAW_EVENTS,
     sources.ad_spend_exports: sources_sql.AD_SPEND_EXPORTS,
@@ -39,6 +40,7 @@ STATEMENTS = {
     staging.stage_accounts: staging_sql.STAGE_ACCOUNTS,
     staging.stage_ad_spend: staging_sql.STAGE_AD_SPEND,
     staging.staged_row_counts: staging_sql.STAGED_ROW_COUNTS,
+    staging.lasting_staging_views: staging_sql.STAGED_COLUMN_PROFILE,
     marts.top_channels_per_client: marts_sql.TOP_CHANNELS_PER_CLIENT,
     marts.account_engagement_trend: marts_sql.ACCOUNT_ENGAGEMENT_TREND,
     marts.efficient_campaigns: marts_sql.EFFICIENT_CAMPAIGNS,
@@ -87,10 +89,12 @@ STATEMENTS = {
     plans.refresh_marts: plans_sql.CONTROL_TOTALS,
     plans.refresh_selected_marts: plans_sql.CONTROL_TOTALS_AFTER_SELECTED_REFRESH,
     plans.check_suite: plans_sql.CHECK_SUITE,
+    plans.offboard_client: plans_sql.TOTALS_AROUND_OFFBOARDING,
     plans.load_build_and_check: plans_sql.CHECK_REPORT_OF_DELIVERED_FILES,
     incremental.trend_incremental: incremental_sql.TREND_INCREMENTAL,
     incremental.trend_incremental_windowed: incremental_sql.TREND_INCREMENTAL_WINDOWED,
     incremental.trend_merge: incremental_sql.TREND_MERGE,
+    incremental.trend_guarded_lookback: incremental_sql.TREND_GUARDED_LOOKBACK,
     incremental.trend_schema_sync: incremental_sql.TREND_SCHEMA_SYNC,
     incremental.trend_partitioned_layout: incremental_sql.TREND_PARTITIONED_LAYOUT,
     incremental.trend_backfill: incremental_sql.TREND_BACKFILL,
@@ -100,8 +104,9 @@ STATEMENTS = {
     incremental.lookback_events: incremental_sql.LOOKBACK_EVENTS,
     incremental.next_lookback: incremental_sql.NEXT_LOOKBACK,
     incremental.client_lookbacks: incremental_sql.CLIENT_LOOKBACKS,
-    incremental.daily_spend_incremental: incremental_sql.DAILY_SPEND,
+    incremental.daily_spend_with_late_exports: incremental_sql.DAILY_SPEND,
     incremental.spend_restatements: incremental_sql.SPEND_RESTATEMENTS,
+    incremental.daily_spend_incremental: incremental_sql.DAILY_SPEND_OF_CURRENT_COPIES,
     incremental.trend_rebuilt_months: incremental_sql.TREND_REBUILT_MONTHS,
     incremental.trend_with_revenue: incremental_sql.TREND_WITH_REVENUE,
     incremental.daily_spend: incremental_sql.DAILY_SPEND,
@@ -114,6 +119,7 @@ STATEMENTS = {
     quality.check_unique_combination: quality_sql.REPEATED_PAIRS,
     quality.check_non_negative: quality_sql.NEGATIVE_VALUES,
     quality.check_custom: quality_sql.BUSINESS_RULE_OFFENCES,
+    quality.check_mart_rows: quality_sql.MART_RULE_OFFENCES,
     quality.check_tenant_consistency: quality_sql.TENANT_CROSSINGS,
     quality.check_campaign_period: quality_sql.OUT_OF_PERIOD,
     quality.revenue_reconciliation: quality_sql.REVENUE_RECONCILIATION,

@@ -1,21 +1,24 @@
 """Whole runs, from Python and from the command line."""
 
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from funnelmart import cli
 from funnelmart.incremental.trend import TREND, trend_table
 from funnelmart.marts.campaigns import COST, PEER_COST
-from funnelmart.plans import Parameters, check_warehouse, refresh_marts
+from funnelmart.plans import Parameters, check_warehouse, offboard_client, refresh_marts
 from funnelmart.plans.refresh import FULL_TREND, control_totals
-from funnelmart.sinks.warehouse import MART
+from funnelmart.sinks.warehouse import MART, RAW
 from funnelmart.sources import Sources
 from funnelmart.sources.csv_folders import write_csv
+from funnelmart.sources.spend_exports import ingest_exports
 from tests.support.compare import assert_rows
 from tests.support.examples import EVENTS, RUN_DATE, example_sources
 from tests.support.faults import data_files, stopped_while_overwriting
-from tests.support.rows import arrivals, day, exports
+from tests.support.rows import accounts, arrivals, campaigns, day, exports
 
 PARAMETERS = Parameters(run_date=RUN_DATE)
 TOTALS = [
@@ -132,3 +135,23 @@ def test_commands_build_the_budget_mart_and_run_streams(spark, tmp_path, warehou
     assert_rows(over, [("k1",)])
     assert_rows(spark.sql("SELECT campaign_id, overrun FROM report_budget_overruns"), [("k1", 100)])
     assert_rows(spark.sql("SELECT account_id, stage FROM mart_account_stage"), [("a1", "click")])
+
+
+@pytest.mark.parametrize("stopped", ["ad_spend", "campaigns"])
+def test_offboarding_leaves_no_trace_of_the_client_even_after_a_stop(spark, warehouse, stopped):
+    theirs, own = dict(client_id="leaver"), dict(campaign_id="leaver's")
+    rows = [{}, theirs | dict(event_date="2020-01-01"), theirs | dict(event_date=None)]
+    warehouse.store(RAW, "events", arrivals(spark, *rows))
+    warehouse.store(RAW, "campaigns", campaigns(spark, dict(client_id=None), theirs, theirs | own))
+    warehouse.store(RAW, "accounts", accounts(spark, theirs))
+    ingest_exports(exports(spark, {}, own | dict(export_date="2026-01-01")), warehouse)
+    refresh_marts(Sources.in_warehouse(warehouse), warehouse, PARAMETERS)
+
+    with stopped_while_overwriting(warehouse.table(RAW, stopped)):
+        offboard_client("leaver", warehouse, PARAMETERS)
+    cli.main(["offboard", "leaver", "--warehouse", warehouse.root])
+
+    assert_rows(spark.table("raw_ad_spend").select("campaign_id"), [("k1",)])
+    assert_rows(trend_table(warehouse).snapshot().select("client_id"), [("c1",)])
+    for path in Path(warehouse.root).rglob("*.parquet"):
+        assert "leaver" not in str(pq.ParquetFile(path).read().to_pylist()), path

@@ -3,6 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
+from funnelmart import cli
 from funnelmart.functions.casts import MissingColumns
 from funnelmart.sources import Sources
 from funnelmart.staging import Staging, stage_accounts, stage_ad_spend, stage_events
@@ -64,3 +65,20 @@ def test_sources_are_found_and_models_published_by_name(spark):
     events(spark, {}, dict(client_id=None)).createOrReplaceTempView("raw_events")
     Staging(Sources.in_catalog(spark)).publish("stage_events")
     assert_rows(spark.sql("SELECT client_id FROM stage_events"), [("c1",)])
+
+
+def test_a_new_session_sees_later_rows_through_a_lasting_view(spark):
+    def deliver(*rows):
+        frame(spark, SPEND_AS_TEXT, list(rows)).write.saveAsTable("landed.raw_ad_spend", mode="append")
+
+    spark.sql("CREATE SCHEMA landed")
+    deliver(("k1", "2026-03-01", "1.5"), (None, None, None))
+    for _ in range(2):
+        cli.main(["views", "--database", "landed", "--only", "stage_ad_spend"])
+    deliver(("k2", None, "2"))
+    staged = spark.newSession().table("staging.stage_ad_spend")
+    assert_rows(staged, [("k1", day("2026-03-01"), Decimal("1.5")), ("k2", None, 2)])
+
+    deliver(("k3", "2026", "2"))
+    with pytest.raises(PySparkException, match="spend_date cannot take type date"):
+        spark.newSession().table("staging.stage_ad_spend").collect()
