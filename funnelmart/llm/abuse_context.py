@@ -26,7 +26,7 @@ REPORTING = frozenset(
 ADDRESSING = frozenset("you your yourself du dich dein tu toi vous tú usted eres".split())
 
 _WORDS = re.compile(WORD)
-_QUOTATIONS = re.compile(r'"[^"\n]{1,300}"|[“„][^“”\n]{1,300}[“”]|«[^»\n]{1,300}»|^>.*', re.MULTILINE)
+_QUOTATIONS = re.compile(r'(?m)"[^"\n]{1,300}"|[“„][^“”\n]{1,300}[“”]|«[^»\n]{1,300}»|^>.*')
 _LETTERS_PER_SURE_EDIT = 7
 _REMEMBERED_TOKENS = 500_000
 

@@ -79,7 +79,8 @@ def benchmark_overlaps(
         item_seeds = scratch.written(item_seeds)
         # Nearly all of the corpus's seeds stop at the sieve, before a context is copied for them.
         sieve = sieve_of(item_seeds, F.col("seed"))
-        passed = sifted(_seeds(docs, document_key(), matching), F.col("seed"), sieve).where("passes")
+        seeds = _seeds(docs, document_key(), matching)
+        passed = sifted(seeds, F.col("seed"), sieve).where("passes")
         candidates = scratch.written(
             passed.select("seed", "owner", "position", _context(matching).alias("context"))
         )

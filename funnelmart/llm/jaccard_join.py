@@ -81,7 +81,8 @@ def similar_pairs(
         join = _Join.prepared(docs, similarity, tile_shingles, scratch)
         names = join.members.groupBy("set").agg(F.min("key.doc_id").alias("representative_id"))
         crowded = join.places.where("weight > tile").withColumn("is_stray", F.lit(True))
-        tasks = join.whole_cells().unionByName(_tile_pairs(crowded.withColumn("label", F.col("set"))))
+        tiled = _tile_pairs(crowded.withColumn("label", F.col("set")))
+        tasks = join.whole_cells().unionByName(tiled)
         links = join.links(tasks, every_link=True).distinct()
         for end in ("left", "right"):
             links = join_on(links, names.toDF(end, f"{end}_id"), [end])

@@ -133,7 +133,7 @@ def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
 
 
 def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
-    """How often each longest ``gram`` occurs by ``lang``, in the texts set ``aside`` and the rest."""
+    """How often each longest ``gram`` occurs by ``lang``, in texts set ``aside`` and the rest."""
     keys = ["lang", "aside", "gram"]
 
     def summed(tables: list[pa.Table]) -> pa.Table:

@@ -91,7 +91,7 @@ class Matcher:
         for node, edits in self._states[state].items():
             children = self._children[node]
             reached.append((node, edits + (children.get("") != node)))
-            reached += [(child, edits + (edge != letter)) for edge, child in children.items() if edge]
+            reached += [(to, edits + (edge != letter)) for edge, to in children.items() if edge]
         return self._with_deletions(reached)
 
     def _with_deletions(self, pending: list[tuple[int, int]]) -> dict[int, int]:
@@ -107,7 +107,7 @@ class Matcher:
     def _number(self, nodes: dict[int, int]) -> int:
         number = self._numbers.setdefault(frozenset(nodes.items()), len(self._states))
         if number == len(self._states):
-            ends = (Match(edits, term) for node, edits in nodes.items() for term in self._terms[node])
+            ends = (Match(nodes[node], term) for node in nodes for term in self._terms[node])
             allowed = (match for match in ends if match.edits <= allowed_edits(match.term))
             self._states.append(nodes)
             self._moves.append({})

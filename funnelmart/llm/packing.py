@@ -106,7 +106,9 @@ def _packed(
     groups = count // group_items + 1
     dealt = items.withColumn("group", F.pmod(F.xxhash64("item", F.lit(level)), F.lit(groups)))
     placed = scratch.written(
-        dealt.groupBy("group").applyInArrow(pack_group, "item long, bin long, offset long, load long")
+        dealt.groupBy("group").applyInArrow(
+            pack_group, "item long, bin long, offset long, load long"
+        )
     )
     underfull = placed.where((F.col("item") == F.col("bin")) & (F.col("load") < full))
     left, lightest = underfull.agg(F.count("*"), F.min("load")).first()

@@ -12,7 +12,6 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 PART_LINES = 200_000
 # Bounds the splitters, and with the oversampling also the lines that they are chosen from.

@@ -31,8 +31,10 @@ class Similarity:
     threshold: Fraction = Fraction(4, 5)
 
     def __post_init__(self) -> None:
-        if self.words < 1 or not isinstance(self.threshold, Fraction) or not 0 < self.threshold <= 1:
-            raise ValueError("Shingles need a word, and the threshold must be a Fraction in (0, 1].")
+        if self.words < 1:
+            raise ValueError("A shingle needs at least one word.")
+        if not isinstance(self.threshold, Fraction) or not 0 < self.threshold <= 1:
+            raise ValueError("The threshold must be a Fraction above 0 and at most 1.")
 
     def shingles(self, text: bytes) -> np.ndarray:
         """The distinct shingles of a UTF-8 text, as sorted 64-bit hashes."""
@@ -52,7 +54,8 @@ class Similarity:
         if not size:
             return []
         lists = []
-        for size_class in range(math.ceil(size * self.threshold).bit_length(), size.bit_length() + 1):
+        smallest_partner = math.ceil(size * self.threshold)
+        for size_class in range(smallest_partner.bit_length(), size.bit_length() + 1):
             largest = (1 << size_class) - 1
             widest = largest * (whole - part) // part
             if size <= largest:

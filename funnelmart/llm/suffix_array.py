@@ -44,7 +44,7 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.n
 
 
 def longest_previous_factors(positions: np.ndarray, shared: np.ndarray, floor: int) -> np.ndarray:
-    """For suffixes in order, the longest match at a smaller position; 0 if it is below ``floor``."""
+    """For suffixes in order, the longest match at a smaller position; 0 if below ``floor``."""
     before = _previous_smaller_match(positions, shared, floor)
     after = _previous_smaller_match(positions[::-1], np.roll(shared[::-1], 1), floor)
     return np.maximum(before, after[::-1])

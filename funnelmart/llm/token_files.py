@@ -133,7 +133,8 @@ def _trained_dictionary(
     texts: DataFrame, vocabulary: Vocabulary, id_type: str, sample_documents: int
 ) -> bytes:
     share = min(1.0, 2 * sample_documents / max(texts.count(), 1))
-    openings = texts.sample(share, seed=0).select(F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    opening = F.substring("text", 1, SAMPLE_CHARS).alias("text")
+    openings = texts.sample(share, seed=0).select(opening)
     chosen = openings.orderBy(F.xxhash64("text")).limit(sample_documents).collect()
     documents = Encoder(vocabulary).encode(pa.array([row.text for row in chosen], pa.string()))
     samples = [ids.astype(id_type).tobytes() for ids in documents]

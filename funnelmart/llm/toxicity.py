@@ -27,7 +27,9 @@ MIN_EVIDENCE = 10
 # The weights where the examples say nothing, as when none of them quotes or misspells.
 PRIOR = (
     -3.0,
-    *Evidence(sure=6, stemmed=5, doubtful=2.5, addressed=2.5, densest_cluster=1.5, quoted=0, length=0),
+    *Evidence(
+        sure=6, stemmed=5, doubtful=2.5, addressed=2.5, densest_cluster=1.5, quoted=0, length=0
+    ),
 )
 _PRIOR_STRENGTH = 0.1
 
@@ -40,7 +42,7 @@ class ToxicityModel:
     weights: tuple[float, ...] = PRIOR
 
     def score(self, text: Column) -> Column:
-        """From 0 to 1, higher for likelier abuse. A null or empty text scores as one without hits."""
+        """From 0 to 1, higher for likelier abuse. A null or empty text is one without hits."""
 
         def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for features in _features(self.lexicon, batches):
@@ -113,7 +115,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
 
 
 def _marking_terms(words: DataFrame) -> frozenset[str]:
-    """A stem counts only by what it adds to its commonest word, and replaces the terms it covers."""
+    """A stem counts only by what it adds to its commonest word, and replaces what it covers."""
     all_toxic, all_clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return frozenset()
@@ -132,7 +134,8 @@ def _marking_terms(words: DataFrame) -> frozenset[str]:
     marking = words.unionByName(stems).where(
         (toxic / all_toxic > MIN_LIFT * clean / all_clean) & (evidence >= MIN_EVIDENCE)
     )
-    terms = {row.word for row in marking.orderBy(evidence.desc(), "word").limit(MAX_TERMS).collect()}
+    strongest = marking.orderBy(evidence.desc(), "word").limit(MAX_TERMS)
+    terms = {row.word for row in strongest.collect()}
     return frozenset(
         term for term in terms if not {term[:size] + STEM for size in STEM_LENGTHS} - {term} & terms
     )
@@ -157,7 +160,7 @@ def _benign_words(words: DataFrame, terms: frozenset[str]) -> frozenset[str]:
 
 
 def _fitted_weights(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression with a Gaussian prior, by Newton steps that are halved until they help."""
+    """Logistic regression with a Gaussian prior, by Newton steps with a line search."""
 
     def loss(weights: np.ndarray) -> float:
         log_odds = features @ weights

@@ -79,7 +79,8 @@ def write_archives(
         name, records = f"part-{TaskContext.get().partitionId():06d}.warc.gz", 0
         with created(folder, name) as stream:
             for batch in rebatched(chain([first], batches), "payload", _BATCH_BYTES):
-                stream.write(b"".join(_record(**row).compressed(level) for row in batch.to_pylist()))
+                for row in batch.to_pylist():
+                    stream.write(_record(**row).compressed(level))
                 records += len(batch)
         yield pa.record_batch({"file": [name], "records": [records]})
 
@@ -148,7 +149,7 @@ def resolve_revisits(index: DataFrame) -> DataFrame:
 
 
 def read_payloads(index: DataFrame, folder: str) -> DataFrame:
-    """The ``page_id``, ``payload_digest`` and ``payload`` of the responses among some index rows."""
+    """The ``page_id``, ``payload_digest`` and ``payload`` of the responses in some index rows."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

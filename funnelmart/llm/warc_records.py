@@ -14,7 +14,9 @@ _VERSION = "WARC/1.1"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 31
 _READ_BYTES = 32 * 1024
-_URL = re.compile(r"(?:(?P<scheme>\w+)://(?:[^/?#]*@)?(?P<host>[^/?#]*))?(?P<path>[^?#]*)\??([^#]*)")
+_URL = re.compile(
+    r"(?:(?P<scheme>\w+)://(?:[^/?#]*@)?(?P<host>[^/?#]*))?(?P<path>[^?#]*)\??(?P<query>[^#]*)"
+)
 _DEFAULT_PORTS = {"http": ":80", "https": ":443"}
 
 

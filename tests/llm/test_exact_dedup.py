@@ -23,7 +23,7 @@ def groups() -> list[list]:
     by_text = defaultdict(list)
     for doc_id, text in DOCUMENTS:
         by_text[(text or "").encode().lower()].append(doc_id)
-    return [sorted(ids, key=lambda doc_id: (doc_id is not None, doc_id)) for ids in by_text.values()]
+    return [sorted(ids, key=lambda n: (n is not None, n)) for ids in by_text.values()]
 
 
 @pytest.mark.parametrize("sieve_words", [1, 1 << 18])

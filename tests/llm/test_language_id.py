@@ -77,7 +77,8 @@ def test_a_pruned_model_keeps_its_bound_and_sums_to_one(identifier):
 
 def test_unseen_texts_are_recognised_and_foreign_ones_rejected(spark, identifier):
     known = [prose(500 + n, 8, some) for some in LANGUAGES.values() for n in range(20)]
-    *ours, cyrillic, noise = predictions(spark, identifier, [*known, "это другой язык", "qzx wvq jk"])
+    foreign = ["это другой язык", "qzx wvq jk"]
+    *ours, cyrillic, noise = predictions(spark, identifier, known + foreign)
 
     assert [row.lang_pred for row in ours] == ["aa"] * 20 + ["bb"] * 20
     assert all(row.score > 0.9 and not row.rejected for row in ours)

@@ -24,7 +24,8 @@ def edit_distance(one: str, other: str) -> int:
 
 def scores(spark, model: ToxicityModel, texts) -> list[float]:
     docs = frame(spark, list(enumerate(texts)))
-    return [score for _, score in sorted(docs.select("doc_id", model.score(F.col("text"))).collect())]
+    rows = docs.select("doc_id", model.score(F.col("text"))).collect()
+    return [score for _, score in sorted(rows)]
 
 
 @settings(deadline=None, database=None)
