@@ -8,7 +8,6 @@ seen, in a new warehouse in the shared checkpoint folder, and then runs again on
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from funnelmart.domain import REPORTING_DATE
 from funnelmart.functions.casts import conform

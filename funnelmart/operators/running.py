@@ -25,7 +25,8 @@ def running_totals(
     the one copy that this needs.
     """
     # The range bounds come from a random sample, so the cut is fixed before it is read twice.
-    sliced = stored(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*by, *order)
+    sliced = stored(ranged.withColumn("_slice", F.spark_partition_id()))
     subtotals = sliced.groupBy(*by, "_slice").agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items())
     )

@@ -8,7 +8,7 @@ split in two kinds:
 * A *common* element pairs only where that can still change the answer. A few seeded candidates give
   each set a *floor*: a similarity that its k-th neighbour is sure to reach. The set then looks only
   through its rarest common elements, as many as the floor leaves room to miss. It looks only at the
-  smallest few of all sets with the same common elements, as they beat the others whoever is looking.
+  smallest few of all sets with the same common elements, which beat the others whoever is looking.
   Positions and a bitmap of fixed size bound each match inside the join, so that hopeless pairs are
   never emitted. That join is cut into tiles, and no task gets all the sets of one element.
 
@@ -50,7 +50,8 @@ def most_similar(
     """
     with workspace(memberships.sparkSession, "similarity") as scratch:
         holders = F.count("*").alias("holders")
-        members = scratch.written(with_group_totals(memberships.distinct(), [*by, "element"], holders))
+        members = with_group_totals(memberships.distinct(), [*by, "element"], holders)
+        members = scratch.written(members)
         sets = scratch.written(members.groupBy(*by, "id").agg(F.count("*").alias("size")))
         pairs = _both_ways(_rare_pairs(members.where(F.col("holders") <= rare_limit), by), by)
         common = members.where(F.col("holders") > rare_limit)
@@ -58,7 +59,8 @@ def most_similar(
             search = CommonElementSearch(common, sets, by, k, tile_sets, scratch)
             pairs = search.contenders(scratch.written(pairs))
         best = _best(_described(pairs, sets, by), by, k)
-        return written(best.select(*by, "id", "rank", "other_id", "shared", "similarity"), "similar")
+        columns = (*by, "id", "rank", "other_id", "shared", "similarity")
+        return written(best.select(*columns), "similar")
 
 
 class CommonElementSearch:
@@ -84,7 +86,8 @@ class CommonElementSearch:
         rarest_first = [F.asc("holders"), F.asc("element")]
         numbers = running_totals(elements, by, rarest_first, {"number": F.lit(1)}, self.store)
         numbered = join_on(common.drop("holders"), numbers, ["element", *by])
-        counted = running_totals(numbered, self.own, [F.desc("number")], {"rest": F.lit(1)}, self.store)
+        backwards = [F.desc("number")]
+        counted = running_totals(numbered, self.own, backwards, {"rest": F.lit(1)}, self.store)
         # The ``rest`` of a member is how many of its set's common elements start with it.
         self.members = self.store(counted.select(*self.own, "number", "holders", "rest"))
         self.words = self.store(
@@ -108,7 +111,7 @@ class CommonElementSearch:
         return self._counted(viable, self.matches(floors))
 
     def matches(self, floors: DataFrame) -> DataFrame:
-        """Pairs whose ``bound`` on common elements alone reaches the floor of the set that looks."""
+        """Pairs whose ``bound`` on common elements alone reaches the looking set's floor."""
         looking, looked_at = self.tiles(floors)
         # For the rarest element that two sets share, nothing before it can be shared.
         bound = _jaccard(F.least(_common_bound(), "rest", "other_rest"))
@@ -119,12 +122,13 @@ class CommonElementSearch:
         )
 
     def tiles(self, floors: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Both sides of the join, each member in one ``row`` or ``column`` of its element's tiles."""
+        """Both sides of the join: each member in a ``row`` or ``column`` of its element's tiles."""
         looking = join_on(self.members, join_on(self.sets, floors, self.own, "left"), self.own)
         looking = looking.where(_reaches_floor(F.col("rest") / F.col("size")))
         # One more than k, because one of the smallest may be the set that is looking.
         by_size = [F.asc("size"), F.asc("id")]
-        smallest = top_k(self.sets, [*self.by, "fingerprint"], by_size, self.k + 1, "nth", ties=False)
+        alike = [*self.by, "fingerprint"]
+        smallest = top_k(self.sets, alike, by_size, self.k + 1, "nth", ties=False)
         looked_at = join_on(self.members, smallest.drop("fingerprint", "nth"), self.own)
 
         tiles = F.ceil(F.col("holders") / self.tile_sets)
@@ -132,9 +136,12 @@ class CommonElementSearch:
 
         def tiled(side: DataFrame, one: str, every: str) -> DataFrame:
             placed = side.withColumns(
-                {one: F.pmod(F.xxhash64("id"), tiles), every: F.explode(F.sequence(F.lit(0), tiles - 1))}
+                {
+                    one: F.pmod(F.xxhash64("id"), tiles),
+                    every: F.explode(F.sequence(F.lit(0), tiles - 1)),
+                }
             )
-            # A stated count keeps adaptive execution from merging tiles, which are small only in bytes.
+            # Tiles are small only in bytes. A stated count keeps Spark from merging them.
             return placed.drop("holders").repartition(tasks, *self.by, "number", "row", "column")
 
         others = tiled(looked_at, "column", "row").withColumnsRenamed(_OTHER_SIDE)
@@ -148,7 +155,9 @@ class CommonElementSearch:
             for word, name in enumerate(_BITMAP)
         )
         return self.words.groupBy(*self.own).agg(
-            F.sum(F.bit_count("bits")).alias("common"), F.struct(*halves).alias("fingerprint"), *folded
+            F.sum(F.bit_count("bits")).alias("common"),
+            F.struct(*halves).alias("fingerprint"),
+            *folded,
         )
 
     def _neighbours_by_hash(self) -> DataFrame:
@@ -171,7 +180,7 @@ class CommonElementSearch:
         return bounded.withColumn("nth", F.dense_rank().over(highest)).where(f"nth <= {2 * self.k}")
 
     def _counted(self, *candidates: DataFrame) -> DataFrame:
-        """The distinct pairs, with their common elements added to the rare ones known as ``shared``."""
+        """The distinct pairs, with their common elements added to the rare ones in ``shared``."""
         pairs = self.store(self._once(candidates))
         theirs = self.words.withColumnsRenamed({"id": "other_id", "bits": "other_bits"})
         in_both = F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))).alias("shared")
@@ -219,7 +228,8 @@ def _described(pairs: DataFrame, sets: DataFrame, by: Sequence[str]) -> DataFram
 
 def _common_bound() -> Column:
     """The most common elements that two sets can share, by their numbers and their bitmaps."""
-    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(_OTHER_SIDE[name]))) for name in _BITMAP)
+    differences = (F.col(name).bitwiseXOR(F.col(_OTHER_SIDE[name])) for name in _BITMAP)
+    differing = sum(map(F.bit_count, differences))
     agreeing = F.col("common") + F.col("other_common") - differing
     return F.least(F.shiftright(agreeing, 1), "common", "other_common")
 

@@ -18,7 +18,7 @@ from funnelmart.threads import run_together
 def offboard_client(
     client_id: str, warehouse: Warehouse, parameters: Parameters = Parameters()
 ) -> None:
-    """Delete a client's events, campaigns, accounts and spend, and rebuild the stored marts in full.
+    """Delete a client's events, campaigns, accounts and spend, and rebuild the stored marts.
 
     Spend goes if its campaign id belongs to this client alone. It goes first, while the campaigns
     still say so, which lets a stopped run be completed by starting it again. Quarantined lines,
@@ -27,7 +27,8 @@ def offboard_client(
     is_theirs = F.col("client_id").eqNullSafe(client_id)
     raw = {name: warehouse.table(RAW, name).as_stored() for name in CONTROL_COLUMNS}
     if raw["ad_spend"].exists():
-        owners = raw["campaigns"].read().groupBy("campaign_id").agg(F.every(is_theirs).alias("gone"))
+        campaigns = raw["campaigns"].read()
+        owners = campaigns.groupBy("campaign_id").agg(F.every(is_theirs).alias("gone"))
         gone = owners.where("gone").select("campaign_id")
         raw["ad_spend"].rewrite(lookup(raw["ad_spend"].read(), gone, ["campaign_id"], "left_anti"))
         raw["ad_spend"].publish()
@@ -43,7 +44,7 @@ def offboard_client(
 
 
 def stored_totals(warehouse: Warehouse) -> DataFrame:
-    """The ``row_count`` and ``control_total`` of each raw table and core mart, by ``table_name``."""
+    """The ``table_name``, ``row_count`` and ``control_total`` of each raw table and core mart."""
     totals = [control_totals(warehouse).withColumnRenamed("mart", "table_name")]
     for name, column in CONTROL_COLUMNS.items():
         table = warehouse.table(RAW, name)

@@ -155,7 +155,8 @@ def _text_if_present(rows: DataFrame, name: str | None) -> Column:
 
 
 def _offence(rule: RowRule, rows: DataFrame) -> Column:
-    row_id = F.col(rule.row_id) if rule.row_id else _text_if_present(rows, LISTED_BY.get(rule.model))
+    usual_id = _text_if_present(rows, LISTED_BY.get(rule.model))
+    row_id = F.col(rule.row_id) if rule.row_id else usual_id
     return F.struct(
         F.lit(",".join(rule.columns)).alias("column_name"),
         F.lit(rule.name).alias("rule_name"),

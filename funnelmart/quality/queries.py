@@ -109,7 +109,10 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _models(
-    spark: SparkSession, data_dir: str, names: Iterable[str] = (), warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    names: Iterable[str] = (),
+    warehouse: Warehouse | None = None,
 ) -> Models:
     """Marts are checked as the warehouse stores them. Without one, those named are built first."""
     sources, marts = Sources.in_folder(spark, data_dir), MARTS.keys() & set(names)

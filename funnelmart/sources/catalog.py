@@ -10,7 +10,7 @@ from funnelmart.schemas import CSV_FEEDS, SPEND_EXPORTS
 from funnelmart.sinks.warehouse import RAW, Warehouse
 from funnelmart.sources.parquet_files import require_in_every_file
 
-DECLARED_COLUMNS = {name for schema in (*CSV_FEEDS.values(), SPEND_EXPORTS) for name in schema.names}
+DECLARED_COLUMNS = {f.name for schema in (*CSV_FEEDS.values(), SPEND_EXPORTS) for f in schema}
 
 
 def source_path(data_dir: str, name: str) -> str:
@@ -33,7 +33,7 @@ class Sources:
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "Sources":
         """Parquet tables at ``<data_dir>/<name>.parquet``.
 
-        Spark takes a folder's columns from one file. If another lacks a declared one, opening fails.
+        Spark takes a folder's columns from one file. Opening fails if another lacks one of them.
         """
 
         def open_table(name: str) -> DataFrame:

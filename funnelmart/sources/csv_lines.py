@@ -114,7 +114,8 @@ def load_lines(lines: DataFrame, feed: str, warehouse: Warehouse) -> DataFrame:
     """
     schema, outcome = CSV_FEEDS[feed], F.col("outcome")
     is_rejected = outcome.isin(BAD_SHAPE, BAD_VALUE)
-    judged = parse_lines(lines, schema).withColumn("line_text", F.when(is_rejected, F.col("line_text")))
+    rejected_text = F.when(is_rejected, F.col("line_text"))
+    judged = parse_lines(lines, schema).withColumn("line_text", rejected_text)
     uncorrected = F.lit(None).cast("long").alias(CORRECTED_LINE)
     with cached(judged) as parsed:
         rows = {

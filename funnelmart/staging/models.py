@@ -73,7 +73,8 @@ def publish_lasting_views(
         columns = ", ".join(strict_casts(spark.table(table), schema))
         has_ids = " AND ".join(f"{key} IS NOT NULL" for key in schemas.id_columns(schema))
         spark.sql(
-            f"CREATE OR REPLACE VIEW {staging}.{name} AS SELECT {columns} FROM {table} WHERE {has_ids}"
+            f"CREATE OR REPLACE VIEW {staging}.{name} AS"
+            f" SELECT {columns} FROM {table} WHERE {has_ids}"
         )
 
 

@@ -134,7 +134,8 @@ class StreamJob(ABC):
                 rows = table.read()
                 is_newest = F.col(BATCH_ID) == F.lit(rows.agg(F.max(BATCH_ID)).first()[0])
                 older, key = rows.where(~is_newest), table.layout.version_key
-                merged = (newest_versions(older, key) if key else older).withColumn(BATCH_ID, F.lit(0))
+                merged = newest_versions(older, key) if key else older
+                merged = merged.withColumn(BATCH_ID, F.lit(0))
                 table.rewrite(rows.where(is_newest).unionByName(merged))
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -175,10 +175,12 @@ def _redeliveries(rng: random.Random, spend: pa.Table) -> pa.Table:
     rows = []
     for row in spend.to_pylist():
         for copy in (1, 2) if row["export_date"].day % 2 else ():
-            changes = rng.choice([{}, {"actual_spend": rng.choice(AMOUNTS)}, {"spend_date": _day(rng)}])
+            amount, day = rng.choice(AMOUNTS), _day(rng)
+            changes = rng.choice([{}, {"actual_spend": amount}, {"spend_date": day}])
             if rng.random() < 0.7:
                 rows.append(row | changes | {"delivered_at": datetime(2026, 4, copy)})
-    return pa.Table.from_pylist(rows, spend.schema.append(pa.field("delivered_at", pa.timestamp("us"))))
+    schema = spend.schema.append(pa.field("delivered_at", pa.timestamp("us")))
+    return pa.Table.from_pylist(rows, schema)
 
 
 def _corrections(rng: random.Random, tables: dict[str, pa.Table]) -> pa.Table:

@@ -180,13 +180,17 @@ def test_lift_compares_only_observed_months_and_expects_no_negative_count(spark)
     )
     lift = campaign_lift(
         rows,
-        campaigns(spark, *(dict(campaign_id=k, start_date=a, end_date=b) for k, (a, b) in periods.items())),
+        campaigns(
+            spark, *(dict(campaign_id=k, start_date=a, end_date=b) for k, (a, b) in periods.items())
+        ),
         accounts(spark, *(dict(account_id=a, industry=a[0]) for a in ("a1", "a2", "m1", "m2"))),
         run_date=day("2026-04-10"),
         history_start=day("2025-07-01"),
     )
     assert_rows(
-        lift.select("campaign_id", "compared_months", "estimable", "expected_meetings", "extra_meetings"),
+        lift.select(
+            "campaign_id", "compared_months", "estimable", "expected_meetings", "extra_meetings"
+        ),
         [
             ("ended", 3, True, 3.0, 0.0),
             ("running", 3, True, 3.0, 0.0),

@@ -48,7 +48,8 @@ def test_replacing_a_flat_table_writes_once_and_a_failure_keeps_the_old_rows(war
         table.replace(rows(*values))
         assert_rows(table.snapshot(), values)
     with pytest.raises(PySparkException, match="broken"):
-        table.replace(rows(*STORED).repartition(2).withColumn("n", F.raise_error("broken").cast("long")))
+        broken = F.raise_error("broken").cast("long")
+        table.replace(rows(*STORED).repartition(2).withColumn("n", broken))
     assert_rows(table.snapshot(), STORED[1:])
     assert not Path(table.folder, "changes").exists()
 

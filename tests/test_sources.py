@@ -14,7 +14,12 @@ from funnelmart.sinks.warehouse import RAW
 from funnelmart.sources import Sources, corrections, csv_folders, csv_lines, spend_exports
 from funnelmart.sources.profile import profile_columns
 from tests.support.compare import assert_rows, assert_same_table
-from tests.support.faults import configured, data_files, stopped_before_noting, stopped_while_overwriting
+from tests.support.faults import (
+    configured,
+    data_files,
+    stopped_before_noting,
+    stopped_while_overwriting,
+)
 from tests.support.rows import accounts, day, exports, frame
 
 HEADER = "account_id,account_name,industry,employee_count,client_id"

@@ -69,7 +69,8 @@ def test_sources_are_found_and_models_published_by_name(spark):
 
 def test_a_new_session_sees_later_rows_through_a_lasting_view(spark):
     def deliver(*rows):
-        frame(spark, SPEND_AS_TEXT, list(rows)).write.saveAsTable("landed.raw_ad_spend", mode="append")
+        delivery = frame(spark, SPEND_AS_TEXT, list(rows))
+        delivery.write.saveAsTable("landed.raw_ad_spend", mode="append")
 
     spark.sql("CREATE SCHEMA landed")
     deliver(("k1", "2026-03-01", "1.5"), (None, None, None))

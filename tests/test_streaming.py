@@ -143,7 +143,8 @@ def test_a_late_event_corrects_the_next_row_and_rewrites_nothing_else(spark, war
 def test_a_batch_writes_only_the_keys_that_it_changes_until_compaction(spark, warehouse, job_type):
     def visits(accounts):
         kinds = ("click", "form_fill")
-        return arrivals(spark, *(dict(account_id=f"a{n}", event_type=t) for n in accounts for t in kinds))
+        rows = (dict(account_id=f"a{n}", event_type=kind) for n in accounts for kind in kinds)
+        return arrivals(spark, *rows)
 
     job = job_type(warehouse)
     current = feed(job, visits(range(500)), visits([1, 2, 600]), visits([2])).toArrow()

@@ -23,7 +23,7 @@ def test_momentum_needs_a_strict_rise_or_a_fall_without_any(spark):
     days = ("2026-01-01", "2026-02-28", "2026-03-31")
     rows = events(
         spark,
-        *(event(name, on) for name in counts for on, n in zip(days, counts[name]) for _ in range(n)),
+        *(event(who, on) for who in counts for on, n in zip(days, counts[who]) for _ in range(n)),
         event("up", "2025-12-31", revenue=7),
         event("up", "2026-04-01", revenue=100),
         event("up", None, revenue=100),
