@@ -10,12 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from funnelmart.llm.arrays import binary_array, flat_bytes, rebatched
+from funnelmart.llm.arrays import binary_array, bounds_of, flat_bytes, rebatched
 
 BATCH_BYTES = 4 * 1024 * 1024
 REMEMBERED_WORDS = 1_000_000
-WORDS_PER_CALL = 10_000
-_PROBE = "It's 1,024 words  of text \n\n  on\ttwo lines; été d'or, isn't it ? "
+WORDS_PER_CALL = 500
+# A noncharacter. As a token of its own, it lets one call encode many words and keep them apart.
+_SEPARATOR = "\uffff"
+_ID_LISTS = pa.large_list(pa.uint32())
+_PROBE = "It's 1,024 words  of text.\n\n  On\ttwo \nlines; été d'or, e.g. isn't it... ? "
 
 
 @dataclass(frozen=True)
@@ -31,31 +34,40 @@ class Vocabulary:
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
         return cls(path.read_text(encoding="utf-8"), end_id)
 
+    def tokenizer(self) -> Tokenizer:
+        """A new tokenizer that neither cuts nor pads."""
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def id_type(self) -> str:
         """The narrowest little-endian NumPy type that holds every id."""
-        largest = max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
+        largest = max(self.end_id, *self.tokenizer().get_vocab().values())
         return "<u2" if largest < 1 << 16 else "<u4"
 
 
 class Encoder:
     """Gives the ids of ``encode(text, add_special_tokens=False)``, followed by the end id.
 
-    Most tokenizers never merge across a space that follows a word. Texts are then cut there, and
-    the library sees only words that are new. Any other tokenizer is given whole texts.
+    Most tokenizers never merge across the end of a word. Texts are then cut there, and the library
+    sees only words that are new. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end_id = vocabulary.end_id
+        self._vocabulary, self._separating = vocabulary, vocabulary.tokenizer()
+        self._plain: Tokenizer | None = None
+        added = [token.content for token in self._separating.get_added_tokens_decoder().values()]
+        probe = " ".join([*added, _PROBE])
+        expected = self._separating.encode(probe, add_special_tokens=False).ids
+        self._separating.add_tokens([_SEPARATOR])
+
+        self._by_word = True
+        self._forget()
+        self._by_word = self.encode(pa.array([probe]))[0][:-1].tolist() == expected
         self._forget()
-        probe = pa.array([_PROBE])
-        data, bounds = flat_bytes(probe)
-        by_word = self._encoded(binary_array(data, _word_bounds(data, bounds)))
-        self._by_word = by_word.flatten().equals(self._encoded(probe).flatten())
 
     def encode_batches(
         self, batches: Iterable[pa.RecordBatch]
@@ -71,7 +83,7 @@ class Encoder:
         words = binary_array(data, cuts).dictionary_encode()
         ids = self._remembered(words.dictionary).take(words.indices)
         ends = ids.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:])]
-        closed = np.insert(ids.flatten().to_numpy(), ends, self._end_id)
+        closed = np.insert(ids.flatten().to_numpy(), ends, self._vocabulary.end_id)
         return np.split(closed, ends + np.arange(1, len(ends) + 1))[:-1]
 
     def _remembered(self, words: pa.Array) -> pa.Array:
@@ -90,20 +102,32 @@ class Encoder:
         self._ids = self._encoded(self._words)
 
     def _encoded(self, words: pa.Array) -> pa.Array:
-        ids = []
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL].cast(pa.string()).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids.extend(encoding.ids for encoding in encodings)
-        return pa.array(ids, pa.large_list(pa.uint32()))
+        calls = (words.slice(at, WORDS_PER_CALL) for at in range(0, len(words), WORDS_PER_CALL))
+        lists = [self._encoded_together(some.cast(pa.string()).to_pylist()) for some in calls]
+        return pa.chunked_array(lists, _ID_LISTS).combine_chunks()
+
+    def _encoded_together(self, words: list[str]) -> pa.Array:
+        joined = _SEPARATOR.join(words)
+        if not self._by_word or joined.count(_SEPARATOR) >= len(words):
+            self._plain = self._plain or self._vocabulary.tokenizer()
+            encodings = self._plain.encode_batch_fast(words, add_special_tokens=False)
+            return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+        (encoding,) = self._separating.encode_batch_fast([joined], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        separators = np.flatnonzero(ids == self._separating.token_to_id(_SEPARATOR))
+        lengths = np.diff(separators, prepend=-1, append=len(ids)) - 1
+        return pa.LargeListArray.from_arrays(bounds_of(lengths), np.delete(ids, separators))
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each space in them that surely follows no white space."""
-    ends_word = (data > 0x20) & (data < 0x7F)
+    """The bounds of the texts, and the places in them at which a word surely ends."""
+    is_visible = (data > 0x20) & (data < 0x7F)
     # U+00C0 to U+07FF take two bytes, and none of them is white space.
-    ends_word[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_gap = (data == ord(" ")) | (data == ord("\n"))
+    is_stop = (data == ord(".")) | (data == ord(","))
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[1:-1] = (data[1:] == 0x20) & ends_word[:-1]
+    is_bound[1:-1] = is_visible[:-1] & is_gap[1:] | is_letter[:-1] & is_stop[1:]
     is_bound[text_bounds] = True
     return np.flatnonzero(is_bound)

@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 
 from funnelmart.llm.tokenization import Encoder, Vocabulary
 
-FRAGMENTS = [*" \n\t\r\xa0\x85 　́'éΣİ中😀1.", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\xa0\x85 　́'éΣİ中😀1.,\uffff", "  ", "'s", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 
 
