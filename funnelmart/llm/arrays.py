@@ -69,7 +69,7 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive values, in ``log2(width)`` passes."""
     hashes = values.astype(np.uint64)
     for step in doubling_steps(width):
-        # Without the step, the two middle values of four would be mixed alike.
+        # Adding the step keeps a run of zeros from hashing to zero at every level.
         hashes = mixed(hashes[:-step] + np.uint64(step)) + hashes[step:]
     return mixed(hashes)
 
