@@ -10,7 +10,7 @@ from funnelmart.functions.dates import month_number
 from funnelmart.functions.numbers import ratio
 from funnelmart.operators import filters
 from funnelmart.operators.joins import join_on, lookup
-from funnelmart.scratch import written
+from funnelmart.scratch import temporary_copy, written
 from funnelmart.staging.dimensions import campaign_plans, target_accounts
 
 # Accounts are similar if they agree in all of these.
@@ -41,8 +41,12 @@ def campaign_lift(
     Reach is not random, so a campaign that finds accounts just as they warm up will look better
     than it is.
     """
-    targets = written(_targets_with_meetings(events, accounts), "targets")
     periods = _compared_periods(campaigns, run_date, history_start)
+    with temporary_copy(_targets_with_meetings(events, accounts)) as targets:
+        return written(_lift(events, periods, targets), "lift")
+
+
+def _lift(events: DataFrame, periods: DataFrame, targets: DataFrame) -> DataFrame:
     touches = events.select(*CAMPAIGN_KEY, "account_id", "event_date")
     exposures = (
         lookup(touches, periods, CAMPAIGN_KEY, "inner")

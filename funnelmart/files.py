@@ -21,15 +21,6 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def any_file_in(spark: SparkSession, folder: str) -> str | None:
-    """The location of one of a folder's files, if there is any."""
-    file_system, path = hadoop_path(spark, folder)
-    if not file_system.exists(path):
-        return None
-    listing = file_system.listFiles(path, False)
-    return listing.next().getPath().toString() if listing.hasNext() else None
-
-
 def write_line(spark: SparkSession, location: str, line: str) -> None:
     """Create or update a file, such that a reader gets either the old line or the new one."""
     file_system, draft = hadoop_path(spark, _draft_of(location))

@@ -9,7 +9,7 @@ from funnelmart import files
 from funnelmart.domain import LOOKBACK_MONTHS
 from funnelmart.incremental.trend import lookback_batch, lookback_cutoff
 from funnelmart.marts.engagement import TREND_KEY
-from funnelmart.scratch import checkpointed
+from funnelmart.scratch import temporary_copy
 from funnelmart.sinks import keyed
 from funnelmart.sinks.table import Layout, Table
 from funnelmart.sinks.warehouse import REPORT, Warehouse
@@ -34,12 +34,13 @@ class TrendRuns:
         """Refresh the table and log the cutoff, the size of the batch and the table's totals."""
         stored = self.table.read()
         cutoff = self._cutoff(run_no, stored)
-        batch = checkpointed(lookback_batch(events, stored, cutoff))
-        keyed.upsert(self.table, batch, TREND_KEY)
+        with temporary_copy(lookback_batch(events, stored, cutoff)) as batch:
+            batch_rows = batch.count()
+            keyed.replace_keys(self.table, batch, TREND_KEY)
         entry = self.table.read().agg(
             F.lit(run_no).alias("run_no"),
             F.lit(cutoff).alias("cutoff_month"),
-            F.lit(batch.count()).cast("long").alias("batch_rows"),
+            F.lit(batch_rows).cast("long").alias("batch_rows"),
             F.count("*").alias("table_rows"),
             F.coalesce(F.sum("total_events"), F.lit(0)).alias("table_events"),
         )

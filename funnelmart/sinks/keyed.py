@@ -39,7 +39,7 @@ def upsert(
         table.replace(_living(batch, deleted))
         return
     with temporary_copy(batch) as rows:
-        _replace_keys(table, rows, keys, deleted)
+        replace_keys(table, rows, keys, deleted)
 
 
 def merge(
@@ -67,7 +67,7 @@ def merge(
         )
         changes = checkpointed(join_on(rows, previous, keys, "left").withColumn("action", action))
     differing = changes.where(F.col("action") != UNCHANGED).select(*batch.columns)
-    _replace_keys(table, differing, keys, deleted)
+    replace_keys(table, differing, keys, deleted)
     return changes
 
 
@@ -104,12 +104,8 @@ def add_up(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return combine
 
 
-def _living(batch: DataFrame, deleted: Column | None) -> DataFrame:
-    return batch if deleted is None else batch.where(~deleted)
-
-
-def _replace_keys(
-    table: Table, batch: DataFrame, keys: Sequence[str], deleted: Column | None
+def replace_keys(
+    table: Table, batch: DataFrame, keys: Sequence[str], deleted: Column | None = None
 ) -> None:
     """Upsert a batch that is cheap to read, which happens three times, into an existing table."""
 
@@ -128,3 +124,7 @@ def _replace_keys(
         table.rewrite(laid_over(stored))
     else:
         table.rewrite_partitions(touched)
+
+
+def _living(batch: DataFrame, deleted: Column | None) -> DataFrame:
+    return batch if deleted is None else batch.where(~deleted)

@@ -134,10 +134,14 @@ class Table:
         After a stop, the table is repaired by writing the same rows again.
         """
         state = self._recover()
-        if batch_id is None and not self.layout.partition_by and state == self._state_of(rows):
-            self._write(rows, whole_table=False)
-        else:
+        if batch_id is not None or state != self._state_of(rows):
             self.rewrite(rows, batch_id)
+            return
+        old_files = self._file_names()
+        self._write(rows, whole_table=False)
+        # Spark leaves alone the partitions that there are no new rows for.
+        if outdated := old_files & self._file_names():
+            self.rewrite(self.read().where(~F.col("_metadata.file_name").isin(outdated)))
 
     def rewrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Like :meth:`replace`, for rows that may be derived from this table."""
@@ -185,6 +189,10 @@ class Table:
         file_system, own_copy = files.hadoop_path(self.spark, self._change_path)
         file_system.delete(own_copy, True)
 
+    def _file_names(self) -> set[str]:
+        paths = self.read().inputFiles() if files.exists(self.spark, self.data_path) else []
+        return {path.rpartition("/")[2] for path in paths}
+
     def _state_of(self, rows: DataFrame, last_batch: int | None = None) -> _State:
         schema, layout = rows.schema.toNullable().jsonValue(), self.layout
         return _State(schema, list(layout.partition_by), list(layout.version_key), last_batch)
@@ -201,31 +209,16 @@ class Table:
         return state
 
     def _write(self, rows: DataFrame, whole_table: bool) -> None:
-        if not whole_table and not self.layout.partition_by:
-            self._swap_data_folder(rows)
-            return
+        rows, path, columns = self.layout.arrange(rows), self.data_path, self.layout.partition_by
+        if not whole_table and not columns:
+            rows = rows.withColumn(_DATA_COLUMN, F.lit(_DATA_VALUE))
+            path, columns = self.folder, (_DATA_COLUMN,)
         (
-            self.layout.arrange(rows)
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "static" if whole_table else "dynamic")
-            .partitionBy(*self.layout.partition_by)
-            .parquet(self.data_path)
-        )
-
-    def _swap_data_folder(self, rows: DataFrame) -> None:
-        """Overwrite the data as the one partition of the table's folder."""
-        old_file = files.any_file_in(self.spark, self.data_path)
-        (
-            self.layout.arrange(rows)
-            .withColumn(_DATA_COLUMN, F.lit(_DATA_VALUE))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(_DATA_COLUMN)
-            .parquet(self.folder)
+            .partitionBy(*columns)
+            .parquet(path)
         )
-        # Spark leaves a partition alone if there are no rows for it.
-        if files.any_file_in(self.spark, self.data_path) == old_file:
-            self._write(rows.limit(0), whole_table=True)
 
     def _scan(self, state: _State | None) -> DataFrame:
         if state is None:

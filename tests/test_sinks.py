@@ -42,17 +42,20 @@ def test_replacing_removes_old_partitions_whatever_the_session_default(spark, ta
     assert not list(Path(table.folder, "changes").iterdir())
 
 
-def test_replacing_a_flat_table_writes_once_and_a_failure_keeps_the_old_rows(warehouse, rows):
-    table = warehouse.table(MART, "flat")
-    for values in (STORED, [], STORED[:1], STORED[1:]):
+@pytest.mark.parametrize("layout", [Layout(), Layout(("part",))], ids=["flat", "partitioned"])
+def test_replacing_writes_once_and_a_failure_keeps_the_old_rows(warehouse, rows, layout):
+    table = warehouse.table(MART, "replaced", layout)
+    for values in (STORED[:1], STORED[1:]):
         table.replace(rows(*values))
-        assert_rows(table.snapshot(), values)
     with pytest.raises(PySparkException, match="broken"):
         broken = F.raise_error("broken").cast("long")
         table.replace(rows(*STORED).repartition(2).withColumn("n", broken))
     assert_rows(table.snapshot(), STORED[1:])
     assert not Path(table.folder, "changes").exists()
 
+    for values in ([], [], STORED[3:]):
+        table.replace(rows(*values))
+        assert_rows(table.snapshot(), values)
     with stopped_while_overwriting(table):
         table.replace(rows(*STORED))
     table.replace(rows(*STORED))
