@@ -9,6 +9,12 @@ def hadoop_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def as_uri(spark: SparkSession, location: str) -> str:
+    """The location as Spark understands it, spelled out for a library with other defaults."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = hadoop_path(spark, location)
