@@ -1,4 +1,8 @@
-"""Files in formats that Spark has no writer for, on any shared file system that Arrow reaches."""
+"""Files in formats that Spark has no writer for, on any shared file system that Arrow reaches.
+
+Folders are given as full URIs. Arrow would take a bare path for one on the task's own machine,
+where Spark takes it for one on the cluster's default file system.
+"""
 
 import uuid
 from collections.abc import Iterator
@@ -9,12 +13,12 @@ from pyarrow.fs import FileSystem
 
 
 @contextmanager
-def created(folder: str, name: str) -> Iterator[pa.NativeFile]:
+def created(uri: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears under its name only once it is whole.
 
     Each attempt of a task writes a hidden draft of its own, so a lost or doubled one does no harm.
     """
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = FileSystem.from_uri(uri)
     file_system.create_dir(path)
     draft = f"{path}/.{name}.{uuid.uuid4().hex}"
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
@@ -22,7 +26,7 @@ def created(folder: str, name: str) -> Iterator[pa.NativeFile]:
     file_system.move(draft, f"{path}/{name}")
 
 
-def opened(folder: str, name: str) -> pa.NativeFile:
+def opened(uri: str, name: str) -> pa.NativeFile:
     """A file to read at any offset."""
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = FileSystem.from_uri(uri)
     return file_system.open_input_file(f"{path}/{name}")

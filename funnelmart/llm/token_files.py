@@ -56,10 +56,11 @@ def write_token_files(
     """
     if files.exists(docs.sparkSession, folder):
         raise FileExistsError(folder)
+    uri = files.as_uri(docs.sparkSession, folder)
     texts = docs.select(document_id(), whole_text().alias("text"))
     id_type = vocabulary.id_type()
     dictionary = _trained_dictionary(texts, vocabulary, id_type, sample_documents)
-    with created(folder, DICTIONARY_FILE) as stream:
+    with created(uri, DICTIONARY_FILE) as stream:
         stream.write(dictionary)
     header = struct.pack(_HEADER, _MAGIC, id_type.encode(), hashlib.sha256(dictionary).digest())
 
@@ -70,7 +71,7 @@ def write_token_files(
         name = f"part-{TaskContext.get().partitionId():06d}.tokens"
         shared = zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(level, shared, write_checksum=True)
-        with created(folder, name) as stream:
+        with created(uri, name) as stream:
             stream.write(header)
             for batch, documents in Encoder(vocabulary).encode_batches(chain([first], batches)):
                 frames = [compressor.compress(ids.astype(id_type)) for ids in documents]
@@ -104,14 +105,15 @@ def read_token_files(spark: SparkSession, folder: str, where: Column | None = No
     ``where`` selects rows of the index, and only their frames are read. Reading fails on a damaged
     frame, and on a file that was made with another dictionary.
     """
-    with opened(folder, DICTIONARY_FILE) as stream:
+    uri = files.as_uri(spark, folder)
+    with opened(uri, DICTIONARY_FILE) as stream:
         dictionary = stream.read()
 
     def read_frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices_of(batch["n_tokens"].to_numpy(), _TOKENS_PER_BATCH):
                 entries = batch[rows]
-                ids = list(_decoded(folder, dictionary, entries.to_pylist()))
+                ids = list(_decoded(uri, dictionary, entries.to_pylist()))
                 yield pa.record_batch(
                     {
                         "doc_id": entries["doc_id"],
@@ -157,14 +159,14 @@ def _with_starts(frames: DataFrame) -> DataFrame:
     return join_on(frames, file_starts, ["file"]).withColumn("start", start)
 
 
-def _decoded(folder: str, dictionary: bytes, entries: list[dict]) -> Iterator[np.ndarray]:
+def _decoded(uri: str, dictionary: bytes, entries: list[dict]) -> Iterator[np.ndarray]:
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
     for name, frames in groupby(entries, itemgetter("file")):
-        with opened(folder, name) as stream:
+        with opened(uri, name) as stream:
             header = stream.read_at(struct.calcsize(_HEADER), 0)
             magic, id_type, dictionary_hash = struct.unpack(_HEADER, header)
             if magic != _MAGIC or dictionary_hash != hashlib.sha256(dictionary).digest():
-                raise ValueError(f"{name} was not written with the dictionary in {folder}.")
+                raise ValueError(f"{name} was not written with the dictionary in {uri}.")
             for frame in frames:
                 serialized = decompressor.decompress(stream.read_at(frame["size"], frame["offset"]))
                 yield np.frombuffer(serialized, id_type.decode())

@@ -54,6 +54,7 @@ def write_archives(
     """
     if files.exists(pages.sparkSession, folder):
         raise FileExistsError(folder)
+    uri = files.as_uri(pages.sparkSession, folder)
     seconds = F.lit(None) if fetched_at is None else F.unix_seconds(fetched_at.cast("timestamp"))
     capture = F.struct(
         F.col("page_id").isNull().alias("no_id"),
@@ -77,7 +78,7 @@ def write_archives(
         if first is None:
             return
         name, records = f"part-{TaskContext.get().partitionId():06d}.warc.gz", 0
-        with created(folder, name) as stream:
+        with created(uri, name) as stream:
             for batch in rebatched(chain([first], batches), "payload", _BATCH_BYTES):
                 for row in batch.to_pylist():
                     stream.write(_record(**row).compressed(level))
@@ -99,11 +100,12 @@ def index_archives(
     ``file``, ``offset`` and ``length``. Digests are computed anew, and a damaged or shortened file
     is an error. A revisit has no ``payload_bytes``, and ``refers_to`` its response's ``record_id``.
     """
+    uri = files.as_uri(spark, folder)
 
     def sorted_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in (row for batch in batches for row in batch.to_pylist()):
             name, seen = archive["file"], 0
-            with opened(folder, name) as stream:
+            with opened(uri, name) as stream:
                 lines = (_index_line(name, *placed) for placed in read_records(stream))
                 while run := sorted(islice(lines, run_lines)):
                     yield pa.record_batch({"run": [f"{name}:{seen}"] * len(run), "line": run})
@@ -150,11 +152,12 @@ def resolve_revisits(index: DataFrame) -> DataFrame:
 
 def read_payloads(index: DataFrame, folder: str) -> DataFrame:
     """The ``page_id``, ``payload_digest`` and ``payload`` of the responses in some index rows."""
+    uri = files.as_uri(index.sparkSession, folder)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, capture in enumerate(batch.to_pylist()):
-                with opened(folder, capture["file"]) as stream:
+                with opened(uri, capture["file"]) as stream:
                     stream.seek(capture["offset"])
                     payload = next(read_records(stream))[2].payload
                 described = batch.slice(row, 1).select(["page_id", "payload_digest"])
