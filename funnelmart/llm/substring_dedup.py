@@ -1,17 +1,15 @@
 """Removing long repeated strings by longest previous factors over a partitioned suffix array.
 
-Two suffixes matter to each other only if their first ``min_bytes`` bytes are equal. They then have
-the same *anchor*, the least hash of any short string in those bytes. So suffixes are dealt into
-buckets by anchor, and each bucket is a suffix array of its own. Consecutive suffixes mostly share
-an anchor and travel as one *segment* of text, which costs about three bytes per suffix before
-compression, rather than ``min_bytes``.
+Two suffixes matter to each other only if their first ``min_bytes`` bytes are equal, and they then
+have the same anchor (see ``segments``). So suffixes are dealt into buckets by anchor, and each
+bucket is a suffix array of its own. Consecutive suffixes mostly share an anchor and travel as one
+segment of text, which costs about three bytes per suffix rather than ``min_bytes``.
 
 Buckets are measured before they are shuffled. The segments of an overfull one take another turn:
 identical ones are reduced to their first by aggregation, and the rest are cut again by a longer
 anchor. The last anchor is the whole string, so any skew ends there, and nothing is left out.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,20 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelmart.llm.arrays import (
-    binary_array,
-    bounds_of,
-    byte_lengths,
-    doubling_steps,
-    flat_bytes,
-    mixed,
-    ranges,
-    rebatched,
-    slices_of,
-    window_hashes,
-)
+from funnelmart.llm.arrays import binary_array, bounds_of, byte_lengths, flat_bytes, slices_of
+from funnelmart.llm.compression import trained_dictionary
 from funnelmart.llm.documents import BROADCAST_BYTES, document_key, whole_text
-from funnelmart.llm.suffix_array import longest_previous_factors, suffix_order
+from funnelmart.llm.segments import PLACE, Dealing
 from funnelmart.operators.joins import lookup
 from funnelmart.scratch import Workspace, workspace, written
 
@@ -40,13 +28,10 @@ MIN_BYTES = 200
 BUCKET_BYTES = 32 * 1024 * 1024
 # Overfull buckets are marked in a bitmap for all tasks, which this bounds to 16 MB.
 MAX_BUCKETS = 1 << 27
-_PARCEL_BYTES = 4 * 1024 * 1024
-_CACHE_BYTES = 32 * 1024
-_SORT_BYTES = 128 * 1024
-
-# A place in the corpus, in the order that decides which copy is the first.
-_PLACE = ("no_id", "doc_id", "text_hash", "start")
-_PLACE_SCHEMA = "no_id boolean, doc_id long, text_hash long, start long"
+# The shuffle's dictionary is trained on so many texts, and so many bytes of each.
+_SAMPLE_TEXTS, _SAMPLE_BYTES = 4000, 1000
+_BATCH_BYTES = 4 * 1024 * 1024
+_PLACE_SCHEMA = "no_id boolean, doc_id long, text_hash long, start int"
 
 
 def remove_repeats(
@@ -66,10 +51,21 @@ def remove_repeats(
     documents. Repeated rows are the same document, so they do not remove each other.
     """
     texts = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("data"))
-    found = _repeated_spans(texts, min_bytes, keep_first, bucket_bytes)
-    spans = F.coalesce("spans", F.array())
-    marked = texts.join(found, "key", "left").withColumn("spans", spans)
-    return marked.select(
+    pieces = texts.where(F.octet_length("data") >= min_bytes).select(
+        F.col("key.doc_id").isNull().alias("no_id"),
+        F.coalesce("key.doc_id", F.lit(0)).alias("doc_id"),
+        "key.text_hash",
+        F.lit(0).alias("start"),
+        "data",
+    )
+    sample = pieces.select(F.substring("data", 1, _SAMPLE_BYTES)).take(_SAMPLE_TEXTS)
+    dictionary = trained_dictionary([bytes(opening) for (opening,) in sample])
+    with workspace(docs.sparkSession, "segments") as scratch:
+        search = _Search(min_bytes, keep_first, bucket_bytes, dictionary, scratch)
+        found = written(_merged(search.runs(pieces, min_bytes - min_bytes // 8)), "repeated-spans")
+
+    marked = lookup(texts, found, ["key"], "left", BROADCAST_BYTES)
+    return marked.withColumn("spans", F.coalesce("spans", F.array())).select(
         "key.doc_id",
         F.octet_length("data").cast("long").alias("n_bytes"),
         "spans",
@@ -78,232 +74,91 @@ def remove_repeats(
 
 
 @dataclass(frozen=True)
-class _Dealing:
-    """How one turn cuts texts into segments and deals them into buckets."""
-
+class _Search:
     min_bytes: int
-    choices: int
-    buckets: int
-
-    def segments(self, texts: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-        """The segments, their offsets in the batch's bytes, and their lengths.
-
-        Each has its place, ``anchor`` and ``bucket``, and tells if the anchor ``recurs`` in it.
-        """
-        data, bounds = flat_bytes(texts["data"])
-        anchors, just_entered = self._anchors(data)
-        opens = np.ones(len(anchors) + 1, bool)
-        opens[1:-1] = anchors[1:] != anchors[:-1]
-        # A run of one byte never changes its anchor, so segments are also cut by size.
-        opens[:: _CACHE_BYTES if self.choices > 1 else 1] = True
-        past_last = bounds[1:] - self.min_bytes + 1
-        opens[bounds[:-1]] = opens[past_last] = True
-        cuts = np.flatnonzero(opens)
-        rows = np.searchsorted(bounds, cuts[:-1], "right") - 1
-        inside = cuts[:-1] < past_last[rows]
-        offsets, suffixes, rows = cuts[:-1][inside], np.diff(cuts)[inside], rows[inside]
-        segments = pa.record_batch(
-            {name: texts[name].take(rows) for name in _PLACE[:-1]}
-            | {
-                "start": texts["start"].to_numpy()[rows] + offsets - bounds[rows],
-                "anchor": anchors[offsets].astype(np.uint32),
-                "recurs": np.logical_or.reduceat(just_entered & ~opens[:-1], cuts[:-1])[inside],
-                "bucket": (mixed(anchors[offsets]) % np.uint64(self.buckets)).astype(np.int64),
-            }
+    keep_first: bool
+    bucket_bytes: int
+    dictionary: bytes
+    scratch: Workspace
+
+    def runs(self, pieces: DataFrame, choices: int) -> DataFrame:
+        """Byte ranges, which may overlap, covered by the repeated strings within the pieces."""
+        dealing, keep_first = self._dealing(pieces, choices), self.keep_first
+        overfull = self._overfull(pieces, dealing)
+
+        def search(parcels: pa.Table) -> pa.Table:
+            return dealing.search(parcels, keep_first)
+
+        parcels = pieces.mapInArrow(
+            lambda batches: dealing.parcels(batches, ~overfull),
+            "bucket long, heads binary, texts binary",
         )
-        return segments, offsets, suffixes + self.min_bytes - 1
-
-    def loads(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes that each batch would send to each bucket."""
-        for texts in rebatched(batches, "data", _PARCEL_BYTES):
-            segments, _, lengths = self.segments(texts)
-            buckets, inverse = np.unique(segments["bucket"].to_numpy(), return_inverse=True)
-            yield pa.record_batch({"bucket": buckets, "load": np.bincount(inverse, lengths)})
-
-    def cut(self, batches: Iterable[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """The segments of the marked buckets with their ``data``, each batch in order of bucket."""
-        growth = max(1, self.min_bytes // self.choices)
-        for texts in rebatched(batches, "data", max(1, _PARCEL_BYTES // growth)):
-            segments, offsets, lengths = self.segments(texts)
-            buckets = segments["bucket"].to_numpy()
-            chosen = np.flatnonzero(bitmap[buckets >> 3] >> (buckets & 7) & 1)
-            chosen = chosen[np.argsort(buckets[chosen], kind="stable")]
-            text = flat_bytes(texts["data"])[0].tobytes()
-            spans = zip(offsets[chosen].tolist(), (offsets + lengths)[chosen].tolist())
-            data = pa.array([text[start:stop] for start, stop in spans], pa.binary())
-            yield segments.take(chosen).append_column("data", data)
-
-    def _anchors(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each suffix's anchor, and whether that is the last of its choices."""
-        anchors = np.empty(len(data) - self.min_bytes + 1, np.uint64)
-        is_last = np.empty(len(anchors), bool)
-        for start in range(0, len(anchors), _CACHE_BYTES):
-            stop = start + _CACHE_BYTES
-            stretch = data[start : stop + self.min_bytes - 1]
-            least = hashes = window_hashes(stretch, self.min_bytes - self.choices + 1)
-            for step in doubling_steps(self.choices):
-                least = np.minimum(least[:-step], least[step:])
-            anchors[start:stop], is_last[start:stop] = least, least == hashes[self.choices - 1 :]
-        return anchors, is_last
-
+        runs = parcels.groupBy("bucket").applyInArrow(search, f"{_PLACE_SCHEMA}, stop int")
+        if not overfull.any():
+            return runs
+        crowded = pieces.mapInArrow(
+            lambda batches: dealing.rows(batches, overfull), f"{_PLACE_SCHEMA}, data binary"
+        )
+        return runs.union(self._crowded_runs(self.scratch.written(crowded), choices))
 
-def _repeated_spans(
-    texts: DataFrame, min_bytes: int, keep_first: bool, bucket_bytes: int
-) -> DataFrame:
-    """Each ``key`` that has any, with its maximal ``spans`` in order."""
-    pieces = texts.where(F.octet_length("data") >= min_bytes).select(
-        F.col("key.doc_id").isNull().alias("no_id"),
-        F.coalesce("key.doc_id", F.lit(0)).alias("doc_id"),
-        "key.text_hash",
-        F.lit(0).cast("long").alias("start"),
-        "data",
-    )
+    def _crowded_runs(self, segments: DataFrame, choices: int) -> DataFrame:
+        """Copies of a whole segment are runs. Its first copy goes on with a longer anchor."""
+        placed = segments.select(F.struct(*PLACE).alias("place"), "data")
+        distinct = self.scratch.written(
+            placed.groupBy("data").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+        )
+        repeated = distinct.where(F.col("first") != F.col("last"))
+        copies = lookup(placed, repeated, ["data"], "inner", BROADCAST_BYTES)
+        if self.keep_first:
+            copies = copies.where(F.col("place") != F.col("first"))
+        runs = copies.select("place.*", F.col("place.start") + F.octet_length("data"))
+        if choices == 1:
+            return runs
+        return runs.union(self.runs(distinct.select("first.*", "data"), max(1, choices // 12)))
+
+    def _dealing(self, pieces: DataFrame, choices: int) -> Dealing:
+        """Several buckets for each task, and enough that the average one is a quarter full."""
+        total = pieces.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+        expected = total * (1 + 2 * self.min_bytes / (choices + 1))
+        tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = min(int(4 * max(tasks, expected / self.bucket_bytes)), MAX_BUCKETS)
+        return Dealing(self.min_bytes, choices, buckets, self.dictionary)
+
+    def _overfull(self, pieces: DataFrame, dealing: Dealing) -> np.ndarray:
+        """A bitmap of the buckets that one task could not hold."""
+        sent = pieces.mapInArrow(dealing.loads, "bucket long, load double")
+        loads = sent.groupBy("bucket").agg(F.sum("load").alias("load"))
+        too_large = loads.where(F.col("load") > self.bucket_bytes).select("bucket").toArrow()
+        is_overfull = np.zeros(dealing.buckets, bool)
+        is_overfull[too_large["bucket"].to_numpy()] = True
+        return np.packbits(is_overfull, bitorder="little")
+
+
+def _merged(runs: DataFrame) -> DataFrame:
+    """Each ``key`` that has runs, with the maximal ``spans`` that they make up, in order."""
     key = F.struct(F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "text_hash")
     in_order = Window.partitionBy("key").orderBy("start", "stop")
     covered = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    with workspace(texts.sparkSession, "segments") as scratch:
-        choices = min_bytes - min_bytes // 6
-        runs = _repeated_runs(pieces, min_bytes, choices, keep_first, bucket_bytes, scratch)
-        merged = (
-            runs.select(key.alias("key"), "start", "stop")
-            .withColumn("after_gap", F.col("start") > covered)
-            .withColumn("number", F.count_if("after_gap").over(in_order))
-            .groupBy("key", "number")
-            .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-        )
-        spans = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")
-        return written(merged.groupBy("key").agg(spans), "repeated-spans")
-
-
-def _repeated_runs(
-    pieces: DataFrame,
-    min_bytes: int,
-    choices: int,
-    keep_first: bool,
-    bucket_bytes: int,
-    scratch: Workspace,
-) -> DataFrame:
-    """Byte ranges, which may overlap, covered by the repeated strings that lie within the pieces.
-
-    ``choices`` is the number of short strings that a suffix's anchor is chosen from.
-    """
-    spark = pieces.sparkSession
-    total = pieces.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-    expected = total * (1 + 2 * min_bytes / (choices + 1))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = min(max(8 * tasks, int(4 * expected / bucket_bytes)), MAX_BUCKETS)
-    dealing = _Dealing(min_bytes, choices, buckets)
-
-    loads = pieces.mapInArrow(dealing.loads, "bucket long, load double").groupBy("bucket").sum("load")
-    too_large = loads.where(F.col("sum(load)") > bucket_bytes).select("bucket").toArrow()
-    is_overfull = np.zeros(buckets, bool)
-    is_overfull[too_large["bucket"].to_numpy()] = True
-    overfull = np.packbits(is_overfull, bitorder="little")
-
-    def search(parcels: pa.Table) -> pa.Table:
-        return _search_bucket(parcels, min_bytes, keep_first)
-
-    runs = (
-        pieces.mapInArrow(
-            lambda batches: _parcels(dealing.cut(batches, ~overfull)), "bucket long, parcel binary"
-        )
-        .groupBy("bucket")
-        .applyInArrow(search, f"{_PLACE_SCHEMA}, stop long")
-    )
-    if not too_large.num_rows:
-        return runs
-
-    crowded = scratch.written(
-        pieces.mapInArrow(
-            lambda batches: (cut.select([*_PLACE, "data"]) for cut in dealing.cut(batches, overfull)),
-            f"{_PLACE_SCHEMA}, data binary",
-        ).select(F.struct(*_PLACE).alias("place"), "data")
-    )
-    distinct = scratch.written(
-        crowded.groupBy("data").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    )
-    repeated = distinct.where(F.col("first") != F.col("last"))
-    copies = lookup(crowded, repeated, ["data"], "inner", BROADCAST_BYTES)
-    if keep_first:
-        copies = copies.where(F.col("place") != F.col("first"))
-    runs = runs.union(copies.select("place.*", F.col("place.start") + F.octet_length("data")))
-    if choices == 1:
-        return runs
-    firsts, fewer = distinct.select("first.*", "data"), max(1, choices // 12)
-    return runs.union(_repeated_runs(firsts, min_bytes, fewer, keep_first, bucket_bytes, scratch))
-
-
-def _parcels(segments: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's segments for a bucket as one compressed value, a third of their size."""
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for batch in segments:
-        buckets, counts = np.unique(batch["bucket"].to_numpy(), return_counts=True)
-        content, parcels = batch.drop_columns("bucket"), []
-        for start, count in zip(bounds_of(counts), counts):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, content.schema, options=options) as writer:
-                writer.write_batch(content.slice(start, count))
-            parcels.append(sink.getvalue().to_pybytes())
-        yield pa.record_batch({"bucket": buckets, "parcel": pa.array(parcels, pa.binary())})
-
-
-def _search_bucket(parcels: pa.Table, min_bytes: int, keep_first: bool) -> pa.Table:
-    """Sort a bucket's suffixes a few anchors at a time, so that the arrays stay in the cache.
-
-    An anchor that occurs once in the whole corpus is in no repeat, so its suffixes need no order.
-    """
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    segments = pa.concat_batches(
-        [
-            pa.ipc.open_stream(parcel.as_buffer(), options=options).read_next_batch()
-            for parcel in parcels["parcel"]
-        ]
-    )
-    anchors, lengths = segments["anchor"].to_numpy(), byte_lengths(segments["data"])
-    by_anchor = np.argsort(anchors)
-    counts = np.unique(anchors, return_counts=True)[1]
-    recurs = segments["recurs"].to_numpy(zero_copy_only=False)
-    by_anchor = by_anchor[np.repeat(counts > 1, counts) | recurs[by_anchor]]
-    bounds = np.append(np.unique(anchors[by_anchor], return_index=True)[1], len(by_anchor))
-    runs = [
-        _runs(segments.take(by_anchor[bounds[some.start] : bounds[some.stop]]), min_bytes, keep_first)
-        for some in slices_of(np.diff(bounds_of(lengths[by_anchor])[bounds]), _SORT_BYTES)
-    ]
-    schema = segments.select(_PLACE).schema.append(pa.field("stop", pa.int64()))
-    return pa.Table.from_batches(runs, schema)
-
-
-def _runs(segments: pa.RecordBatch, min_bytes: int, keep_first: bool) -> pa.RecordBatch:
-    """The byte ranges covered by consecutive suffixes that have a long enough match."""
-    segments = segments.sort_by([(name, "ascending") for name in _PLACE])
-    data, bounds = flat_bytes(segments["data"])
-    suffixes = np.diff(bounds) - min_bytes + 1
-    keys = [segments[name].to_numpy(zero_copy_only=False) for name in _PLACE[:-1]]
-    documents = bounds_of(np.any([key[1:] != key[:-1] for key in keys], axis=0))
-    positions = ranges(documents << 32 | segments["start"].to_numpy(), suffixes)
-
-    order, shared = suffix_order(data, ranges(bounds[:-1], suffixes), min_bytes)
-    matched = longest_previous_factors(positions[order], shared, min_bytes) > 0
-    if not keep_first:
-        matched |= longest_previous_factors(-positions[order], shared, min_bytes) > 0
-
-    found = np.sort(positions[order[matched]])
-    opens = np.diff(found, prepend=-min_bytes - 1) > min_bytes
-    first, last = found[opens], found[np.roll(opens, -1)]
-    owners = segments.select(_PLACE[:-1]).take(np.searchsorted(documents, first >> 32))
-    return owners.append_column("start", pa.array(first & 0xFFFFFFFF)).append_column(
-        "stop", pa.array((last & 0xFFFFFFFF) + min_bytes)
+    return (
+        runs.select(key.alias("key"), "start", "stop")
+        .withColumn("after_gap", F.col("start") > covered)
+        .withColumn("number", F.count_if("after_gap").over(in_order))
+        .groupBy("key", "number")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
     )
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     kept = []
-    for rows in slices_of(byte_lengths(texts), _PARCEL_BYTES):
+    for rows in slices_of(byte_lengths(texts), _BATCH_BYTES):
         data, bounds = flat_bytes(texts[rows])
         removed, counts = spans[rows].flatten(), spans[rows].value_lengths().to_numpy()
         edges = np.column_stack([removed.field("start"), removed.field("stop")])
-        edges += np.repeat(bounds[:-1], counts)[:, None]
+        edges = edges + np.repeat(bounds[:-1], counts)[:, None]
         stretches = np.diff(edges.ravel(), prepend=0, append=len(data))
         stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
-        kept.append(binary_array(data[stays], bounds - bounds_of(stretches[1::2])[bounds_of(counts)]))
+        removed_before = bounds_of(stretches[1::2])[bounds_of(counts)]
+        kept.append(binary_array(data[stays], bounds - removed_before))
     return pa.concat_arrays(kept)

@@ -44,7 +44,8 @@ def test_results_stay_the_same_when_shuffle_output_is_lost(spark, sample_dir, qu
 
 
 def test_task_code_runs_where_the_library_is_not_installed(tmp_path):
-    shipped = cloudpickle.dumps((Similarity(), Dealing(9, 3, 1, b""), Matcher(Lexicon(frozenset()))))
+    task_code = Similarity(), Dealing(9, 3, 1, b""), Matcher(Lexicon(frozenset()))
+    shipped = cloudpickle.dumps(task_code)
     program = "import pickle, sys; pickle.load(sys.stdin.buffer)[0].shingles(b'a b')"
     program += "; assert 'funnelmart' not in sys.modules"
     environment = os.environ | {"PYTHONPATH": ""}
