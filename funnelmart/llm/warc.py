@@ -31,6 +31,7 @@ from funnelmart.llm.warc_records import (
     url_key,
 )
 from funnelmart.operators.joins import lookup
+from funnelmart.operators.sieve import narrowed
 from funnelmart.scratch import temporary_copy
 
 RUN_LINES = 100_000
@@ -136,7 +137,8 @@ def resolve_revisits(index: DataFrame) -> DataFrame:
         F.col("record_id").alias("refers_to"), F.col("page_id").alias("target"), "payload_bytes"
     )
     revisits = index.where(F.col("record_type") == "revisit").drop("payload_bytes")
-    resolved = lookup(revisits, targets.distinct(), ["refers_to"], "left", BROADCAST_BYTES)
+    revisited = narrowed(targets, revisits, ["refers_to"]).distinct()
+    resolved = lookup(revisits, revisited, ["refers_to"], "left", BROADCAST_BYTES)
     return resolved.unionByName(responses, allowMissingColumns=True).select(
         "page_id",
         "payload_bytes",
