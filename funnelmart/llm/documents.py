@@ -1,12 +1,13 @@
 """Naming documents, so that a decision made on thin rows can be applied to the whole ones."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Keys have a fixed width, so this many take some 20 MB.
 BROADCAST_KEYS = 250_000
 # What a measured side of a lookup may weigh before hot keys are salted instead.
 BROADCAST_BYTES = 16 * 1024 * 1024
+TEXT_BYTES_PER_TASK = 256 * 1024 * 1024
 
 
 def whole_text() -> Column:
@@ -24,6 +25,11 @@ def document_key() -> Column:
     return F.struct(document_id(), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def tokenizing_tasks(spark: SparkSession, text_bytes: int | None) -> int:
+    """As few tasks as keep all cores busy, since each must encode every word that it meets once."""
+    return max(spark.sparkContext.defaultParallelism, (text_bytes or 0) // TEXT_BYTES_PER_TASK)
+
+
 def join_by_key(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """Join documents, as the struct ``row``, to stored rows of fixed width that have a ``key``.
 

@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 
 from funnelmart import files
 from funnelmart.llm.arrays import bounds_of, slices_of
-from funnelmart.llm.documents import document_id, whole_text
+from funnelmart.llm.compression import trained_dictionary
+from funnelmart.llm.documents import document_id, tokenizing_tasks, whole_text
 from funnelmart.llm.task_files import created, opened
 from funnelmart.llm.tokenization import Encoder, Vocabulary
 from funnelmart.operators.joins import join_on
 from funnelmart.scratch import temporary_copy
 
 DICTIONARY_FILE = "dictionary.zstd"
-DICTIONARY_BYTES = 110 * 1024
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_CHARS = 2000
 _MAGIC = b"TOKZ1"
@@ -59,7 +59,9 @@ def write_token_files(
     uri = files.as_uri(docs.sparkSession, folder)
     texts = docs.select(document_id(), whole_text().alias("text"))
     id_type = vocabulary.id_type()
-    dictionary = _trained_dictionary(texts, vocabulary, id_type, sample_documents)
+    documents, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    sample = texts.sample(min(1.0, 2 * sample_documents / max(documents, 1)), seed=0)
+    dictionary = _dictionary_for(sample, vocabulary, id_type, sample_documents)
     with created(uri, DICTIONARY_FILE) as stream:
         stream.write(dictionary)
     header = struct.pack(_HEADER, _MAGIC, id_type.encode(), hashlib.sha256(dictionary).digest())
@@ -91,7 +93,7 @@ def write_token_files(
     order = ("doc_id", "text_hash", "row")
     ordered = (
         texts.withColumns({"text_hash": F.xxhash64("text"), "row": F.spark_partition_id()})
-        .repartitionByRange(*order)
+        .repartitionByRange(tokenizing_tasks(docs.sparkSession, size), *order)
         .sortWithinPartitions(*order)
     )
     schema = "doc_id long, file string, offset long, size long, n_tokens long"
@@ -131,19 +133,13 @@ def read_token_files(spark: SparkSession, folder: str, where: Column | None = No
     return stretches.mapInArrow(read_frames, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _trained_dictionary(
-    texts: DataFrame, vocabulary: Vocabulary, id_type: str, sample_documents: int
+def _dictionary_for(
+    sample: DataFrame, vocabulary: Vocabulary, id_type: str, documents: int
 ) -> bytes:
-    share = min(1.0, 2 * sample_documents / max(texts.count(), 1))
-    opening = F.substring("text", 1, SAMPLE_CHARS).alias("text")
-    openings = texts.sample(share, seed=0).select(opening)
-    chosen = openings.orderBy(F.xxhash64("text")).limit(sample_documents).collect()
-    documents = Encoder(vocabulary).encode(pa.array([row.text for row in chosen], pa.string()))
-    samples = [ids.astype(id_type).tobytes() for ids in documents]
-    try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
-    except zstandard.ZstdError:
-        return b""
+    openings = sample.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    chosen = openings.orderBy(F.xxhash64("text")).limit(documents).collect()
+    encoded = Encoder(vocabulary).encode(pa.array([row.text for row in chosen], pa.string()))
+    return trained_dictionary([ids.astype(id_type).tobytes() for ids in encoded])
 
 
 def _with_starts(frames: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from funnelmart.llm.arrays import binary_array, bounds_of, flat_bytes, rebatched
 
 BATCH_BYTES = 4 * 1024 * 1024
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 2_000_000
 WORDS_PER_CALL = 500
 # A noncharacter. As a token of its own, it lets one call encode many words and keep them apart.
 _SEPARATOR = "\uffff"
@@ -87,30 +87,34 @@ class Encoder:
         return np.split(closed, ends + np.arange(1, len(ends) + 1))[:-1]
 
     def _remembered(self, words: pa.Array) -> pa.Array:
-        if len(self._words) > REMEMBERED_WORDS:
+        if sum(map(len, self._words)) > REMEMBERED_WORDS:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new = words.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encoded(new)])
-        return self._ids.take(places)
+        # The batch's words are far fewer than those remembered, so they make the hash table.
+        places = pc.index_in(pa.chunked_array(self._words, pa.binary()), words)
+        known = pa.chunked_array(self._ids, _ID_LISTS).filter(places.is_valid())
+        rows = np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = np.arange(len(known))
+        new = np.flatnonzero(rows < 0)
+        rows[new] = np.arange(len(known), len(words))
+        self._words.append(words.take(new))
+        self._ids.append(self._encoded(self._words[-1]))
+        return pa.concat_arrays([*known.chunks, self._ids[-1]]).take(rows)
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids = self._encoded(self._words)
+        self._words: list[pa.Array] = []
+        self._ids: list[pa.Array] = []
 
     def _encoded(self, words: pa.Array) -> pa.Array:
         calls = (words.slice(at, WORDS_PER_CALL) for at in range(0, len(words), WORDS_PER_CALL))
-        lists = [self._encoded_together(some.cast(pa.string()).to_pylist()) for some in calls]
+        lists = [self._encoded_together(some.cast(pa.string())) for some in calls]
         return pa.chunked_array(lists, _ID_LISTS).combine_chunks()
 
-    def _encoded_together(self, words: list[str]) -> pa.Array:
-        joined = _SEPARATOR.join(words)
+    def _encoded_together(self, words: pa.Array) -> pa.Array:
+        as_one = pa.ListArray.from_arrays([0, len(words)], words)
+        joined = pc.binary_join(as_one, _SEPARATOR)[0].as_py()
         if not self._by_word or joined.count(_SEPARATOR) >= len(words):
             self._plain = self._plain or self._vocabulary.tokenizer()
-            encodings = self._plain.encode_batch_fast(words, add_special_tokens=False)
+            encodings = self._plain.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
             return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
         (encoding,) = self._separating.encode_batch_fast([joined], add_special_tokens=False)
         ids = np.array(encoding.ids, np.uint32)
