@@ -250,7 +250,17 @@ def _places(profiles: DataFrame, scratch: Workspace) -> DataFrame:
     kept = scratch.written(lists.select("node", F.explode(needed).alias("signature")))
     cells = kept.groupBy("signature").agg(F.min("node").alias("cell"), F.count("*").alias("sets"))
     placed = join_on(kept, cells.where(F.col("sets") > 1), ["signature"])
-    return placed.select("cell", F.col("node").alias("set")).distinct()
+    places = placed.select("cell", F.col("node").alias("set")).distinct()
+    return _merged_cells(scratch.written(places))
+
+
+def _merged_cells(places: DataFrame) -> DataFrame:
+    """Move each cell into the least one that its own least set is in.
+
+    Near copies would otherwise fill many cells with much the same members.
+    """
+    homes = places.groupBy("set").agg(F.min("cell")).toDF("cell", "home")
+    return join_on(places, homes, ["cell"]).select(F.col("home").alias("cell"), "set").distinct()
 
 
 def _tasks(places: DataFrame, low: Column, high: Column) -> DataFrame:

@@ -42,20 +42,25 @@ class CountVectorTree:
         part, whole = self._threshold.as_integer_ratio()
         return overlap * whole >= (size_sum - overlap) * part
 
-    def candidates(self) -> Iterator[tuple[int, np.ndarray]]:
-        """Each set with the later ones that the bounds leave. All sets descend the tree at once."""
+    def candidates(self, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each set with the later ones of other labels that the bounds leave.
+
+        All sets descend the tree at once. Labels that the caller merges meanwhile prune the rest.
+        """
         pending = [(self._root, self._root.points)]
         while pending:
             node, queries = pending.pop()
-            queries = queries[queries > node.points.min()]
+            queries, inside = queries[queries > node.points.min()], labels[node.points]
+            if inside.min() == inside.max():
+                queries = queries[labels[queries] != inside[0]]
             queries = self._within(queries, node.upper, node.least_size, node.greatest_size)
             if not queries.size:
                 continue
-            pending.extend((child, queries) for child in node.children)
+            pending.extend((child, queries) for child in reversed(node.children))
             for point in () if node.children else node.points:
+                others = queries[(queries > point) & (labels[queries] != labels[point])]
                 size = self._sizes[point]
-                left = self._within(queries[queries > point], self._vectors[point], size, size)
-                if left.size:
+                if (left := self._within(others, self._vectors[point], size, size)).size:
                     yield point, left
 
     def _within(self, queries: np.ndarray, upper: np.ndarray, least: int, most: int) -> np.ndarray:
@@ -85,18 +90,15 @@ def similar_sets(
     universe, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     numbered = np.split(numbers, np.cumsum(sizes)[:-1])
     is_member = np.zeros(len(universe), bool)
-    labels = None if labels is None else labels.copy()
-    for point, others in tree.candidates():
-        if labels is not None:
-            others = others[labels[others] != labels[point]]
-        if not others.size:
-            continue
+    connects = labels is not None
+    labels = labels.copy() if connects else np.arange(len(sets))
+    for point, others in tree.candidates(labels):
         is_member[numbered[point]] = True
         shared = is_member[np.concatenate([numbered[other] for other in others.tolist()])]
         is_member[numbered[point]] = False
         overlaps = np.add.reduceat(shared, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
         similar = others[tree.is_enough(overlaps, sizes[others] + sizes[point])]
-        if labels is not None and similar.size:
+        if connects and similar.size:
             joined, firsts = np.unique(labels[similar], return_index=True)
             labels[np.isin(labels, joined)] = labels[point]
             similar = similar[firsts]

@@ -64,7 +64,8 @@ def test_the_tree_finds_every_pair_and_prunes_most_others():
     sets = [STRICT.shingles(text.encode()) for text in TEXTS]
     expected = linked(TEXTS, STRICT)
     forest = list(similar_sets(sets, STRICT.threshold, np.arange(len(sets))))
-    candidates = sum(len(left) for _, left in CountVectorTree(sets, STRICT.threshold).candidates())
+    tree = CountVectorTree(sets, STRICT.threshold)
+    candidates = sum(len(left) for _, left in tree.candidates(np.arange(len(sets))))
 
     assert sorted(similar_sets(sets, STRICT.threshold)) == expected
     assert components(len(sets), forest) == components(len(sets), expected)
