@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.llm.documents import document_id, whole_text
+from funnelmart.llm.documents import document_id, tokenizing_tasks, whole_text
 from funnelmart.llm.tokenization import Encoder, Vocabulary
 from funnelmart.scratch import Workspace, workspace, written
 
@@ -144,4 +144,6 @@ def _pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame
                 }
             )
 
-    return docs.select(document_id(), whole_text().alias("text")).mapInArrow(cut, _PIECES)
+    texts = docs.select(document_id(), whole_text().alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0]
+    return texts.coalesce(tokenizing_tasks(docs.sparkSession, size)).mapInArrow(cut, _PIECES)
