@@ -1,5 +1,8 @@
 """Naming documents, so that a decision made on thin rows can be applied to the whole ones."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +11,8 @@ BROADCAST_KEYS = 250_000
 # What a measured side of a lookup may weigh before hot keys are salted instead.
 BROADCAST_BYTES = 16 * 1024 * 1024
 TEXT_BYTES_PER_TASK = 256 * 1024 * 1024
+ARROW_BATCH_BYTES = 2 * 1024 * 1024
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -30,6 +35,20 @@ def tokenizing_tasks(spark: SparkSession, text_bytes: int | None) -> int:
     return max(spark.sparkContext.defaultParallelism, (text_bytes or 0) // TEXT_BYTES_PER_TASK)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run in the block hand their texts to Python in batches of ``ARROW_BATCH_BYTES``.
+
+    Each task holds several copies of a batch, all of them outside the heap that Spark manages.
+    """
+    before = spark.conf.get(_ARROW_BATCH_SETTING)
+    spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_ARROW_BATCH_SETTING, before)
+
+
 def join_by_key(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """Join documents, as the struct ``row``, to stored rows of fixed width that have a ``key``.
 

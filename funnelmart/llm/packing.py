@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.llm.documents import document_id, tokenizing_tasks, whole_text
+from funnelmart.llm.documents import document_id, small_batches, tokenizing_tasks, whole_text
 from funnelmart.llm.tokenization import Encoder, Vocabulary
 from funnelmart.scratch import Workspace, workspace, written
 
@@ -39,7 +39,8 @@ def pack_documents(
     null or empty text is one piece with the end id alone, and a repeated row is packed again.
     """
     named = {"ids_crc32": F.crc32("ids"), "item": F.monotonically_increasing_id()}
-    pieces = written(_pieces(docs, vocabulary, capacity).withColumns(named), "pieces")
+    with small_batches(docs.sparkSession):
+        pieces = written(_pieces(docs, vocabulary, capacity).withColumns(named), "pieces")
     places = pack_items(pieces.select("item", "length"), capacity, group_items)
     return pieces.join(places, "item").drop("item").withColumnRenamed("bin", "sequence_id")
 

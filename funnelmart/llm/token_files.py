@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from funnelmart import files
 from funnelmart.llm.arrays import bounds_of, slices_of
 from funnelmart.llm.compression import trained_dictionary
-from funnelmart.llm.documents import document_id, tokenizing_tasks, whole_text
+from funnelmart.llm.documents import document_id, small_batches, tokenizing_tasks, whole_text
 from funnelmart.llm.task_files import created, opened
 from funnelmart.llm.tokenization import Encoder, Vocabulary
 from funnelmart.operators.joins import join_on
@@ -97,7 +97,8 @@ def write_token_files(
         .sortWithinPartitions(*order)
     )
     schema = "doc_id long, file string, offset long, size long, n_tokens long"
-    with temporary_copy(ordered.mapInArrow(write_part, schema)) as frames:
+    parts = ordered.mapInArrow(write_part, schema)
+    with small_batches(docs.sparkSession), temporary_copy(parts) as frames:
         _with_starts(frames).write.parquet(f"{folder}/index")
 
 

@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from funnelmart.llm.arrays import binary_array, bounds_of, flat_bytes, rebatched
+from funnelmart.llm.word_memory import WordMemory
 
-BATCH_BYTES = 4 * 1024 * 1024
-REMEMBERED_WORDS = 2_000_000
+BATCH_BYTES = 1024 * 1024
 WORDS_PER_CALL = 500
 # A noncharacter. As a token of its own, it lets one call encode many words and keep them apart.
 _SEPARATOR = "\uffff"
@@ -55,19 +55,10 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._vocabulary, self._separating = vocabulary, vocabulary.tokenizer()
-        self._plain: Tokenizer | None = None
-        added = [token.content for token in self._separating.get_added_tokens_decoder().values()]
-        probe = " ".join([*added, _PROBE])
-        expected = self._separating.encode(probe, add_special_tokens=False).ids
-        self._separating.add_tokens([_SEPARATOR])
-
-        self._by_word = True
-        self._forget()
-        self._by_word = self.encode(pa.array([probe]))[0][:-1].tolist() == expected
-        self._forget()
+        self._end_id, words = vocabulary.end_id, _WordEncoder(vocabulary)
+        self._by_word, self._memory = True, WordMemory(words.together)
+        self._by_word = self.encode(pa.array([words.probe]))[0][:-1].tolist() == words.probe_ids
+        self._memory = WordMemory(words.together if self._by_word else words.one_by_one)
 
     def encode_batches(
         self, batches: Iterable[pa.RecordBatch]
@@ -81,41 +72,41 @@ class Encoder:
         data, bounds = flat_bytes(texts)
         cuts = _word_bounds(data, bounds) if self._by_word else np.unique(bounds)
         words = binary_array(data, cuts).dictionary_encode()
-        ids = self._remembered(words.dictionary).take(words.indices)
+        ids = self._memory.ids_of(words.dictionary).take(words.indices)
         ends = ids.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:])]
-        closed = np.insert(ids.flatten().to_numpy(), ends, self._vocabulary.end_id)
+        closed = np.insert(ids.flatten().to_numpy(), ends, self._end_id)
         return np.split(closed, ends + np.arange(1, len(ends) + 1))[:-1]
 
-    def _remembered(self, words: pa.Array) -> pa.Array:
-        if sum(map(len, self._words)) > REMEMBERED_WORDS:
-            self._forget()
-        # The batch's words are far fewer than those remembered, so they make the hash table.
-        places = pc.index_in(pa.chunked_array(self._words, pa.binary()), words)
-        known = pa.chunked_array(self._ids, _ID_LISTS).filter(places.is_valid())
-        rows = np.full(len(words), -1)
-        rows[places.drop_null().to_numpy()] = np.arange(len(known))
-        new = np.flatnonzero(rows < 0)
-        rows[new] = np.arange(len(known), len(words))
-        self._words.append(words.take(new))
-        self._ids.append(self._encoded(self._words[-1]))
-        return pa.concat_arrays([*known.chunks, self._ids[-1]]).take(rows)
-
-    def _forget(self) -> None:
-        self._words: list[pa.Array] = []
-        self._ids: list[pa.Array] = []
-
-    def _encoded(self, words: pa.Array) -> pa.Array:
+
+class _WordEncoder:
+    """The library's ids for each of some words, and for a ``probe`` text that is encoded whole."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._vocabulary, self._separating = vocabulary, vocabulary.tokenizer()
+        self._plain: Tokenizer | None = None
+        added = [token.content for token in self._separating.get_added_tokens_decoder().values()]
+        self.probe = " ".join([*added, _PROBE])
+        self.probe_ids = self._separating.encode(self.probe, add_special_tokens=False).ids
+        self._separating.add_tokens([_SEPARATOR])
+
+    def one_by_one(self, words: pa.Array) -> pa.Array:
+        self._plain = self._plain or self._vocabulary.tokenizer()
+        texts = words.cast(pa.string()).to_pylist()
+        encodings = self._plain.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+    def together(self, words: pa.Array) -> pa.Array:
         calls = (words.slice(at, WORDS_PER_CALL) for at in range(0, len(words), WORDS_PER_CALL))
-        lists = [self._encoded_together(some.cast(pa.string())) for some in calls]
+        lists = [self._in_one_call(some.cast(pa.string())) for some in calls]
         return pa.chunked_array(lists, _ID_LISTS).combine_chunks()
 
-    def _encoded_together(self, words: pa.Array) -> pa.Array:
+    def _in_one_call(self, words: pa.Array) -> pa.Array:
         as_one = pa.ListArray.from_arrays([0, len(words)], words)
         joined = pc.binary_join(as_one, _SEPARATOR)[0].as_py()
-        if not self._by_word or joined.count(_SEPARATOR) >= len(words):
-            self._plain = self._plain or self._vocabulary.tokenizer()
-            encodings = self._plain.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-            return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+        if joined.count(_SEPARATOR) >= len(words):
+            return self.one_by_one(words)
         (encoding,) = self._separating.encode_batch_fast([joined], add_special_tokens=False)
         ids = np.array(encoding.ids, np.uint32)
         separators = np.flatnonzero(ids == self._separating.token_to_id(_SEPARATOR))

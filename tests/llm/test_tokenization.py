@@ -2,8 +2,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from funnelmart.llm.documents import ARROW_BATCH_BYTES, small_batches
 from funnelmart.llm.tokenization import Encoder, Vocabulary
 
 FRAGMENTS = [*" \n\t\r\xa0\x85 　́'éΣİ中😀1.,\uffff", "  ", "'s", "the", "<|endoftext|>"]
@@ -29,3 +31,16 @@ def test_remembering_words_gives_the_ids_of_whole_texts(pair, texts):
     assert [ids.tolist() for ids in encoded] == [
         [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts
     ]
+
+
+def test_batches_are_small_inside_the_block_only(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def largest_batch() -> int:
+        texts = spark.range(1000, numPartitions=1).select(F.lpad("id", 10_000, "x"))
+        return texts.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0]
+
+    with small_batches(spark):
+        assert largest_batch() < 1.1 * ARROW_BATCH_BYTES
+    assert largest_batch() >= 10_000_000
