@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from funnelmart.domain import ACCOUNT_KEY
 from funnelmart.learning.fitting import Features, fit_linear, fit_logistic
 from funnelmart.learning.snapshots import account_snapshots, past_month_starts
-from funnelmart.scratch import written
+from funnelmart.scratch import temporary_copy, written
 
 # With this many events a year, an account's monthly volume is taken to be half steady, half noise.
 STEADY_VOLUME = 1000
@@ -23,7 +23,11 @@ def meeting_propensity(
 ) -> DataFrame:
     """For each account active in the last year, its chance to book within a quarter."""
     days = past_month_starts(cutoff, quarters, every=3)
-    snapshots = written(account_snapshots(events, accounts, campaigns, days, 3), "snapshots")
+    with temporary_copy(account_snapshots(events, accounts, campaigns, days, 3)) as snapshots:
+        return written(_booking_chances(snapshots, cutoff), "propensity")
+
+
+def _booking_chances(snapshots: DataFrame, cutoff: date) -> DataFrame:
     counts = (
         *("events_1m", "events_3m", "events_12m", "events_ever"),
         *("clicks_ever", "forms_ever", "meetings_ever"),
@@ -58,7 +62,11 @@ def engagement_forecast(
     accounts and steady large ones get a mix each, so that neither distorts the other's.
     """
     days = past_month_starts(cutoff, months)
-    snapshots = written(account_snapshots(events, accounts, campaigns, days, 1), "snapshots")
+    with temporary_copy(account_snapshots(events, accounts, campaigns, days, 1)) as snapshots:
+        return written(_expected_events(snapshots, cutoff), "forecast")
+
+
+def _expected_events(snapshots: DataFrame, cutoff: date) -> DataFrame:
     month_days = F.dayofmonth(F.last_day("as_of"))
     rates = {f"rate_{n}m": F.col(f"events_{n}m") * month_days / _days_known(n) for n in (1, 3, 12)}
     steady = F.col("events_12m") / (F.col("events_12m") + STEADY_VOLUME)

@@ -22,7 +22,7 @@ from funnelmart.operators.joins import join_on, lookup
 from funnelmart.operators.peers import group_window, with_group_totals
 from funnelmart.operators.ranking import highest_first
 from funnelmart.operators.running import running_totals
-from funnelmart.scratch import checkpointed, written
+from funnelmart.scratch import workspace, written
 from funnelmart.staging.dimensions import EVENT_CHANNELS, campaign_plans, with_channel
 
 TRAITS = ("days_ahead", "days_seen", "last_rate", "daily_budget", "saturation")
@@ -42,9 +42,16 @@ def next_best_campaign(
     Accounts without any get no row. The model learns from the ``months`` before the cutoff.
     """
     days = past_month_starts(cutoff, months)
-    contacts = written(_first_contacts(filters.before(events, cutoff), campaigns), "contacts")
-    ranking = checkpointed(_rank_campaigns(_campaign_snapshots(contacts, campaigns, days), cutoff))
+    with workspace(events.sparkSession, "contacts") as scratch:
+        contacts = scratch.written(_first_contacts(filters.before(events, cutoff), campaigns))
+        snapshots = scratch.written(_campaign_snapshots(contacts, campaigns, days))
+        traits = scratch.written(_against_rivals(snapshots.where(F.col("open_accounts") > 0)))
+        ranking = scratch.written(_rank_campaigns(traits, cutoff))
+        return written(_best_unmet(contacts, ranking), "recommendations")
 
+
+def _best_unmet(contacts: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Each account's best campaign among those that it has not met, and how many those are."""
     met = lookup(contacts, ranking.select(*CAMPAIGN_KEY, "place"), CAMPAIGN_KEY)
     tastes = _with_liking(_first_free_places(met), contacts)
     finalists = join_on(tastes, ranking, [*CHANNEL_KEY, "place"])
@@ -92,16 +99,13 @@ def _campaign_snapshots(
         .agg(sum_where(F.col("known_since") < F.col("as_of"), "count").alias("engaged"))
     )
     described = running.join(reach, [*CAMPAIGN_KEY, "as_of"], "left").fillna(0, reach.columns[3:])
-    return checkpointed(
-        join_on(described, engaged, ["client_id", "as_of"]).withColumn(
-            "open_accounts", F.col("engaged") - F.col("reached")
-        )
+    return join_on(described, engaged, ["client_id", "as_of"]).withColumn(
+        "open_accounts", F.col("engaged") - F.col("reached")
     )
 
 
-def _rank_campaigns(snapshots: DataFrame, cutoff: date) -> DataFrame:
+def _rank_campaigns(traits: DataFrame, cutoff: date) -> DataFrame:
     """The campaigns running on the cutoff, with their ``place`` in their client and channel."""
-    traits = checkpointed(_against_rivals(snapshots.where(F.col("open_accounts") > 0)))
     predict = fit_linear(
         traits.where(F.col("as_of") < cutoff),
         Features({name: F.col(name) for name in TRAITS}, categorical=["channel"]),

@@ -11,7 +11,7 @@ from funnelmart.functions.numbers import as_double
 from funnelmart.learning.fitting import Features, fit_linear
 from funnelmart.operators import filters
 from funnelmart.operators.joins import join_on, lookup
-from funnelmart.scratch import checkpointed, written
+from funnelmart.scratch import Workspace, workspace, written
 from funnelmart.staging.dimensions import known_channels, target_accounts
 
 # Conversions that agree in these have the same traits, and so get the same estimate.
@@ -31,7 +31,15 @@ def estimate_revenue(
     deals lay from it. Those are grouped means, so the model does not grow with either's number.
     """
     conversions = filters.conversions(filters.dated(events))
-    kinds = written(_kinds_of_deal(conversions, accounts, campaigns, cutoff), "deals")
+    with workspace(events.sparkSession, "deals") as scratch:
+        kinds = scratch.written(_kinds_of_deal(conversions, accounts, campaigns, cutoff))
+        estimates = written(_estimates(kinds, scratch), "deal-values")
+    estimated = lookup(filters.since(conversions, cutoff), estimates, KIND)
+    return estimated.select(*events.columns, "predicted_revenue")
+
+
+def _estimates(kinds: DataFrame, scratch: Workspace) -> DataFrame:
+    """The ``predicted_revenue`` of each kind of conversion that occurs from the cutoff on."""
     earlier = kinds.where(F.col("n") > 0)
     features = Features(
         {
@@ -42,14 +50,12 @@ def estimate_revenue(
         categorical=["channel", "industry"],
     )
     predict = fit_linear(earlier, features, F.col("value"), penalty=0.01, fallback=F.lit(0.0))
-    of_clients, of_accounts = _own_effects(predict(earlier))
+    of_clients, of_accounts = _own_effects(predict(earlier), scratch)
 
     new = join_on(predict(kinds.where("occurs_later")), of_clients, ["client_id"], "left")
     new = join_on(new, of_accounts, ACCOUNT_KEY, "left").fillna(0)
     value = F.exp(F.col("prediction") + F.col("client_effect") + F.col("account_effect"))
-    estimates = checkpointed(new.select(*KIND, value.alias("predicted_revenue")))
-    estimated = lookup(filters.since(conversions, cutoff), estimates, KIND)
-    return estimated.select(*events.columns, "predicted_revenue")
+    return new.select(*KIND, value.alias("predicted_revenue"))
 
 
 def _kinds_of_deal(
@@ -68,11 +74,11 @@ def _kinds_of_deal(
     return join_on(with_channel, target_accounts(accounts), ACCOUNT_KEY, "left")
 
 
-def _own_effects(fitted: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _own_effects(fitted: DataFrame, scratch: Workspace) -> tuple[DataFrame, DataFrame]:
     """How far each client's deals lie above the regression, and each account's above that."""
     surplus = F.sum((F.col("value") - F.col("prediction")) * F.col("n")) / F.sum("n")
     trust = F.sum("n") / (F.sum("n") + HALF_TRUST)
-    accounts = checkpointed(
+    accounts = scratch.written(
         fitted.groupBy(*ACCOUNT_KEY).agg(surplus.alias("surplus"), trust.alias("trust"))
     )
     client_effect = F.sum(F.col("surplus") * F.col("trust")) / (F.sum("trust") + HALF_TRUST)

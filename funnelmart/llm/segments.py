@@ -110,9 +110,11 @@ class Dealing:
         order, shared = suffix_order(data, ranges(bounds[:-1], suffixes), self.min_bytes)
         positions = ranges(documents << 32 | heads["start"], suffixes)[order]
 
-        matched = longest_previous_factors(positions, shared, self.min_bytes) > 0
+        # Repeated rows share their positions, but each of their suffixes has its own number.
+        ranks = positions if keep_first else order
+        matched = longest_previous_factors(ranks, shared, self.min_bytes) > 0
         if not keep_first:
-            matched |= longest_previous_factors(-positions, shared, self.min_bytes) > 0
+            matched |= longest_previous_factors(-ranks, shared, self.min_bytes) > 0
 
         found = np.sort(positions[matched])
         opens = np.diff(found, prepend=-self.min_bytes - 1) > self.min_bytes

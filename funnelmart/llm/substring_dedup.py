@@ -48,7 +48,8 @@ def remove_repeats(
     input. Spans are maximal, from ``start`` up to ``stop``, and may cut through a character.
 
     A null text is empty, and null ids come last. Different texts under one id are different
-    documents. Repeated rows are the same document, so they do not remove each other.
+    documents. Neither of two repeated rows is the earlier one, so they remove each other only
+    without ``keep_first``.
     """
     texts = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("data"))
     pieces = texts.where(F.octet_length("data") >= min_bytes).select(
@@ -105,9 +106,9 @@ class _Search:
         """Copies of a whole segment are runs. Its first copy goes on with a longer anchor."""
         placed = segments.select(F.struct(*PLACE).alias("place"), "data")
         distinct = self.scratch.written(
-            placed.groupBy("data").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+            placed.groupBy("data").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
         )
-        repeated = distinct.where(F.col("first") != F.col("last"))
+        repeated = distinct.where(F.col("copies") > 1)
         copies = lookup(placed, repeated, ["data"], "inner", BROADCAST_BYTES)
         if self.keep_first:
             copies = copies.where(F.col("place") != F.col("first"))

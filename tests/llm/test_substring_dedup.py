@@ -17,7 +17,8 @@ def brute_force(documents, min_bytes: int, keep_first: bool) -> Counter:
     """Each row's id, kept bytes and number of removed runs."""
     rows = [(doc_id, (text or "").encode()) for doc_id, text in documents]
     places = defaultdict(list)
-    for row in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
+    compared = set(rows) if keep_first else rows
+    for row in sorted(compared, key=lambda row: (row[0] is None, row[0] or 0)):
         for start in range(len(row[1]) - min_bytes + 1):
             places[row[1][start : start + min_bytes]].append((row, start))
     removed = {row: np.zeros(len(row[1]), bool) for row in rows}
@@ -85,5 +86,14 @@ def test_overfull_buckets_are_cut_again_and_lose_nothing(spark, keep_first):
     assert outcome(result) == brute_force(documents, 40, keep_first)
 
 
+@pytest.mark.parametrize("bucket_bytes", [600, 1_000_000])
+def test_repeated_rows_remove_each_other_when_no_copy_is_kept(spark, bucket_bytes):
+    twice, once = prose(1, 60), prose(2, 60)
+    docs = frame(spark, [(1, twice), (1, twice), (2, once)])
+    result = remove_repeats(docs, 40, keep_first=False, bucket_bytes=bucket_bytes)
+
+    assert outcome(result) == {(1, b"", 1): 2, (2, once.encode(), 0): 1}
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(frame(spark, [])).collect() == []

@@ -1,6 +1,7 @@
 """Each model beats its baselines on held-out months, and cannot see into them."""
 
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.events import FUNNEL_COUNTS
 from funnelmart.learning import engagement, queries, recommendations, revenue, segments
+from funnelmart.scratch import shared_folder
 from funnelmart.staging import Staging
 from funnelmart.staging.sql import IS_CONVERSION
 from tests.support.compare import assert_rows, rows_of
@@ -167,3 +169,21 @@ def test_segments_are_close_to_the_best_division(spark, data_dir):
 def test_few_distinct_points_are_a_segment_each(spark, ids, expected):
     found = segments.account_segments(events(spark, *(dict(account_id=name) for name in ids)))
     assert_rows(found.select("account_id", "segment"), expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "result"),
+    [
+        (queries.meeting_propensity, "propensity"),
+        (queries.engagement_forecast, "forecast"),
+        (queries.conversion_revenue_estimate, "deal-values"),
+        (queries.next_best_campaign, "recommendations"),
+    ],
+)
+def test_feature_tables_do_not_outlive_the_fit(spark, messy_dir, query, result):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("funnelmart/*"))
+    query(spark, messy_dir).collect()
+
+    left = set(shared.glob("funnelmart/*")) - before
+    assert [folder.name.rpartition("-")[0] for folder in left] == [result]
