@@ -19,7 +19,7 @@ from funnelmart.llm.documents import BROADCAST_BYTES, document_key, whole_text,
 from funnelmart.operators.joins import lookup
 from funnelmart.operators.reuse import evaluated_once
 from funnelmart.operators.sieve import sieve_of, sifted
-from funnelmart.scratch import workspace, written
+from funnelmart.scratch import Workspace, workspace, written
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
 
@@ -67,31 +67,19 @@ def benchmark_overlaps(
 
     ``first_token`` and ``last_token`` are the positions of the first and last verified seed in the
     document, and ``equal_tokens`` is the best count in one window. Repeated rows on either side
-    give one row; an item without an id still counts.
+    give one row; an item without an id still counts. A passage that many documents and many items
+    share gives a row for each pair; :func:`contamination_report` avoids making them.
     """
-    item_seeds = _seeds(benchmark, F.col("item_id"), matching).select(
-        "seed",
-        F.col("owner").alias("item_id"),
-        _context(matching).alias("item_context"),
-        F.least(F.size("tokens"), F.lit(matching.window - matching.substitutions)).alias("needed"),
-    )
     with workspace(docs.sparkSession, "seeds") as scratch:
-        item_seeds = scratch.written(item_seeds)
-        # Nearly all of the corpus's seeds stop at the sieve, before a context is copied for them.
-        sieve = sieve_of(item_seeds, F.col("seed"))
-        seeds = _seeds(docs, document_key(), matching)
-        passed = sifted(seeds, F.col("seed"), sieve).where("passes")
-        candidates = scratch.written(
-            passed.select("seed", "owner", "position", _context(matching).alias("context"))
-        )
-        hits = lookup(candidates, item_seeds, ["seed"], "inner", BROADCAST_BYTES)
-        verified = evaluated_once(hits, equal_tokens=_best_window(matching)).where(
-            F.col("equal_tokens") >= F.col("needed")
-        )
-        overlaps = verified.groupBy(F.col("owner").alias("key"), "item_id").agg(
-            F.min("position").alias("first_token"),
-            F.max("position").alias("last_token"),
-            F.max("equal_tokens").alias("equal_tokens"),
+        candidates, item_seeds = _seed_tables(docs, benchmark, matching, scratch)
+        overlaps = (
+            _verified(candidates, item_seeds, matching)
+            .groupBy("key", "item_id")
+            .agg(
+                F.min("position").alias("first_token"),
+                F.max("position").alias("last_token"),
+                F.max("equal_tokens").alias("equal_tokens"),
+            )
         )
         return written(overlaps, "benchmark-overlaps")
 
@@ -99,19 +87,18 @@ def benchmark_overlaps(
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``contaminated``, ``n_items`` and the least ``item_id`` found."""
-    found = (
-        benchmark_overlaps(docs, benchmark, matching)
-        .groupBy("key")
-        .agg(F.count("*").alias("n_items"), F.min("item_id").alias("item_id"))
-    )
+    """For each row: ``doc_id``, whether it is ``contaminated``, and one overlap that shows it.
+
+    The overlap is the ``equal_tokens`` of a window and its ``item_id``: 0 and null for a clean row.
+    Null and empty texts are clean, as is every row if the benchmark is empty.
+    """
     return (
         docs.select(document_key().alias("key"))
-        .join(found, "key", "left")
+        .join(_leaks(docs, benchmark, matching), "key", "left")
         .select(
             "key.doc_id",
-            F.col("n_items").isNotNull().alias("contaminated"),
-            F.coalesce("n_items", F.lit(0)).alias("n_items"),
+            F.col("equal_tokens").isNotNull().alias("contaminated"),
+            F.coalesce("equal_tokens", F.lit(0)).alias("equal_tokens"),
             "item_id",
         )
     )
@@ -121,7 +108,57 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows that overlap no benchmark item, with all their columns."""
-    return without(docs, benchmark_overlaps(docs, benchmark, matching))
+    return without(docs, _leaks(docs, benchmark, matching))
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each contaminated ``key``, with the ``equal_tokens`` and ``item_id`` of one overlap.
+
+    A hit is first verified in the commonest context that its seed has in the benchmark, which
+    settles the documents that share a template with many items. Only the others meet every context.
+    """
+
+    def best_overlaps(candidates: DataFrame, item_seeds: DataFrame) -> DataFrame:
+        best = F.max(F.struct("equal_tokens", "item_id")).alias("best")
+        by_key = _verified(candidates, item_seeds, matching).groupBy("key")
+        return by_key.agg(best).select("key", "best.*")
+
+    with workspace(docs.sparkSession, "seeds") as scratch:
+        candidates, item_seeds = _seed_tables(docs, benchmark, matching, scratch)
+        contexts = scratch.written(
+            item_seeds.groupBy("seed", "item_context", "needed").agg(
+                F.count("*").alias("uses"), F.min("item_id").alias("item_id")
+            )
+        )
+        most_used = F.max(F.struct("uses", "item_context", "needed", "item_id")).alias("most_used")
+        commonest = contexts.groupBy("seed").agg(most_used).select("seed", "most_used.*")
+        settled = scratch.written(best_overlaps(candidates, commonest))
+        others = lookup(candidates, settled.select("key"), ["key"], "left_anti", BROADCAST_BYTES)
+        return written(settled.union(best_overlaps(others, contexts)), "benchmark-leaks")
+
+
+def _seed_tables(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, scratch: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The documents' seeds that an item may have too, and the items' seeds, with their contexts."""
+    needed = F.least(F.size("tokens"), F.lit(matching.window - matching.substitutions))
+    item_seeds = scratch.written(
+        _seeds(benchmark, F.col("item_id"), matching).select(
+            "seed", "item_id", _context(matching).alias("item_context"), needed.alias("needed")
+        )
+    )
+    # Nearly all of the corpus's seeds stop at the sieve, before a context is copied for them.
+    seeds = _seeds(docs, document_key().alias("key"), matching)
+    passed = sifted(seeds, F.col("seed"), sieve_of(item_seeds, F.col("seed"))).where("passes")
+    candidates = passed.select("seed", "key", "position", _context(matching).alias("context"))
+    return scratch.written(candidates), item_seeds
+
+
+def _verified(candidates: DataFrame, item_seeds: DataFrame, matching: Matching) -> DataFrame:
+    """The hits that lie in an overlap, with its ``equal_tokens``."""
+    hits = lookup(candidates, item_seeds, ["seed"], "inner", BROADCAST_BYTES)
+    compared = evaluated_once(hits, equal_tokens=_best_window(matching))
+    return compared.where(F.col("equal_tokens") >= F.col("needed"))
 
 
 def _token(offset: int) -> Column:
@@ -132,7 +169,7 @@ def _token(offset: int) -> Column:
 def _seeds(texts: DataFrame, owner: Column, matching: Matching) -> DataFrame:
     """The ``seed`` of every mask at every ``position`` of ``tokens`` where it fits."""
     tokens = F.regexp_extract_all(F.lower(whole_text()), F.lit(TOKEN), 0)
-    positions = texts.select(owner.alias("owner"), tokens.alias("tokens")).withColumn(
+    positions = texts.select(owner, tokens.alias("tokens")).withColumn(
         "position", F.explode(F.sequence(F.lit(0), F.size("tokens")))
     )
     seeds = (

@@ -5,13 +5,16 @@ from itertools import combinations
 
 import pytest
 
+from funnelmart.llm import decontamination
 from funnelmart.llm.decontamination import (
     Matching,
     benchmark_overlaps,
     contamination_report,
     drop_contaminated,
 )
+from funnelmart.operators.joins import lookup
 from tests.llm.corpora import ODD, bag, frame, prose
+from tests.support.faults import AS_IF_LARGE, configured
 
 ITEM = prose(1, 13)
 
@@ -55,6 +58,38 @@ def test_overlaps_equal_brute_force_where_chance_matches_abound(spark):
     assert bag(found, "key.doc_id", "item_id") == expected
 
 
+def test_report_equals_brute_force_where_seeds_have_many_contexts(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abc", (4, 3, 1), k=rng.randint(0, 30))) for _ in range(90)]
+    documents, items = dict(enumerate(texts[:70])), dict(enumerate(texts[70:]))
+    with configured(spark, AS_IF_LARGE):
+        docs, tests = frame(spark, list(documents.items())), benchmark(spark, list(items.items()))
+        report = contamination_report(docs, tests).collect()
+
+    assert sorted(row.doc_id for row in report) == list(documents)
+    assert 10 < sum(row.contaminated for row in report) < 60
+    for row in report:
+        leaked = [number for number, item in items.items() if overlaps(documents[row.doc_id], item)]
+        assert row.contaminated == bool(leaked)
+        assert row.item_id in (leaked or [None])
+
+
+def test_a_shared_template_does_not_pair_each_document_with_each_item(spark, monkeypatch):
+    joined = []
+
+    def counting_lookup(*arguments):
+        rows = lookup(*arguments)
+        joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(decontamination, "lookup", counting_lookup)
+    texts = [(n, f"{prose(n, 10)} {ITEM} {prose(1000 + n, 10)}") for n in range(100, 500)]
+    report = contamination_report(frame(spark, texts[:200]), benchmark(spark, texts[200:]))
+
+    assert bag(report, "contaminated") == {(True,): 200}
+    assert sum(joined) < 200 * 20
+
+
 def test_only_contaminated_rows_go_whatever_their_ids(spark):
     leak = f"{prose(2, 40)} «{ITEM.upper().replace(' ', ', ')}» {prose(3, 40)}"
     docs = frame(spark, [*ODD, (1, leak), (1, leak), (907, leak), (None, leak)])
