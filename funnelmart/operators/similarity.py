@@ -4,7 +4,9 @@ Pairing up all sets that share an element costs the square of that element's num
 element that is in nearly every set would compare everything with everything. Elements are therefore
 split in two kinds:
 
-* A *rare* element is in few sets, and pairing through it is linear in the input.
+* A *rare* element is in a bounded number of sets, and pairing through it is linear in the input.
+  Those pairs still far outnumber the members, so they are never shuffled or stored. Whole sets go
+  to tiles of bounded size, where each counts what it shares and keeps only its best few.
 * A *common* element pairs only where that can still change the answer. A few seeded candidates give
   each set a *floor*: a similarity that its k-th neighbour is sure to reach. The set then looks only
   through its rarest common elements, as many as the floor leaves room to miss. It looks only at the
@@ -25,11 +27,14 @@ from funnelmart.operators.joins import join_on
 from funnelmart.operators.peers import with_group_totals
 from funnelmart.operators.ranking import top_k
 from funnelmart.operators.running import running_totals
+from funnelmart.operators.set_tiles import best_in_tile
+from funnelmart.operators.spreading import reduced_by_key, tasks_for
 from funnelmart.operators.unions import union_all
 from funnelmart.scratch import Workspace, workspace, written
 
-RARE_LIMIT = 64
+RARE_LIMIT = 8192
 TILE_SETS = 2048
+BLOCK_MEMBERS = 1_000_000
 
 _BITMAP = [f"bitmap_{word}" for word in range(8)]
 _OTHER_SIDE = {name: f"other_{name}" for name in ("id", "size", "common", "rest", *_BITMAP)}
@@ -46,18 +51,18 @@ def most_similar(
 
     ``memberships`` has the ``by`` columns, ``id`` and ``element``, and may repeat rows. The result
     has ``by``, ``id``, ``rank``, ``other_id``, ``shared`` and ``similarity``; ties go to the least
-    id. An element is rare if it is in at most ``rare_limit`` sets.
+    id. An element is rare if it is in at most ``rare_limit`` sets. One set must fit in a task.
     """
     with workspace(memberships.sparkSession, "similarity") as scratch:
         holders = F.count("*").alias("holders")
         members = with_group_totals(memberships.distinct(), [*by, "element"], holders)
         members = scratch.written(members)
         sets = scratch.written(members.groupBy(*by, "id").agg(F.count("*").alias("size")))
-        pairs = _both_ways(_rare_pairs(members.where(F.col("holders") <= rare_limit), by), by)
+        pairs = scratch.written(_rare_pairs(members, sets, by, k, rare_limit))
         common = members.where(F.col("holders") > rare_limit)
         if not common.isEmpty():
             search = CommonElementSearch(common, sets, by, k, tile_sets, scratch)
-            pairs = search.contenders(scratch.written(pairs))
+            pairs = search.contenders(pairs)
         best = _best(_described(pairs, sets, by), by, k)
         columns = (*by, "id", "rank", "other_id", "shared", "similarity")
         return written(best.select(*columns), "similar")
@@ -100,6 +105,7 @@ class CommonElementSearch:
     def contenders(self, rare_pairs: DataFrame) -> DataFrame:
         """The pairs that may be among the best, with every ``shared`` element counted.
 
+        A pair that ``rare_pairs`` leaves out may be counted too low, but k others beat it anyway.
         A first search only raises the floors, by counting the few matches with the highest bounds.
         """
         described = _described(rare_pairs, self.sets, self.by)
@@ -198,28 +204,43 @@ class CommonElementSearch:
         return repeated.groupBy(*self.pair).agg(F.max("shared").alias("shared"))
 
 
-def _rare_pairs(members: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each pair of sets that shares rare elements, lesser id first, with the number it shares."""
-    holders = (
-        # Ranges keep a group's elements together, so most pairs are summed before the shuffle.
-        members.repartitionByRange(*by, "element")
-        .groupBy("element", *by)
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+def _rare_pairs(
+    members: DataFrame, sets: DataFrame, by: Sequence[str], k: int, rare_limit: int
+) -> DataFrame:
+    """Each set's best pairs among those that share rare elements, with the number of these.
+
+    A group's sets are dealt to blocks of about ``BLOCK_MEMBERS`` members. Every two blocks meet in
+    a tile, which returns at most ``k`` pairs for each set.
+    """
+    is_rare = F.col("holders") <= rare_limit
+    lists = [
+        # Inside a struct, a null element is collected like any other.
+        F.collect_list(F.when(kind, F.struct("element")))["element"].alias(name)
+        for name, kind in (("rare", is_rare), ("common", ~is_rare))
+    ]
+    listed = reduced_by_key(members, ["id", *by], lambda rows: rows.groupBy(*by, "id").agg(*lists))
+    size = F.sum("size")
+    groups = sets.groupBy(*by).agg(size.alias("size"), F.ceil(size / BLOCK_MEMBERS).alias("blocks"))
+    sides = (
+        F.struct(F.col(row).alias("row"), F.col(column).alias("column"))
+        for row, column in (("block", "partner"), ("partner", "block"))
     )
-    later_ids = F.slice("ids", F.col("position") + 2, F.size("ids"))
+    tiled = (
+        join_on(listed.where(F.size("rare") > 0), groups, by)
+        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(*listed.columns, "block", F.inline(F.array_distinct(F.array(*sides))))
+    )
+    tile = [*by, "row", "column"]
+    pairs = sets.select(*by, "id", F.col("id").alias("other_id"), F.col("size").alias("shared"))
+    sent = groups.agg(F.sum(F.col("size") * (2 * F.col("blocks") - 1))).first()[0] or 0
     return (
-        holders.select(*by, "ids", F.posexplode("ids").alias("position", "id"))
-        .select(*by, "id", F.explode(later_ids).alias("other_id"))
-        .groupBy(*by, "id", "other_id")
-        .agg(F.count("*").alias("shared"))
+        tiled.repartition(tasks_for(sets.sparkSession, sent), *tile)
+        .groupBy(*tile)
+        .applyInArrow(lambda rows: best_in_tile(rows, by, k), pairs.schema.toNullable())
     )
 
 
-def _both_ways(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
-    swapped = F.struct(F.col("other_id").alias("id"), F.col("id").alias("other_id"))
-    return pairs.select(*by, "shared", F.inline(F.array(F.struct("id", "other_id"), swapped)))
-
-
 def _described(pairs: DataFrame, sets: DataFrame, by: Sequence[str]) -> DataFrame:
     own = sets.drop("fingerprint")
     other = own.withColumnsRenamed(_OTHER_SIDE)

@@ -9,10 +9,12 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from funnelmart.operators import similarity, spreading
 from funnelmart.operators.components import connected_components
 from funnelmart.operators.joins import join_on, lookup, salted_join
 from funnelmart.operators.running import exact_median, running_totals
 from funnelmart.operators.similarity import CommonElementSearch, most_similar
+from funnelmart.scratch import Workspace
 from tests.support.compare import assert_rows, assert_same_table
 from tests.support.faults import AS_IF_LARGE, configured
 from tests.support.rows import frame
@@ -177,3 +179,42 @@ def test_an_element_in_every_set_does_not_pair_them_all(spark):
         [(1, 1, 0, 2), (1, 2, 2, 1), (1, 3, 3, 1)]
         + [(501, 1, 500, 2), (501, 2, 0, 1), (501, 3, 1, 1)],
     )
+
+
+def test_what_a_search_stores_grows_with_the_members_and_not_with_the_pairs(spark):
+    # 1,200 members, which make some 50,000 pairs.
+    rng, stored, write = random.Random(4), [], Workspace.written
+    rows = [("g", n, element) for n in range(300) for element in rng.sample(range(25), 4)]
+
+    def watched(self, table):
+        copy = write(self, table)
+        stored.append(copy.count())
+        return copy
+
+    with patch.object(Workspace, "written", watched):
+        found = most_similar(frame(spark, "group string, id int, element int", rows), ["group"], 3)
+    assert_rows(found, list(nearest_by_brute_force(rows, 3)))
+    assert max(stored) <= len(rows)
+
+
+@pytest.mark.parametrize("rare_limit", [9, 1000])
+def test_nearest_sets_are_exact_across_blocks(spark, rare_limit):
+    rng = random.Random(5)
+    rows = [
+        (group, f"{'sSé'[n % 3]}{n}", int(rng.paretovariate(0.5)) % 40 or None)
+        for group in ("g1", "g2")
+        for n in range(80)
+        for _ in range(rng.choice([1, 2, 5, 25]))
+    ]
+    memberships = frame(spark, "group string, id string, element int", rows)
+    with patch.object(similarity, "BLOCK_MEMBERS", 100):
+        found = most_similar(memberships, ["group"], 3, rare_limit)
+    assert_rows(found, list(nearest_by_brute_force(rows, 3)))
+
+
+def test_a_reduction_gets_more_tasks_for_more_rows_and_gathers_no_hot_key(skewed):
+    with patch.object(spreading, "ROWS_PER_TASK", 500):
+        placed = spreading.reduced_by_key(skewed, ["key"], lambda rows: rows)
+        reduced = spreading.reduced_by_key(skewed, ["key"], lambda rows: rows.distinct())
+    assert largest_share(placed) < 1000 / 24_000
+    assert_same_table(reduced, skewed.distinct())
