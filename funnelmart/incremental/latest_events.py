@@ -1,12 +1,17 @@
 """One current row per event id, as events are resent and restated."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.functions.dates import month_of
 from funnelmart.functions.events import load_date
 from funnelmart.operators.ranking import top_k
-from funnelmart.operators.sieve import narrowed
+from funnelmart.operators.sieve import narrowed, sieve_of, sifted
+from funnelmart.operators.spreading import reduced_by_key
+from funnelmart.scratch import Workspace, workspace
 from funnelmart.sinks import keyed
 from funnelmart.sinks.table import Layout, Table
 from funnelmart.sinks.warehouse import CLEAN, Warehouse
@@ -26,10 +31,13 @@ PRECEDENCE = (
 # only the newest partition, whereas buckets by hash would all be rewritten by every load.
 HOME = "first_stored_month"
 
+_OPEN_FILES = 48
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def latest_events_table(warehouse: Warehouse) -> Table:
-    """The table of current event versions."""
-    return warehouse.table(CLEAN, "latest_events", Layout(partition_by=(HOME,)))
+    """The table of current event versions. Most rows go from scan to file without a shuffle."""
+    return warehouse.table(CLEAN, "latest_events", Layout(partition_by=(HOME,), rebalance=False))
 
 
 def latest_versions(arrivals: DataFrame) -> DataFrame:
@@ -40,10 +48,46 @@ def latest_versions(arrivals: DataFrame) -> DataFrame:
 
 def upsert_latest_events(arrivals: DataFrame, table: Table) -> None:
     """Apply a load of staged arrivals. An older version never replaces a newer one."""
-    load = latest_versions(arrivals)
-    home = month_of(load_date())
-    if table.exists():
-        homes = narrowed(table.read().select("event_id", HOME), arrivals, ["event_id"])
-        load = load.join(homes, "event_id", "left")
-        home = F.coalesce(HOME, home)
-    keyed.accumulate(table, load.withColumn(HOME, home), latest_versions)
+    with workspace(table.spark, "latest") as scratch, _writing_unsorted(table.spark):
+        hashes = arrivals.select(F.xxhash64("event_id").alias("hash"))
+        repeated = reduced_by_key(hashes, ["hash"], _repeated)
+        load = _settling(repeated, scratch)(arrivals)
+        home = month_of(load_date())
+        if not table.exists():
+            keyed.accumulate(table, load.withColumn(HOME, home), latest_versions)
+            return
+        stored = narrowed(table.read().select("event_id", HOME), arrivals, ["event_id"])
+        homes = scratch.written(stored.join(load, "event_id", "left_semi"))
+        known = homes.select(F.xxhash64("event_id").alias("hash"))
+        load = load.join(homes, "event_id", "left").withColumn(HOME, F.coalesce(HOME, home))
+        keyed.accumulate(table, load, _settling(known, scratch))
+
+
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Tasks in the block keep a file open for each month, rather than sort all their rows."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
+def _repeated(hashes: DataFrame) -> DataFrame:
+    return hashes.groupBy("hash").count().where(F.col("count") > 1)
+
+
+def _settling(contested: DataFrame, scratch: Workspace) -> Callable[[DataFrame], DataFrame]:
+    """:func:`latest_versions` for rows in which only ids with a contested ``hash`` repeat.
+
+    Any other row is the only version of its id, so it wins without being shuffled.
+    """
+    sieve = scratch.written(sieve_of(contested, F.col("hash")))
+
+    def settle(rows: DataFrame) -> DataFrame:
+        marked = sifted(rows, F.xxhash64("event_id"), sieve)
+        winners = latest_versions(marked.where("passes"))
+        return marked.where(~F.col("passes")).unionByName(winners).drop("passes")
+
+    return settle
