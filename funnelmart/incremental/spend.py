@@ -16,6 +16,7 @@ from funnelmart.functions.dates import month_of
 from funnelmart.functions.numbers import sum_money
 from funnelmart.operators.filters import among_values
 from funnelmart.operators.joins import join_on
+from funnelmart.operators.spreading import reduced_by_key
 from funnelmart.schemas import AD_SPEND
 from funnelmart.scratch import workspace
 from funnelmart.sinks import keyed
@@ -62,15 +63,15 @@ class DailySpend:
         The copies are registered after the block. Before that, taking them in again is harmless.
         """
         with workspace(self.table.spark, "spend") as scratch:
-            shares = scratch.written(_shares(copies))
+            shares = scratch.written(reduced_by_key(copies, SPEND_KEY, _shares))
             latest = scratch.written(self._latest_copies(shares))
             new = latest.where("is_new")
             # The calendar bounds the number of exports.
             taken = join_on(shares, F.broadcast(new.select(*COPY_KEY)), COPY_KEY, "left_semi")
             added = taken.where(F.col("campaign_id").isNotNull()).drop("delivered_at", "checksum")
             if self.table.exists():
-                added = added.unionByName(self._stored_shares(added, new))
-            yield _days(added)
+                added = added.unionByName(scratch.written(self._stored_shares(added, new)))
+            yield reduced_by_key(added, SPEND_KEY, _days)
             self.register.rewrite(latest.drop("is_new"))
 
     def _latest_copies(self, shares: DataFrame) -> DataFrame:

@@ -120,11 +120,17 @@ def replace_keys(
     touched = laid_over(stored.where(table.partitions_of(batch)))
     # Spark cannot overwrite a single partition with nothing.
     may_empty = deleted is not None and partition
-    if may_empty and not batch.select(*partition).subtract(touched.select(*partition)).isEmpty():
+    if may_empty and _lacks_a_partition(touched, batch, partition):
         table.rewrite(laid_over(stored))
     else:
         table.rewrite_partitions(touched)
 
 
+def _lacks_a_partition(rows: DataFrame, batch: DataFrame, partition: Sequence[str]) -> bool:
+    # Repeated values compress so well that Spark would broadcast one for every stored row.
+    present = rows.select(*partition).distinct()
+    return not batch.select(*partition).distinct().subtract(present).isEmpty()
+
+
 def _living(batch: DataFrame, deleted: Column | None) -> DataFrame:
     return batch if deleted is None else batch.where(~deleted)
