@@ -13,6 +13,7 @@ from funnelmart.functions.numbers import count_where, sum_where
 from funnelmart.marts.engagement import monthly_events
 from funnelmart.operators import filters
 from funnelmart.operators.joins import join_on
+from funnelmart.operators.spreading import reduced_by_key
 from funnelmart.staging.dimensions import campaign_plans, target_accounts
 
 
@@ -47,18 +48,26 @@ def account_snapshots(
     The ``next_`` columns are outcomes in the horizon from that day on; all others look only at
     earlier events. Events from the latest of the days on are not read, so its outcomes are zero.
     """
+    earlier = filters.before(events, max(days))
+    history = reduced_by_key(earlier, ACCOUNT_KEY, lambda own: _history(own, days, horizon_months))
+    described = history.join(target_accounts(accounts), list(ACCOUNT_KEY), "left")
+    outlook = _campaign_outlook(campaigns, days, horizon_months)
+    return join_on(described, outlook, ["client_id", "as_of"], "left")
+
+
+def _history(events: DataFrame, days: Sequence[date], horizon_months: int) -> DataFrame:
+    """Each account's counts before and after each of the days."""
     closing_week = F.datediff(F.last_day("event_date"), "event_date") < 7
     months = monthly_events(
-        filters.before(events, max(days)),
+        events,
         *funnel_counts(),
         count_where(closing_week).alias("closing_week_events"),
         F.max("event_date").alias("last_date"),
     )
     age = F.col("age")
     past, upcoming = age >= 1, age.between(1 - horizon_months, 0)
-    history = (
-        # With an account's months in one partition, its snapshots are summed without a shuffle.
-        at_each(months.repartition(*ACCOUNT_KEY), days)
+    return (
+        at_each(months, days)
         .withColumn("age", months_apart("event_month", "as_of"))
         .groupBy(*ACCOUNT_KEY, "as_of")
         .agg(
@@ -78,9 +87,6 @@ def account_snapshots(
         )
         .where(F.col("events_12m") > 0)
     )
-    described = history.join(target_accounts(accounts), list(ACCOUNT_KEY), "left")
-    outlook = _campaign_outlook(campaigns, days, horizon_months)
-    return join_on(described, outlook, ["client_id", "as_of"], "left")
 
 
 def _campaign_outlook(campaigns: DataFrame, days: Sequence[date], horizon_months: int) -> DataFrame:
