@@ -7,22 +7,30 @@ from pyspark.sql import functions as F
 
 from funnelmart.domain import ACCOUNT_KEY, CAMPAIGN_KEY
 from funnelmart.functions.dates import month_of
-from funnelmart.operators.joins import lookup
+from funnelmart.operators.cells import lookup_all
 from funnelmart.sinks.table import Layout
 from funnelmart.sinks.warehouse import MART, Warehouse
 from funnelmart.staging.dimensions import first_version
 
 CAMPAIGN_ATTRIBUTES = ("channel", "campaign_name")
 ACCOUNT_ATTRIBUTES = ("account_name", "industry", "employee_count")
+_BUCKETS = 32
 
 
 def enrich_events(events: DataFrame, campaigns: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every event exactly once, with the attributes of its own client's campaign and account."""
-    # Accounts are the first to outgrow a broadcast, so they are joined while the rows are narrow.
-    enriched = _attach(events, accounts, ACCOUNT_KEY, ACCOUNT_ATTRIBUTES, "account_found")
-    enriched = _attach(enriched, campaigns, CAMPAIGN_KEY, CAMPAIGN_ATTRIBUTES, "campaign_found")
+    """Every event exactly once, with the attributes of its own client's campaign and account.
+
+    Events are shuffled once, before they are widened, and come out grouped by month.
+    """
+    dimensions = [
+        (_dimension(accounts, ACCOUNT_KEY, ACCOUNT_ATTRIBUTES, "account_found"), ACCOUNT_KEY),
+        (_dimension(campaigns, CAMPAIGN_KEY, CAMPAIGN_ATTRIBUTES, "campaign_found"), CAMPAIGN_KEY),
+    ]
+    buckets = [F.pmod(F.xxhash64(name), F.lit(_BUCKETS)) for name in ACCOUNT_KEY]
+    enriched = lookup_all(events, dimensions, [month_of("event_date"), *buckets])
     attributes = (*CAMPAIGN_ATTRIBUTES, *ACCOUNT_ATTRIBUTES)
-    return enriched.select(*events.columns, *attributes, "campaign_found", "account_found")
+    flags = ["campaign_found", "account_found"]
+    return enriched.select(*events.columns, *attributes, *flags).fillna(False, flags)
 
 
 def publish_enriched_events(
@@ -31,11 +39,11 @@ def publish_enriched_events(
     """Replace ``mart_enriched_events``, laid out by ``event_month``, and return its rows."""
     enriched = enrich_events(events, campaigns, accounts)
     by_month = enriched.withColumn("event_month", month_of("event_date"))
-    return warehouse.store(MART, "enriched_events", by_month, Layout(("event_month",)))
+    layout = Layout(("event_month",), rebalance=False)
+    return warehouse.store(MART, "enriched_events", by_month, layout)
 
 
-def _attach(
-    events: DataFrame, rows: DataFrame, keys: Sequence[str], attributes: Sequence[str], flag: str
+def _dimension(
+    rows: DataFrame, keys: Sequence[str], attributes: Sequence[str], flag: str
 ) -> DataFrame:
-    dimension = first_version(rows, keys, attributes).withColumn(flag, F.lit(True))
-    return lookup(events, dimension, keys).fillna({flag: False})
+    return first_version(rows, keys, attributes).withColumn(flag, F.lit(True))

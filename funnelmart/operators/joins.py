@@ -49,7 +49,7 @@ def lookup(
     The dimension is measured, which runs one job on it. If it fits in ``broadcast_bytes`` and the
     session allows broadcasts, the facts are not shuffled at all. Otherwise hot keys are salted.
     """
-    if _may_broadcast(dimension, broadcast_bytes):
+    if may_broadcast(dimension, broadcast_bytes):
         return facts.join(F.broadcast(dimension), list(keys), how)
     return salted_join(facts, dimension, keys, how)
 
@@ -85,7 +85,8 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return checkpointed(sliced.where(F.col("_slices") > 1))
 
 
-def _may_broadcast(dimension: DataFrame, limit: int) -> bool:
+def may_broadcast(dimension: DataFrame, limit: int) -> bool:
+    """Whether the session allows broadcasts and the rows measure at most ``limit`` bytes."""
     if dimension.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     field_bytes = (
