@@ -9,8 +9,9 @@ from funnelmart.functions.dates import month_of
 from funnelmart.functions.events import first_missing_id, load_date
 from funnelmart.functions.numbers import count_where
 from funnelmart.operators.joins import join_on, unmatched
+from funnelmart.operators.spreading import reduced_by_key
 from funnelmart.schemas import EVENTS
-from funnelmart.scratch import cached, temporary_copy
+from funnelmart.scratch import temporary_copy
 from funnelmart.sinks import keyed
 from funnelmart.sinks.table import Layout
 from funnelmart.sinks.warehouse import CLEAN, QUARANTINE, REPORT, Warehouse
@@ -109,15 +110,15 @@ class QualityMonitor(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         faults = batch.schema["faults"].dataType.names
-        with cached(batch):
-            report = batch.groupBy("load_date").agg(
-                F.count("*").alias("rows_loaded"),
-                count_where(~F.col("kept")).alias("rows_dropped"),
-                *(count_where(F.col("faults")[name]).alias(name) for name in faults),
-            )
-            for name, ids in self.parents.items():
-                report = report.join(_unknown(batch.where("kept"), ids, name), "load_date", "left")
-            keyed.accumulate(self.table, report.fillna(0), keyed.add_up(["load_date"]), batch_id)
+        # Each count reads the batch's files. A cached batch is several times their size.
+        report = batch.groupBy("load_date").agg(
+            F.count("*").alias("rows_loaded"),
+            count_where(~F.col("kept")).alias("rows_dropped"),
+            *(count_where(F.col("faults")[name]).alias(name) for name in faults),
+        )
+        for name, ids in self.parents.items():
+            report = report.join(_unknown(batch.where("kept"), ids, name), "load_date", "left")
+        keyed.accumulate(self.table, report.fillna(0), keyed.add_up(["load_date"]), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.publish()
@@ -125,5 +126,9 @@ class QualityMonitor(StreamJob):
 
 def _unknown(events: DataFrame, ids: DataFrame, name: str) -> DataFrame:
     """Per day of arrival, the events whose id is not listed. They are counted before the join."""
-    used = events.groupBy("load_date", *ids.columns).count()
-    return unmatched(used, ids, ids.columns).groupBy("load_date").agg(F.sum("count").alias(name))
+
+    def unlisted(rows: DataFrame) -> DataFrame:
+        return unmatched(rows.groupBy("load_date", *ids.columns).count(), ids, ids.columns)
+
+    counts = reduced_by_key(events, ids.columns, unlisted)
+    return counts.groupBy("load_date").agg(F.sum("count").alias(name))
