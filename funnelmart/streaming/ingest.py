@@ -60,7 +60,8 @@ class DistinctEvents(StreamJob):
         return stage_events(raw)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        versions = batch.distinct().withColumn("event_month", month_of("event_date"))
+        versions = reduced_by_key(batch, EVENTS.names, lambda rows: rows.distinct())
+        versions = versions.withColumn("event_month", month_of("event_date"))
         if not self.table.exists():
             append_batch(self.table, versions, batch_id)
             return
