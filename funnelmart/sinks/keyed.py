@@ -120,7 +120,9 @@ def replace_keys(
     touched = laid_over(stored.where(table.partitions_of(batch)))
     # Spark cannot overwrite a single partition with nothing.
     may_empty = deleted is not None and partition
-    if may_empty and _lacks_a_partition(touched, batch, partition):
+    # The batch's own rows mostly rule that out, which spares joining the stored ones.
+    remaining = (_living(batch, deleted), touched)
+    if may_empty and all(_lacks_a_partition(rows, batch, partition) for rows in remaining):
         table.rewrite(laid_over(stored))
     else:
         table.rewrite_partitions(touched)

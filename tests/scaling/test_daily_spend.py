@@ -21,11 +21,10 @@ def test_more_spend_is_summed_in_more_tasks_rather_than_larger_ones(spark, wareh
     with (
         configured(spark, AS_IF_LARGE),
         patch.object(spreading, "ROWS_PER_TASK", 1000),
-        measured(spark) as costs,
         DailySpend(warehouse)._restated_days(exports) as days,
     ):
         assert_rows(days.groupBy("net_spend").count(), [(2, 20_000)])
-    assert 0 < costs.task_shuffle_rows < 2_300
+        assert max(row[1] for row in days.groupBy(F.spark_partition_id()).count().collect()) < 1200
 
 
 def test_looking_for_emptied_months_moves_months_and_not_stored_rows(spark, warehouse):
@@ -33,8 +32,10 @@ def test_looking_for_emptied_months_moves_months_and_not_stored_rows(spark, ware
     days = spark.range(20_000).withColumn("month", F.col("id") % 2)
     table.replace(days)
     moved = []
-    for deleted in (None, F.col("id") == 0):
+    # The last batch only deletes from its month, so the stored keys are joined once more.
+    for ids, deleted in (("0, 1, 2", None), ("0, 1, 2", F.col("id") == 0), ("4", F.col("id") == 4)):
         with configured(spark, AS_IF_LARGE), measured(spark) as costs:
-            keyed.upsert(table, days.where("id < 2"), ["id"], deleted)
+            keyed.upsert(table, days.where(f"id IN ({ids})"), ["id"], deleted)
         moved.append(costs.shuffled_rows)
-    assert table.read().count() == 19_999 and moved[1] - moved[0] < 100
+    assert table.read().count() == 19_998
+    assert moved[1] - moved[0] < 100 and moved[2] - moved[0] / 2 < 10_000 + 100
