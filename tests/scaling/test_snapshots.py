@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from funnelmart.learning.snapshots import account_snapshots, past_month_starts
 from funnelmart.operators import spreading
+from funnelmart.scratch import checkpointed
 from tests.support.costs import many_arrivals
 from tests.support.rows import accounts, campaigns
 
 
 def test_more_accounts_are_summed_in_more_tasks_rather_than_larger_ones(spark):
-    events, days = many_arrivals(spark, 6000, 3000), past_month_starts(date(2025, 8, 1), 3)
+    events = checkpointed(many_arrivals(spark, 6000, 3000))
+    days = past_month_starts(date(2025, 8, 1), 3)
     with patch.object(spreading, "ROWS_PER_TASK", 200):
         snapshots = account_snapshots(events, accounts(spark, {}), campaigns(spark, {}), days, 1)
     sizes = [row[1] for row in snapshots.groupBy(F.spark_partition_id()).count().collect()]
