upsert_latest_events: read a later load's source once, not eight times

Symptom: Every load into an existing table scanned its source eight times, since each step that used the load computed it again.
Evidence: On 4.2 million events the query read 62,821,684 rows in 38 stages; 33.6 million of them were the second load's source.
Fix: Make the load's one copy first instead of last, and find repeated and stored ids from it in one step; only their winners are joined to their stored month.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 967 -> 1033 s, shuffle 0.70 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 13.89 -> 9.51 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5892 -> 5553 s, shuffle 7.72 -> 9.49 GB, spill 0.00 -> 0.00 GB, read 86.81 -> 60.60 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 386 -> 243 MB; with hot keys, at 1 GB of input CPU 1070 -> 1051 s, shuffle 0.69 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 13.77 -> 9.42 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -3,15 +3,17 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.functions.dates import month_of
 from funnelmart.functions.events import load_date
+from funnelmart.operators.joins import join_on
 from funnelmart.operators.ranking import top_k
 from funnelmart.operators.sieve import narrowed, sieve_of, sifted
 from funnelmart.operators.spreading import reduced_by_key
-from funnelmart.scratch import Workspace, workspace
+from funnelmart.operators.unions import union_all
+from funnelmart.scratch import Workspace, temporary_copy, workspace
 from funnelmart.sinks import keyed
 from funnelmart.sinks.table import Layout, Table
 from funnelmart.sinks.warehouse import CLEAN, Warehouse
@@ -49,18 +51,25 @@ def latest_versions(arrivals: DataFrame) -> DataFrame:
 def upsert_latest_events(arrivals: DataFrame, table: Table) -> None:
     """Apply a load of staged arrivals. An older version never replaces a newer one."""
     with workspace(table.spark, "latest") as scratch, _writing_unsorted(table.spark):
-        hashes = arrivals.select(F.xxhash64("event_id").alias("hash"))
-        repeated = reduced_by_key(hashes, ["hash"], _repeated)
-        load = _settling(repeated, scratch)(arrivals)
-        home = month_of(load_date())
-        if not table.exists():
-            keyed.accumulate(table, load.withColumn(HOME, home), latest_versions)
+        if table.exists():
+            with temporary_copy(arrivals) as load:
+                _apply_to_stored(load, table, scratch)
             return
-        stored = narrowed(table.read().select("event_id", HOME), arrivals, ["event_id"])
-        homes = scratch.written(stored.join(load, "event_id", "left_semi"))
-        known = homes.select(F.xxhash64("event_id").alias("hash"))
-        load = load.join(homes, "event_id", "left").withColumn(HOME, F.coalesce(HOME, home))
-        keyed.accumulate(table, load, _settling(known, scratch))
+        repeated = _sieve(_counted_hashes(arrivals).where(F.col("count") > 1), scratch)
+        load = _settling(repeated)(arrivals).withColumn(HOME, month_of(load_date()))
+        keyed.accumulate(table, load, latest_versions)
+
+
+def _apply_to_stored(load: DataFrame, table: Table, scratch: Workspace) -> None:
+    """Fold a load that is cheap to read into an existing table."""
+    contested = scratch.written(_contested(load, table.read()))
+    sieve = _sieve(contested, scratch)
+    sole, winners = _sole_and_winning(load, sieve)
+    # Only winners look for a stored home, so the join sees neither sole rows nor a hot id's copies.
+    placed = scratch.written(winners.join(contested.select("event_id", HOME), "event_id", "left"))
+    batch = sole.unionByName(placed, allowMissingColumns=True)
+    batch = batch.withColumn(HOME, F.coalesce(HOME, month_of(load_date())))
+    keyed.accumulate(table, batch, _settling(sieve), copy_batch=False)
 
 
 @contextmanager
@@ -74,20 +83,39 @@ def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_OPEN_FILES_SETTING, before)
 
 
-def _repeated(hashes: DataFrame) -> DataFrame:
-    return hashes.groupBy("hash").count().where(F.col("count") > 1)
+def _id_hash() -> Column:
+    return F.xxhash64("event_id").alias("hash")
 
 
-def _settling(contested: DataFrame, scratch: Workspace) -> Callable[[DataFrame], DataFrame]:
-    """:func:`latest_versions` for rows in which only ids with a contested ``hash`` repeat.
+def _counted_hashes(load: DataFrame) -> DataFrame:
+    hashes = load.select(_id_hash())
+    return reduced_by_key(hashes, ["hash"], lambda rows: rows.groupBy("hash").count())
 
-    Any other row is the only version of its id, so it wins without being shuffled.
+
+def _contested(load: DataFrame, stored: DataFrame) -> DataFrame:
+    """The id hashes of a load that repeat in it or are stored, the latter with their id and home.
+
+    Ids that merely share a hash are ranked needlessly, but each on its own.
     """
-    sieve = scratch.written(sieve_of(contested, F.col("hash")))
+    candidates = narrowed(stored.select("event_id", HOME), load, ["event_id"])
+    matched = join_on(_counted_hashes(load), candidates.select("*", _id_hash()), ["hash"], "left")
+    return matched.where((F.col("count") > 1) | F.col("event_id").isNotNull())
+
 
-    def settle(rows: DataFrame) -> DataFrame:
-        marked = sifted(rows, F.xxhash64("event_id"), sieve)
-        winners = latest_versions(marked.where("passes"))
-        return marked.where(~F.col("passes")).unionByName(winners).drop("passes")
+def _sieve(contested: DataFrame, scratch: Workspace) -> DataFrame:
+    return scratch.written(sieve_of(contested, F.col("hash")))
 
-    return settle
+
+def _sole_and_winning(rows: DataFrame, sieve: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that a sieve of contested ids stops, and the winners among those that pass."""
+    marked = sifted(rows, _id_hash(), sieve)
+    winners = latest_versions(marked.where("passes"))
+    return marked.where(~F.col("passes")).drop("passes"), winners.drop("passes")
+
+
+def _settling(sieve: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """:func:`latest_versions` for rows in which only ids that pass the sieve repeat.
+
+    Any other row is the only version of its id, so it wins without being shuffled.
+    """
+    return lambda rows: union_all(_sole_and_winning(rows, sieve))

@@ -5,6 +5,7 @@ Null key values match each other.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,11 +77,14 @@ def accumulate(
     batch: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
     batch_id: int | None = None,
+    *,
+    copy_batch: bool = True,
 ) -> None:
     """Fold a batch with one row per key into the table.
 
     ``combine`` reduces stored and new rows to one row per key. Sums change when a batch is folded
-    in twice, so a stream passes its ``batch_id`` and a replayed batch is skipped.
+    in twice, so a stream passes its ``batch_id`` and a replayed batch is skipped. Turn off
+    ``copy_batch`` for a batch that comes from copies already, and so is cheap to read again.
     """
     if batch_id is not None and table.has_batch(batch_id):
         return
@@ -89,7 +93,7 @@ def accumulate(
     elif not table.layout.partition_by:
         table.rewrite(combine(batch.unionByName(table.read())), batch_id)
     else:
-        with temporary_copy(batch) as rows:
+        with temporary_copy(batch) if copy_batch else nullcontext(batch) as rows:
             touched = table.read().where(table.partitions_of(rows))
             table.rewrite_partitions(combine(rows.unionByName(touched)), batch_id)
 

@@ -1,8 +1,17 @@
+import pytest
 from pyspark.sql import functions as F
 
 from funnelmart.incremental import latest_events
-from tests.support.compare import assert_same_table
+from funnelmart.staging import stage_arrivals
+from tests.support.compare import assert_rows, assert_same_table
 from tests.support.costs import many_arrivals, measured
+from tests.support.faults import (
+    AS_IF_LARGE,
+    configured,
+    stopped_before_noting,
+    stopped_while_overwriting,
+)
+from tests.support.rows import arrivals, day
 
 
 def test_restating_a_few_events_does_not_shuffle_the_stored_ones(spark, warehouse):
@@ -16,3 +25,65 @@ def test_restating_a_few_events_does_not_shuffle_the_stored_ones(spark, warehous
     expected = latest_events.latest_versions(history.union(restated))
     assert_same_table(table.read().drop(latest_events.HOME), expected)
     assert 0 < costs.shuffled_rows < 5_000
+
+
+def test_a_later_load_reads_its_source_only_once(spark, warehouse):
+    source, table = many_arrivals(spark, 50_000), latest_events.latest_events_table(warehouse)
+    latest_events.upsert_latest_events(source.where("revenue_influenced < 200"), table)
+    with measured(spark) as costs:
+        latest_events.upsert_latest_events(source.where("revenue_influenced < 400"), table)
+    assert table.read().count() == 400
+    assert 50_000 <= costs.input_rows < 2 * 50_000
+
+
+def test_the_versions_of_a_hot_id_do_not_meet_in_one_task(spark, warehouse):
+    event_id = F.expr("if(revenue_influenced < 200, event_id, 'hot')")
+    load = many_arrivals(spark, 20_000).withColumn("event_id", event_id)
+    table = latest_events.latest_events_table(warehouse)
+    latest_events.upsert_latest_events(load.where("revenue_influenced < 300"), table)
+    with configured(spark, AS_IF_LARGE), measured(spark) as costs:
+        latest_events.upsert_latest_events(load.union(load).union(load), table)
+    assert_same_table(table.read().drop(latest_events.HOME), latest_events.latest_versions(load))
+    assert costs.task_shuffle_rows < 1_000
+
+
+def versions(spark, *rows):
+    names = ("event_id", "loaded_at", "revenue_influenced")
+    return stage_arrivals(arrivals(spark, *(dict(zip(names, row)) for row in rows)))
+
+
+@pytest.mark.parametrize(
+    "stop, settings", [(stopped_before_noting, {}), (stopped_while_overwriting, AS_IF_LARGE)]
+)
+def test_repeated_and_stored_ids_keep_one_row_and_their_month(spark, warehouse, stop, settings):
+    first = versions(spark, ("stays", "2026-01-20", 1), ("", "2026-01-20", 2))
+    second = versions(
+        spark,
+        ("stays", "2025-12-05", 3),
+        *[("", "2026-02-05", 4), ("", "2026-03-05", None)],
+        *[("new", "2026-02-05", 5), ("new", "2026-03-05", 6), ("new", "2026-03-05", 6)],
+        *[(None, "2026-03-05", 7)] * 2,
+    )
+    table = latest_events.latest_events_table(warehouse)
+    with configured(spark, settings):
+        latest_events.upsert_latest_events(first, table)
+        with stop(table):
+            latest_events.upsert_latest_events(second, table)
+        for load in (second, second.limit(0)):
+            latest_events.upsert_latest_events(load, table)
+    january, march = day("2026-01-01"), day("2026-03-01")
+    assert_rows(
+        table.read().select("event_id", "revenue_influenced", latest_events.HOME),
+        [("stays", 1, january), ("", None, january), ("new", 6, march)],
+    )
+
+
+def test_ids_that_share_a_hash_stay_apart(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda name: F.length(name).cast("long"))
+    first = versions(spark, ("e1", "2026-01-05", 1), ("e2", "2026-02-05", 2))
+    second = versions(spark, ("e1", "2026-03-05", 3), ("e3", "2026-03-05", 4))
+    table = latest_events.latest_events_table(warehouse)
+    for load in (first.limit(0), first, second):
+        latest_events.upsert_latest_events(load, table)
+    current = table.read().select("event_id", "revenue_influenced", F.month(latest_events.HOME))
+    assert_rows(current, [("e1", 3, 1), ("e2", 2, 2), ("e3", 4, 3)])

@@ -12,6 +12,7 @@ from funnelmart.staging import stage_arrivals
 
 @dataclass
 class Costs:
+    input_rows: int = 0
     shuffled_rows: int = 0
     task_input_bytes: int = 0
     task_shuffle_rows: int = 0
@@ -19,7 +20,7 @@ class Costs:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Costs]:
-    """After the block, the totals that its jobs shuffled and the most that one task read."""
+    """After the block, the totals that its jobs read and shuffled, and the most for one task."""
     context, tag, costs = spark.sparkContext, uuid4().hex, Costs()
     context.addJobTag(tag)
     try:
@@ -33,6 +34,7 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
         tasks = engine.statusStore().taskList(stage, 0, 10_000)
         for n in range(tasks.size()):
             task = tasks.apply(n).taskMetrics().get()
+            costs.input_rows += task.inputMetrics().recordsRead()
             costs.shuffled_rows += task.shuffleWriteMetrics().recordsWritten()
             costs.task_input_bytes = max(costs.task_input_bytes, task.inputMetrics().bytesRead())
             rows = task.shuffleReadMetrics().recordsRead()
