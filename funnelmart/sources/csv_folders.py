@@ -6,7 +6,7 @@ files are read as lines, in as many tasks as their size calls for, and held to R
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,8 +40,9 @@ def read_csv(
     the job, which names the file and line. The result reads a copy of the lines in ``scratch``.
     """
     scratch = scratch or Workspace(new_folder(spark, "lines"))
-    lines = numbered_lines(spark, folder, scratch).withColumn("file_name", F.col("file_path"))
-    parsed = parse_lines(_whole_records(lines.select(*LINE), scratch), schema)
+    numbered = numbered_lines(spark, folder, scratch, odd_quotes=_has_odd_quotes())
+    lines = numbered.withColumn("file_name", F.col("file_path"))
+    parsed = parse_lines(_whole_records(lines, scratch), schema)
 
     header = F.lower(F.translate(without_carriage_return(F.col("line_text")), '\ufeff"', ""))
     outcome = (
@@ -79,14 +80,19 @@ def load_csv_folders(
     return {warehouse.table(RAW, feed).name: rows for feed, rows in loaded.items()}
 
 
+def _has_odd_quotes() -> Column:
+    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+    return quotes % 2 == 1
+
+
 def _whole_records(lines: DataFrame, scratch: Workspace) -> DataFrame:
     """Join the lines of each record that has line feeds inside its values.
 
-    Such a record runs from one line with an odd number of quotes to the next. A line that finds no
-    partner stays as it is, and then fails to parse.
+    Such a record runs from one line with ``odd_quotes`` to the next. A line that finds no partner
+    stays as it is, and then fails to parse.
     """
-    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
-    odd = scratch.written(lines.where(quotes % 2 == 1).select("file_name", "line_no"))
+    odd = scratch.written(lines.where("odd_quotes").select("file_name", "line_no"))
+    lines = lines.select(*LINE)
     if odd.isEmpty():
         return lines
     spans = (

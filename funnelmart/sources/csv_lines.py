@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,11 +48,14 @@ def read_lines(spark: SparkSession, folder: str, scratch: Workspace | None = Non
     return numbered_lines(spark, folder, scratch).select(*LINE)
 
 
-def numbered_lines(spark: SparkSession, folder: str, scratch: Workspace) -> DataFrame:
+def numbered_lines(
+    spark: SparkSession, folder: str, scratch: Workspace, **marks: Column
+) -> DataFrame:
     """Like :func:`read_lines`, with each line's whole ``file_path`` as well.
 
     Large files are split. Each split numbers its own lines and starts from the line counts of the
-    splits before it.
+    splits before it. ``marks`` are further columns, derived from ``line_text``. They are stored in
+    the copy, so a filter on one reads no text and skips the parts in which it never holds.
     """
     lines = spark.read.text(folder, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -62,14 +65,15 @@ def numbered_lines(spark: SparkSession, folder: str, scratch: Workspace) -> Data
         F.col("value").alias("line_text"),
     )
     # Positions are only comparable within one scan, so they are fixed before they are read twice.
-    lines = scratch.written(lines)
+    lines = scratch.written(lines.withColumns(marks))
     so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
     shifts = (
         lines.groupBy("file_path", "split")
         .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
         .select("file_path", "split", (so_far - F.col("last")).alias("shift"))
     )
-    numbered = join_on(lines, shifts, ["file_path", "split"])
+    # Stored, the shifts are counted once, and known to be small before any line is shuffled.
+    numbered = join_on(lines, scratch.written(shifts), ["file_path", "split"])
     return numbered.withColumn("line_no", F.col("position") + F.col("shift"))
 
 
