@@ -1,8 +1,10 @@
 """Removing a departing client from the stored raw tables and from every mart."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.functions.numbers import sum_money
@@ -10,10 +12,17 @@ from funnelmart.operators.joins import lookup
 from funnelmart.operators.unions import labelled, union_all
 from funnelmart.plans.refresh import MARTS, Parameters, control_totals, refresh_marts
 from funnelmart.schemas import CONTROL_COLUMNS, CSV_FEEDS
+from funnelmart.scratch import checkpointed
 from funnelmart.sinks.warehouse import MART, RAW, Warehouse
 from funnelmart.sources.catalog import Sources
 from funnelmart.threads import run_together
 
+# Only Spark's newer Parquet reader can answer a count from the files' footers.
+_FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 def offboard_client(
     client_id: str, warehouse: Warehouse, parameters: Parameters = Parameters()
@@ -51,3 +60,24 @@ def stored_totals(warehouse: Warehouse) -> DataFrame:
         measures = F.count("*").alias("row_count"), sum_money(column).alias("control_total")
         totals.append(labelled(table.snapshot().agg(*measures), table_name=table.name))
     return union_all(totals)
+
+
+def stored_counts(warehouse: Warehouse) -> DataFrame:
+    """Just the row counts of :func:`stored_totals`, fixed as they are now. No rows are read."""
+    with _counting_from_footers(warehouse.spark):
+        return checkpointed(stored_totals(warehouse).drop("control_total"))
+
+
+@contextmanager
+def _counting_from_footers(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in _FOOTER_COUNTS}
+    try:
+        for name, value in _FOOTER_COUNTS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -13,7 +13,6 @@ from funnelmart.plans import offboarding, refresh, workflow
 from funnelmart.plans.refresh import Parameters
 from funnelmart.quality.suite import DECLARED_CHECKS
 from funnelmart.schemas import CONTROL_COLUMNS
-from funnelmart.scratch import checkpointed
 from funnelmart.sinks.warehouse import RAW, Warehouse
 from funnelmart.sources.catalog import Sources
 from funnelmart.sources.csv_lines import delivered_lines
@@ -81,7 +80,7 @@ def offboard_client(
     for name in CONTROL_COLUMNS:
         warehouse.store(RAW, name, sources.table(f"{RAW}_{name}"))
     refresh.refresh_marts(Sources.in_warehouse(warehouse), warehouse, parameters)
-    before = checkpointed(offboarding.stored_totals(warehouse))
+    before = offboarding.stored_counts(warehouse)
 
     sizes = sources.table("raw_events").groupBy("client_id").count().dropna()
     largest = sizes.orderBy(F.desc("count"), "client_id").select("client_id")
